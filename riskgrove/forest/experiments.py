@@ -52,7 +52,7 @@ def holdout_quality(
 def cross_validate(
     data: TrainingSet, folds: int = 3, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Every row with ``fold_no``, a ``probability`` learned from the other folds and ``fold_auc``."""
+    """Each row's ``fold_no``, ``fold_auc`` and ``probability`` as learned from the other folds."""
     rows = stratified_folds(data.rows, data.label, data.identity, folds, settings.seed)
     in_fold = [F.col("fold_no") == fold for fold in range(1, folds + 1)]
     forests = fit_forests([replace(data, rows=rows.where(~own)) for own in in_fold], settings)

@@ -44,7 +44,7 @@ class Forest:
     model_id: int | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the summed class shares ``raw_0`` and ``raw_1``, ``probability`` and ``predicted``."""
+        """Add ``probability``, ``predicted`` and the class shares' sums, ``raw_0``/``raw_1``."""
         raw = F.col("_sums")[0]
         probability = settle_tie(raw / self.num_trees)
         scores = {

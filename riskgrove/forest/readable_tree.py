@@ -15,6 +15,7 @@ from riskgrove.functions.risk import gini_cost
 from riskgrove.operators.ordering import running_totals, slice_count
 from riskgrove.operators.profiling import one_value_per_row
 from riskgrove.operators.ranking import class_counts
+from riskgrove.sources.files import local_table
 from riskgrove.sources.scratch import materialize, scratch_scope
 
 # Costs that differ by less than this part of their size are equal.
@@ -53,7 +54,7 @@ def grow_tree(
 
     rules = {node: (features[split.place], split.value) for node, split in splits.items()}
     nodes = [(n, _depth(n), *rules.get(n, (None, None)), *counts[n]) for n in sorted(counts)]
-    return usable.sparkSession.createDataFrame(nodes, _SCHEMA)
+    return local_table(usable.sparkSession, _SCHEMA, nodes)
 
 
 def _depth(node: int) -> int:

@@ -12,6 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# About as many rows as stay in a core's cache while all trees are walked.
+_BLOCK_ROWS = 5000
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -33,12 +36,16 @@ class Trees:
     def from_nodes(cls, nodes: pa.Table) -> Trees:
         """Arrange the rows of a node table, which must hold whole trees."""
         column = {name: nodes[name].to_numpy() for name in nodes.column_names}
-        place = {key: row for row, key in enumerate(zip(column["tree_no"], column["node_no"]))}
         is_leaf = column["feature_index"] < 0
-        children = np.tile(np.arange(len(place))[:, None], 2)
-        for side, name in enumerate(("left_node", "right_node")):
-            links = zip(column["tree_no"][~is_leaf], column[name][~is_leaf])
-            children[~is_leaf, side] = [place[link] for link in links]
+
+        def addresses(name: str) -> Iterator[tuple[int, int]]:
+            numbers = np.where(is_leaf, column["node_no"], column[name])
+            return zip(column["tree_no"].tolist(), numbers.tolist())
+
+        row_of = {address: row for row, address in enumerate(addresses("node_no"))}
+        children = np.column_stack(
+            [[row_of[child] for child in addresses(side)] for side in ("left_node", "right_node")]
+        )
 
         levels = [np.flatnonzero(column["node_no"] == 0)]
         while not is_leaf[levels[-1]].all():
@@ -75,8 +82,10 @@ class Trees:
     def add_up(self, columns: Sequence[pa.Array], node_values: np.ndarray) -> pa.ListArray:
         """For each row, the sum of the vectors that ``node_values`` holds for its leaves."""
         sums = np.zeros((len(columns[0]), node_values.shape[1]))
-        for leaf in self.leaves(columns):
-            sums += node_values.take(leaf, axis=0, mode="wrap")
+        for start in range(0, len(sums), _BLOCK_ROWS):
+            block = sums[start : start + _BLOCK_ROWS]
+            for leaf in self.leaves([column.slice(start, _BLOCK_ROWS) for column in columns]):
+                block += node_values.take(leaf, axis=0, mode="wrap")
         starts = np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(starts, sums.ravel())
 

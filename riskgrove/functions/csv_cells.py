@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"[+-]?+[0-9]++"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_NUMERIC_CELL = rf' *+(?:{_DECIMAL}|" *+(?:{_DECIMAL})?+ *+")?+ *+'
+_BARE_NUMBER = r"[0-9.eE+ -]*+"
+_MAYBE_QUOTED_NUMBER = rf'(?> *+"{_BARE_NUMBER}" *+|{_BARE_NUMBER})'
 _CELL_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?+)*+)'
+_NUMBER_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+    "columnNameOfCorruptRecord": "complaint",
+}
 
 # The types that a column of text can have, each able to hold all before it.
 CELL_TYPES = ("int", "bigint", "double", "string")
@@ -37,9 +43,20 @@ def cell_text(cell: Column) -> Column:
 
 
 def numeric_cells(line: Column, count: int) -> Column:
-    """The cells of a line made of ``count`` decimal numbers or blanks; null for other lines."""
-    pattern = rf"\A{_NUMERIC_CELL}(?:,{_NUMERIC_CELL}){{{count - 1}}}\z"
-    return F.when(line.rlike(pattern), F.split(F.replace(line, F.lit('"')), ","))
+    """Read a line as the doubles ``c0``, ``c1`` and so on, with null for an empty cell.
+
+    The struct is null, or has a ``complaint``, unless the line is ``count`` decimal numbers or
+    blanks. Checking its characters first leaves the number parser no other spelling to accept.
+    """
+
+    def consists_of(cell: str) -> Column:
+        return line.rlike(rf"\A{cell}(?:,{cell}){{{count - 1}}}\z")
+
+    unquoted = F.when(consists_of(_BARE_NUMBER), line).when(
+        consists_of(_MAYBE_QUOTED_NUMBER), F.replace(line, F.lit('"'))
+    )
+    columns = ", ".join(f"c{place} double" for place in range(count))
+    return F.from_csv(unquoted, f"{columns}, complaint string", _NUMBER_OPTIONS)
 
 
 def cell_type_index(text: Column) -> Column:

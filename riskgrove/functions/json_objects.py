@@ -2,13 +2,13 @@
 
 Plain ``from_json`` is too forgiving for an input that decides who gets scored. It accepts
 anything after the first closing brace, and when a name comes twice it keeps the earlier number
-if the later value has the wrong type. ``with_json_object`` closes both gaps and still parses a
+if the later value has the wrong type. ``with_json_columns`` closes both gaps and still parses a
 clean message only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,17 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complain
 _NUMERIC_VARIANT = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
-def with_json_object(
-    rows: DataFrame, name: str, value: Column, types: Mapping[str, str]
+def with_json_columns(
+    rows: DataFrame,
+    value: Column,
+    types: Mapping[str, str],
+    columns: Callable[[Column], Mapping[str, Column]],
 ) -> DataFrame:
-    """Add the struct column ``name`` with the top-level fields that ``types`` lists.
+    """Parse ``value`` and add ``is_object`` and the ``columns`` derived from its fields.
 
-    The struct is null unless the value is exactly one JSON object. A ``double`` field is null
-    unless it holds a JSON number; a ``string`` field holds any value but null, as text.
+    ``columns`` is given a struct of the top-level fields in ``types``, which is null unless the
+    value is exactly one JSON object. A ``double`` field is null unless it holds a JSON number; a
+    ``string`` field holds any value but null, as text.
     """
     # The closing null is only reached if nothing follows the object.
     listed = F.concat(F.lit("["), value.cast("string"), F.lit(",null]"))
@@ -32,17 +36,18 @@ def with_json_object(
         f"items array<{_struct_type(types)}>, complaint string",
         _OPTIONS,
     )
-    found = F.col(name)
+    found = F.col("_json")
     items = F.when(found["complaint"].isNull(), found["items"]).otherwise(
         _read_checking_types(listed, types)
     )
     only_item = F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0))
-    return (
-        rows.withColumn(name, attempt)
-        .withColumn(name, items)
-        # A generator stops later filters from being rewritten into further parser calls.
-        .withColumn(name, F.explode(F.array(only_item)))
-    )
+    added = {"is_object": found.isNotNull(), **columns(found)}
+    packed = F.array(F.struct(*(column.alias(name) for name, column in added.items())))
+    for step in (attempt, items, only_item, packed):
+        rows = rows.withColumn("_json", step)
+    # Spark copies a column's expression, parser and all, into every later filter on that column,
+    # unless the column comes out of a generator.
+    return rows.drop(*added).select("*", F.inline_outer(found)).drop("_json")
 
 
 def _struct_type(types: Mapping[str, str]) -> str:
@@ -59,5 +64,7 @@ def _read_checking_types(listed: Column, types: Mapping[str, str]) -> Column:
         return F.when(F.schema_of_variant(value).rlike(_NUMERIC_VARIANT), value.try_cast("double"))
 
     loose = {name: "variant" if kind == "double" else kind for name, kind in types.items()}
-    items = F.from_json(listed, f"array<{_struct_type(loose)}>", _OPTIONS)
-    return F.transform(items, lambda item: F.struct(*(field(item, n).alias(n) for n in types)))
+    return F.transform(
+        F.from_json(listed, f"array<{_struct_type(loose)}>", _OPTIONS),
+        lambda item: F.when(item.isNotNull(), F.struct(*(field(item, n).alias(n) for n in types))),
+    )

@@ -13,12 +13,15 @@ def is_finite(number: Column) -> Column:
     return (number > -math.inf) & (number < math.inf)
 
 
-def fit_to_type(number: Column, type_name: str) -> Column:
-    """Convert a double to ``int`` or ``double``; null unless it is finite and loses nothing."""
-    if type_name == "double":
-        return F.when(is_finite(number), number)
-    whole = number.try_cast("int")
-    return F.when(whole == number, whole)
+def fit_to_type(value: Column, type_name: str) -> Column:
+    """Convert a double to ``int`` or ``double``; null unless it is finite and loses nothing.
+
+    A value for any other type is returned as it is.
+    """
+    if type_name == "int":
+        whole = value.try_cast("int")
+        return F.when(whole == value, whole)
+    return F.when(is_finite(value), value) if type_name == "double" else value
 
 
 def ratio(part: Column, whole: Column) -> Column:

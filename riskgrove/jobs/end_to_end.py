@@ -53,7 +53,8 @@ def run_end_to_end(
     wait_for(start_scorer(spark, store.current().forest, inputs, outputs, run, spec))
 
     scores = ["probability", "predicted"]
-    published = latest_per_key(scored_results(predictions.read(spark), spec, scores), scores).select(
+    results = scored_results(predictions.read(spark), spec, scores)
+    published = latest_per_key(results, scores).select(
         record_id_of(F.col("msg_key"), spec.key_prefix).alias(spec.id_column),
         as_text("msg_key"),
         *scores,

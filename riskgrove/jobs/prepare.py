@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgrove.operators.ordering import with_row_number
 from riskgrove.operators.records import is_labelled, label_problem, unusable_records
 from riskgrove.operators.splitting import (
     HOLDOUT,
     HOLDOUT_SHARE,
     SEED,
     TRAIN,
+    draw,
     number_copies,
     stratified_split,
 )
@@ -34,6 +36,23 @@ def load_exports(
     return counts
 
 
+def records_from_exports(
+    spark: SparkSession, source: str, spec: FeatureSpec, quarantine: str | None = None
+) -> DataFrame:
+    """The well-formed lines of CSV exports, with ids from 0 so that they can be published.
+
+    The ids follow from the values alone, not from the order of files or lines.
+    """
+    lines = read_exports(spark, source, spec.fields)
+    accepted, _ = sort_out_lines(lines, F.col("reject_reason"), quarantine)
+    rows = number_copies(accepted.select(*spec.field_names))
+    rows = materialize(rows.select(draw(rows.columns, "id").alias("draw"), "*"))
+    numbered = with_row_number(rows, "number", rows.columns)
+    return materialize(
+        numbered.select((F.col("number") - 1).alias(spec.id_column), *spec.field_names)
+    )
+
+
 def split_exports(
     spark: SparkSession,
     source: str,
@@ -45,7 +64,8 @@ def split_exports(
 ) -> dict[str, int]:
     """Split CSV exports into a train and a holdout folder of CSV with equal class proportions."""
     lines = read_exports(spark, source, spec.fields)
-    labelled, _ = sort_out_lines(lines, F.coalesce("reject_reason", label_problem(spec)), quarantine)
+    reason = F.coalesce("reject_reason", label_problem(spec))
+    labelled, _ = sort_out_lines(lines, reason, quarantine)
     rows = materialize(number_copies(labelled.select(*spec.field_names)))
     rows = stratified_split(rows, spec.label.name, rows.columns, share, seed)
     write_split_files(rows, output, spec.fields)

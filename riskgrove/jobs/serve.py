@@ -19,6 +19,7 @@ from riskgrove.operators.messages import (
 )
 from riskgrove.operators.records import is_complete, label_of, unusable_records
 from riskgrove.sources.files import replace_table
+from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import use_all_cores
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec
@@ -47,7 +48,8 @@ def preview_scores(
     records: DataFrame, forest: Forest, spec: FeatureSpec, count: int = 10
 ) -> DataFrame:
     """Both class probabilities of the complete records with the lowest ids."""
-    first = records.where(is_complete(spec)).orderBy(spec.id_column).limit(count)
+    # Stored first, or Spark moves the scoring below the limit and then sorts the whole table.
+    first = materialize(records.where(is_complete(spec)).orderBy(spec.id_column).limit(count))
     both = F.array(1 - F.col("probability"), "probability")
     return forest.score(first).select(
         spec.id_column, label_of(spec), "predicted", both.alias("probabilities")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import grid_points_below, total
 from riskgrove.operators.ranking import class_counts
+from riskgrove.sources.files import local_table
 from riskgrove.sources.scratch import materialize
 
 # Probabilities are clipped to this range, so that their log-odds are finite.
@@ -66,10 +67,11 @@ def fit_logistic_correction(labelled: DataFrame) -> DataFrame:
         centred = counts.withColumn("x", x - centre)
         slope, offset, loss_after = _minimise_loss(centred, math.log(positives / negatives))
         intercept, loss_after = offset - slope * centre, min(loss_after, loss_before)
-    return labelled.sparkSession.createDataFrame(
-        [(negatives + positives, slope, intercept, loss_before, loss_after)],
+    return local_table(
+        labelled.sparkSession,
         "result_count bigint, slope double, intercept double, "
         "log_loss_before double, log_loss_after double",
+        [(negatives + positives, slope, intercept, loss_before, loss_after)],
     )
 
 

@@ -29,14 +29,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     a cell is neither empty nor a decimal number that fits its column.
     """
     line, cells = F.col("line_text"), F.col("_cells")
-    texts = {field: F.trim(cells[place]) for place, field in enumerate(fields)}
-    values = {
-        field.name: fit_to_type(F.when(text != "", text).try_cast("double"), field.type)
-        for field, text in texts.items()
-    }
+    numbers = {field: cells[f"c{place}"] for place, field in enumerate(fields)}
     all_fit = reduce(
         operator.and_,
-        (F.col(field.name).isNotNull() | (text == "") for field, text in texts.items()),
+        (fit_to_type(number, field.type).eqNullSafe(number) for field, number in numbers.items()),
+        cells.isNotNull() & cells["complaint"].isNull(),
     )
     reason = (
         F.when(all_fit, None)
@@ -46,9 +43,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     is_accepted = F.col("reject_reason").isNull()
     return (
         lines.withColumn("_cells", numeric_cells(line, len(fields)))
-        .withColumns(values)
         .withColumn("reject_reason", reason)
-        .withColumns({name: F.when(is_accepted, F.col(name)) for name in values})
+        .withColumns({f.name: F.when(is_accepted, n.try_cast(f.type)) for f, n in numbers.items()})
         .drop("_cells")
     )
 

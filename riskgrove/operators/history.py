@@ -11,7 +11,7 @@ from riskgrove.functions.keys import as_text
 from riskgrove.functions.numbers import ratio
 from riskgrove.functions.risk import is_high_risk, risk_class
 from riskgrove.operators.messages import POSITION, TIME_ORDER
-from riskgrove.operators.ordering import last_n, with_previous, with_row_number, with_trailing
+from riskgrove.operators.ordering import last_n, trailing_sums, with_previous, with_row_number
 from riskgrove.sources.scratch import materialize
 
 # The number of results that the monitor shows, and the layout of its log line.
@@ -71,17 +71,17 @@ def summarise_recent(displayed: DataFrame, keep: int = RECENT_RESULTS) -> DataFr
 def rolling_quality(scored: DataFrame, size: int = RECENT_RESULTS) -> DataFrame:
     """What the monitor's window showed at every result of the history."""
     stored = materialize(scored.select(*TIME_ORDER, "probability", "actual"))
-    measures = {
-        "window_size": F.count("*"),
-        "mean_probability": F.avg("probability"),
-        "above_threshold": F.count_if(is_high_risk()),
-        "labelled": F.count_if(F.col("actual").isin(0, 1)),
-        "correct": F.count_if(F.col("actual") == risk_class()),
+    amounts = {
+        "window_size": F.lit(1),
+        "probability_sum": F.col("probability"),
+        "above_threshold": risk_class(),
+        "labelled": F.when(F.col("actual").isin(0, 1), 1).otherwise(0),
+        "correct": F.when(F.col("actual") == risk_class(), 1).otherwise(0),
     }
-    return with_trailing(stored, measures, TIME_ORDER, size).select(
+    return trailing_sums(stored, amounts, TIME_ORDER, size).select(
         *POSITION,
         F.col("window_size").cast("int"),
-        "mean_probability",
+        (F.col("probability_sum") / F.col("window_size")).alias("mean_probability"),
         *(F.col(name).cast("int") for name in ("above_threshold", "labelled", "correct")),
         ratio(F.col("correct"), F.col("labelled")).alias("accuracy"),
     )

@@ -52,13 +52,14 @@ def join_skewed(
         .orderBy(F.desc("count"))
         .take(MAX_SALTED_KEYS)
     )
-    if not common:
-        return _join(rows, lookup, on, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin([row["hash"] for row in common]), tasks).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(dealt, copied, [*on, "_salt"], how).drop("_salt")
+    is_common = F.col("_hash").isin([row["hash"] for row in common])
+    dealt_to = F.when(is_common, F.pmod(F.hash(*rows.columns), F.lit(tasks))).otherwise(0)
+    copied_to = F.sequence(F.lit(0), F.when(is_common, tasks - 1).otherwise(0))
+    # The hash leads the join key because it sorts much faster than text or many columns do.
+    dealt = rows.withColumn("_hash", key_hash).withColumn("_salt", dealt_to)
+    copied = lookup.withColumn("_hash", key_hash).withColumn("_salt", F.explode(copied_to))
+    return _join(dealt, copied, ["_hash", *on, "_salt"], how).drop("_hash", "_salt")
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -16,8 +16,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.json_objects import with_json_object
-from riskgrove.functions.keys import as_text, record_key
+from riskgrove.functions.json_objects import with_json_columns
+from riskgrove.functions.keys import as_text, record_id_of, record_key
 from riskgrove.functions.numbers import fit_to_type
 from riskgrove.operators.records import feature_problem, is_complete, missing_features
 from riskgrove.spec import FeatureSpec, Field
@@ -35,13 +35,12 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_corrupt`` and one typed column per field, keeping every message."""
     # Ints are read as doubles, because many senders write them with a decimal point.
     types = {f.wire_name: "string" if f.type == "string" else "double" for f in fields}
-    parsed = with_json_object(messages, "_object", F.col("msg_value"), types)
-    found = F.col("_object")
-    columns = {"is_corrupt": found.isNull()}
-    for field in fields:
-        value = found[field.wire_name]
-        columns[field.name] = value if field.type == "string" else fit_to_type(value, field.type)
-    return parsed.withColumns(columns).drop("_object")
+
+    def typed(found: Column) -> dict[str, Column]:
+        return {field.name: fit_to_type(found[field.wire_name], field.type) for field in fields}
+
+    parsed = with_json_columns(messages, F.col("msg_value"), types, typed)
+    return parsed.withColumn("is_corrupt", ~F.col("is_object")).drop("is_object")
 
 
 def decode_inputs(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -102,6 +101,16 @@ def encode_records(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
+def decode_records(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The inverse of ``encode_records``, with each message's key and value as text."""
+    return decode(messages, spec.fields).select(
+        record_id_of(F.col("msg_key"), spec.key_prefix).alias(spec.id_column),
+        as_text("msg_key"),
+        as_text("msg_value"),
+        *spec.field_names,
+    )
+
+
 def encode_predictions(scored: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One prediction message for every scored input, under the input's key and position."""
     return scored.withColumns({"id": as_text("msg_key"), "actual": F.col(spec.label.name)}).select(

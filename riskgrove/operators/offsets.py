@@ -36,17 +36,52 @@ def minute_throughput(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFrame:
-    """Every run of offsets missing between two messages, with the stamps on either side."""
-    held = messages.select(*by, "msg_offset", "sent_at")
-    paired = with_previous(held, "before", F.struct("msg_offset", "sent_at"), ["msg_offset"], by)
-    first_lost, last_lost = F.col("before.msg_offset") + 1, F.col("msg_offset") - 1
-    return paired.where(first_lost <= last_lost).select(
-        *by,
-        first_lost.alias("first_lost"),
-        last_lost.alias("last_lost"),
-        (last_lost - first_lost + 1).alias("lost_count"),
-        F.col("before.sent_at").alias("before_at"),
-        F.col("sent_at").alias("after_at"),
+    """Every run of offsets that is missing between two messages.
+
+    The offsets are packed into 64-bit masks before the shuffle. A full mask then stands for its
+    whole block, and only the others are unpacked again.
+    """
+    masks = messages.groupBy(*by, F.expr("msg_offset & -64").alias("block")).agg(
+        F.expr("bit_or(1L << int(msg_offset & 63))").alias("mask")
+    )
+    is_full = F.col("mask") == -1
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("mask", bit) == 1)
+    first = F.col("block") + F.col("bit")
+    held = materialize(
+        masks.withColumn("bit", F.explode(F.when(is_full, F.lit([0])).otherwise(set_bits))).select(
+            *by, first.alias("first"), F.when(is_full, first + 63).otherwise(first).alias("last")
+        )
+    )
+    first_lost, last_lost = F.col("before") + 1, F.col("first") - 1
+    return (
+        with_previous(held, "before", F.col("last"), ["first"], by)
+        .where(first_lost <= last_lost)
+        .select(
+            *by,
+            first_lost.alias("first_lost"),
+            last_lost.alias("last_lost"),
+            (last_lost - first_lost + 1).alias("lost_count"),
+        )
+    )
+
+
+def timed_offset_gaps(messages: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFrame:
+    """``offset_gaps`` with the stamps of the messages just before and just after each gap."""
+    gaps = materialize(offset_gaps(messages, by))
+    position = [*by, "msg_offset"]
+    neighbours = F.array(F.col("first_lost") - 1, F.col("last_lost") + 1)
+    sides = gaps.withColumn("msg_offset", F.explode(neighbours))
+    stamps = join_small(
+        messages.select(*position, "sent_at"), sides.select(position).distinct(), position, "inner"
+    )
+    is_before = F.col("msg_offset") < F.col("first_lost")
+    return (
+        sides.join(stamps, position)
+        .groupBy(*gaps.columns)
+        .agg(
+            F.max(F.when(is_before, F.col("sent_at"))).alias("before_at"),
+            F.max(F.when(~is_before, F.col("sent_at"))).alias("after_at"),
+        )
     )
 
 

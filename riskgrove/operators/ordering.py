@@ -51,8 +51,8 @@ class _SortKey:
         self.type = rows.select(self.column).schema[0].dataType
 
 
-def _slice_number(rows: DataFrame, key: _SortKey) -> Column:
-    """Sample the borders and return the binary search that places a row among them."""
+def _sliced(rows: DataFrame, key: _SortKey) -> DataFrame:
+    """Sample the borders and add each row's slice, found by a binary search among them."""
     sample_size = slice_count(rows.sparkSession) * SAMPLES_PER_SLICE
     sample = rows.sample(min(MAX_SAMPLE_SHARE, sample_size / max(rows.count(), 1)), seed=0)
     chosen = F.filter(
@@ -62,12 +62,14 @@ def _slice_number(rows: DataFrame, key: _SortKey) -> Column:
     text, border_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
     borders = F.from_json(F.lit(text), ArrayType(key.type))
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(borders, passed + step - 1) <= key.column
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(max(border_count, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    # One projection per step of the search, which Spark compiles; a lambda would be interpreted.
+    rows = rows.withColumns({"_key": key.column, _SLICE: F.lit(0)})
+    passed = F.col(_SLICE)
+    for bit in reversed(range(border_count.bit_length())):
+        reached = F.get(borders, passed + (2**bit - 1)) <= F.col("_key")
+        rows = rows.withColumn(_SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+    # The generator keeps a filter on the slice from being expanded into all those steps.
+    return rows.drop("_key").withColumn(_SLICE, F.explode(F.array(passed)))
 
 
 def _led_by(stand_ins: DataFrame, sliced: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def running_totals(
     rows: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """For each amount add ``<name>_so_far``, this row included, and its group's ``<name>_all``."""
-    sliced = rows.withColumn(_SLICE, _slice_number(rows, _SortKey(rows, [*by, *order])))
+    sliced = _sliced(rows, _SortKey(rows, [*by, *order]))
 
     slices = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +123,7 @@ def with_previous(
     # Keys often share a long prefix, so their hash is the cheaper thing to sort by first.
     group_hash = F.xxhash64(*by)
     key = _SortKey(rows, [group_hash, *by, *order])
-    sliced = rows.withColumns({_SLICE: _slice_number(rows, key), name: value})
+    sliced = _sliced(rows, key).withColumn(name, value)
 
     # Groups are contiguous in the order, so only the last one can reach into the next slice.
     ends = sliced.groupBy(_SLICE).agg(
@@ -143,22 +145,26 @@ def with_previous(
     )
 
 
-def with_trailing(
-    rows: DataFrame, aggregates: Mapping[str, Column], order: Sequence[str], size: int
+def trailing_sums(
+    rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], size: int
 ) -> DataFrame:
-    """Add aggregates over each row and the ``size - 1`` rows before it in the whole table.
+    """Add the sums of non-null amounts over each row and the ``size - 1`` rows before it.
 
-    Numbered rows are cut into blocks, and each block borrows the tail of the one before it.
+    Numbered rows are cut into blocks, and each block borrows the tail of the one before it. A sum
+    is the difference of two running totals, which short blocks keep precise; Spark would add up
+    a sliding frame anew for every row.
     """
-    block_rows = F.lit(100 * size)
+    block_rows = F.lit(50 * size)
     number = F.col("_number")
     home = F.call_function("div", number, block_rows)
     last_reached = F.call_function("div", number + (size - 1), block_rows)
-    trailing = Window.partitionBy("_block").orderBy(number).rowsBetween(1 - size, 0)
+    block = Window.partitionBy("_block").orderBy(number)
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         with_row_number(rows, "_number", order)
         .withColumn("_block", F.explode(F.sequence(home, last_reached)))
-        .withColumns({name: value.over(trailing) for name, value in aggregates.items()})
+        .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .withColumns({name: F.col(name) - F.lag(name, size, 0).over(block) for name in amounts})
         .where(F.col("_block") == home)
         .drop("_number", "_block")
     )
@@ -208,7 +214,7 @@ class Ranks:
         self._key = _SortKey(rows, order)
         self._group = F.lit(0) if group is None else group
         if slice_number is None:
-            slice_number = _slice_number(rows, self._key)
+            rows, slice_number = _sliced(rows, self._key), F.col(_SLICE)
         self._keys = rows.select(
             self._group.alias("group"), slice_number.alias("slice"), self._key.column.alias("key")
         )

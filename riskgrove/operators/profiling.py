@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.functions.clock import utc_day
-from riskgrove.functions.json_objects import with_json_object
-from riskgrove.functions.numbers import fit_to_type
+from riskgrove.functions.json_objects import with_json_columns
+from riskgrove.functions.numbers import fit_to_type, total
 from riskgrove.operators.ordering import running_totals
 from riskgrove.operators.reshaping import at_place, one_value_per_row, with_placeholders
-from riskgrove.sources.files import empty_table
+from riskgrove.sources.files import local_table
 from riskgrove.sources.scratch import materialize
 from riskgrove.spec import FeatureSpec, Field
 
@@ -76,20 +78,24 @@ def daily_drift(
     edges = _quantile_edges(baseline, names, bins)
     if not edges:
         columns = "sent_day date, feature_name string, message_count bigint, psi double"
-        return empty_table(inputs.sparkSession, columns)
+        return local_table(inputs.sparkSession, columns)
 
-    bin_numbers, baseline_shares = [], []
-    for name in names:
-        bin_numbers.append(sum((F.col(name) > edge).cast("int") for edge, _ in edges[name]))
-        reached = [0.0, *(share for _, share in edges[name])] + [1.0] * bins
-        baseline_shares.append([reached[n + 1] - reached[n] for n in range(bins)])
+    # Features with few values have fewer edges; the bins that they lack stay empty.
+    padded = [(edges[name] + [(math.inf, 1.0)] * bins)[:bins] for name in names]
+    upper_edges = at_place([edge for edge, _ in feature] for feature in padded)
+    baseline_shares = [np.diff([0.0, *(s for _, s in feature)]).tolist() for feature in padded]
+    bin_no = F.when(F.col("value") <= upper_edges[0], 0)
+    for number in range(1, bins):
+        bin_no = bin_no.when(F.col("value") <= upper_edges[number], number)
 
-    bin_counts = F.array(*(F.count_if(F.col("bin") == n) for n in range(bins)))
+    bin_counts = F.array(*(total(F.when(F.col("bin") == n, F.col("count"))) for n in range(bins)))
     days = (
-        inputs.select(utc_day("sent_at").alias("sent_day"), F.array(*bin_numbers).alias("bins"))
-        .select("sent_day", F.posexplode("bins").alias("place", "bin"))
+        inputs.withColumn("sent_day", utc_day("sent_at"))
+        .select("sent_day", one_value_per_row(names))
+        .groupBy("sent_day", "place", bin_no.alias("bin"))
+        .count()
         .groupBy("sent_day", "place")
-        .agg(F.count("*").alias("message_count"), bin_counts.alias("bin_counts"))
+        .agg(F.sum("count").alias("message_count"), bin_counts.alias("bin_counts"))
     )
 
     def term(count: Column, baseline_share: Column) -> Column:
@@ -97,7 +103,7 @@ def daily_drift(
         then = F.greatest(baseline_share, F.lit(MIN_BIN_SHARE))
         return (now - then) * F.log(now / then)
 
-    terms = F.zip_with("bin_counts", F.lit(baseline_shares)[F.col("place")], term)
+    terms = F.zip_with("bin_counts", at_place(baseline_shares), term)
     return days.select(
         "sent_day",
         at_place(names).alias("feature_name"),
@@ -127,30 +133,27 @@ def _quantile_edges(
 def audit_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """For each field, how many of the JSON objects get each of the ``FIELD_VERDICTS``."""
     names = [field.wire_name for field in fields]
+
+    def as_list(column: str) -> Callable[[Column], dict[str, Column]]:
+        return lambda found: {column: F.array(*(found[name] for name in names))}
+
     # A number's value does not show how it was spelled, nor its text whether it was quoted.
     for column, kind in (("numbers", "double"), ("texts", "string")):
         types = dict.fromkeys(names, kind)
-        messages = with_json_object(messages, column, F.col("msg_value"), types)
-    readings = [
-        F.struct(
-            F.lit(place).alias("place"),
-            F.lit(field.type == "int").alias("is_int"),
-            F.col("numbers")[field.wire_name].alias("number"),
-            F.col("texts")[field.wire_name].alias("text"),
-        )
-        for place, field in enumerate(fields)
-    ]
-    is_int, number, text = F.col("is_int"), F.col("number"), F.col("text")
+        messages = with_json_columns(messages, F.col("msg_value"), types, as_list(column))
+    is_int = at_place(field.type == "int" for field in fields)
+    number, text = F.col("number"), F.col("texts")[F.col("place")]
+    is_decimal = text.contains(".") | text.contains("e") | text.contains("E")
     verdict = (
         F.when(text.isNull(), "absent")
         .when(fit_to_type(number, "double").isNull(), "not_number")
         .when(is_int & fit_to_type(number, "int").isNull(), "not_int")
-        .when(is_int & (F.btrim(text, F.lit("-0123456789")) != ""), "int_as_decimal")
+        .when(is_int & is_decimal, "int_as_decimal")
         .otherwise("plain")
     )
     verdicts = (
-        messages.where(F.col("numbers").isNotNull())
-        .select(F.inline(F.array(*readings)))
+        messages.where("is_object")
+        .select("texts", F.posexplode("numbers").alias("place", "number"))
         .select("place", verdict.alias("verdict"))
     )
     counts = (

@@ -155,13 +155,11 @@ def sketched_auc(rows: DataFrame) -> DataFrame:
     middles = ",".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     quantiles = F.percentile_approx("probability", F.expr(f"array({middles})"), _SKETCH_ACCURACY)
     classes = rows.groupBy("actual").agg(F.count("*").alias("size"), quantiles.alias("points"))
+    sizes = (F.max(F.when(F.col("actual") == c, F.col("size"))).alias(f"size_{c}") for c in (0, 1))
     steps = (
         classes.select("actual", "size", F.explode("points").alias("probability"))
         .groupBy("probability")
-        .agg(
-            *class_counts(),
-            *(F.max(F.when(F.col("actual") == c, F.col("size"))).alias(f"size_{c}") for c in (0, 1)),
-        )
+        .agg(*class_counts(), *sizes)
     )
     # At most 2 * _SKETCH_POINTS rows reach this window.
     below = F.sum("negatives").over(Window.orderBy("probability"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import ratio
 from riskgrove.operators.ordering import Ranks, slice_count
+from riskgrove.sources.files import local_table
 
 HOLDOUT_SHARE = 0.3
 SEED = 42
@@ -126,14 +127,15 @@ def split_sizes(rows: DataFrame, label: str, share: float = HOLDOUT_SHARE) -> Da
     ).first()
     quotas = holdout_quotas({0: negatives, 1: positives}, share)
     held, labelled = sum(quotas.values()), negatives + positives
-    sides = rows.sparkSession.createDataFrame(
+    sides = local_table(
+        rows.sparkSession,
+        "split string, row_count bigint, negatives bigint, positives bigint",
         [
             (TRAIN, labelled - held, negatives - quotas[0], positives - quotas[1]),
             (HOLDOUT, held, quotas[0], quotas[1]),
             ("unlabelled", row_count - labelled, 0, 0),
             ("all", row_count, negatives, positives),
         ],
-        "split string, row_count bigint, negatives bigint, positives bigint",
     )
     return sides.withColumn(
         "positive_share", ratio(F.col("positives"), F.col("negatives") + F.col("positives"))

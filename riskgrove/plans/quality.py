@@ -1,4 +1,4 @@
-"""Queries that judge the published predictions by their outcomes."""
+"""Queries that measure the published predictions against their outcomes."""
 
 from __future__ import annotations
 

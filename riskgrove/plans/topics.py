@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskgrove.functions.keys import as_text, record_id_of
+from riskgrove.functions.keys import as_text
 from riskgrove.jobs.serve import backfill, publish_table
 from riskgrove.operators import delivery, offsets
-from riskgrove.operators.messages import POSITION, decode, decode_inputs, results
+from riskgrove.operators.messages import POSITION, decode_inputs, decode_records, results
 from riskgrove.operators.profiling import audit_fields
 from riskgrove.operators.reshaping import stack
 from riskgrove.plans import data_folder as data
@@ -31,12 +30,7 @@ def publish_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as the keyed JSON message that was published for it, decoded again."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     publish_table(data.records(spark, folder), topic, CLINICAL)
-    return decode(topic.read(spark), CLINICAL.fields).select(
-        record_id_of(F.col("msg_key"), CLINICAL.key_prefix).alias("record_id"),
-        as_text("msg_key"),
-        as_text("msg_value"),
-        *CLINICAL.field_names,
-    )
+    return decode_records(topic.read(spark), CLINICAL)
 
 
 def decode_record_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +73,7 @@ def throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def lost_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of messages that the topics have lost and that tolerant readers skip."""
     messages = stack("topic_name", _both_topics(spark, folder))
-    return offsets.offset_gaps(messages, by=["topic_name", "partition_id"])
+    return offsets.timed_offset_gaps(messages, by=["topic_name", "partition_id"])
 
 
 def reader_lag(spark: SparkSession, folder: str) -> DataFrame:

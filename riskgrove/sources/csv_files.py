@@ -17,7 +17,7 @@ from riskgrove.operators.csv_lines import parse_lines
 from riskgrove.operators.joins import join_small
 from riskgrove.sources.files import make_folder
 from riskgrove.sources.scratch import materialize
-from riskgrove.spec import Field, schema_of
+from riskgrove.spec import FeatureSpec, Field, schema_of
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -55,6 +55,19 @@ def data_lines(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def infer_spec(
+    spark: SparkSession, path: str, label: str, passthrough: Sequence[str] = ()
+) -> FeatureSpec:
+    """Describe clean CSV files by their header and values; all other columns become features."""
+    inferred = spark.read.csv(path, header=True, inferSchema=True).dtypes
+    fields = {name: Field(name, "double" if kind == "bigint" else kind) for name, kind in inferred}
+    absent = {label, *passthrough} - set(fields)
+    if absent:
+        raise ValueError(f"the header has no column named {sorted(absent)}")
+    features = tuple(fields[name] for name in fields if name not in (label, *passthrough))
+    return FeatureSpec(features, Field(label, "int"), tuple(fields[name] for name in passthrough))
+
+
 def write_split_files(rows: DataFrame, path: str, fields: Sequence[Field]) -> None:
     """Write headed CSV files into one ``split=<name>`` folder per side, replacing earlier ones."""
     named = rows.select(*(F.col(field.name).alias(field.wire_name) for field in fields), "split")

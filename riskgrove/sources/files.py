@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _COMPLETE_MARK = "_SUCCESS"
 
@@ -52,10 +57,12 @@ def replace_table(rows: DataFrame, path: str, *folders_by: str) -> None:
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All Parquet files at or below a path as one table, empty if nothing was written yet."""
     if not exists(spark, path):
-        return empty_table(spark, schema)
+        return local_table(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    # The limit lets the optimizer see that there are no rows.
-    return spark.createDataFrame([], schema).limit(0)
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A table of a few given rows, or none. Sent as Arrow, it needs no Python task to read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -55,7 +55,7 @@ def start_archive(
 
 def read_archive(spark: SparkSession, path: str, spec: FeatureSpec) -> DataFrame:
     """The archived rows. A filter on ``sent_day`` reads only those days' folders."""
-    schema = _archive_rows(files.empty_table(spark, MESSAGE_SCHEMA), spec).schema
+    schema = _archive_rows(files.local_table(spark, MESSAGE_SCHEMA), spec).schema
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

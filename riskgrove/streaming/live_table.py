@@ -80,7 +80,7 @@ class LiveTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return files.empty_table(self.spark, self.schema)
+            return files.local_table(self.spark, self.schema)
         paths = (f"{self.path}/{name}" for name in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,7 @@ ROLLOVER_SCHEMA = (
 )
 DECISION_SCHEMA = (
     "batch_no bigint, model_id bigint, labelled_count bigint, auc double, best_auc double, "
-    "action string, serving_holdout_auc double, new_holdout_auc double, next_model_id bigint"
+    "action string, serving_holdout_auc double, new_holdout_auc double, new_model_id bigint"
 )
 
 
@@ -85,8 +85,8 @@ def _model_in_force(history: Sequence[SavedModel]) -> Column:
 class RetrainPolicy:
     """When quality counts as fallen, and what a replacement learns from.
 
-    The serving model is judged whenever ``min_labels`` outcomes have come in since it was last
-    judged. It has fallen if its AUC on them is below ``min_auc``, or more than ``max_drop`` below
+    The serving model is checked whenever ``min_labels`` outcomes have come in since it was last
+    checked. It has fallen if its AUC on them is below ``min_auc``, or more than ``max_drop`` below
     its best so far. A replacement learns from the last ``history_batches`` batches.
     """
 
@@ -97,6 +97,21 @@ class RetrainPolicy:
     settings: ForestSettings = ForestSettings()
 
 
+@dataclass
+class _Decision:
+    """One row of ``DECISION_SCHEMA``."""
+
+    batch_no: int
+    model_id: int
+    labelled_count: int
+    auc: float | None
+    best_auc: float | None = None
+    action: str = "wait"
+    serving_holdout_auc: float | None = None
+    new_holdout_auc: float | None = None
+    new_model_id: int | None = None
+
+
 class RetrainingScorer:
     """A scorer that watches its own AUC and replaces its model when that falls.
 
@@ -140,44 +155,39 @@ class RetrainingScorer:
                 *TIME_ORDER, *spec.feature_names, F.col(spec.label.name).alias("actual")
             )
             files.write_once(labelled, f"{self._labelled_path}/{batch.name}")
-        decision = {"batch_no": batch.number, "model_id": self._forest.model_id}
-        decision |= self._judge(batch)
-        decision["next_model_id"] = self._forest.model_id
+        decision = self._decide(batch)
         log.info("model check: %s", decision)
-        report = self._spark.createDataFrame([decision], DECISION_SCHEMA)
-        files.write_once(report.coalesce(1), decision_path)
+        report = files.local_table(self._spark, DECISION_SCHEMA, [astuple(decision)])
+        files.write_once(report, decision_path)
 
-    def _judge(self, batch: Batch) -> dict[str, object]:
+    def _decide(self, batch: Batch) -> _Decision:
         policy = self._policy
         last = self.decisions().where(F.col("action") != "wait").orderBy(F.desc("batch_no")).first()
-        unjudged = batch.number - (last.batch_no if last else -1)
-        scored = self._forest.with_probability(self._labelled(batch, unjudged))
+        unchecked = batch.number - (last.batch_no if last else -1)
+        scored = self._forest.with_probability(self._labelled(batch, unchecked))
         count, auc = evaluate(scored).select("row_count", "auc").first()
-        found = {"labelled_count": count, "auc": auc}
+        decision = _Decision(batch.number, self._forest.model_id, count, auc)
         if count < policy.min_labels or auc is None:
-            return found | {"action": "wait"}
+            return decision
         # A retraining resets the mark, or a lasting change in the patients would repeat it forever.
         continues = last and last.action == "keep" and last.model_id == self._forest.model_id
-        found["best_auc"] = max(auc, last.best_auc) if continues else auc
-        if auc >= max(policy.min_auc, found["best_auc"] - policy.max_drop):
-            return found | {"action": "keep"}
-        return found | self._retrain(self._labelled(batch, max(unjudged, policy.history_batches)))
+        decision.best_auc = max(auc, last.best_auc) if continues else auc
+        decision.action = "keep"
+        if auc < max(policy.min_auc, decision.best_auc - policy.max_drop):
+            self._retrain(self._labelled(batch, max(unchecked, policy.history_batches)), decision)
+        return decision
 
-    def _retrain(self, labelled: DataFrame) -> dict[str, object]:
+    def _retrain(self, labelled: DataFrame, decision: _Decision) -> None:
         rows = latest_split(labelled, TIME_ORDER)
         train, holdout = (rows.where(F.col("split") == side) for side in (TRAIN, HOLDOUT))
         data = TrainingSet(train, self._spec.feature_names, "actual", POSITION)
         candidate = fit_forest(data, self._policy.settings)
         serving, new = (auc_of(f.with_probability(holdout)) for f in (self._forest, candidate))
-        is_better = new is not None and new > serving
-        if is_better:
-            self._store.add(candidate, self._spec)
+        decision.serving_holdout_auc, decision.new_holdout_auc = serving, new
+        decision.action = "retrain_rejected"
+        if new is not None and new > serving:
+            decision.action, decision.new_model_id = "swap", self._store.add(candidate, self._spec)
             self._forest = self._store.current().forest.pinned()
-        return {
-            "action": "swap" if is_better else "retrain_rejected",
-            "serving_holdout_auc": serving,
-            "new_holdout_auc": new,
-        }
 
     def _labelled(self, batch: Batch, batches: int) -> DataFrame:
         """The labelled messages of this batch and those just before it."""

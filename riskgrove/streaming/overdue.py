@@ -74,8 +74,8 @@ class OverdueInputs:
             self._answers.apply(self._answers_of(events.where("is_result")), batch.name)
 
             # Only stored rows within the batch's span of time can matter to it.
-            since, until = (F.timestamp_micros(F.lit(n * self._deadline)) for n in (first, last + 1))
-            listed = self._waiting.read().where(F.col("sent_at").between(since, until))
+            span = (F.timestamp_micros(F.lit(n * self._deadline)) for n in (first, last + 1))
+            listed = self._waiting.read().where(F.col("sent_at").between(*span))
             answers = self._answers.read().where(F.col("slot").between(first, last))
             candidates = (
                 events.where(~F.col("is_result"))

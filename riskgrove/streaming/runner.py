@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -64,11 +65,12 @@ class Run:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(run_batch))
 
 
-def wait_for(query: StreamingQuery) -> None:
-    """Block until the stream ends, and stop it if the wait is cut short. Progress is kept."""
+def wait_for(query: StreamingQuery, stop: Event | None = None) -> None:
+    """Block until the stream ends or ``stop`` is set, and leave it stopped. Progress is kept."""
     try:
         while not query.awaitTermination(1):
-            pass
+            if stop and stop.is_set():
+                break
     finally:
         query.stop()
 

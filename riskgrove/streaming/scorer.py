@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,17 +92,9 @@ def _report(decoded: DataFrame, batch: Batch, started: float, path: str) -> None
     read, scored = decoded.agg(F.count("*"), F.count_if(F.col("status") == "valid")).first()
     duration_ms = int((time.time() - started) * 1000)
     log.info("batch %d: scored %d of %d messages in %d ms", batch.number, scored, read, duration_ms)
-    figures = {
-        "batch_no": batch.number,
-        "messages_read": read,
-        "messages_scored": scored,
-        "messages_rejected": read - scored,
-        "duration_ms": duration_ms,
-    }
-    report = decoded.sparkSession.range(0, 1, 1, 1).select(
-        F.timestamp_seconds(F.lit(started)).alias("started_at"),
-        *(F.lit(value).cast("bigint").alias(name) for name, value in figures.items()),
-    )
+    started_at = datetime.fromtimestamp(started, timezone.utc)
+    figures = (batch.number, started_at, read, scored, read - scored, duration_ms)
+    report = files.local_table(decoded.sparkSession, PROGRESS_SCHEMA, [figures])
     files.write_once(report, f"{path}/{batch.name}")
 
 
