@@ -45,15 +45,18 @@ def cell_text(cell: Column) -> Column:
 def numeric_cells(line: Column, count: int) -> Column:
     """Read a line as the doubles ``c0``, ``c1`` and so on, with null for an empty cell.
 
-    The struct is null, or has a ``complaint``, unless the line is ``count`` decimal numbers or
-    blanks. Checking its characters first leaves the number parser no other spelling to accept.
+    The struct has a ``complaint`` unless the line is ``count`` decimal numbers or blanks.
+    Checking its characters first leaves the number parser no other spelling to accept.
     """
 
     def consists_of(cell: str) -> Column:
         return line.rlike(rf"\A{cell}(?:,{cell}){{{count - 1}}}\z")
 
-    unquoted = F.when(consists_of(_BARE_NUMBER), line).when(
-        consists_of(_MAYBE_QUOTED_NUMBER), F.replace(line, F.lit('"'))
+    # Other lines must not become null: compiled, from_csv then repeats the previous row's result.
+    unquoted = (
+        F.when(consists_of(_BARE_NUMBER), line)
+        .when(consists_of(_MAYBE_QUOTED_NUMBER), F.replace(line, F.lit('"')))
+        .otherwise("not numbers")
     )
     columns = ", ".join(f"c{place} double" for place in range(count))
     return F.from_csv(unquoted, f"{columns}, complaint string", _NUMBER_OPTIONS)

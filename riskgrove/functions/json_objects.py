@@ -64,7 +64,9 @@ def _read_checking_types(listed: Column, types: Mapping[str, str]) -> Column:
         return F.when(F.schema_of_variant(value).rlike(_NUMERIC_VARIANT), value.try_cast("double"))
 
     loose = {name: "variant" if kind == "double" else kind for name, kind in types.items()}
-    return F.transform(
+    items = F.transform(
         F.from_json(listed, f"array<{_struct_type(loose)}>", _OPTIONS),
         lambda item: F.when(item.isNotNull(), F.struct(*(field(item, n).alias(n) for n in types))),
     )
+    # Spark forgives bad syntax inside a field that it reads, but not inside one that it skips.
+    return F.when(F.from_json(listed, "array<struct<>>", _OPTIONS).isNotNull(), items)

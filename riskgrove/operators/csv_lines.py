@@ -33,7 +33,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     all_fit = reduce(
         operator.and_,
         (fit_to_type(number, field.type).eqNullSafe(number) for field, number in numbers.items()),
-        cells.isNotNull() & cells["complaint"].isNull(),
+        cells["complaint"].isNull(),
     )
     reason = (
         F.when(all_fit, None)
