@@ -76,7 +76,8 @@ def fit_pipeline(data: TrainingSet, settings: ForestSettings) -> PipelineModel |
         cacheNodeIds=True,
         checkpointInterval=-1,
     )
-    return Pipeline(stages=[assembler, classifier]).fit(laid_out)
+    # The copy drops the training summary, which would drag the session into every scoring task.
+    return Pipeline(stages=[assembler, classifier]).fit(laid_out).copy()
 
 
 def fit_forest(data: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:

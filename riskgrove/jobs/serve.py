@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.forest.model import Forest
@@ -95,9 +95,9 @@ def backfill(
     answers = predictions.read(spark)
     if destination != predictions:
         answers = answers.unionByName(destination.read(spark))
-    missing = unanswered_inputs(inputs.read(spark), answers, spec)
-    tally = Observation()
-    scored = forest.score(missing).observe(tally, F.count("*").alias("sent"))
-    destination.append(encode_predictions(scored, spec))
-    log.info("published %(sent)d missing predictions", tally.get)
-    return tally.get["sent"]
+    missing = materialize(unanswered_inputs(inputs.read(spark), answers, spec))
+    sent = missing.count()
+    if sent:
+        destination.append(encode_predictions(forest.score(missing), spec))
+    log.info("published %d missing predictions", sent)
+    return sent

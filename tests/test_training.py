@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskgrove.forest import experiments, training
@@ -72,6 +73,8 @@ def test_fitting_one_class_or_none(data, label, probability):
 
 def test_a_replaced_model_is_gone_and_the_new_one_scores_like_mllib(records, store):
     train.train_from_table(records, store, CLINICAL, ForestSettings(num_trees=30, max_depth=1))
+    # A session that has used an observation cannot be serialised, so no model may hold on to it.
+    records.observe(Observation(), F.count("*")).collect()
     fitted = train.train_from_table(records, store, CLINICAL, SMALL)
     (saved,) = ModelStore(store.spark, store.path).history()
     assert (saved.spec, saved.forest.num_trees, saved.forest.max_depth) == (CLINICAL, 12, 4)
