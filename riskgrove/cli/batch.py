@@ -36,6 +36,7 @@ _RECORDS = (
     argument("--csv", "the source is CSV without ids; number its lines", action="store_true"),
 )
 _SHARE = argument("--holdout-share", "share to hold out", type=float, default=HOLDOUT_SHARE)
+_NOTHING_LEARNED = "there were no usable rows, so no model was saved"
 
 
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -106,23 +107,26 @@ def check_table(spark: SparkSession, options: Namespace) -> None:
 @commands.add(_EXPORTS, MODEL, *FOREST)
 def train_csv(spark: SparkSession, options: Namespace) -> None:
     """Train on CSV exports, report the training AUC and replace the saved model."""
-    store = ModelStore(spark, options.model)
-    train.train_from_exports(spark, options.source, store, options.spec, forest_settings(options))
+    store, settings = ModelStore(spark, options.model), forest_settings(options)
+    if not train.train_from_exports(spark, options.source, store, options.spec, settings).model_id:
+        raise SystemExit(_NOTHING_LEARNED)
 
 
 @commands.add(*_RECORDS, MODEL, *FOREST)
 def train_table(spark: SparkSession, options: Namespace) -> None:
     """Train on all usable records and replace the saved model."""
-    store = ModelStore(spark, options.model)
-    train.train_from_table(_records(spark, options), store, options.spec, forest_settings(options))
+    store, settings = ModelStore(spark, options.model), forest_settings(options)
+    if not train.train_from_table(_records(spark, options), store, options.spec, settings):
+        raise SystemExit(_NOTHING_LEARNED)
 
 
 @commands.add(INPUTS, MODEL, _SHARE, *FOREST)
 def train_topic(spark: SparkSession, options: Namespace) -> None:
     """Train on the older labelled messages, test on the newest and add the model."""
     messages, store = open_topic(options.inputs).read(spark), ModelStore(spark, options.model)
-    settings = forest_settings(options)
-    train.train_from_messages(messages, store, options.spec, settings, options.holdout_share)
+    settings, share = forest_settings(options), options.holdout_share
+    if not train.train_from_messages(messages, store, options.spec, settings, share).model_id:
+        raise SystemExit(_NOTHING_LEARNED)
 
 
 @commands.add(

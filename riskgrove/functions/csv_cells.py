@@ -6,6 +6,8 @@ linear time and without recursion.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ _CELL_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 _NUMBER_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
-    "columnNameOfCorruptRecord": "complaint",
+    "columnNameOfCorruptRecord": "_complaint",
 }
 
 # The types that a column of text can have, each able to hold all before it.
@@ -42,15 +44,15 @@ def cell_text(cell: Column) -> Column:
     return F.when(text.like('"%"'), F.trim(inner)).otherwise(text)
 
 
-def numeric_cells(line: Column, count: int) -> Column:
-    """Read a line as the doubles ``c0``, ``c1`` and so on, with null for an empty cell.
+def numeric_cells(line: Column, names: Sequence[str]) -> Column:
+    """Read a line as a struct of one double per name, with null for an empty cell.
 
-    The struct has a ``complaint`` unless the line is ``count`` decimal numbers or blanks.
+    The struct has a ``_complaint`` unless the line is just that many decimal numbers or blanks.
     Checking its characters first leaves the number parser no other spelling to accept.
     """
 
     def consists_of(cell: str) -> Column:
-        return line.rlike(rf"\A{cell}(?:,{cell}){{{count - 1}}}\z")
+        return line.rlike(rf"\A{cell}(?:,{cell}){{{len(names) - 1}}}\z")
 
     # Other lines must not become null: compiled, from_csv then repeats the previous row's result.
     unquoted = (
@@ -58,8 +60,8 @@ def numeric_cells(line: Column, count: int) -> Column:
         .when(consists_of(_MAYBE_QUOTED_NUMBER), F.replace(line, F.lit('"')))
         .otherwise("not numbers")
     )
-    columns = ", ".join(f"c{place} double" for place in range(count))
-    return F.from_csv(unquoted, f"{columns}, complaint string", _NUMBER_OPTIONS)
+    columns = ", ".join(f"`{name}` double" for name in names)
+    return F.from_csv(unquoted, f"{columns}, _complaint string", _NUMBER_OPTIONS)
 
 
 def cell_type_index(text: Column) -> Column:

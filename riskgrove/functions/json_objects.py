@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complaint"}
-_NUMERIC_VARIANT = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
 def with_json_columns(
@@ -27,7 +26,7 @@ def with_json_columns(
 
     ``columns`` is given a struct of the top-level fields in ``types``, which is null unless the
     value is exactly one JSON object. A ``double`` field is null unless it holds a JSON number; a
-    ``string`` field holds any value but null, as text.
+    ``string`` field holds any value but null, as text; a ``variant`` field holds it as it is.
     """
     # The closing null is only reached if nothing follows the object.
     listed = F.concat(F.lit("["), value.cast("string"), F.lit(",null]"))
@@ -50,6 +49,12 @@ def with_json_columns(
     return rows.drop(*added).select("*", F.inline_outer(found)).drop("_json")
 
 
+def number_in(variant: Column, kind: Column) -> Column:
+    """A variant's value if it is a JSON number, given its ``schema_of_variant``."""
+    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(is_number, variant.try_cast("double"))
+
+
 def _struct_type(types: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in types.items()) + ">"
 
@@ -59,9 +64,7 @@ def _read_checking_types(listed: Column, types: Mapping[str, str]) -> Column:
 
     def field(item: Column, name: str) -> Column:
         value = item[name]
-        if types[name] == "string":
-            return value
-        return F.when(F.schema_of_variant(value).rlike(_NUMERIC_VARIANT), value.try_cast("double"))
+        return number_in(value, F.schema_of_variant(value)) if types[name] == "double" else value
 
     loose = {name: "variant" if kind == "double" else kind for name, kind in types.items()}
     items = F.transform(

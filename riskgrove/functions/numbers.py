@@ -34,6 +34,21 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def repeatable_sum(amount: Column) -> Column:
+    """An aggregate sum of doubles, to 18 decimals, that is the same in whatever order it runs."""
+    return F.sum(amount.cast("decimal(38, 18)")).cast("double")
+
+
+def three_decimals(number: Column) -> Column:
+    """A double as text, to the thousandth that is nearest to its exact binary value.
+
+    Java's ``%.3f`` goes by the shortest spelling instead, and its decimal patterns are exact
+    except below their last digit.
+    """
+    by_pattern = F.call_function("format_number", number, F.lit("0.000"))
+    return F.when(F.abs(number) < 0.001, F.format_string("%.3f", number)).otherwise(by_pattern)
+
+
 def band_start(number: Column, width: int) -> Column:
     """The highest multiple of ``width`` at or below the number, as a double."""
     bands = number / width

@@ -13,7 +13,7 @@ from riskgrove.jobs.serve import publish_table
 from riskgrove.jobs.train import train_from_table
 from riskgrove.operators.history import latest_per_key
 from riskgrove.operators.messages import scored_results
-from riskgrove.operators.records import label_of
+from riskgrove.operators.records import is_complete, label_of
 from riskgrove.operators.splitting import HOLDOUT, HOLDOUT_SHARE, TRAIN
 from riskgrove.sources.topics import FolderTopic, Topic
 from riskgrove.spec import FeatureSpec
@@ -46,11 +46,13 @@ def run_end_to_end(
     rows = spark.read.schema(schema).parquet(f"{folder}/splits")
     train, holdout = (rows.where(F.col("split") == side) for side in (TRAIN, HOLDOUT))
 
-    train_from_table(train, store, spec, settings)
-    publish_table(holdout, inputs, spec, delivery=f"holdout-{_fingerprint(holdout)}")
-    outputs = ScorerOutputs(predictions, f"{folder}/quarantine")
-    run = Run(f"{folder}/checkpoint")
-    wait_for(start_scorer(spark, store.current().forest, inputs, outputs, run, spec))
+    if train_from_table(train, store, spec, settings):
+        publish_table(holdout, inputs, spec, delivery=f"holdout-{_fingerprint(holdout)}")
+        outputs = ScorerOutputs(predictions, f"{folder}/quarantine")
+        run = Run(f"{folder}/checkpoint")
+        wait_for(start_scorer(spark, store.current().forest, inputs, outputs, run, spec))
+    elif not holdout.where(is_complete(spec)).isEmpty():
+        raise ValueError("there are records to score but no usable ones to learn from")
 
     scores = ["probability", "predicted"]
     results = scored_results(predictions.read(spark), spec, scores)

@@ -20,7 +20,7 @@ from riskgrove.operators.splitting import (
 )
 from riskgrove.sources.csv_files import read_exports, write_split_files
 from riskgrove.sources.files import replace_table
-from riskgrove.sources.scratch import materialize
+from riskgrove.sources.scratch import materialize, scratch_scope
 from riskgrove.spec import FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,10 @@ def load_exports(
     spark: SparkSession, source: str, output: str, quarantine: str, spec: FeatureSpec
 ) -> dict[str, int]:
     """Turn CSV exports into a typed Parquet table; return the number of lines by outcome."""
-    lines = read_exports(spark, source, spec.fields)
-    accepted, counts = sort_out_lines(lines, F.col("reject_reason"), quarantine)
-    replace_table(accepted.select("file_name", *spec.field_names), output)
+    with scratch_scope(spark):
+        lines = read_exports(spark, source, spec.fields)
+        accepted, counts = sort_out_lines(lines, F.col("reject_reason"), quarantine)
+        replace_table(accepted.select("file_name", *spec.field_names), output)
     return counts
 
 
@@ -63,13 +64,13 @@ def split_exports(
     seed: int = SEED,
 ) -> dict[str, int]:
     """Split CSV exports into a train and a holdout folder of CSV with equal class proportions."""
-    lines = read_exports(spark, source, spec.fields)
     reason = F.coalesce("reject_reason", label_problem(spec))
-    labelled, _ = sort_out_lines(lines, reason, quarantine)
-    rows = materialize(number_copies(labelled.select(*spec.field_names)))
-    rows = stratified_split(rows, spec.label.name, rows.columns, share, seed)
-    write_split_files(rows, output, spec.fields)
-    return _report_sides(rows)
+    with scratch_scope(spark):
+        labelled, _ = sort_out_lines(read_exports(spark, source, spec.fields), reason, quarantine)
+        rows = materialize(number_copies(labelled.select(*spec.field_names)))
+        rows = stratified_split(rows, spec.label.name, rows.columns, share, seed)
+        write_split_files(rows, output, spec.fields)
+        return _report_sides(rows)
 
 
 def split_table(

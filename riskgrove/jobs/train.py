@@ -99,12 +99,11 @@ def train_from_table(
     store: ModelStore,
     spec: FeatureSpec,
     settings: ForestSettings = ForestSettings(),
-) -> PipelineModel:
-    """Learn from all usable records and replace the saved model; return MLlib's own fit."""
+) -> PipelineModel | None:
+    """Learn from all usable records and replace the saved model; return MLlib's fit, if any."""
     pipeline = fit_pipeline(usable_records(records, spec), settings)
-    if pipeline is None:
-        raise ValueError("there are no usable records to learn from")
-    store.replace(forest_from_pipeline(store.spark, pipeline), spec)
+    if pipeline:
+        store.replace(forest_from_pipeline(store.spark, pipeline), spec)
     return pipeline
 
 

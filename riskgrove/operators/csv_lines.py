@@ -28,12 +28,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     The reason is ``cell_count`` if the line has too few or too many cells, and ``bad_value`` if
     a cell is neither empty nor a decimal number that fits its column.
     """
-    line, cells = F.col("line_text"), F.col("_cells")
-    numbers = {field: cells[f"c{place}"] for place, field in enumerate(fields)}
+    line = F.col("line_text")
+    numbers = {field: F.col(field.name) for field in fields}
     all_fit = reduce(
         operator.and_,
         (fit_to_type(number, field.type).eqNullSafe(number) for field, number in numbers.items()),
-        cells["complaint"].isNull(),
+        F.col("_complaint").isNull(),
     )
     reason = (
         F.when(all_fit, None)
@@ -41,11 +41,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .otherwise("bad_value")
     )
     is_accepted = F.col("reject_reason").isNull()
+    values = (F.when(is_accepted, n.try_cast(f.type)).alias(f.name) for f, n in numbers.items())
     return (
-        lines.withColumn("_cells", numeric_cells(line, len(fields)))
+        lines.select("*", F.inline(F.array(numeric_cells(line, [f.name for f in fields]))))
         .withColumn("reject_reason", reason)
-        .withColumns({f.name: F.when(is_accepted, n.try_cast(f.type)) for f, n in numbers.items()})
-        .drop("_cells")
+        .select(*lines.columns, "reject_reason", *values)
     )
 
 

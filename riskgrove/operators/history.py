@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrove.functions.keys import as_text
-from riskgrove.functions.numbers import ratio
+from riskgrove.functions.numbers import ratio, three_decimals
 from riskgrove.functions.risk import is_high_risk, risk_class
 from riskgrove.operators.messages import POSITION, TIME_ORDER
 from riskgrove.operators.ordering import last_n, trailing_sums, with_previous, with_row_number
@@ -16,7 +16,7 @@ from riskgrove.sources.scratch import materialize
 
 # The number of results that the monitor shows, and the layout of its log line.
 RECENT_RESULTS = 50
-LOG_LINE = "[%d] Record %s: Predicted=%s, Probability=%.3f, Actual=%s"
+LOG_LINE = "[%d] Record %s: Predicted=%s, Probability=%s, Actual=%s"
 
 
 def log_lines(results: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def log_lines(results: DataFrame) -> DataFrame:
         "log_no",
         F.coalesce("id", F.lit("N/A")),
         F.coalesce(F.col("predicted").cast("string"), F.lit("None")),
-        F.coalesce("probability", F.lit(0.0)),
+        three_decimals(F.coalesce("probability", F.lit(0.0))),
         F.coalesce(F.col("actual").cast("string"), F.lit("N/A")),
     )
     numbered = with_row_number(stored, "log_no", TIME_ORDER)

@@ -91,6 +91,16 @@ def reader_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*READER_PARTITION).agg(latest).select(*READER_PARTITION, "latest.*")
 
 
+def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages from each partition's ``next_offset`` on, and all of a partition without one."""
+    position = F.col("next_offset")
+    return (
+        join_small(messages, positions.select("partition_id", position), ["partition_id"], "left")
+        .where(position.isNull() | (F.col("msg_offset") >= position))
+        .drop("next_offset")
+    )
+
+
 def reader_backlog(topics: Mapping[str, DataFrame], commits: DataFrame) -> DataFrame:
     """What each reader, named by its key in ``topics``, has yet to read or has lost unread."""
     offset, position = F.col("msg_offset"), F.col("next_offset")

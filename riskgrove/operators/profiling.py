@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.functions.clock import utc_day
-from riskgrove.functions.json_objects import with_json_columns
+from riskgrove.functions.json_objects import number_in, with_json_columns
 from riskgrove.functions.numbers import fit_to_type, total
 from riskgrove.operators.ordering import running_totals
 from riskgrove.operators.reshaping import at_place, one_value_per_row, with_placeholders
@@ -133,27 +133,26 @@ def _quantile_edges(
 def audit_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """For each field, how many of the JSON objects get each of the ``FIELD_VERDICTS``."""
     names = [field.wire_name for field in fields]
-
-    def as_list(column: str) -> Callable[[Column], dict[str, Column]]:
-        return lambda found: {column: F.array(*(found[name] for name in names))}
-
-    # A number's value does not show how it was spelled, nor its text whether it was quoted.
-    for column, kind in (("numbers", "double"), ("texts", "string")):
-        types = dict.fromkeys(names, kind)
-        messages = with_json_columns(messages, F.col("msg_value"), types, as_list(column))
+    parsed = with_json_columns(
+        messages,
+        F.col("msg_value"),
+        dict.fromkeys(names, "variant"),
+        lambda found: {"values": F.array(*(found[name] for name in names))},
+    )
     is_int = at_place(field.type == "int" for field in fields)
-    number, text = F.col("number"), F.col("texts")[F.col("place")]
-    is_decimal = text.contains(".") | text.contains("e") | text.contains("E")
+    kind, number = F.col("kind"), F.col("number")
     verdict = (
-        F.when(text.isNull(), "absent")
+        F.when(kind.isNull() | (kind == "VOID"), "absent")
         .when(fit_to_type(number, "double").isNull(), "not_number")
         .when(is_int & fit_to_type(number, "int").isNull(), "not_int")
-        .when(is_int & is_decimal, "int_as_decimal")
+        .when(is_int & (kind != "BIGINT"), "int_as_decimal")
         .otherwise("plain")
     )
     verdicts = (
-        messages.where("is_object")
-        .select("texts", F.posexplode("numbers").alias("place", "number"))
+        parsed.where("is_object")
+        .select(F.posexplode("values").alias("place", "value"))
+        .withColumn("kind", F.schema_of_variant("value"))
+        .withColumn("number", number_in(F.col("value"), kind))
         .select("place", verdict.alias("verdict"))
     )
     counts = (

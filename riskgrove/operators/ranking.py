@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.functions.numbers import ratio, total
+from riskgrove.functions.numbers import ratio, repeatable_sum, total
 from riskgrove.functions.risk import is_high_risk
 from riskgrove.operators.ordering import Ranks, running_totals
 from riskgrove.operators.splitting import even_cuts
@@ -122,8 +122,8 @@ def auc_interval(rows: DataFrame) -> DataFrame:
     negatives, positives, auc = map(F.col, ("negatives", "positives", "auc"))
     moments = score_ladder(rows).agg(
         _area().alias("auc"),
-        F.sum(positives * _share_below("negatives") ** 2).alias("positive_squares"),
-        F.sum(negatives * (1 - _share_below("positives")) ** 2).alias("negative_squares"),
+        repeatable_sum(positives * _share_below("negatives") ** 2).alias("positive_squares"),
+        repeatable_sum(negatives * (1 - _share_below("positives")) ** 2).alias("negative_squares"),
         F.sum(positives.cast("double") * negatives).alias("tied_pairs"),
         total(positives).alias("positives"),
         total(negatives).alias("negatives"),

@@ -71,7 +71,7 @@ def readable_risk_tree(spark: SparkSession, folder: str) -> DataFrame:
 def retrain_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled input, scored by a forest that learned from the oldest 70% of them."""
     store = ModelStore(spark, scratch_path(spark, "model"))
-    scored = train_from_messages(data.inputs(spark, folder), store, CLINICAL).scored
+    scored = train_from_messages(data.input_topic(folder).read(spark), store, CLINICAL).scored
     return scored.select(*POSITION, label_of(CLINICAL), "split", "probability", "predicted")
 
 

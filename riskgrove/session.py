@@ -6,11 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these, so the library also works in any other session.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile larger methods, which a spec with many features would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording where each expression was built triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "riskgrove", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Open a session in UTC with the web page off; sizing is left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    """Open a session with the defaults above; its size is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.operators.joins import join_small
+from riskgrove.operators.offsets import unread_messages
 from riskgrove.sources import files
 from riskgrove.sources.tables import MESSAGE_SCHEMA
 
 _KAFKA_ADDRESS = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<name>[\w.-]+)")
-_END_OFFSETS_SCHEMA = "partition_id bigint, end_offset bigint"
 
 # monotonically_increasing_id() keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
@@ -89,9 +89,7 @@ class FolderTopic:
         # The starting point is saved, so that a restart does not skip what came in meanwhile.
         start = f"{checkpoint}/first-offsets-{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
         files.write_once(self._end_offsets(spark), start)
-        ends = files.read_parts(spark, start, _END_OFFSETS_SCHEMA)
-        is_new = F.col("end_offset").isNull() | (F.col("msg_offset") >= F.col("end_offset"))
-        return join_small(messages, ends, ["partition_id"], "left").where(is_new).drop("end_offset")
+        return unread_messages(messages, spark.read.parquet(start))
 
     def append(self, messages: DataFrame, delivery: str | None = None) -> None:
         if "msg_offset" not in messages.columns:
@@ -104,7 +102,7 @@ class FolderTopic:
         )
 
     def _end_offsets(self, spark: SparkSession) -> DataFrame:
-        end = (F.max("msg_offset") + 1).alias("end_offset")
+        end = (F.max("msg_offset") + 1).alias("next_offset")
         return self.read(spark).groupBy("partition_id").agg(end)
 
     def _at_next_offsets(self, messages: DataFrame) -> DataFrame:
@@ -117,7 +115,7 @@ class FolderTopic:
         )
         ends = self._end_offsets(messages.sparkSession)
         return join_small(placed, ends, ["partition_id"], "left").withColumn(
-            "msg_offset", F.coalesce("end_offset", F.lit(0)) + F.col("place")
+            "msg_offset", F.coalesce("next_offset", F.lit(0)) + F.col("place")
         )
 
 

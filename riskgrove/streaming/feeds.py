@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from riskgrove.functions.clock import utc_day
 from riskgrove.functions.keys import as_text
 from riskgrove.functions.risk import THRESHOLD, is_high_risk
-from riskgrove.operators.joins import join_small
 from riskgrove.operators.messages import (
     DISPLAYED,
     POSITION,
@@ -24,22 +22,27 @@ from riskgrove.operators.messages import (
     results,
     scored_results,
 )
-from riskgrove.operators.offsets import offset_gaps, reader_positions
+from riskgrove.operators.offsets import offset_gaps, reader_positions, unread_messages
 from riskgrove.sources import files
 from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import COMMIT_SCHEMA, MESSAGE_SCHEMA
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec
 from riskgrove.streaming.live_table import LiveTable
-from riskgrove.streaming.runner import Batch, Run, cached
+from riskgrove.streaming.runner import Batch, Run, cached, default_settings
 
 ALERT_SCHEMA = (
     "partition_id bigint, msg_offset bigint, id string, sent_at timestamp, "
     "probability double, actual int"
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the stored rows would cost a second lookup for every new one.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_archive(
@@ -108,23 +111,10 @@ def start_deduplication(
             yield batch.take(np.unique(codes, return_index=True)[1])
 
     unique = marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["digest"]).drop("digest")
-    with _default_setting(spark, _STATE_STORE, _ON_DISK_STATE):
+    with default_settings(spark, _STATE_ON_DISK):
         return run.append_to_table(unique, path)
 
 
-@contextmanager
-def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give an unset setting a value for the block. A stream copies the settings as it starts."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 class ResumedFeed:
     """Delivers the results that a named reader has not seen, going by its committed offsets.
 
@@ -143,13 +133,7 @@ class ResumedFeed:
     ) -> StreamingQuery:
         own = commits.unionByName(self.commits()).where(F.col("reader_name") == self._reader)
         start = materialize(reader_positions(own))
-        messages = source.read_stream(self._spark, run.checkpoint)
-        position = F.col("next_offset")
-        unread = (
-            join_small(messages, start.select("partition_id", position), ["partition_id"], "left")
-            .where(position.isNull() | (F.col("msg_offset") >= position))
-            .drop("next_offset")
-        )
+        unread = unread_messages(source.read_stream(self._spark, run.checkpoint), start)
         return run.each_batch(unread, lambda batch: self._deliver(batch, start, spec))
 
     def delivered(self) -> DataFrame:

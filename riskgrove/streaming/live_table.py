@@ -2,88 +2,117 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.sources import files
 
-KEPT_VERSIONS = 5
+# A folder that was merged into a newer one stays for this many batches, for readers still in it.
+GRACE_BATCHES = 5
 
-_WHOLE, _CHANGES = "whole", "changes"
+
+class _Part(NamedTuple):
+    """A folder with the merged rows of the table's batches ``first`` to ``last``."""
+
+    last: int
+    first: int
+    batch_name: str
+
+    @classmethod
+    def parse(cls, name: str) -> _Part:
+        last, first, batch_name = name.split("-", 2)
+        return cls(int(last), int(first), batch_name)
+
+    def __str__(self) -> str:
+        return f"{self.last:010d}-{self.first:010d}-{self.batch_name}"
 
 
 @dataclass
 class LiveTable:
-    """Every batch adds one folder, ``<number>-<whole or changes>-<batch name>``.
+    """Every batch writes one folder, and the table is ``merge`` applied to the current folders.
 
-    The table is ``merge`` applied to the last whole folder and the changes since. Every
-    ``compact_every`` batches that result is written as a new whole folder, so a large table is
-    not rewritten for each small batch. A folder counts only once it is complete, so readers
-    never see half a batch, and a batch that is applied again changes nothing.
+    A folder counts only once it is complete, so readers never see half a batch, and a batch that
+    is applied again changes nothing.
+
+    By default each batch is merged with all earlier ones, which suits small tables. For a large
+    one set ``merge_every``, say to 8: most batches then write only their own rows, every 8th
+    merges the last 8, every 64th the last 64, and so on. A row is thus rewritten only a few
+    times, however large the table grows.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    compact_every: int = 1
-    _written: list[str] = field(default_factory=list, init=False)
+    merge_every: int = 1
+    _written: set[_Part] = field(default_factory=set, init=False)
+    _retired: deque[list[_Part]] = field(default_factory=deque, init=False)
 
     def read(self) -> DataFrame:
-        folders = self._live_folders()
-        rows = self._read(folders)
-        return self.merge(rows) if len(folders) > 1 else rows
+        parts = self._current_parts()
+        return self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
     def apply(self, changes: DataFrame, batch_name: str) -> None:
         """Merge a batch's rows into the table."""
-        folders = self._live_folders()
-        if 0 < len(folders) < self.compact_every:
-            self._add(self.merge(changes), _CHANGES, batch_name, folders)
-        else:
-            merged = self.merge(self._read(folders).unionByName(changes))
-            self._add(merged, _WHOLE, batch_name, folders)
+        parts = self._current_parts()
+        first = self._merge_from(_next_number(parts))
+        absorbed = [part for part in parts if part.first >= first]
+        rows = self.merge(self._read(absorbed).unionByName(changes))
+        self._add(rows, batch_name, parts, absorbed)
 
     def replace(self, rows: DataFrame, batch_name: str) -> None:
         """Make a batch's rows the whole table."""
-        self._add(rows, _WHOLE, batch_name, self._live_folders())
-
-    def _add(self, rows: DataFrame, kind: str, batch_name: str, folders: list[str]) -> None:
-        if any(folder.split("-", 2)[2] == batch_name for folder in folders):
+        parts = self._current_parts()
+        self._add(rows, batch_name, parts, absorbed=parts)
+
+    def _merge_from(self, number: int) -> int:
+        if self.merge_every == 1:
+            return 0
+        span = 1
+        while (number + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return number + 1 - span
+
+    def _add(
+        self, rows: DataFrame, batch_name: str, parts: Sequence[_Part], absorbed: Sequence[_Part]
+    ) -> None:
+        if parts and parts[-1].batch_name == batch_name:
             return
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
-        folder = f"{number:012d}-{kind}-{batch_name}"
-        files.write_once(rows, f"{self.path}/{folder}")
-        self._written.append(folder)
-        self._remove_superseded()
-
-    def _remove_superseded(self) -> None:
-        """Remove folders that this object wrote, once slow readers have had time to leave them."""
-        wholes = [place for place, name in enumerate(self._written) if _is_whole(name)]
-        if len(wholes) <= KEPT_VERSIONS:
-            return
-        oldest_kept = wholes[-KEPT_VERSIONS]
-        for name in self._written[:oldest_kept]:
-            file_system, location = files.locate(self.spark, f"{self.path}/{name}")
-            file_system.delete(location, True)
-        del self._written[:oldest_kept]
-
-    def _live_folders(self) -> list[str]:
-        folders: list[str] = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            if name[0].isdigit() and files.is_complete(self.spark, f"{self.path}/{name}"):
-                folders.insert(0, name)
-                if _is_whole(name):
-                    break
-        return folders
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        number = _next_number(parts)
+        new = _Part(number, absorbed[0].first if absorbed else number, batch_name)
+        files.write_once(rows, self._folder(new))
+
+        # Only folders that this object wrote are removed; those of earlier runs are left alone.
+        self._written.add(new)
+        self._retired.append([part for part in absorbed if part in self._written])
+        if len(self._retired) > GRACE_BATCHES:
+            for part in self._retired.popleft():
+                file_system, location = files.locate(self.spark, self._folder(part))
+                file_system.delete(location, True)
+                self._written.remove(part)
+
+    def _current_parts(self) -> list[_Part]:
+        """The newest complete folder and, before it, those that it has not absorbed."""
+        names = (name for name in files.list_names(self.spark, self.path) if name[0].isdigit())
+        parts: list[_Part] = []
+        for part in sorted(map(_Part.parse, names), reverse=True):
+            is_absorbed = parts and part.last >= parts[0].first
+            if not is_absorbed and files.is_complete(self.spark, self._folder(part)):
+                parts.insert(0, part)
+        return parts
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             return files.local_table(self.spark, self.schema)
-        paths = (f"{self.path}/{name}" for name in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part}"
 
 
-def _is_whole(folder: str) -> bool:
-    return folder.split("-")[1] == _WHOLE
+def _next_number(parts: Sequence[_Part]) -> int:
+    return parts[-1].last + 1 if parts else 0

@@ -125,13 +125,13 @@ class LatestRisk:
 
     _VALUES = ("probability", "predicted", "actual")
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = 8):
         schema = (
             f"msg_key binary, sent_at timestamp, {_POSITION_COLUMNS}, "
             "probability double, predicted int, actual int"
         )
         self._table = LiveTable(
-            spark, path, schema, lambda rows: latest_per_key(rows, self._VALUES), compact_every
+            spark, path, schema, lambda rows: latest_per_key(rows, self._VALUES), merge_every
         )
 
     def start(self, source: Topic, run: Run, spec: FeatureSpec) -> StreamingQuery:

@@ -16,8 +16,8 @@ from riskgrove.spec import FeatureSpec
 from riskgrove.streaming.live_table import LiveTable
 from riskgrove.streaming.runner import Batch, Run, cached
 
-_INPUT = ("msg_key", *TIME_ORDER)
 _SLOT = ("msg_key", "slot")
+_INPUT = (*_SLOT, *TIME_ORDER)
 
 
 class OverdueInputs:
@@ -37,7 +37,7 @@ class OverdueInputs:
         spark: SparkSession,
         path: str,
         deadline: int = LATENCY_TARGET,
-        compact_every: int = 20,
+        merge_every: int = 8,
     ):
         self._spark = spark
         self._deadline = deadline
@@ -46,42 +46,40 @@ class OverdueInputs:
             f"{path}/answers",
             "msg_key binary, slot bigint, last_in_slot bigint, first_in_next bigint",
             _merge_answers,
-            compact_every,
+            merge_every,
         )
         self._waiting = LiveTable(
             spark,
             f"{path}/overdue",
-            "msg_key binary, sent_at timestamp, partition_id bigint, msg_offset bigint, "
-            "change bigint",
+            "msg_key binary, slot bigint, sent_at timestamp, partition_id bigint, "
+            "msg_offset bigint, change bigint",
             _merge_waiting,
-            compact_every,
+            merge_every,
         )
 
     def start(self, inputs: Topic, results: Topic, run: Run, spec: FeatureSpec) -> StreamingQuery:
         streams = (topic.read_stream(self._spark, run.checkpoint) for topic in (inputs, results))
         events = input_and_result_times(*streams, spec)
+        events = events.withColumn("slot", period_number("sent_at", self._deadline))
         return run.each_batch(events.where(F.col("msg_key").isNotNull()), self._update)
 
     def read(self) -> DataFrame:
         return self._waiting.read().select(*POSITION, as_text("msg_key"), "sent_at")
 
     def _update(self, batch: Batch) -> None:
-        slot = period_number("sent_at", self._deadline)
         with cached(batch.rows) as events:
-            first, last = events.agg(F.min(slot) - 1, F.max(slot)).first()
+            first, last = events.agg(F.min("slot") - 1, F.max("slot")).first()
             if last is None:
                 return
             self._answers.apply(self._answers_of(events.where("is_result")), batch.name)
 
             # Only stored rows within the batch's span of time can matter to it.
-            span = (F.timestamp_micros(F.lit(n * self._deadline)) for n in (first, last + 1))
-            listed = self._waiting.read().where(F.col("sent_at").between(*span))
-            answers = self._answers.read().where(F.col("slot").between(first, last))
+            in_span = F.col("slot").between(first, last)
+            listed, answers = (t.read().where(in_span) for t in (self._waiting, self._answers))
             candidates = (
                 events.where(~F.col("is_result"))
                 .select(*_INPUT, F.lit(False).alias("is_listed"))
                 .unionByName(listed.select(*_INPUT, F.lit(True).alias("is_listed")))
-                .withColumn("slot", slot)
             )
             self._waiting.apply(self._changes(candidates, answers), batch.name)
 
@@ -89,7 +87,7 @@ class OverdueInputs:
         stamp, ahead = F.unix_micros("sent_at"), F.col("slots_ahead")
         return results.withColumn("slots_ahead", F.explode(F.lit([0, 1]))).select(
             "msg_key",
-            (period_number("sent_at", self._deadline) - ahead).alias("slot"),
+            (F.col("slot") - ahead).alias("slot"),
             F.when(ahead == 0, stamp).alias("last_in_slot"),
             F.when(ahead == 1, stamp).alias("first_in_next"),
         )

@@ -27,9 +27,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, column types and rows, in any order of rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, _kind(f.type)) for f in found.schema] == [
         (f.name, _kind(f.type)) for f in expected.schema
     ]

@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from riskgrove.operators import joins, ordering
 from riskgrove.session import build_session
 from tests import made_up
 
@@ -40,9 +39,6 @@ def awkward_folder(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_slices(monkeypatch):
-    """Make a few rows behave like a large table: many slices, and salted joins."""
-    monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(ordering, "MAX_SAMPLE_SHARE", 0.7)
-    monkeypatch.setattr(joins, "KEY_SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(joins, "MIN_SAMPLED_REPEATS", 2)
+def tiny_slices():
+    with made_up.like_large_tables():
+        yield

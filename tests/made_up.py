@@ -6,12 +6,16 @@ import json
 import math
 import random
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from riskgrove.operators import joins, ordering
 from riskgrove.sources.tables import SCHEMAS, table_path
 from riskgrove.spec import CLINICAL
 
@@ -29,6 +33,17 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def like_large_tables() -> Iterator[None]:
+    """Make a few rows take the paths of a large table: many slices, and salted joins."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
+        patch.setattr(ordering, "MAX_SAMPLE_SHARE", 0.7)
+        patch.setattr(joins, "KEY_SAMPLE_SHARE", 1.0)
+        patch.setattr(joins, "MIN_SAMPLED_REPEATS", 2)
+        yield
+
+
 def patient(rng: random.Random) -> dict:
     """A record's 13 values by column name. The outcome depends on three of the features."""
     values = {field.name: rng.randint(0, 1) for field in CLINICAL.features}

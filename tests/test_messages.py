@@ -5,7 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from riskgrove.functions.keys import as_text, record_id_of
-from riskgrove.operators.messages import decode, decode_records, encode_records
+from riskgrove.operators.history import log_lines
+from riskgrove.operators.messages import DISPLAYED, decode, decode_records, encode_records, results
 from riskgrove.operators.profiling import audit_fields
 from riskgrove.spec import CLINICAL, Field
 from tests import made_up
@@ -127,3 +128,13 @@ def test_only_the_exact_key_names_a_record(spark):
     found = rows_of(table.select(record_id_of(F.col("msg_key"), "record_"), as_text("msg_key")))
     texts = [None if key is None else key.decode(errors="replace") for key in keys]
     assert found == list(zip(keys.values(), texts))
+
+
+def test_log_lines_print_probabilities_as_python_does(spark):
+    risks = [step / 2000 for step in range(2001)] + [-0.0001, 73.0, 12345.6785]
+    values = [{"death_probability": risk} for risk in risks]
+    lines = log_lines(results(messages_with(spark, values), CLINICAL, DISPLAYED))
+    assert [row.log_line for row in lines.orderBy("log_no").collect()] == [
+        f"[{number}] Record N/A: Predicted=None, Probability={risk:.3f}, Actual=N/A"
+        for number, risk in enumerate(risks, 1)
+    ]

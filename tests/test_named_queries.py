@@ -1,6 +1,7 @@
 """Every named query that has a SQL statement must return exactly what that statement does."""
 
-from __future__ import annotations
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -8,28 +9,26 @@ from riskgrove.plans import named_queries, sql
 from tests import made_up
 from tests.comparison import assert_same_table, run_sql
 
-each_statement = pytest.mark.parametrize("name", sql.statement_names())
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def folder(request, data_root, awkward_folder, tmp_path_factory):
+    if request.param == "empty":
+        return made_up.write_folder(tmp_path_factory.mktemp("empty"), made_up.saved_forests())
+    return f"{data_root}/sf0.01" if request.param == "sample" else awkward_folder
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return made_up.write_folder(tmp_path_factory.mktemp("empty"), made_up.saved_forests())
-
-
-def check(spark, name, folder):
-    assert_same_table(named_queries()[name](spark, folder), run_sql(folder, sql.statement(name)))
 
+@pytest.fixture(scope="module")
+def results(spark, folder, awkward_folder):
+    """Each query's rows or failure. On small tables they mostly wait, so they run side by side."""
 
-@each_statement
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.001")
-
+    def run(name):
+        return named_queries()[name](spark, folder).toArrow()
 
-@each_statement
-def test_on_awkward_rows(spark, awkward_folder, tiny_slices, name):
-    check(spark, name, awkward_folder)
+    scale = made_up.like_large_tables() if folder == awkward_folder else nullcontext()
+    with scale, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sql.statement_names()}
 
 
-@each_statement
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+@pytest.mark.parametrize("name", sql.statement_names())
+def test_the_query_equals_its_statement(folder, results, name):
+    assert_same_table(results[name].result(), run_sql(folder, sql.statement(name)))

@@ -57,7 +57,7 @@ def expected(awkward_folder):
     {
         "monitor_prediction_stream": monitor.RecentResults,
         "stream_recent_per_partition": monitor.RecentPerPartition,
-        "stream_latest_risk_upsert": lambda *place: monitor.LatestRisk(*place, compact_every=2),
+        "stream_latest_risk_upsert": lambda *place: monitor.LatestRisk(*place, merge_every=2),
         "stream_hourly_quality": monitor.HourlyQuality,
     }.items(),
 )
@@ -74,9 +74,9 @@ def test_message_counts(spark, stage, expected):
     assert_same_table(view.read(), expected("stream_message_counts"))
 
 
-@pytest.mark.parametrize("compact_every", [2, 20])
-def test_overdue_inputs(spark, stage, expected, compact_every):
-    view = OverdueInputs(spark, stage.output, compact_every=compact_every)
+@pytest.mark.parametrize("merge_every", [2, 8])
+def test_overdue_inputs(spark, stage, expected, merge_every):
+    view = OverdueInputs(spark, stage.output, merge_every=merge_every)
     stage.play(lambda: view.start(stage.inputs, stage.predictions, stage.run, CLINICAL))
     assert_same_table(view.read(), expected("stream_overdue_inputs"))
 
@@ -155,17 +155,27 @@ def test_a_feed_starts_at_its_position_reports_losses_and_repeats_nothing(spark,
 def test_a_live_table_skips_unfinished_folders_and_removes_only_its_own(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(live_table, "KEPT_VERSIONS", 2)
+    monkeypatch.setattr(live_table, "GRACE_BATCHES", 1)
 
     def open_table():
         total = F.sum("id").alias("id")
         return LiveTable(spark, str(tmp_path), "id bigint", lambda rows: rows.agg(total))
 
     open_table().apply(spark.range(100, 101), "earlier")
-    (tmp_path / "000000000001-whole-crashed").mkdir()
+    (tmp_path / "0000000001-0000000000-crashed").mkdir()
     table = open_table()
     for number in (1, 2, 2, 3, 4):
         table.apply(spark.range(number, number + 1), f"batch-{number}")
     assert rows_of(table.read()) == [(110,)]
     left = {path.name.split("-", 2)[2] for path in tmp_path.iterdir()}
     assert left == {"earlier", "crashed", "batch-3", "batch-4"}
+
+
+def test_a_large_live_table_is_not_rewritten_for_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "GRACE_BATCHES", 0)
+    table = LiveTable(spark, str(tmp_path), "id bigint", merge_every=2)
+    for number in range(7):
+        table.apply(spark.range(number, number + 1), f"batch-{number}")
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(7)]
+    sizes = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.iterdir())]
+    assert sizes == [4, 2, 1]
