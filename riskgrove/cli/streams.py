@@ -26,8 +26,7 @@ from riskgrove.functions.clock import SECOND
 from riskgrove.functions.risk import THRESHOLD
 from riskgrove.operators.delivery import LATENCY_TARGET
 from riskgrove.operators.history import RECENT_RESULTS
-from riskgrove.sources.files import local_table
-from riskgrove.sources.tables import COMMIT_SCHEMA
+from riskgrove.sources.tables import COMMIT_SCHEMA, local_table
 from riskgrove.sources.topics import Subscription, Topic, open_topic
 from riskgrove.streaming import feeds, scorer
 from riskgrove.streaming.model_updates import RetrainingScorer, RetrainPolicy, start_rollover_scorer

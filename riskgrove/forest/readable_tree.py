@@ -15,8 +15,8 @@ from riskgrove.functions.risk import gini_cost
 from riskgrove.operators.ordering import running_totals, slice_count
 from riskgrove.operators.profiling import one_value_per_row
 from riskgrove.operators.ranking import class_counts
-from riskgrove.sources.files import local_table
 from riskgrove.sources.scratch import materialize, scratch_scope
+from riskgrove.sources.tables import local_table
 
 # Costs that differ by less than this part of their size are equal.
 COST_TOLERANCE = 1e-12

@@ -67,6 +67,8 @@ class Trees:
         """For one tree after the other, the leaf that each row reaches."""
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
         values = values.astype(np.float64, copy=False)
+        if np.isnan(values).any():
+            raise ValueError("a row with a missing feature cannot be scored")
         row_start = np.arange(len(values)) * len(columns)
         roots = np.flatnonzero(self.depth == 0)
         for root, height in zip(roots, np.maximum.reduceat(self.depth, roots)):

@@ -47,10 +47,10 @@ def records_from_exports(
     lines = read_exports(spark, source, spec.fields)
     accepted, _ = sort_out_lines(lines, F.col("reject_reason"), quarantine)
     rows = number_copies(accepted.select(*spec.field_names))
-    rows = materialize(rows.select(draw(rows.columns, "id").alias("draw"), "*"))
-    numbered = with_row_number(rows, "number", rows.columns)
+    rows = materialize(rows.select(draw(rows.columns, "id").alias("_draw"), "*"))
+    numbered = with_row_number(rows, "_number", rows.columns)
     return materialize(
-        numbered.select((F.col("number") - 1).alias(spec.id_column), *spec.field_names)
+        numbered.select((F.col("_number") - 1).alias(spec.id_column), *spec.field_names)
     )
 
 

@@ -84,11 +84,11 @@ def train_from_messages(
     outcome = F.coalesce(F.nullif("status", F.lit("valid")), label_problem(spec), F.lit("accepted"))
     decoded = decode_inputs(use_all_cores(messages), spec)
     decoded = materialize(
-        decoded.select(*TIME_ORDER, *spec.feature_names, spec.label.name, outcome.alias("outcome"))
+        decoded.select(*TIME_ORDER, *spec.feature_names, spec.label.name, outcome.alias("status"))
     )
-    counts = dict(decoded.groupBy("outcome").count().collect())
+    counts = dict(decoded.groupBy("status").count().collect())
     log.info("messages by outcome: %s", counts)
-    usable = decoded.where(F.col("outcome") == "accepted").drop("outcome")
+    usable = decoded.where(F.col("status") == "accepted").drop("status")
     forest, scored, aucs = _fit(latest_split(usable, TIME_ORDER, share), POSITION, spec, settings)
     model_id = store.add(forest, spec) if TRAIN in aucs else None
     return TrainingReport(model_id, counts, aucs, scored)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import grid_points_below, total
 from riskgrove.operators.ranking import class_counts
-from riskgrove.sources.files import local_table
 from riskgrove.sources.scratch import materialize
+from riskgrove.sources.tables import local_table
 
 # Probabilities are clipped to this range, so that their log-odds are finite.
 LOWEST, HIGHEST = 0.000001, 0.999999

@@ -59,17 +59,19 @@ def _sliced(rows: DataFrame, key: _SortKey) -> DataFrame:
         F.sort_array(F.collect_list(key.column)),
         lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0,
     )
-    text, border_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
-    borders = F.from_json(F.lit(text), ArrayType(key.type))
+    borders = sample.agg(F.transform(chosen, lambda border: F.to_json(border))).first()[0]
 
-    # One projection per step of the search, which Spark compiles; a lambda would be interpreted.
+    # Each step of the search is a projection that adds one bit to the slice's number and holds
+    # only the borders that it can meet. Spark compiles those; a lambda would be interpreted.
     rows = rows.withColumns({"_key": key.column, _SLICE: F.lit(0)})
-    passed = F.col(_SLICE)
-    for bit in reversed(range(border_count.bit_length())):
-        reached = F.get(borders, passed + (2**bit - 1)) <= F.col("_key")
-        rows = rows.withColumn(_SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+    number = F.col(_SLICE)
+    for bit in reversed(range(len(borders).bit_length())):
+        middles = "[" + ",".join(borders[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+        middle = F.get(F.from_json(F.lit(middles), ArrayType(key.type)), number)
+        next_bit = F.when(middle <= F.col("_key"), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * number + next_bit)
     # The generator keeps a filter on the slice from being expanded into all those steps.
-    return rows.drop("_key").withColumn(_SLICE, F.explode(F.array(passed)))
+    return rows.drop("_key").withColumn(_SLICE, F.explode(F.array(number)))
 
 
 def _led_by(stand_ins: DataFrame, sliced: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from riskgrove.functions.json_objects import number_in, with_json_columns
 from riskgrove.functions.numbers import fit_to_type, total
 from riskgrove.operators.ordering import running_totals
 from riskgrove.operators.reshaping import at_place, one_value_per_row, with_placeholders
-from riskgrove.sources.files import local_table
 from riskgrove.sources.scratch import materialize
+from riskgrove.sources.tables import local_table
 from riskgrove.spec import FeatureSpec, Field
 
 # An empty bin counts as this share in the stability index, whose logarithm needs it above 0.

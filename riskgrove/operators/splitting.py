@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.numbers import ratio
 from riskgrove.operators.ordering import Ranks, slice_count
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 
 HOLDOUT_SHARE = 0.3
 SEED = 42

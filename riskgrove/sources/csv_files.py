@@ -8,6 +8,7 @@ refused line has to be reported with its text and reason.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from riskgrove.functions.csv_cells import without_line_end
 from riskgrove.operators.csv_lines import parse_lines
 from riskgrove.operators.joins import join_small
-from riskgrove.sources.files import make_folder
+from riskgrove.sources.files import make_folder, replacing_writer
 from riskgrove.sources.scratch import materialize
-from riskgrove.spec import FeatureSpec, Field, schema_of
+from riskgrove.spec import RESERVED_NAMES, FeatureSpec, Field, column_name_for, schema_of
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -60,19 +61,19 @@ def infer_spec(
 ) -> FeatureSpec:
     """Describe clean CSV files by their header and values; all other columns become features."""
     inferred = spark.read.csv(path, header=True, inferSchema=True).dtypes
-    fields = {name: Field(name, "double" if kind == "bigint" else kind) for name, kind in inferred}
-    absent = {label, *passthrough} - set(fields)
-    if absent:
-        raise ValueError(f"the header has no column named {sorted(absent)}")
-    features = tuple(fields[name] for name in fields if name not in (label, *passthrough))
-    return FeatureSpec(features, Field(label, "int"), tuple(fields[name] for name in passthrough))
+    fields = {name: _field_for(name, kind) for name, kind in inferred}
+    last = [*passthrough, label]
+    if list(fields)[-len(last) :] != last:
+        raise ValueError(f"columns are read by position, so the header must end with {last}")
+    features = tuple(fields[name] for name in fields if name not in last)
+    carried = tuple(fields[name] for name in passthrough)
+    return FeatureSpec(features, replace(fields[label], type="int"), carried)
 
 
 def write_split_files(rows: DataFrame, path: str, fields: Sequence[Field]) -> None:
     """Write headed CSV files into one ``split=<name>`` folder per side, replacing earlier ones."""
     named = rows.select(*(F.col(field.name).alias(field.wire_name) for field in fields), "split")
-    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("split").csv(path, header=True)
+    replacing_writer(named, path).save(format="csv", partitionBy="split", header=True)
 
 
 def read_split_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
@@ -82,6 +83,13 @@ def read_split_files(spark: SparkSession, path: str, fields: Sequence[Field]) ->
     return rows.toDF(*(field.name for field in fields), "split")
 
 
+def _field_for(heading: str, kind: str) -> Field:
+    name = column_name_for(heading)
+    # Prediction messages have fields of their own under some of the reserved names.
+    wire_name = name if heading.lower() in RESERVED_NAMES else heading
+    return Field(name, "double" if kind == "bigint" else kind, wire_name)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     # Spark reports names as they stand in a URI, where a plus sign is not an encoded space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from riskgrove.sources.tables import local_table
 
 _COMPLETE_MARK = "_SUCCESS"
+_WRITTEN_BY_SPARK = re.compile(r"part-|_|\.spark-staging|\..*\.crc$|\w+=")
 
 
 def locate(spark: SparkSession, path: str):
@@ -48,10 +48,21 @@ def write_once(rows: DataFrame, path: str) -> None:
         writer.mode("overwrite").parquet(path)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that puts a job's output in place of that of its last run.
+
+    A path with anything in it that Spark would not have written is refused, so that a mistyped
+    argument cannot wipe other files.
+    """
+    names = list_names(rows.sparkSession, path)
+    foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]}")
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
 def replace_table(rows: DataFrame, path: str, *folders_by: str) -> None:
-    """Write a job's Parquet output in place of that of its last run."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(folders_by) or None)
+    replacing_writer(rows, path).save(format="parquet", partitionBy=list(folders_by) or None)
 
 
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -59,10 +70,3 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not exists(spark, path):
         return local_table(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-
-
-def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A table of a few given rows, or none. Sent as Arrow, it needs no Python task to read."""
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

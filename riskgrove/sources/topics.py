@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,21 +126,23 @@ class KafkaTopic:
     Spark writes to Kafka at least once, so a retried delivery can leave copies behind.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str
     name: str
     subscription: Subscription = Subscription()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.read_options(spark))
+        reader = spark.read.format(self.connector).options(**self.read_options(spark))
         return self.as_messages(reader.load())
 
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.stream_options(spark))
+        reader = spark.readStream.format(self.connector).options(**self.stream_options(spark))
         return self.as_messages(reader.load())
 
     def append(self, messages: DataFrame, delivery: str | None = None) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(self.connector).options(**self.write_options()).save(mode="append")
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:
         return {

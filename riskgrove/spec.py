@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 NUMERIC_TYPES = ("int", "double")
 
+# Columns that the jobs add to records. A field that is called so in files needs another name here.
+RESERVED_NAMES = frozenset(
+    """
+    actual copy_no file_name fold_no id is_corrupt label line_text model_id msg_key msg_offset
+    msg_value partition_id place predicted probability reason reject_reason sent_at split status
+    value
+    """.split()
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -44,9 +54,12 @@ class FeatureSpec:
         for field in self.fields:
             if field.type not in NUMERIC_TYPES:
                 raise ValueError(f"{field.name} must be int or double, not {field.type}")
+            if field.name.lower() != column_name_for(field.name) or field.name == self.id_column:
+                raise ValueError(f"{field.name!r} cannot name a column; make it the wire_name")
         if self.label.type != "int":
             raise ValueError("the label must be an int field")
-        for names in (self.field_names, [field.wire_name for field in self.fields]):
+        messages = (self.fields, self.result_fields)
+        for names in (self.field_names, *([f.wire_name for f in fields] for fields in messages)):
             if len({name.lower() for name in names}) < len(names):
                 raise ValueError(f"field names must differ by more than case: {names}")
 
@@ -92,6 +105,12 @@ class FeatureSpec:
         return cls(**values)
 
 
+def column_name_for(wire_name: str) -> str:
+    """A column name that needs no quoting and that the jobs do not use themselves."""
+    name = re.sub(r"\W", "_", wire_name.lower(), flags=re.ASCII)
+    return name if name[:1].isalpha() and name not in RESERVED_NAMES else f"field_{name}"
+
+
 def schema_of(fields: Iterable[Field]) -> str:
     """The DDL schema of a table with these columns."""
     return ", ".join(f"`{field.name}` {field.type}" for field in fields)

@@ -25,7 +25,7 @@ from riskgrove.operators.messages import (
 from riskgrove.operators.offsets import offset_gaps, reader_positions, unread_messages
 from riskgrove.sources import files
 from riskgrove.sources.scratch import materialize
-from riskgrove.sources.tables import COMMIT_SCHEMA, MESSAGE_SCHEMA
+from riskgrove.sources.tables import COMMIT_SCHEMA, MESSAGE_SCHEMA, local_table
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec
 from riskgrove.streaming.live_table import LiveTable
@@ -58,7 +58,7 @@ def start_archive(
 
 def read_archive(spark: SparkSession, path: str, spec: FeatureSpec) -> DataFrame:
     """The archived rows. A filter on ``sent_day`` reads only those days' folders."""
-    schema = _archive_rows(files.local_table(spark, MESSAGE_SCHEMA), spec).schema
+    schema = _archive_rows(local_table(spark, MESSAGE_SCHEMA), spec).schema
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

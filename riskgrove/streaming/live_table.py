@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.sources import files
+from riskgrove.sources.tables import local_table
 
 # A folder that was merged into a newer one stays for this many batches, for readers still in it.
 GRACE_BATCHES = 5
@@ -107,7 +108,7 @@ class LiveTable:
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
-            return files.local_table(self.spark, self.schema)
+            return local_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
     def _folder(self, part: _Part) -> str:

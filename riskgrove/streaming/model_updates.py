@@ -20,7 +20,7 @@ from riskgrove.operators.ranking import auc_of, evaluate
 from riskgrove.operators.records import is_usable
 from riskgrove.operators.splitting import HOLDOUT, TRAIN, latest_split
 from riskgrove.sources import files
-from riskgrove.sources.tables import use_all_cores
+from riskgrove.sources.tables import local_table, use_all_cores
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec
 from riskgrove.streaming.runner import Batch, Run, cached
@@ -157,7 +157,7 @@ class RetrainingScorer:
             files.write_once(labelled, f"{self._labelled_path}/{batch.name}")
         decision = self._decide(batch)
         log.info("model check: %s", decision)
-        report = files.local_table(self._spark, DECISION_SCHEMA, [astuple(decision)])
+        report = local_table(self._spark, DECISION_SCHEMA, [astuple(decision)])
         files.write_once(report, decision_path)
 
     def _decide(self, batch: Batch) -> _Decision:
@@ -187,7 +187,7 @@ class RetrainingScorer:
         decision.action = "retrain_rejected"
         if new is not None and new > serving:
             decision.action, decision.new_model_id = "swap", self._store.add(candidate, self._spec)
-            self._forest = self._store.current().forest.pinned()
+            self._forest = self._store.current().forest
 
     def _labelled(self, batch: Batch, batches: int) -> DataFrame:
         """The labelled messages of this batch and those just before it."""

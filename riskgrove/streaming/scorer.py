@@ -16,7 +16,7 @@ from riskgrove.operators.messages import decode_inputs, encode_predictions, reje
 from riskgrove.operators.records import feature_problem
 from riskgrove.sources import files
 from riskgrove.sources.csv_files import data_lines, watch_exports
-from riskgrove.sources.tables import use_all_cores
+from riskgrove.sources.tables import local_table, use_all_cores
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec, schema_of
 from riskgrove.streaming.runner import Batch, Run, cached
@@ -94,7 +94,7 @@ def _report(decoded: DataFrame, batch: Batch, started: float, path: str) -> None
     log.info("batch %d: scored %d of %d messages in %d ms", batch.number, scored, read, duration_ms)
     started_at = datetime.fromtimestamp(started, timezone.utc)
     figures = (batch.number, started_at, read, scored, read - scored, duration_ms)
-    report = files.local_table(decoded.sparkSession, PROGRESS_SCHEMA, [figures])
+    report = local_table(decoded.sparkSession, PROGRESS_SCHEMA, [figures])
     files.write_once(report, f"{path}/{batch.name}")
 
 

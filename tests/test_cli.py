@@ -30,8 +30,8 @@ def visits(run, tmp_path):
     rng = random.Random(0)
     weights = [rng.randint(500, 1200) / 10 for _ in range(100)]
     lines = [f"{weight},{rng.randrange(5)},7,{int(weight > 90)}" for weight in weights]
-    (tmp_path / "visits.csv").write_text("\n".join(["weight,visits,days,ill", *lines]))
-    (tmp_path / "spec.json").write_text(run("infer-spec @visits.csv ill --passthrough days"))
+    (tmp_path / "visits.csv").write_text("\n".join(["Weight (kg.),value,id,label", *lines]))
+    (tmp_path / "spec.json").write_text(run("infer-spec @visits.csv label --passthrough id"))
 
 
 @pytest.mark.parametrize("command", [run for run, _ in (*batch.commands, *streams.commands)])

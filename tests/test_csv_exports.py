@@ -125,5 +125,13 @@ def test_a_spec_can_be_inferred_from_a_clean_file(spark, tmp_path):
     features = (Field("weight", "double"), Field("visits", "int"))
     expected = FeatureSpec(features, Field("ill", "int"), (Field("days", "int"),))
     assert infer_spec(spark, str(tmp_path), "ill", ["days"]) == expected
-    with pytest.raises(ValueError, match="no column"):
-        infer_spec(spark, str(tmp_path), "outcome")
+    for label in ("outcome", "days"):
+        with pytest.raises(ValueError, match="must end with"):
+            infer_spec(spark, str(tmp_path), label)
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, exports, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        load_exports(spark, exports[0], str(tmp_path / "table"), str(tmp_path), CLINICAL)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

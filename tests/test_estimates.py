@@ -11,7 +11,7 @@ import pytest
 from riskgrove.operators.calibration import fit_logistic_correction
 from riskgrove.operators.ranking import auc_interval, auc_of, sketched_auc
 from riskgrove.plans import quality, records, sql, topics
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 from riskgrove.spec import CLINICAL
 from tests.comparison import pairwise_auc, rows_of, run_sql
 

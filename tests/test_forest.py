@@ -5,12 +5,13 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from riskgrove.forest import inspection, model
 from riskgrove.forest.readable_tree import grow_tree
 from riskgrove.forest.store import ModelStore
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 from riskgrove.spec import CLINICAL
 from tests import made_up
 from tests.comparison import assert_same_rows, pairwise_auc, rows_of
@@ -71,6 +72,12 @@ def test_a_model_with_missing_trees_is_refused(store, table):
         broken.score(table)
 
 
+def test_an_incomplete_row_is_an_error_and_not_a_guess(store, table):
+    incomplete = table.withColumn("sex", F.nullif("sex", F.lit(1))).coalesce(1)
+    with pytest.raises(PythonException, match="missing feature"):
+        store.current().forest.score(incomplete).collect()
+
+
 def test_one_walk_gives_the_probabilities_of_all_reduced_forests(store, table):
     forest, sizes = store.current().forest, [(3, 2), (7, 1), (7, 4)]
     together = inspection.with_reduced_probabilities(forest, table, sizes)

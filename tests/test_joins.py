@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgrove.operators import joins
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 from tests.comparison import assert_same_rows
 
 KEYS = ["hot"] * 40 + [None] * 5 + ["a", "b", "unknown", "unknown"]

@@ -13,7 +13,7 @@ from riskgrove.operators.ordering import (
     with_previous,
     with_row_number,
 )
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 from tests.comparison import assert_same_rows
 from tests.made_up import START
 

@@ -25,7 +25,10 @@ def test_follow_up_and_outcome_are_not_features():
         ((Field("a", "string"),), LABEL),
         ((Field("a", "int"),), Field("y", "double")),
         ((Field("Y", "int"),), LABEL),
+        ((Field("a.b", "int"),), LABEL),
+        ((Field("Probability", "int"),), LABEL),
         ((Field("a", "int", "y"),), LABEL),
+        ((Field("a", "int", "id"),), LABEL),
     ],
 )
 def test_an_unworkable_spec_is_refused(features, label):

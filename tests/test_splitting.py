@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskgrove.operators import splitting
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 from tests.comparison import assert_same_rows, rows_of
 
 

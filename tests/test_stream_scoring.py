@@ -4,9 +4,11 @@ import pytest
 
 from riskgrove.forest.store import ModelStore
 from riskgrove.forest.training import ForestSettings
+from riskgrove.jobs.serve import publish_table
 from riskgrove.jobs.train import train_from_table
+from riskgrove.operators.messages import results
 from riskgrove.sources.files import read_parts
-from riskgrove.sources.topics import FolderTopic, Subscription
+from riskgrove.sources.topics import FolderTopic, KafkaTopic, Subscription
 from riskgrove.spec import CLINICAL
 from riskgrove.streaming.model_updates import RetrainingScorer, RetrainPolicy
 from riskgrove.streaming.runner import Run, wait_for
@@ -18,6 +20,7 @@ from riskgrove.streaming.scorer import (
 )
 from tests import made_up
 from tests.comparison import assert_same_rows
+from tests.fake_broker import FakeBroker
 from tests.restarts import lose_last_commit
 
 FORESTS = made_up.saved_forests()
@@ -103,6 +106,23 @@ def test_a_live_scorer_skips_the_backlog_only_on_its_first_start(spark, forest,
     assert offsets(outputs.predictions.read(spark)) == [1, 2, 50]
 
 
+def test_publishing_and_scoring_through_a_connector(spark, forest, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeBroker)
+    monkeypatch.setattr(KafkaTopic, "connector", FakeBroker.name())
+    inputs, predictions = (KafkaTopic(str(tmp_path), name) for name in ("inputs", "predictions"))
+    publish_table(made_up.frame(spark, "clinical_records", PATIENTS), inputs, CLINICAL)
+
+    outputs = ScorerOutputs(predictions, str(tmp_path / "quarantine"))
+    run = Run(str(tmp_path / "checkpoint"))
+    wait_for(start_scorer(spark, forest, inputs, outputs, run, CLINICAL))
+    published = results(predictions.read(spark), CLINICAL, ["id", "probability"])
+    expected = [
+        (f"record_{p['record_id']}", made_up.walk_forest(FORESTS, forest.model_id, p))
+        for p in PATIENTS
+    ]
+    assert_same_rows(published.select("id", "probability"), expected)
+
+
 def test_each_csv_file_is_scored_once(spark, forest, tmp_path):
     folder, output, quarantine = (str(tmp_path / name) for name in ("in", "out", "quarantine"))
     run = Run(str(tmp_path / "checkpoint"))

@@ -1,6 +1,6 @@
 import pytest
 
-from riskgrove.sources.files import local_table
+from riskgrove.sources.tables import local_table
 from riskgrove.sources.topics import FolderTopic, KafkaTopic, Subscription, open_topic
 from tests import made_up
 from tests.comparison import rows_of
