@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # MLlib caches about 1.3 KB for every row of a 100-tree fit, and every partition sends a
 # histogram for every open node. These sizes keep the first bounded and the second worthwhile.
 MAX_ROWS_PER_PARTITION = 400_000
-MIN_ROWS_PER_PARTITION = 2_000
+MIN_ROWS_PER_PARTITION = 1_000
 PARTITION_STEP = 8
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -75,7 +75,8 @@ def fit_pipeline(data: TrainingSet, settings: ForestSettings) -> PipelineModel |
         seed=settings.seed,
         # Remembering each row's node saves walking every tree from its root at every level.
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        # Only a very deep forest takes enough passes for that lineage to need cutting.
+        checkpointInterval=20,
     )
     # The copy drops the training summary, which would drag the session into every scoring task.
     return Pipeline(stages=[assembler, classifier]).fit(laid_out).copy()

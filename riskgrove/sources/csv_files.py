@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskgrove.functions.csv_cells import without_line_end
 from riskgrove.operators.csv_lines import parse_lines
 from riskgrove.operators.joins import join_small
-from riskgrove.sources.files import make_folder, replacing_writer
+from riskgrove.sources.files import replacing_writer, watch
 from riskgrove.sources.scratch import materialize
 from riskgrove.spec import RESERVED_NAMES, FeatureSpec, Field, column_name_for, schema_of
 
@@ -30,12 +30,7 @@ def read_exports(spark: SparkSession, path: str, fields: Sequence[Field]) -> Dat
 
 def watch_exports(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The raw lines of files as they land in a folder. Pass each batch to ``data_lines``."""
-    make_folder(spark, folder)
-    # By default Spark ignores a file that was last changed a week before the newest one.
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_origin(reader.text(folder))
+    return _with_origin(watch(spark, folder, max_files).options(**_TEXT_OPTIONS).text(folder))
 
 
 def data_lines(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from riskgrove.sources.tables import local_table
 
+# A backlog is worked off in batches of this size, which bounds both caches and retries.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 _COMPLETE_MARK = "_SUCCESS"
 _WRITTEN_BY_SPARK = re.compile(r"part-|_|\.spark-staging|\..*\.crc$|\w+=")
 
@@ -65,6 +69,18 @@ def replace_table(rows: DataFrame, path: str, *folders_by: str) -> None:
     replacing_writer(rows, path).save(format="parquet", partitionBy=list(folders_by) or None)
 
 
+def watch(spark: SparkSession, path: str, max_files: int | None = None) -> DataStreamReader:
+    """A reader for the files that appear at or below a path, in batches of bounded size."""
+    if not exists(spark, path):
+        make_folder(spark, path)
+    # By default Spark ignores a file that was last changed a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+
+
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All Parquet files at or below a path as one table, empty if nothing was written yet."""
     if not exists(spark, path):

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from riskgrove.spec import CLINICAL, schema_of
 
+MIN_BYTES_TO_SPREAD = 400_000
+
 MESSAGE_SCHEMA = (
     "partition_id bigint, msg_offset bigint, sent_at timestamp, msg_key binary, msg_value binary"
 )
@@ -37,7 +39,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,9 +54,12 @@ def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ())
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than there are cores, ahead of costly row work.
+    """Spread a scan that would leave most cores idle, ahead of costly work on each row.
 
-    Large inputs already have enough partitions and are returned as they are, without a shuffle.
+    Large inputs have enough partitions and tiny ones are not worth it; neither is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimated_bytes < MIN_BYTES_TO_SPREAD or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)

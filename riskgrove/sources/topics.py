@@ -18,6 +18,8 @@ from riskgrove.operators.offsets import unread_messages
 from riskgrove.sources import files
 from riskgrove.sources.tables import MESSAGE_SCHEMA
 
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 _KAFKA_ADDRESS = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<name>[\w.-]+)")
 
 # monotonically_increasing_id() keeps a row's place within its task in this many low bits.
@@ -30,7 +32,8 @@ class Subscription:
 
     ``from_latest`` skips what the topic holds at the stream's very first start. With
     ``tolerate_loss`` the stream carries on past messages that were removed unread.
-    ``batch_limit`` bounds a batch: in messages for Kafka, in files for a folder.
+    ``batch_limit`` bounds a batch: in messages for Kafka, in files for a folder. Without it the
+    bound grows with the number of cores.
     """
 
     from_latest: bool = False
@@ -74,16 +77,12 @@ class FolderTopic:
         return files.read_parts(spark, self.path, MESSAGE_SCHEMA)
 
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(
-            recursiveFileLookup=True,
-            ignoreMissingFiles=self.subscription.tolerate_loss,
-            maxFileAge="36500d",
+        messages = (
+            files.watch(spark, self.path, self.subscription.batch_limit)
+            .option("ignoreMissingFiles", self.subscription.tolerate_loss)
+            .schema(MESSAGE_SCHEMA)
+            .parquet(self.path)
         )
-        if self.subscription.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.subscription.batch_limit)
-        if not files.exists(spark, self.path):
-            files.make_folder(spark, self.path)
-        messages = reader.parquet(self.path)
         if not self.subscription.from_latest:
             return messages
         # The starting point is saved, so that a restart does not skip what came in meanwhile.
@@ -154,11 +153,11 @@ class KafkaTopic:
         }
 
     def stream_options(self, spark: SparkSession) -> dict[str, str]:
-        options = self.read_options(spark)
-        options["startingOffsets"] = "latest" if self.subscription.from_latest else "earliest"
-        if self.subscription.batch_limit:
-            options["maxOffsetsPerTrigger"] = str(self.subscription.batch_limit)
-        return options
+        default_limit = spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
+        return self.read_options(spark) | {
+            "startingOffsets": "latest" if self.subscription.from_latest else "earliest",
+            "maxOffsetsPerTrigger": str(self.subscription.batch_limit or default_limit),
+        }
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}

@@ -16,7 +16,7 @@ from riskgrove.forest.store import ModelStore, SavedModel
 from riskgrove.forest.training import ForestSettings, TrainingSet, fit_forest
 from riskgrove.functions.keys import as_text
 from riskgrove.operators.messages import POSITION, TIME_ORDER, valid_inputs
-from riskgrove.operators.ranking import auc_of, evaluate
+from riskgrove.operators.ranking import auc_interval, auc_of
 from riskgrove.operators.records import is_usable
 from riskgrove.operators.splitting import HOLDOUT, TRAIN, latest_split
 from riskgrove.sources import files
@@ -87,7 +87,8 @@ class RetrainPolicy:
 
     The serving model is checked whenever ``min_labels`` outcomes have come in since it was last
     checked. It has fallen if its AUC on them is below ``min_auc``, or more than ``max_drop`` below
-    its best so far. A replacement learns from the last ``history_batches`` batches.
+    its best so far. That must hold for the whole 95% interval, so that the noise of a small batch
+    starts no retraining. A replacement learns from the last ``history_batches`` batches.
     """
 
     min_auc: float = 0.8
@@ -165,7 +166,7 @@ class RetrainingScorer:
         last = self.decisions().where(F.col("action") != "wait").orderBy(F.desc("batch_no")).first()
         unchecked = batch.number - (last.batch_no if last else -1)
         scored = self._forest.with_probability(self._labelled(batch, unchecked))
-        count, auc = evaluate(scored).select("row_count", "auc").first()
+        count, auc, _, _, upper_bound = auc_interval(scored).first()
         decision = _Decision(batch.number, self._forest.model_id, count, auc)
         if count < policy.min_labels or auc is None:
             return decision
@@ -173,7 +174,7 @@ class RetrainingScorer:
         continues = last and last.action == "keep" and last.model_id == self._forest.model_id
         decision.best_auc = max(auc, last.best_auc) if continues else auc
         decision.action = "keep"
-        if auc < max(policy.min_auc, decision.best_auc - policy.max_drop):
+        if upper_bound < max(policy.min_auc, decision.best_auc - policy.max_drop):
             self._retrain(self._labelled(batch, max(unchecked, policy.history_batches)), decision)
         return decision
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from riskgrove.cli import batch, main, streams
+from riskgrove.sources.tables import table_path
 
 
 @pytest.fixture
@@ -63,3 +64,39 @@ def test_the_whole_flow_in_one_command(run, count, visits):
 def test_a_named_query(run, count, awkward_folder):
     run(f"query split_summary {awkward_folder} --output @summary")
     assert count("summary") == 4
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "split-table {records} @out @rest",
+        "check-table {records} @out",
+        "train-table {records} @out --trees 2 --depth 1",
+        "train-topic {inputs} @out --trees 2 --depth 1",
+        "tune {records} @out --trees 1 2 --depths 1",
+        "backfill {models} {inputs} {predictions} --to @out",
+        "score-by-time {models} {inputs} @out --checkpoint @progress",
+        "score-and-retrain {models} {inputs} @out @rest @history --checkpoint @progress",
+        "check-stream {inputs} @out --checkpoint @progress",
+        "monitor-partitions {predictions} @out --checkpoint @progress",
+        "monitor-risk {predictions} @out --checkpoint @progress",
+        "monitor-hours {predictions} @out --checkpoint @progress",
+        "monitor-counts {inputs} {predictions} @out --checkpoint @progress",
+        "monitor-overdue {inputs} {predictions} @out --seconds 2 --checkpoint @progress",
+        "archive {predictions} @out --checkpoint @progress",
+        "alerts {predictions} @out --above 0.9 --checkpoint @progress --batch-limit 1",
+        "deduplicate {predictions} @out --checkpoint @progress",
+        "feed {predictions} @out --commits {commits} --checkpoint @progress",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_writes_its_output(run, count, awkward_folder, line):
+    tables = {
+        "records": "clinical_records",
+        "inputs": "record_messages",
+        "predictions": "prediction_messages",
+        "commits": "reader_commits",
+    }
+    paths = {short: table_path(awkward_folder, name) for short, name in tables.items()}
+    run(line.format(models=awkward_folder, **paths))
+    assert count("out") > 0
