@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskgrove.functions.clock import period_number
 from riskgrove.functions.keys import as_text
+from riskgrove.operators import joins
 from riskgrove.operators.delivery import LATENCY_TARGET, input_and_result_times
-from riskgrove.operators.joins import join_skewed
 from riskgrove.operators.messages import POSITION, TIME_ORDER
+from riskgrove.operators.reshaping import stack
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec
 from riskgrove.streaming.live_table import LiveTable
@@ -30,6 +33,9 @@ class OverdueInputs:
     Time is cut into slots as long as the deadline. A timely result lies in the input's own slot
     or the next, so two stamps per key and slot decide every input with one equi-join: the last
     result in the slot, and the first in the next.
+
+    Each batch scans the stored slots back to its oldest message. On a busy topic with very late
+    messages, run this with a long interval.
     """
 
     def __init__(
@@ -68,20 +74,12 @@ class OverdueInputs:
 
     def _update(self, batch: Batch) -> None:
         with cached(batch.rows) as events:
-            first, last = events.agg(F.min("slot") - 1, F.max("slot")).first()
-            if last is None:
-                return
+            relevant = _relevance_filter(events)
             self._answers.apply(self._answers_of(events.where("is_result")), batch.name)
-
-            # Only stored rows within the batch's span of time can matter to it.
-            in_span = F.col("slot").between(first, last)
-            listed, answers = (t.read().where(in_span) for t in (self._waiting, self._answers))
-            candidates = (
-                events.where(~F.col("is_result"))
-                .select(*_INPUT, F.lit(False).alias("is_listed"))
-                .unionByName(listed.select(*_INPUT, F.lit(True).alias("is_listed")))
-            )
-            self._waiting.apply(self._changes(candidates, answers), batch.name)
+            new, listed = events.where(~F.col("is_result")), relevant(self._waiting.read())
+            candidates = stack("is_listed", {False: new, True: listed}).select(*_INPUT, "is_listed")
+            changes = self._changes(candidates, relevant(self._answers.read()))
+            self._waiting.apply(changes, batch.name)
 
     def _answers_of(self, results: DataFrame) -> DataFrame:
         stamp, ahead = F.unix_micros("sent_at"), F.col("slots_ahead")
@@ -97,12 +95,23 @@ class OverdueInputs:
         sent, is_listed = F.unix_micros("sent_at"), F.col("is_listed")
         in_time = (F.col("last_in_slot") >= sent) | (F.col("first_in_next") < sent + self._deadline)
         return (
-            join_skewed(candidates, answers, _SLOT, "left")
+            joins.join_skewed(candidates, answers, _SLOT, "left")
             .where(in_time.eqNullSafe(True) == is_listed)
             .select(*_INPUT, F.when(is_listed, -1).otherwise(1).alias("change"))
         )
 
 
+def _relevance_filter(events: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Narrows stored rows to a batch's span of time and, for a small batch, to its keys."""
+    size, first, last = events.agg(F.count("*"), F.min("slot") - 1, F.max("slot")).first()
+    in_span = F.col("slot").between(F.lit(first), F.lit(last))
+    if size > joins.MAX_BROADCAST_ROWS:
+        return lambda stored: stored.where(in_span)
+    keys = F.broadcast(events.select(F.xxhash64("msg_key").alias("key_hash")).distinct())
+    same_key = F.xxhash64("msg_key") == F.col("key_hash")
+    return lambda stored: stored.where(in_span).join(keys, same_key, "left_semi")
+
+
 def _merge_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy(*_SLOT).agg(
         F.max("last_in_slot").alias("last_in_slot"), F.min("first_in_next").alias("first_in_next")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgrove.forest.store import ModelStore
+from riskgrove.operators import joins
 from riskgrove.plans import sql
 from riskgrove.sources.files import read_parts
 from riskgrove.sources.topics import FolderTopic
@@ -74,8 +75,9 @@ def test_message_counts(spark, stage, expected):
     assert_same_table(view.read(), expected("stream_message_counts"))
 
 
-@pytest.mark.parametrize("merge_every", [2, 8])
-def test_overdue_inputs(spark, stage, expected, merge_every):
+@pytest.mark.parametrize("merge_every, broadcast_limit", [(2, 0), (8, 1000)])
+def test_overdue_inputs(spark, stage, expected, monkeypatch, merge_every, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     view = OverdueInputs(spark, stage.output, merge_every=merge_every)
     stage.play(lambda: view.start(stage.inputs, stage.predictions, stage.run, CLINICAL))
     assert_same_table(view.read(), expected("stream_overdue_inputs"))
