@@ -196,7 +196,10 @@ def monitor_overdue(spark: SparkSession, options: Namespace) -> None:
 )
 def show(spark: SparkSession, options: Namespace) -> None:
     """Print the start of a monitor's view, also while the monitor runs."""
-    _VIEWS[options.view](spark, options.folder).read().show(120, truncate=80)
+    view = _VIEWS[options.view](spark, options.folder)
+    view.read().show(120, truncate=80)
+    if isinstance(view, RecentResults):
+        view.totals().show()
 
 
 @commands.add(PREDICTIONS, OUTPUT, *_STREAM)

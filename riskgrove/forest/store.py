@@ -6,6 +6,7 @@ The *current* model is the one saved last, or that with the highest id among tho
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -55,17 +56,19 @@ class ModelStore:
 
     def replace(self, forest: Forest, spec: FeatureSpec) -> int:
         """Save a model in place of all earlier ones and return its id."""
-        return self._save(forest, spec, "overwrite")
+        return self._save(forest, spec, files.replace_table)
 
     def add(self, forest: Forest, spec: FeatureSpec) -> int:
         """Save a model beside the earlier ones and return its id."""
-        return self._save(forest, spec, "append")
+        return self._save(forest, spec, lambda rows, path: rows.write.parquet(path, "append"))
 
-    def _save(self, forest: Forest, spec: FeatureSpec, mode: str) -> int:
+    def _save(
+        self, forest: Forest, spec: FeatureSpec, write: Callable[[DataFrame, str], None]
+    ) -> int:
         # The id is new and the header is written last, so a half-saved model is never loaded.
         model_id = saved_at = time.time_ns() // 1000
         nodes = forest.nodes.select(F.lit(model_id).alias("model_id"), "*")
-        nodes.write.mode(mode).parquet(table_path(self.path, "forest_nodes"))
+        write(nodes, table_path(self.path, "forest_nodes"))
         header = self.spark.range(0, 1, 1, 1).select(
             F.lit(model_id).alias("model_id"),
             F.timestamp_micros(F.lit(saved_at)).alias("saved_at"),
@@ -74,7 +77,7 @@ class ModelStore:
             F.lit(list(forest.feature_names)).alias("feature_names"),
             F.lit(spec.to_json()).alias("feature_spec"),
         )
-        header.write.mode(mode).parquet(table_path(self.path, "saved_models"))
+        write(header, table_path(self.path, "saved_models"))
         return model_id
 
     @staticmethod

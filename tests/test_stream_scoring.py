@@ -92,6 +92,16 @@ def test_restarts_and_crashes_neither_lose_nor_double_a_message(spark, forest, o
     assert_same_rows(reports.drop("started_at", "duration_ms"), [(0, 3, 2, 1), (1, 3, 2, 1)])
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, forest, outputs, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskgrove.sources.files.BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        made_up.deliver(tmp_path / "inputs", [sent(offset, PATIENTS[offset])])
+    source, run = FolderTopic(str(tmp_path / "inputs")), Run(str(tmp_path / "checkpoint"))
+    wait_for(start_scorer(spark, forest, source, outputs, run, CLINICAL))
+    assert offsets(outputs.predictions.read(spark)) == [0, 1, 2]
+    assert [row.messages_read for row in outputs.read_progress(spark).collect()] == [1, 1, 1]
+
+
 def test_a_live_scorer_skips_the_backlog_only_on_its_first_start(spark, forest, outputs, tmp_path):
     source = FolderTopic(str(tmp_path / "inputs"), Subscription(True, tolerate_loss=True))
     run = Run(str(tmp_path / "checkpoint"), interval=0.1)
