@@ -2,18 +2,31 @@
 
 Plain ``from_json`` is too forgiving for an input that decides who gets scored. It accepts
 anything after the first closing brace, and when a name comes twice it keeps the earlier number
-if the later value has the wrong type. ``with_json_columns`` closes both gaps and still parses a
-clean message only once.
+if the later value has the wrong type. It is also too strict, as it gives up on deep nesting and
+on long numbers or names even in fields that nobody reads. ``with_json_columns`` closes these gaps
+and still parses a clean message only once.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgrove.functions.arrays import let, running_sums
+
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complaint"}
+_UNLIMITED = _OPTIONS | dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), "2147483647")
+
+# A value is parsed inside a wrapper made of this name, which no sender can know and so imitate.
+_MARK = f"items-{secrets.token_hex(8)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'(?s)[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME_OR_STRING = rf'(?s)("){_STRING_CHARACTER}{{10000,}}+(")(?=\s*+:)|({_STRING}|".*+)'
 
 
 def with_json_columns(
@@ -28,18 +41,20 @@ def with_json_columns(
     value is exactly one JSON object. A ``double`` field is null unless it holds a JSON number; a
     ``string`` field holds any value but null, as text; a ``variant`` field holds it as it is.
     """
-    # The closing null is only reached if nothing follows the object.
-    listed = F.concat(F.lit("["), value.cast("string"), F.lit(",null]"))
+    text = value.cast("string")
+    # The closing item is only reached if nothing follows the object.
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
     attempt = F.from_json(
-        F.concat(F.lit('{"items":'), listed, F.lit("}")),
-        f"items array<{_struct_type(types)}>, complaint string",
+        F.concat(F.lit(f'{{"{_MARK}":'), listed, F.lit("}")),
+        f"`{_MARK}` array<{_struct_type(types)}>, complaint string",
         _OPTIONS,
     )
     found = F.col("_json")
-    items = F.when(found["complaint"].isNull(), found["items"]).otherwise(
+    items = F.when(found["complaint"].isNull(), found[_MARK]).otherwise(
         _read_checking_types(listed, types)
     )
-    only_item = F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0))
+    is_alone = (F.size(found) == 2) & F.get(found, 1)[_MARK]
+    only_item = F.when(is_alone & ~_has_foreign_infinity(text), F.get(found, 0))
     added = {"is_object": found.isNotNull(), **columns(found)}
     packed = F.array(F.struct(*(column.alias(name) for name, column in added.items())))
     for step in (attempt, items, only_item, packed):
@@ -56,20 +71,55 @@ def number_in(variant: Column, kind: Column) -> Column:
 
 
 def _struct_type(types: Mapping[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in types.items()) + ">"
+    fields = {**types, _MARK: "boolean"}
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"
+
+
+def _has_foreign_infinity(text: Column) -> Column:
+    """Along with NaN, Infinity and -Infinity, the parser lets three other spellings pass."""
+    outside_strings = F.regexp_replace(text, f"(?s){_STRING}", "")
+    return (text.contains("INF") | text.contains("+I")) & outside_strings.rlike(r"INF|\+I")
 
 
 def _read_checking_types(listed: Column, types: Mapping[str, str]) -> Column:
     """The slower reading for damaged messages: take any value, then keep only real numbers."""
+    loose = {name: "variant" if kind == "double" else kind for name, kind in types.items()}
+    texts = {name: kind for name, kind in types.items() if kind == "string"}
 
-    def field(item: Column, name: str) -> Column:
-        value = item[name]
-        return number_in(value, F.schema_of_variant(value)) if types[name] == "double" else value
+    def parse(text: Column, fields: Mapping[str, str]) -> Column:
+        return F.from_json(text, f"array<{_struct_type(fields)}>", _UNLIMITED)
 
-    loose = {name: "variant" if kind == "double" else kind for name, kind in types.items()}
-    items = F.transform(
-        F.from_json(listed, f"array<{_struct_type(loose)}>", _OPTIONS),
-        lambda item: F.when(item.isNotNull(), F.struct(*(field(item, n).alias(n) for n in types))),
-    )
-    # Spark forgives bad syntax inside a field that it reads, but not inside one that it skips.
-    return F.when(F.from_json(listed, "array<struct<>>", _OPTIONS).isNotNull(), items)
+    def read(text: Column) -> Column:
+        def field(item: Column, name: str) -> Column:
+            value = item[name]
+            if name in texts:
+                whole = F.when(value.isin("{}", "[]"), F.get(parse(text, texts), 0)[name])
+                return F.coalesce(whole, value)
+            is_number = types.get(name) == "double"
+            return number_in(value, F.schema_of_variant(value)) if is_number else value
+
+        def typed(item: Column) -> Column:
+            fields = (field(item, name).alias(name) for name in (*types, _MARK))
+            return F.when(item.isNotNull(), F.struct(*fields))
+
+        # Spark forgives bad syntax inside a field that it reads, but not inside one that it skips.
+        is_json = F.from_json(text, "array<struct<>>", _UNLIMITED).isNotNull()
+        return F.when(is_json, F.transform(parse(_hollowed(text), loose), typed))
+
+    shortened = F.regexp_replace(listed, _LONG_NAME_OR_STRING, "$1$2$3")
+    return let(F.when(F.octet_length(listed) > 10_000, shortened).otherwise(listed), read)
+
+
+def _hollowed(listed: Column) -> Column:
+    """A list of objects with everything inside their nested arrays and objects left out."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def outer(token: Column, depth: Column) -> Column:
+        return F.when(depth - (step(token) > 0).cast("int") <= 2, token)
+
+    def keep_outer(tokens: Column) -> Column:
+        return F.array_join(F.zip_with(tokens, running_sums(F.transform(tokens, step)), outer), "")
+
+    return let(F.regexp_extract_all(listed, F.lit(_TOKEN), 0), keep_outer)

@@ -32,7 +32,23 @@ CASES = {
     '{"a":1,"a":"1","b":2,"b":null}': (False, None, None),
     '{"complaint":"x","items":[],"a":1}': (False, 1, None),
     '{"a":1,"note":"' + "x" * 200_000 + '","b":2}': (False, 1, 2.0),
+    '{"a":1,"deep":' + '{"x":[' * 550 + "]}" * 550 + ',"b":2}': (False, 1, 2.0),
+    '{"a":' + "[" * 30_000 + "]" * 30_000 + ',"b":2}': (False, None, 2.0),
+    '{"a":1,"big":' + "9" * 1200 + ',"b":2}': (False, 1, 2.0),
+    '{"a":' + "9" * 1200 + ',"b":2.' + "0" * 1200 + "}": (False, None, 2.0),
+    '{"a":1,"' + "n" * 51_200 + '":{"b":7},"b":2}': (False, 1, 2.0),
+    '{"a":1,"a":{"x":1,"x":2},"b":2}': (False, None, 2.0),
+    '{"a":1,"note":"+INF ] }","b":"x"}': (False, 1, None),
     "{}": (False, None, None),
+    '{"a":1},null]} junk': CORRUPT,
+    '{"a":"x"},null] junk': CORRUPT,
+    '{"a":1},{}]} junk': CORRUPT,
+    '{}],"items":[{"a":1}': CORRUPT,
+    '{"a":1,"b":+INF}': CORRUPT,
+    '{"a":1,"z":-INF}': CORRUPT,
+    '{"a":1,"z":[+Infinity]}': CORRUPT,
+    '{"a":1,"deep":' + "[" * 1100 + "]" * 1099 + "}": CORRUPT,
+    '{"a":1,"' + "n" * 51_200 + '\\q":2}': CORRUPT,
     None: CORRUPT,
     "": CORRUPT,
     "null": CORRUPT,
@@ -104,6 +120,12 @@ def test_the_audit_tells_spellings_apart(spark):
     )
 
 
+def test_the_audit_counts_any_nested_value_as_not_a_number(spark):
+    values = ['{"a":{"a":1,"a":2}}', '{"a":' + "[" * 1100 + "]" * 1100 + ',"b":1}']
+    audit = audit_fields(messages_with(spark, values), FIELDS)
+    assert_same_rows(audit, [("a", 0, 2, 0, 0, 0), ("b", 1, 0, 0, 0, 1)])
+
+
 def test_records_survive_encoding_and_decoding(spark):
     records = made_up.patients(3)
     records[0] |= {"age": 0.1 + 0.2, "platelets": 1.2345678912345e22, "record_id": 2**62 + 1}

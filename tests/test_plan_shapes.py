@@ -25,7 +25,7 @@ def plan_of(capsys):
 def test_filters_on_decoded_fields_do_not_repeat_the_parsing(spark, awkward_folder, plan_of):
     results = labelled_results(read_table(spark, awkward_folder, "prediction_messages"), CLINICAL)
     plan = plan_of(results.where("probability > 0.2").select("actual"))
-    assert plan.count('{"items":') == 1
+    assert plan.count('concat({"items-') == 1
     assert "ReadSchema: struct<msg_value:binary>" in plan
 
 
