@@ -44,8 +44,9 @@ def fit_paired_logistic(
     """Weights and bias that minimise the log loss plus two penalties (Garg et al., 2019).
 
     Each row of ``changes`` is an example minus its counterfactual and costs ``pairing`` times the
-    square of the change in the logit. Each weight costs ``sparsity`` times its size. The solver
-    is accelerated proximal gradient descent, with a step for each weight that cannot overshoot.
+    square of the change in the logit. Each weight costs ``sparsity`` times its size. Weights are
+    never negative, or two of them could cancel on the pairs and still tell groups apart elsewhere.
+    The solver is accelerated projected gradient descent, with steps that cannot overshoot.
     """
     ones = np.ones(examples.shape[1])
     sizes = SparseRows(changes.row, changes.column, np.abs(changes.value), changes.shape)
@@ -53,7 +54,7 @@ def fit_paired_logistic(
     curvature = examples.transposed_times(row_sums) / 4
     curvature = curvature + 2 * pairing * sizes.transposed_times(sizes.times(ones))
     step = 1 / np.maximum(np.append(curvature, row_sums.sum() / 4), 1e-9)
-    shrink = step * np.append(sparsity * ones, 0)
+    lowest = np.append(0 * ones, -np.inf)
 
     current = ahead = np.zeros(len(step))
     for number in range(_STEPS):
@@ -61,7 +62,6 @@ def fit_paired_logistic(
         errors = (1 + np.tanh((examples.times(weights) + bias) / 2)) / 2 - labels
         slope = examples.transposed_times(errors)
         slope = slope + 2 * pairing * changes.transposed_times(changes.times(weights))
-        moved = ahead - step * np.append(slope, errors.sum())
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        moved = np.maximum(ahead - step * np.append(slope + sparsity, errors.sum()), lowest)
         current, ahead = moved, moved + number / (number + 3) * (moved - current)
     return current[:-1], float(current[-1])
