@@ -9,8 +9,9 @@ import zstandard
 
 from riskgrove.llm.kernels.words import WordCutter
 
-# Further into a text the compressor copies from the text itself, whatever the dictionary holds.
-_FRAME_CHARS = 2048
+# In a longer frame zstandard also copies from the text itself and entropy-codes its letters.
+# Neither depends on the language, and together they can make a useless dictionary look best.
+_FRAME_CHARS = 60
 # A frame that shrinks little is stored as it is, which would hide the differences on short texts.
 _EASY_TAIL = bytes(32)
 
