@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskgrove.llm.expressions import let
+from riskgrove.functions.arrays import let
 
 ROUNDS = 10
 

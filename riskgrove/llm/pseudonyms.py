@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.llm.expressions import array_sum, let
+from riskgrove.functions.arrays import array_sum, let
 from riskgrove.llm.feistel import Feistel
 
 # Sixteen digits that begin like a major card are one even if a typo has broken the check digit.

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskgrove.llm.expressions import array_sum, let
+from riskgrove.functions.arrays import array_sum, let
 
 _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
 # Each alphabet as its classes of symbols. A string has the first encoding that can spell it.

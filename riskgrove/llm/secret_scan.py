@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.llm.expressions import let, located_matches, whole_text
+from riskgrove.functions.arrays import let
+from riskgrove.llm.expressions import located_matches, whole_text
 from riskgrove.llm.randomness import not_random_p_value, randomness_scores
 from riskgrove.sources.scratch import materialize
 
