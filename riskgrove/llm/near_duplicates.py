@@ -9,6 +9,7 @@ plane by plane and emit a spanning forest instead of all close pairs.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,7 +22,6 @@ from riskgrove.llm.kernels.bit_planes import BITS, simhashes, spanning_links
 from riskgrove.llm.kernels.blocks import map_texts
 from riskgrove.operators.joins import join_skewed, join_small
 from riskgrove.sources.scratch import materialize
-from riskgrove.sources.tables import local_table
 
 
 @dataclass(frozen=True)
@@ -104,10 +104,9 @@ def _buckets(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     rows, masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
-        steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, simhash.radius)]
-        steps = local_table(distinct.sparkSession, "mask bigint, finer bigint", steps)
-        rows = rows.join(F.broadcast(steps), "mask")
-        rows = rows.select("fingerprint", F.col("finer").alias("mask")).withColumn("bucket", bucket)
+        steps = json.dumps({mask: _finer_masks(mask, simhash.radius) for mask in masks})
+        finer = F.from_json(F.lit(steps), "map<string, array<bigint>>")[F.col("mask").cast("string")]
+        rows = rows.select("fingerprint", F.explode(finer).alias("mask")).withColumn("bucket", bucket)
         sizes = rows.groupBy("mask", "bucket").count()
         crowded = materialize(sizes.where(F.col("count") > simhash.max_bucket).drop("count"))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
