@@ -43,12 +43,13 @@ SEED = argument("--seed", "seed of all random choices", type=int, default=Forest
 FOREST = (
     argument("--trees", "number of trees", type=int, default=ForestSettings.num_trees),
     argument("--depth", "greatest depth of a tree", type=int, default=ForestSettings.max_depth),
+    argument("--max-rows", "learn from a sample of so many rows instead of all", type=int),
     SEED,
 )
 
 
 def forest_settings(options: Namespace) -> ForestSettings:
-    return ForestSettings(options.trees, options.depth, options.seed)
+    return ForestSettings(options.trees, options.depth, options.seed, options.max_rows)
 
 
 def current_model(spark: SparkSession, options: Namespace) -> tuple[Forest, FeatureSpec]:

@@ -10,7 +10,6 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.forest.inspection import with_reduced_probabilities
 from riskgrove.forest.model import Forest
 from riskgrove.forest.training import (
     ForestSettings,
@@ -33,9 +32,6 @@ from riskgrove.operators.splitting import (
 )
 from riskgrove.sources.scratch import materialize
 
-# Feature selection fits one forest per feature, and these rank about as well as the default ones.
-SCREENING_FOREST = ForestSettings(num_trees=20, max_depth=5)
-
 _SIDE_COLUMNS = ("train_rows", "holdout_rows", "train_auc", "holdout_auc")
 
 
@@ -55,7 +51,7 @@ def cross_validate(
     """Each row's ``fold_no``, ``fold_auc`` and ``probability`` as learned from the other folds."""
     rows = stratified_folds(data.rows, data.label, data.identity, folds, settings.seed)
     in_fold = [F.col("fold_no") == fold for fold in range(1, folds + 1)]
-    forests = fit_forests([replace(data, rows=rows.where(~own)) for own in in_fold], settings)
+    forests = fit_forests([(replace(data, rows=rows.where(~own)), settings) for own in in_fold])
     parts = (forest.with_probability(rows.where(own)) for forest, own in zip(forests, in_fold))
     columns = [*data.identity, data.label, "fold_no", "probability"]
     scored = materialize(reduce(DataFrame.unionByName, parts).select(*columns))
@@ -73,16 +69,12 @@ def tune(
 ) -> tuple[DataFrame, Forest]:
     """Compare every pair of tree count and depth; return the table and the best forest.
 
-    Only the largest forest is fitted, because it contains all the others (see
-    ``Forest.reduced``). Ties go to fewer trees, then to less depth.
+    Each pair is fitted on the same train rows. Ties go to fewer trees, then to less depth.
     """
     rows = _split(data, share, seed)
-    largest = ForestSettings(max(tree_counts), max(depths), seed)
-    forest = fit_forest(replace(data, rows=_side(rows, TRAIN)), largest)
-    sizes = list(product(tree_counts, depths))
-    scored = with_reduced_probabilities(forest, rows, sizes).select(
-        "split", "actual", F.posexplode("probabilities").alias("place", "probability")
-    )
+    train, sizes = replace(data, rows=_side(rows, TRAIN)), list(product(tree_counts, depths))
+    forests = fit_forests([(train, ForestSettings(*size, seed)) for size in sizes])
+    scored = stack("place", dict(enumerate(forest.with_probability(rows) for forest in forests)))
     merit = Window.orderBy(F.desc_nulls_last("holdout_auc"), "num_trees", "max_depth")
     trials = materialize(
         _quality_of_sides(scored, len(sizes))
@@ -94,7 +86,7 @@ def tune(
         .withColumn("is_best", F.row_number().over(merit) == 1)
     )
     best = trials.where("is_best").first()
-    return trials, forest.reduced(best.num_trees, best.max_depth)
+    return trials, forests[sizes.index((best.num_trees, best.max_depth))]
 
 
 def learning_steps(
@@ -106,7 +98,7 @@ def learning_steps(
     """The AUC of forests fitted on growing parts of the train side, against one holdout."""
     rows = _split(data, share, settings.seed)
     samples = nested_samples(_side(rows, TRAIN), data.identity, percents, settings.seed)
-    forests = fit_forests([replace(data, rows=sample) for sample in samples.values()], settings)
+    forests = fit_forests([(replace(data, rows=sample), settings) for sample in samples.values()])
     trials = [
         forest.with_probability(sample.unionByName(_side(rows, HOLDOUT)))
         for forest, sample in zip(forests, samples.values())
@@ -123,8 +115,9 @@ def compare_features(
 ) -> DataFrame:
     """The holdout AUC of one forest per named feature list, all on the same split."""
     rows = _split(data, share, settings.seed)
-    sets = [replace(data, rows=_side(rows, TRAIN), features=names) for names in lists.values()]
-    trials = [forest.with_probability(rows) for forest in fit_forests(sets, settings)]
+    train = replace(data, rows=_side(rows, TRAIN))
+    forests = fit_forests([(replace(train, features=names), settings) for names in lists.values()])
+    trials = [forest.with_probability(rows) for forest in forests]
     return _quality_of_sides(stack("place", dict(enumerate(trials))), len(trials)).select(
         at_place(lists).alias("list_name"),
         at_place([len(names) for names in lists.values()]).alias("feature_count"),
@@ -135,7 +128,7 @@ def compare_features(
 def eliminate_features(
     data: TrainingSet,
     tolerance: float = 0.005,
-    settings: ForestSettings = SCREENING_FOREST,
+    settings: ForestSettings = ForestSettings(),
     share: float = HOLDOUT_SHARE,
 ) -> DataFrame:
     """Drop the least important feature and refit until one is left, one row per step.

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from riskgrove.forest.model import Forest
 from riskgrove.functions.risk import class_probability
-from riskgrove.operators.splitting import SEED
+from riskgrove.operators.splitting import SEED, random_sample
 from riskgrove.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-# MLlib caches about 1.3 KB for every row of a 100-tree fit, and every partition sends a
-# histogram for every open node. These sizes keep the first bounded and the second worthwhile.
-MAX_ROWS_PER_PARTITION = 400_000
+# MLlib caches about 1.3 KB for every row of a 100-tree fit, so a core has room for this many.
+ROWS_PER_CORE = 400_000
+# Every partition sends a histogram for every open node, which only pays with enough rows in it.
+MAX_ROWS_PER_PARTITION = 50_000
 MIN_ROWS_PER_PARTITION = 1_000
 PARTITION_STEP = 8
 
@@ -33,11 +34,16 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The rest are MLlib's defaults: Gini splits, 32 bins, bootstrap samples, no class weights."""
+    """The rest are MLlib's defaults: Gini splits, 32 bins, bootstrap samples, no class weights.
+
+    A fit uses all rows unless ``max_rows`` is set. It then draws exactly that many by a seeded
+    hash, which bounds its time and memory on a table too large for the cluster to hold.
+    """
 
     num_trees: int = 100
     max_depth: int = 10
     seed: int = SEED
+    max_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -57,11 +63,14 @@ def fit_pipeline(data: TrainingSet, settings: ForestSettings) -> PipelineModel |
     rows are first given a layout that depends only on their contents and their number. It puts
     similar rows side by side, which spares the fit many cache misses and a fifth of its time.
     """
-    row_count = data.rows.count()
+    rows, row_count = data.rows, data.rows.count()
     if not row_count:
         return None
+    if settings.max_rows and row_count > settings.max_rows:
+        row_count = settings.max_rows
+        rows = random_sample(rows, data.identity, row_count, settings.seed)
     laid_out = (
-        data.rows.repartition(_partition_count(row_count), *data.identity)
+        rows.repartition(_partition_count(row_count), *data.identity)
         .sortWithinPartitions(*dict.fromkeys([*data.features, *data.identity]))
         .select(*data.features, F.col(data.label).alias("_label", metadata=_BINARY_LABEL))
     )
@@ -102,13 +111,13 @@ def fit_forest(data: TrainingSet, settings: ForestSettings = ForestSettings()) -
     return Forest(data.features, settings.num_trees, settings.max_depth, stumps)
 
 
-def fit_forests(sets: Sequence[TrainingSet], settings: ForestSettings) -> list[Forest]:
-    """Fit one forest per set, side by side as far as the cluster has room for their rows."""
-    spark = sets[0].rows.sparkSession
-    room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_PARTITION
-    largest = max(data.rows.count() for data in sets)
-    with ThreadPoolExecutor(max(1, min(len(sets), room // max(largest, 1)))) as pool:
-        fits = [pool.submit(_in_own_thread(spark, fit_forest), data, settings) for data in sets]
+def fit_forests(tasks: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Forest]:
+    """Fit one forest per task, side by side as far as the cluster has room for their rows."""
+    spark = tasks[0][0].rows.sparkSession
+    room = spark.sparkContext.defaultParallelism * ROWS_PER_CORE
+    largest = max(rows.count() for rows in {data.rows for data, _ in tasks})
+    with ThreadPoolExecutor(max(1, min(len(tasks), room // max(largest, 1)))) as pool:
+        fits = [pool.submit(_in_own_thread(spark, fit_forest), *task) for task in tasks]
         return [fit.result() for fit in fits]
 
 

@@ -53,10 +53,18 @@ def stratified_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split``, drawing exactly each class's quota for the holdout. No label may be null."""
+    return split_with_sizes(rows, label, identity, share, seed)[0]
+
+
+def split_with_sizes(
+    rows: DataFrame, label: str, identity: Sequence[str], share: float, seed: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """``stratified_split`` and the rows on each side, which its quotas give without a count."""
     ranks = _random_ranks(rows, identity, f"split:{seed}", F.col(label))
     quotas = holdout_quotas(ranks.sizes, share)
     part = ranks.part_number({value: [quota] for value, quota in quotas.items()})
-    return rows.withColumn("split", _side(part == 0))
+    held = sum(quotas.values())
+    return rows.withColumn("split", _side(part == 0)), {TRAIN: ranks.size - held, HOLDOUT: held}
 
 
 def stable_split(
@@ -85,6 +93,12 @@ def stratified_folds(
     return rows.withColumn("fold_no", ranks.part_number(cuts) + 1)
 
 
+def random_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Exactly ``size`` of the rows, or all if there are fewer."""
+    ranks = _random_ranks(rows, identity, f"bound:{seed}")
+    return rows.where(ranks.part_number([min(size, ranks.size)]) == 0)
+
+
 def nested_samples(
     rows: DataFrame, identity: Sequence[str], percents: Sequence[int], seed: int = SEED
 ) -> dict[int, DataFrame]:
