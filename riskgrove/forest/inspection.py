@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.forest.model import Forest
+from riskgrove.forest.model import Forest, broadcast_turns, end_turn
 from riskgrove.forest.trees import Trees
 from riskgrove.functions.numbers import ratio
 from riskgrove.functions.risk import gini_gain, is_high_risk, settle_tie
@@ -76,7 +76,7 @@ def explain(forest: Forest, rows: DataFrame, features: Sequence[str]) -> DataFra
         return np.column_stack([trees.share, root_share, credits])
 
     means = [F.col("_sums")[entry] / forest.num_trees for entry in range(2 + len(features))]
-    return forest.add_up_leaves(rows, "_sums", shares_and_credits).select(
+    return forest.add_up_leaves(rows, "_sums", shares_and_credits, len(means)).select(
         *rows.columns,
         means[1].alias("base_rate"),
         F.array(*means[2:]).alias("contributions"),
@@ -121,7 +121,7 @@ def with_reduced_probabilities(
 
     sums = F.col("probabilities")
     means = [settle_tie(sums[place] / count) for place, (count, _) in enumerate(sizes)]
-    summed = forest.add_up_leaves(rows, "probabilities", reduced_shares)
+    summed = forest.add_up_leaves(rows, "probabilities", reduced_shares, len(sizes))
     return summed.withColumn("probabilities", F.array(*means))
 
 
@@ -153,9 +153,13 @@ def size_curve(
 
 def compare_forests(forests: Sequence[Forest], usable: DataFrame, label: str) -> DataFrame:
     """The quality of saved forests on the same rows, and how often each differs from the last."""
-    names = [f"_probability_{place}" for place in range(len(forests))]
-    for forest, name in zip(forests, names):
-        usable = forest.with_probability(usable, name)
+    names, turns = [], broadcast_turns(forests)
+    for turn in turns:
+        for forest in turn:
+            names.append(f"_probability_{len(names)}")
+            usable = forest.with_probability(usable, names[-1])
+        if turn is not turns[-1]:
+            usable = end_turn(usable, turn)
     verdicts = [
         F.struct(
             F.lit(forest.model_id).cast("bigint").alias("model_id"),

@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(trees_module)
 
 # The most nodes that are broadcast together; at about 60 bytes each, 130 MB.
 MAX_BROADCAST_NODES = 1 << 21
+# A node takes about as much room as this many of the doubles that may be kept for it.
+_DOUBLES_PER_NODE = 8
 
 NodeValues = Callable[[Trees], np.ndarray]
 
@@ -34,7 +36,8 @@ class Forest:
     the leaves it reaches. Rows must be complete.
 
     The trees are broadcast and the rows stay where they are. A forest of more than
-    ``MAX_BROADCAST_NODES`` is applied in several passes, a group of trees at a time.
+    ``MAX_BROADCAST_NODES`` is applied in several passes, a group of trees at a time. The groups
+    are smaller if ``values_per_node`` further numbers travel with each node.
     """
 
     feature_names: Sequence[str]
@@ -42,6 +45,11 @@ class Forest:
     max_depth: int
     nodes: DataFrame
     model_id: int | None = None
+    values_per_node: int = 0
+
+    @property
+    def node_count(self) -> int:
+        return sum(self._tree_sizes)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, ``predicted`` and the class shares' sums, ``raw_0``/``raw_1``."""
@@ -61,12 +69,14 @@ class Forest:
         return summed.withColumn(name, settle_tie(F.col(name)[0] / self.num_trees))
 
     def add_up_leaves(
-        self, rows: DataFrame, name: str, node_values: NodeValues | None = None
+        self, rows: DataFrame, name: str, node_values: NodeValues | None = None, width: int = 0
     ) -> DataFrame:
         """Add an array column: the sum, over a row's leaves, of a vector kept for each node.
 
-        ``node_values`` builds those vectors; by default each holds just the node's share.
+        ``node_values`` builds those vectors of ``width`` numbers; the default is the node's share.
         """
+        if width > self.values_per_node and self.node_count > _node_limit(width):
+            return replace(self, values_per_node=width).add_up_leaves(rows, name, node_values)
         for passes, (trees, shipped) in enumerate(self._groups()):
             values = self._broadcast(node_values(trees)) if node_values else None
             sums = _leaf_sums(shipped, values, self.feature_names)
@@ -127,20 +137,29 @@ class Forest:
         next(self._groups())
         return self
 
+    def release(self) -> None:
+        """Free the broadcast trees. Results that use them must have been stored first."""
+        if shipped := vars(self).pop("_only_group", None):
+            shipped[1].destroy()
+
     @cached_property
-    def _tree_ranges(self) -> list[tuple[int, int]]:
-        """The first and last tree of each group that is small enough to broadcast."""
+    def _tree_sizes(self) -> list[int]:
         sizes = dict(self.nodes.groupBy("tree_no").count().collect())
         if sorted(sizes) != list(range(self.num_trees)):
             raise ValueError(f"expected {self.num_trees} trees in the model, found {len(sizes)}")
         if max(sizes.values()) > MAX_BROADCAST_NODES:
             raise ValueError(f"a single tree may have at most {MAX_BROADCAST_NODES} nodes")
+        return [sizes[tree] for tree in range(self.num_trees)]
+
+    @cached_property
+    def _tree_ranges(self) -> list[tuple[int, int]]:
+        """The first and last tree of each group that is small enough to broadcast."""
         ranges, first, load = [], 0, 0
-        for tree in range(self.num_trees):
-            if load + sizes[tree] > MAX_BROADCAST_NODES:
+        for tree, size in enumerate(self._tree_sizes):
+            if load and load + size > _node_limit(self.values_per_node):
                 ranges.append((first, tree - 1))
                 first, load = tree, 0
-            load += sizes[tree]
+            load += size
         return [*ranges, (first, self.num_trees - 1)]
 
     @cached_property
@@ -169,6 +188,28 @@ class Forest:
         return stored
 
 
+def broadcast_turns(forests: Sequence[Forest]) -> list[list[Forest]]:
+    """The forests in order, in groups whose nodes may be broadcast at the same time."""
+    turns: list[list[Forest]] = []
+    for forest in forests:
+        if not turns or sum(f.node_count for f in (*turns[-1], forest)) > MAX_BROADCAST_NODES:
+            turns.append([])
+        turns[-1].append(forest)
+    return turns
+
+
+def end_turn(scored: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+    """Store what the forests have scored and free their memory for the next ones."""
+    stored = materialize(scored)
+    for forest in forests:
+        forest.release()
+    return stored
+
+
+def _node_limit(values_per_node: int) -> int:
+    return MAX_BROADCAST_NODES * _DOUBLES_PER_NODE // (_DOUBLES_PER_NODE + values_per_node)
+
+
 def _leaf_sums(trees: Broadcast, values: Broadcast | None, features: Sequence[str]) -> Column:
     @F.arrow_udf("array<double>")
     def leaf_sums(*columns: pa.Array) -> pa.Array:

@@ -56,7 +56,9 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_results(store, table, mo
         forest = store.current().forest.pinned()
         explained = inspection.explain(forest, table, CLINICAL.feature_names)
         leaves = inspection.leaf_report(forest, table, "death_event")
-        return [rows_of(report) for report in (forest.score(table), explained, leaves)]
+        forests = [saved.forest for saved in store.history()]
+        compared = inspection.compare_forests(forests, table, "death_event").drop("auc")
+        return [rows_of(report) for report in (forest.score(table), explained, leaves, compared)]
 
     at_once = reports()
     monkeypatch.setattr(model, "MAX_BROADCAST_NODES", 50)
