@@ -1,12 +1,16 @@
 """Saved models: a folder with the tables ``saved_models`` and ``forest_nodes``.
 
 The *current* model is the one saved last, or that with the highest id among those.
+
+A save first adds the nodes under a new id and then the header that makes them a model, so one
+that fails leaves the serving model whole. Replaced models are no longer listed or served. Their
+files are then removed if this run wrote them; those of earlier runs are left to their owner.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,9 +18,12 @@ from pyspark.sql import functions as F
 
 from riskgrove.forest.model import Forest
 from riskgrove.sources import files
-from riskgrove.sources.tables import read_table, table_path
+from riskgrove.sources.tables import SCHEMAS, table_path
 from riskgrove.spec import FeatureSpec
 
+# For each store, the folders that this run has written into it.
+_own_folders: dict[str, list[str]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -33,42 +40,62 @@ class ModelStore:
     path: str
 
     def headers(self) -> DataFrame:
-        return read_table(self.spark, self.path, "saved_models")
+        replacements = self._table("saved_models").where("replaces_earlier")
+        since = replacements.agg(F.max("saved_at")).scalar()
+        return self._table("saved_models").where(F.col("saved_at") >= F.coalesce(since, "saved_at"))
 
     def nodes(self) -> DataFrame:
-        return read_table(self.spark, self.path, "forest_nodes")
+        return self._table("forest_nodes").join(self.headers(), "model_id", "left_semi")
 
     def is_empty(self) -> bool:
         return not files.exists(self.spark, table_path(self.path, "saved_models"))
 
     def history(self) -> list[SavedModel]:
         """All models, oldest first. Their nodes are not read until they are used."""
-        headers = self.headers().withColumn("saved_at", F.unix_micros("saved_at")).collect()
-        nodes = self.nodes()
-        oldest_first = sorted(headers, key=lambda header: (header.saved_at, header.model_id))
-        return [self._open(header, nodes) for header in oldest_first]
+        return self._open_all(self.headers())
+
+    def newest(self, count: int) -> list[SavedModel]:
+        """The last models of the history."""
+        return self._open_all(_newest(self.headers(), count))
+
+    def in_force_between(self, first: int, last: int) -> list[SavedModel]:
+        """The models that were current at any time in a span of microseconds, oldest first."""
+        headers, saved_at = self.headers(), F.unix_micros("saved_at")
+        at_start = _newest(headers.where(saved_at <= first), 1)
+        return self._open_all(at_start.union(headers.where(saved_at.between(first + 1, last))))
 
     def current(self) -> SavedModel:
-        history = [] if self.is_empty() else self.history()
-        if not history:
+        found = self._latest()
+        if not found:
             raise FileNotFoundError(f"no model is saved in {self.path}")
-        return history[-1]
+        return found[0]
+
+    def with_id(self, model_id: int) -> SavedModel:
+        """A certain model, for a job that must go on with it even after it was replaced."""
+        found = self._open_all(self._table("saved_models").where(F.col("model_id") == model_id))
+        if not found:
+            raise FileNotFoundError(f"no model {model_id} is saved in {self.path}")
+        return found[0]
 
     def replace(self, forest: Forest, spec: FeatureSpec) -> int:
         """Save a model in place of all earlier ones and return its id."""
-        return self._save(forest, spec, files.replace_table)
+        return self._save(forest, spec, replaces_earlier=True)
 
     def add(self, forest: Forest, spec: FeatureSpec) -> int:
         """Save a model beside the earlier ones and return its id."""
-        return self._save(forest, spec, lambda rows, path: rows.write.parquet(path, "append"))
-
-    def _save(
-        self, forest: Forest, spec: FeatureSpec, write: Callable[[DataFrame, str], None]
-    ) -> int:
-        # The id is new and the header is written last, so a half-saved model is never loaded.
-        model_id = saved_at = time.time_ns() // 1000
-        nodes = forest.nodes.select(F.lit(model_id).alias("model_id"), "*")
-        write(nodes, table_path(self.path, "forest_nodes"))
+        return self._save(forest, spec, replaces_earlier=False)
+
+    def _save(self, forest: Forest, spec: FeatureSpec, replaces_earlier: bool) -> int:
+        saved_at = time.time_ns() // 1000
+        # An earlier model may come from a clock that runs ahead, and must not outrank this one.
+        for latest in [] if self.is_empty() else self._latest():
+            saved_at = max(saved_at, latest.saved_at + 1)
+        model_id = saved_at
+        header_folder, nodes_folder = (
+            f"{table_path(self.path, name)}/model-{model_id}"
+            for name in ("saved_models", "forest_nodes")
+        )
+        forest.nodes.select(F.lit(model_id).alias("model_id"), "*").write.parquet(nodes_folder)
         header = self.spark.range(0, 1, 1, 1).select(
             F.lit(model_id).alias("model_id"),
             F.timestamp_micros(F.lit(saved_at)).alias("saved_at"),
@@ -76,10 +103,29 @@ class ModelStore:
             F.lit(forest.max_depth).alias("max_depth"),
             F.lit(list(forest.feature_names)).alias("feature_names"),
             F.lit(spec.to_json()).alias("feature_spec"),
+            F.lit(replaces_earlier).alias("replaces_earlier"),
         )
-        write(header, table_path(self.path, "saved_models"))
+        header.write.parquet(header_folder)
+
+        own = _own_folders[self.path]
+        while replaces_earlier and own:
+            file_system, location = files.locate(self.spark, own.pop(0))
+            file_system.delete(location, True)
+        own += [header_folder, nodes_folder]
         return model_id
 
+    def _latest(self) -> list[SavedModel]:
+        return self._open_all(_newest(self._table("saved_models"), 1))
+
+    def _table(self, name: str) -> DataFrame:
+        return files.read_parts(self.spark, table_path(self.path, name), SCHEMAS[name])
+
+    def _open_all(self, headers: DataFrame) -> list[SavedModel]:
+        found = headers.withColumn("saved_at", F.unix_micros("saved_at")).collect()
+        oldest_first = sorted(found, key=lambda header: (header.saved_at, header.model_id))
+        nodes = self._table("forest_nodes")
+        return [self._open(header, nodes) for header in oldest_first]
+
     @staticmethod
     def _open(header: Row, nodes: DataFrame) -> SavedModel:
         own_nodes = nodes.where(F.col("model_id") == header.model_id).drop("model_id")
@@ -88,3 +134,7 @@ class ModelStore:
         )
         spec = FeatureSpec.from_json(header.feature_spec) if header.feature_spec else None
         return SavedModel(forest, header.saved_at, spec)
+
+
+def _newest(headers: DataFrame, count: int) -> DataFrame:
+    return headers.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(count)

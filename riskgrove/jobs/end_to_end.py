@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from riskgrove.functions.keys import as_text, record_id_of
 from riskgrove.jobs.prepare import split_table
 from riskgrove.jobs.serve import publish_table
 from riskgrove.jobs.train import train_from_table
-from riskgrove.operators.history import latest_per_key
 from riskgrove.operators.messages import scored_results
+from riskgrove.operators.offsets import unread_messages
 from riskgrove.operators.records import is_complete, label_of
 from riskgrove.operators.splitting import HOLDOUT, HOLDOUT_SHARE, TRAIN
+from riskgrove.sources import files
 from riskgrove.sources.topics import FolderTopic, Topic
 from riskgrove.spec import FeatureSpec
 from riskgrove.streaming.runner import Run, wait_for
@@ -33,42 +36,60 @@ def run_end_to_end(
     """Run the steps in order and return every split record with its published prediction, if any.
 
     The steps hand over through ``folder`` and the two topics, which are folders inside it unless
-    given. The job can be retried from the start: the split and the model are replaced by equal
-    ones, the same holdout is not published to a folder twice, and the scorer resumes.
+    given. A call with the records and settings of the last one is a retry: it skips the steps
+    that were finished and writes nothing twice. Any other call is a new run, which retrains,
+    publishes its holdout and returns only the predictions of its own model.
     """
     spark = records.sparkSession
     inputs = inputs or FolderTopic(f"{folder}/inputs")
     predictions = predictions or FolderTopic(f"{folder}/predictions")
     store = ModelStore(spark, f"{folder}/model")
 
-    split_table(records, f"{folder}/splits", f"{folder}/unlabelled", spec, share, settings.seed)
+    name = _run_name(records, f"{folder}/runs", spec, settings, share)
+    # Where this run's predictions begin is saved once its split and its model are in place.
+    first_offsets = f"{folder}/runs/{name}/first-offsets"
+    is_trained = files.is_complete(spark, first_offsets)
+    if not is_trained:
+        split_table(records, f"{folder}/splits", f"{folder}/unlabelled", spec, share, settings.seed)
     schema = records.withColumn("split", F.lit(TRAIN)).schema
     rows = spark.read.schema(schema).parquet(f"{folder}/splits")
     train, holdout = (rows.where(F.col("split") == side) for side in (TRAIN, HOLDOUT))
 
-    if train_from_table(train, store, spec, settings):
-        publish_table(holdout, inputs, spec, delivery=f"holdout-{_fingerprint(holdout)}")
+    start = predictions.end_offsets(spark)
+    if is_trained or train_from_table(train, store, spec, settings):
+        files.write_once(start, first_offsets)
+        start = spark.read.schema(start.schema).parquet(first_offsets)
+        publish_table(holdout, inputs, spec, delivery=f"holdout-{name}")
         outputs = ScorerOutputs(predictions, f"{folder}/quarantine")
         run = Run(f"{folder}/checkpoint")
         wait_for(start_scorer(spark, store.current().forest, inputs, outputs, run, spec))
     elif not holdout.where(is_complete(spec)).isEmpty():
         raise ValueError("there are records to score but no usable ones to learn from")
 
-    scores = ["probability", "predicted"]
-    results = scored_results(predictions.read(spark), spec, scores)
-    published = latest_per_key(results, scores).select(
+    # The features take part in the match, as a run that was cut off may have left inputs behind.
+    scores, record = ["probability", "predicted"], [spec.id_column, *spec.feature_names]
+    own = unread_messages(predictions.read(spark), start)
+    published = scored_results(own, spec, [*scores, *spec.feature_names]).select(
         record_id_of(F.col("msg_key"), spec.key_prefix).alias(spec.id_column),
+        *spec.feature_names,
         as_text("msg_key"),
         *scores,
     )
     return (
-        holdout.join(published, spec.id_column, "left")
+        holdout.join(published.distinct(), record, "left")
         .unionByName(train, allowMissingColumns=True)
         .select(spec.id_column, label_of(spec), "split", "msg_key", *scores)
     )
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A name for a set of distinct rows that does not depend on their order."""
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns)))).first()
-    return f"{count}-{digest}"
+def _run_name(records: DataFrame, runs: str, spec: FeatureSpec, *settings: object) -> str:
+    """The last run's name if it had the same records and settings, or else that of a new run."""
+    contents = F.bit_xor(F.xxhash64(F.to_json(F.struct(spec.id_column, *spec.field_names))))
+    described = repr((tuple(records.agg(F.count("*"), contents).first()), spec, settings))
+    digest = hashlib.sha256(described.encode()).hexdigest()[:16]
+    earlier = files.list_names(records.sparkSession, runs)
+    if earlier and earlier[-1].endswith(digest):
+        return earlier[-1]
+    name = f"{len(earlier):06d}-{digest}"
+    files.make_folder(records.sparkSession, f"{runs}/{name}")
+    return name

@@ -9,17 +9,9 @@ from pyspark.sql import functions as F
 
 from riskgrove.operators.ordering import with_row_number
 from riskgrove.operators.records import is_labelled, label_problem, unusable_records
-from riskgrove.operators.splitting import (
-    HOLDOUT,
-    HOLDOUT_SHARE,
-    SEED,
-    TRAIN,
-    draw,
-    number_copies,
-    stratified_split,
-)
-from riskgrove.sources.csv_files import read_exports, write_split_files
-from riskgrove.sources.files import replace_table
+from riskgrove.operators.splitting import HOLDOUT_SHARE, SEED, draw, number_copies, split_with_sizes
+from riskgrove.sources.csv_files import read_exports, read_exports_by_name, write_split_files
+from riskgrove.sources.files import keep_apart, replace_table
 from riskgrove.sources.scratch import materialize, scratch_scope
 from riskgrove.spec import FeatureSpec
 
@@ -30,22 +22,43 @@ def load_exports(
     spark: SparkSession, source: str, output: str, quarantine: str, spec: FeatureSpec
 ) -> dict[str, int]:
     """Turn CSV exports into a typed Parquet table; return the number of lines by outcome."""
+    keep_apart(spark, source, output, quarantine)
     with scratch_scope(spark):
         lines = read_exports(spark, source, spec.fields)
-        accepted, counts = sort_out_lines(lines, F.col("reject_reason"), quarantine)
-        replace_table(accepted.select("file_name", *spec.field_names), output)
-    return counts
+        accepted = accepted_lines(lines, quarantine, "load-csv")
+        replace_table(accepted.select("file_name", *spec.field_names), output, "load-csv")
+        return count_outcomes(lines)
+
+
+def load_exports_by_name(
+    spark: SparkSession, source: str, output: str, quarantine: str, report: str, spec: FeatureSpec
+) -> dict[str, int]:
+    """``load_exports`` for files with differing headers; those are listed in the ``report``."""
+    keep_apart(spark, source, output, quarantine, report)
+    kind, labels = "load-csv-by-name", [spec.id_column, "header_status"]
+    with scratch_scope(spark):
+        lines, headers = read_exports_by_name(spark, source, spec)
+        replace_table(headers, report, f"{kind} (headers)")
+        accepted = accepted_lines(lines, quarantine, kind, *labels)
+        replace_table(accepted.select("file_name", *labels, *spec.field_names), output, kind)
+        return count_outcomes(lines)
 
 
 def records_from_exports(
-    spark: SparkSession, source: str, spec: FeatureSpec, quarantine: str | None = None
+    spark: SparkSession,
+    source: str,
+    spec: FeatureSpec,
+    quarantine: str | None = None,
+    by_name: bool = False,
 ) -> DataFrame:
     """The well-formed lines of CSV exports, with ids from 0 so that they can be published.
 
     The ids follow from the values alone, not from the order of files or lines.
     """
-    lines = read_exports(spark, source, spec.fields)
-    accepted, _ = sort_out_lines(lines, F.col("reject_reason"), quarantine)
+    keep_apart(spark, source, quarantine)
+    lines = export_lines(spark, source, spec, by_name)
+    count_outcomes(lines)
+    accepted = accepted_lines(lines, quarantine, "numbering lines")
     rows = number_copies(accepted.select(*spec.field_names))
     rows = materialize(rows.select(draw(rows.columns, "id").alias("_draw"), "*"))
     numbered = with_row_number(rows, "_number", rows.columns)
@@ -62,15 +75,17 @@ def split_exports(
     spec: FeatureSpec,
     share: float = HOLDOUT_SHARE,
     seed: int = SEED,
+    by_name: bool = False,
 ) -> dict[str, int]:
     """Split CSV exports into a train and a holdout folder of CSV with equal class proportions."""
-    reason = F.coalesce("reject_reason", label_problem(spec))
+    keep_apart(spark, source, output, quarantine)
     with scratch_scope(spark):
-        labelled, _ = sort_out_lines(read_exports(spark, source, spec.fields), reason, quarantine)
+        lines = export_lines(spark, source, spec, by_name, label_problem(spec))
+        labelled = accepted_lines(lines, quarantine, "split-csv")
         rows = materialize(number_copies(labelled.select(*spec.field_names)))
-        rows = stratified_split(rows, spec.label.name, rows.columns, share, seed)
+        rows, sizes = split_with_sizes(rows, spec.label.name, rows.columns, share, seed)
         write_split_files(rows, output, spec.fields)
-        return _report_sides(rows)
+        return _report_sides(sizes)
 
 
 def split_table(
@@ -82,33 +97,50 @@ def split_table(
     seed: int = SEED,
 ) -> dict[str, int]:
     """Write the labelled records to one Parquet folder per side, and the others aside."""
+    keep_apart(records.sparkSession, output, quarantine)
     unlabelled = records.where(~is_labelled(spec)).withColumn("reason", label_problem(spec))
-    replace_table(unlabelled, quarantine)
+    replace_table(unlabelled, quarantine, "split-table (unlabelled records)")
     labelled = records.where(is_labelled(spec))
-    rows = stratified_split(labelled, spec.label.name, [spec.id_column], share, seed)
-    replace_table(rows, output, "split")
-    return _report_sides(rows)
+    rows, sizes = split_with_sizes(labelled, spec.label.name, [spec.id_column], share, seed)
+    replace_table(rows, output, "split-table", partitionBy="split")
+    return _report_sides(sizes)
 
 
 def quarantine_unusable(records: DataFrame, quarantine: str, spec: FeatureSpec) -> None:
     """Write the records that training leaves out, with their values and the reason."""
-    replace_table(unusable_records(records, spec), quarantine)
+    replace_table(unusable_records(records, spec), quarantine, "check-table")
 
 
-def sort_out_lines(
-    lines: DataFrame, reason: Column, quarantine: str | None = None
-) -> tuple[DataFrame, dict[str, int]]:
-    """Return the lines without a ``reason`` and a count of all; write the rest to a quarantine."""
-    counts = dict(lines.groupBy(F.coalesce(reason, F.lit("accepted"))).count().collect())
-    log.info("data lines by outcome: %s", counts)
+def export_lines(
+    spark: SparkSession,
+    source: str,
+    spec: FeatureSpec,
+    by_name: bool,
+    problem: Column | None = None,
+) -> DataFrame:
+    """The data lines of CSV exports, with columns taken by header name or else by position."""
+    if by_name:
+        return read_exports_by_name(spark, source, spec, problem)[0]
+    return read_exports(spark, source, spec.fields, problem)
+
+
+def accepted_lines(lines: DataFrame, quarantine: str | None, job: str, *details: str) -> DataFrame:
+    """The lines without a ``reject_reason``. The others are written to the quarantine, if any."""
+    reason = F.col("reject_reason")
     if quarantine:
         refused = lines.where(reason.isNotNull())
-        replace_table(refused.select("file_name", "line_text", reason.alias("reason")), quarantine)
-    return lines.where(reason.isNull()), counts
+        refused = refused.select("file_name", "line_text", reason.alias("reason"), *details)
+        replace_table(refused, quarantine, f"{job} (refused lines)")
+    return lines.where(reason.isNull())
+
+
+def count_outcomes(lines: DataFrame) -> dict[str, int]:
+    counts = dict(lines.groupBy(F.coalesce("reject_reason", F.lit("accepted"))).count().collect())
+    log.info("data lines by outcome: %s", counts)
+    return counts
 
 
-def _report_sides(rows: DataFrame) -> dict[str, int]:
-    counts = {TRAIN: 0, HOLDOUT: 0} | dict(rows.groupBy("split").count().collect())
-    counts["total"] = sum(counts.values())
+def _report_sides(sizes: dict[str, int]) -> dict[str, int]:
+    counts = sizes | {"total": sum(sizes.values())}
     log.info("split %(total)d rows into %(train)d to train on and %(holdout)d to hold out", counts)
     return counts

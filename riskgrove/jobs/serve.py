@@ -18,7 +18,7 @@ from riskgrove.operators.messages import (
     scored_results,
 )
 from riskgrove.operators.records import is_complete, label_of, unusable_records
-from riskgrove.sources.files import replace_table
+from riskgrove.sources.files import keep_apart, replace_table
 from riskgrove.sources.scratch import materialize, scratch_scope
 from riskgrove.sources.tables import use_all_cores
 from riskgrove.sources.topics import Topic
@@ -28,11 +28,21 @@ log = logging.getLogger(__name__)
 
 
 def score_table(
-    records: DataFrame, forest: Forest, output: str, quarantine: str, spec: FeatureSpec
+    records: DataFrame,
+    forest: Forest,
+    output: str,
+    quarantine: str,
+    spec: FeatureSpec,
+    keep_features: bool = False,
 ) -> None:
-    """Write the scores of all complete records, and the other records with the reason."""
+    """Write the scores of all complete records, and the other records with the reason.
+
+    With ``keep_features`` the scores can be told apart even if the ids mean nothing to the reader.
+    """
+    keep_apart(records.sparkSession, output, quarantine)
     scored = forest.score(use_all_cores(records.where(is_complete(spec)))).select(
         spec.id_column,
+        *(spec.feature_names if keep_features else ()),
         *(field.name for field in spec.passthrough),
         "raw_0",
         "raw_1",
@@ -40,8 +50,9 @@ def score_table(
         "predicted",
         label_of(spec, "actual"),
     )
-    replace_table(scored, output)
-    replace_table(unusable_records(records.where(~is_complete(spec)), spec), quarantine)
+    incomplete = unusable_records(records.where(~is_complete(spec)), spec)
+    replace_table(scored, output, "score-table")
+    replace_table(incomplete, quarantine, "score-table (incomplete records)")
 
 
 def preview_scores(
@@ -73,9 +84,8 @@ def rescore(predictions: DataFrame, forest: Forest, spec: FeatureSpec) -> DataFr
 def publish_table(
     records: DataFrame, topic: Topic, spec: FeatureSpec, delivery: str | None = None
 ) -> int:
-    """Send every record as a keyed JSON message and return their number."""
-    topic.append(encode_records(use_all_cores(records), spec), delivery)
-    sent = records.count()
+    """Send every record as a keyed JSON message; return their number, 0 for a repeated delivery."""
+    sent = topic.append(encode_records(use_all_cores(records), spec), delivery)
     log.info("published %d messages", sent)
     return sent
 
@@ -97,8 +107,7 @@ def backfill(
         answers = answers.unionByName(destination.read(spark))
     with scratch_scope(spark):
         missing = materialize(unanswered_inputs(inputs.read(spark), answers, spec))
-        sent = missing.count()
-        if sent:
-            destination.append(encode_predictions(forest.score(missing), spec))
+        late = encode_predictions(forest.score(missing), spec)
+        sent = 0 if missing.isEmpty() else destination.append(late)
     log.info("published %d missing predictions", sent)
     return sent

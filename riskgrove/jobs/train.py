@@ -24,12 +24,11 @@ from riskgrove.forest.training import (
     forest_from_pipeline,
     pipeline_probability,
 )
-from riskgrove.jobs.prepare import sort_out_lines
+from riskgrove.jobs.prepare import count_outcomes, export_lines
 from riskgrove.operators.messages import POSITION, TIME_ORDER, decode_inputs
 from riskgrove.operators.ranking import evaluate
 from riskgrove.operators.records import feature_problem, is_complete, is_usable, label_problem
 from riskgrove.operators.splitting import HOLDOUT_SHARE, SEED, TRAIN, latest_split, number_copies
-from riskgrove.sources.csv_files import read_exports
 from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import use_all_cores
 from riskgrove.spec import FeatureSpec
@@ -60,11 +59,13 @@ def train_from_exports(
     store: ModelStore,
     spec: FeatureSpec,
     settings: ForestSettings = ForestSettings(),
+    by_name: bool = False,
 ) -> TrainingReport:
     """Learn from all usable lines of CSV exports, evaluate on them and replace the saved model."""
-    reason = F.coalesce("reject_reason", feature_problem(spec), label_problem(spec))
-    usable, counts = sort_out_lines(read_exports(spark, source, spec.fields), reason)
-    usable = usable.select(*spec.feature_names, spec.label.name)
+    problem = F.coalesce(feature_problem(spec), label_problem(spec))
+    lines = export_lines(spark, source, spec, by_name, problem)
+    counts = count_outcomes(lines)
+    usable = lines.where(F.isnull("reject_reason")).select(*spec.feature_names, spec.label.name)
     log.info("training on %d rows of %s", counts.get("accepted", 0), usable.schema.simpleString())
     rows = materialize(number_copies(usable))
     identity = rows.columns

@@ -1,4 +1,4 @@
-"""Typing the lines of CSV exports, whose columns are taken by position."""
+"""Typing the lines of CSV exports, whose columns are taken by position or by header name."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.functions.csv_cells import (
@@ -19,7 +19,9 @@ from riskgrove.functions.csv_cells import (
 )
 from riskgrove.functions.numbers import fit_to_type
 from riskgrove.operators.reshaping import at_place
-from riskgrove.spec import Field
+from riskgrove.spec import FeatureSpec, Field
+
+STANDARD, DIFFERS, REFUSED = "standard", "differs", "refused"
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -49,6 +51,66 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def header_names(header: Column) -> Column:
+    return F.transform(split_cells(header), cell_text)
+
+
+def describe_headers(headers: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Compare each header, in ``line_text``, with the spec's fields, which the id may precede.
+
+    Adds the ``missing``, ``unknown`` and ``moved`` names, and a ``header_status``: refused if a
+    feature or the label is missing. Of a name given twice the first counts. ``places`` says
+    where the id and each field are, from 1, with 0 for one that is absent.
+    """
+    wanted = [field.wire_name for field in spec.fields]
+    names, known = F.col("names"), F.lit([spec.id_column, *wanted])
+    required = F.lit([field.wire_name for field in (*spec.features, spec.label)])
+    status = (
+        F.when(F.size(F.array_except(required, names)) > 0, REFUSED)
+        .when((names == known) | (names == F.lit(wanted)), STANDARD)
+        .otherwise(DIFFERS)
+    )
+    orders = F.array_intersect(names, known), F.array_intersect(known, names)
+    moved = F.zip_with(*orders, lambda found, usual: F.when(found != usual, found))
+    return headers.withColumn("names", header_names(F.col("line_text"))).withColumns(
+        {
+            "header_status": status,
+            "missing": F.array_except(F.lit(wanted), names),
+            "unknown": F.array_except(names, known),
+            "moved": F.array_compact(moved),
+            "places": F.transform(known, lambda name: F.array_position(names, name).cast("int")),
+        }
+    )
+
+
+def parse_lines_by_name(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``parse_lines`` for lines that carry their header's status and ``places``; adds the id too.
+
+    A line needs ``cell_count`` cells. Under a refused header its reason is ``missing_columns``.
+    """
+    cells, reason = F.col("cells"), F.col("reject_reason")
+    picked = F.transform("places", lambda place: F.coalesce(F.get(cells, place - 1), F.lit("")))
+    arranged = lines.withColumn("cells", split_cells(F.col("line_text"))).withColumns(
+        {
+            "written": F.col("line_text"),
+            "id_text": cell_text(picked[0]),
+            "line_text": F.array_join(F.slice(picked, 2, len(spec.fields)), ","),
+        }
+    )
+    record_id = F.col("id_text").try_cast("bigint")
+    first_reason = (
+        F.when(F.col("header_status") == REFUSED, "missing_columns")
+        .when(F.size(cells) != F.col("cell_count"), "cell_count")
+        .when(reason.isNotNull() | (record_id.isNull() & (F.col("id_text") != "")), "bad_value")
+    )
+    values = (F.when(reason.isNull(), F.col(name)).alias(name) for name in spec.field_names)
+    return (
+        parse_lines(arranged, spec.fields)
+        .withColumns({"reject_reason": first_reason, "line_text": F.col("written")})
+        .select(*lines.columns, "reject_reason", record_id.alias(spec.id_column), *values)
+    )
+
+
 def infer_column_types(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The narrowest type that suits each column of each file, judged on all its full lines.
 

@@ -25,6 +25,8 @@ from riskgrove.spec import FeatureSpec, Field
 # What identifies a message, and the order of messages by their senders' clocks.
 POSITION = ("partition_id", "msg_offset")
 TIME_ORDER = ("sent_at", *POSITION)
+# A prediction has a position of its own, and carries that of its input under these names.
+INPUT_POSITION = ("input_partition_id", "input_offset")
 
 # What the monitor shows in place of a field that it cannot read. A missing outcome stays null.
 DISPLAY_DEFAULTS = {"id": "N/A", "predicted": 0, "probability": 0.0}
@@ -112,9 +114,10 @@ def decode_records(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def encode_predictions(scored: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One prediction message for every scored input, under the input's key and position."""
+    """One prediction message for every scored input, under the input's key."""
+    origin = (F.col(own).alias(name) for own, name in zip(POSITION, INPUT_POSITION))
     return scored.withColumns({"id": as_text("msg_key"), "actual": F.col(spec.label.name)}).select(
-        *POSITION, "msg_key", _json_bytes(spec.result_fields).alias("msg_value")
+        *origin, "msg_key", _json_bytes(spec.result_fields).alias("msg_value")
     )
 
 

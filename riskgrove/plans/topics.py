@@ -88,5 +88,5 @@ def backfill_unanswered_messages(spark: SparkSession, folder: str) -> DataFrame:
     forest = data.current_forest(spark, folder)
     backfill(spark, forest, data.input_topic(folder), data.prediction_topic(folder), late, CLINICAL)
     scores = ["probability", "predicted", "actual"]
-    published = results(late.read(spark), CLINICAL, scores)
+    published = results(late.read_by_input(spark), CLINICAL, scores)
     return published.select(*POSITION, as_text("msg_key"), *scores)

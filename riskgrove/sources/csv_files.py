@@ -7,25 +7,61 @@ refused line has to be reported with its text and reason.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.functions.csv_cells import without_line_end
-from riskgrove.operators.csv_lines import parse_lines
+from riskgrove.operators.csv_lines import (
+    STANDARD,
+    describe_headers,
+    header_names,
+    parse_lines,
+    parse_lines_by_name,
+)
 from riskgrove.operators.joins import join_small
-from riskgrove.sources.files import replacing_writer, watch
+from riskgrove.sources.files import replace_table, watch
 from riskgrove.sources.scratch import materialize
 from riskgrove.spec import RESERVED_NAMES, FeatureSpec, Field, column_name_for, schema_of
 
+log = logging.getLogger(__name__)
+
+MAX_LOGGED_HEADERS = 10
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_exports(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str, fields: Sequence[Field], problem: Column | None = None
+) -> DataFrame:
     """The data lines of a CSV file or of a folder of them; see ``data_lines``."""
-    return data_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(path)), fields)
+    return data_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(path)), fields, problem)
+
+
+def read_exports_by_name(
+    spark: SparkSession, path: str, spec: FeatureSpec, problem: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``read_exports``, but each file is understood from its own header.
+
+    The lines also have their ``header_status`` and their id, if the file has one. The second
+    table has a row for each file whose header is not the standard one; see ``describe_headers``.
+    """
+    raw = _numbered(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(path)))
+    headers = materialize(describe_headers(_first_lines(raw), spec))
+    cell_count = F.size("names").alias("cell_count")
+    layouts = headers.select("file_path", "header_status", "places", cell_count)
+    parsed = parse_lines_by_name(join_small(raw, layouts, ["file_path"], "inner"), spec)
+    lines = _without_headers(_stored(parsed.drop("places", "cell_count"), problem))
+
+    report = headers.where(F.col("header_status") != STANDARD).select(
+        "file_path", "file_name", "header_status", "missing", "unknown", "moved"
+    )
+    for header in report.drop("file_path").take(MAX_LOGGED_HEADERS):
+        log.warning("the header of %s %s: missing %s, unknown %s, moved %s", *header)
+    return lines, report
 
 
 def watch_exports(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -33,22 +69,18 @@ def watch_exports(spark: SparkSession, folder: str, max_files: int | None = None
     return _with_origin(watch(spark, folder, max_files).options(**_TEXT_OPTIONS).text(folder))
 
 
-def data_lines(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Parse and store the non-empty lines that follow each file's first.
+def data_lines(raw: DataFrame, fields: Sequence[Field], problem: Column | None = None) -> DataFrame:
+    """Parse and store the non-empty lines that follow each file's first, taking cells by position.
 
-    The columns are ``file_name``, ``line_text``, ``reject_reason`` and the fields. A large file
-    is read by many tasks; its header is the first line read from the block that starts it.
+    The columns are ``file_name``, ``line_text``, ``reject_reason`` and the fields. ``problem`` is
+    a further reason for refusing a line, and only refused lines keep their text. A header that
+    does not name the fields in their order is logged.
     """
-    numbered = raw.withColumn("line_id", F.monotonically_increasing_id())
-    lines = materialize(parse_lines(numbered, fields))
-    headers = (
-        lines.where("in_first_block").groupBy("file_path").agg(F.min("line_id").alias("line_id"))
-    )
-    return (
-        join_small(lines, headers.select("line_id"), ["line_id"], "left_anti")
-        .where(~F.col("is_blank"))
-        .select("file_name", "line_text", "reject_reason", *(field.name for field in fields))
-    )
+    lines = _stored(parse_lines(_numbered(raw), fields), problem)
+    is_usual = header_names(F.col("line_text")).eqNullSafe(F.lit([f.wire_name for f in fields]))
+    for header in _first_lines(lines).where(~is_usual).select("file_name").take(MAX_LOGGED_HEADERS):
+        log.warning("%s has an unusual header, but its columns are taken by position", *header)
+    return _without_headers(lines)
 
 
 def infer_spec(
@@ -68,7 +100,7 @@ def infer_spec(
 def write_split_files(rows: DataFrame, path: str, fields: Sequence[Field]) -> None:
     """Write headed CSV files into one ``split=<name>`` folder per side, replacing earlier ones."""
     named = rows.select(*(F.col(field.name).alias(field.wire_name) for field in fields), "split")
-    replacing_writer(named, path).save(format="csv", partitionBy="split", header=True)
+    replace_table(named, path, "split-csv", format="csv", partitionBy="split", header=True)
 
 
 def read_split_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
@@ -85,6 +117,28 @@ def _field_for(heading: str, kind: str) -> Field:
     return Field(name, "double" if kind == "bigint" else kind, wire_name)
 
 
+def _numbered(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _stored(parsed: DataFrame, problem: Column | None) -> DataFrame:
+    reason = F.col("reject_reason") if problem is None else F.coalesce("reject_reason", problem)
+    text = F.when(reason.isNotNull(), F.col("line_text"))
+    return materialize(parsed.withColumns({"reject_reason": reason, "line_text": text}))
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """A large file is read by many tasks; its header leads the block that starts it."""
+    first = F.min(F.struct("line_id", "line_text"))
+    by_file = lines.where("in_first_block").groupBy("file_path", "file_name")
+    return by_file.agg(F.min("line_id").alias("line_id"), first["line_text"].alias("line_text"))
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    data = join_small(lines, _first_lines(lines).select("line_id"), ["line_id"], "left_anti")
+    return data.where(~F.col("is_blank")).drop("file_path", "in_first_block", "is_blank", "line_id")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     # Spark reports names as they stand in a URI, where a plus sign is not an encoded space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import permutations
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from riskgrove.sources.tables import local_table
@@ -13,7 +16,7 @@ from riskgrove.sources.tables import local_table
 BATCH_BYTES_PER_CORE = 256 << 20
 
 _COMPLETE_MARK = "_SUCCESS"
-_WRITTEN_BY_SPARK = re.compile(r"part-|_|\.spark-staging|\..*\.crc$|\w+=")
+_OUTPUT_MARK = "_OUTPUT_OF"
 
 
 def locate(spark: SparkSession, path: str):
@@ -40,6 +43,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/{_COMPLETE_MARK}")
@@ -52,21 +81,44 @@ def write_once(rows: DataFrame, path: str) -> None:
         writer.mode("overwrite").parquet(path)
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that puts a job's output in place of that of its last run.
+def keep_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse a job's input and outputs if two are the same or one lies inside another."""
+    for inner, outer in permutations((_full_name(spark, path) for path in paths if path), 2):
+        if f"{inner}/".startswith(f"{outer}/"):
+            raise ValueError(f"{inner} overlaps {outer}; each input and output needs its own place")
 
-    A path with anything in it that Spark would not have written is refused, so that a mistyped
-    argument cannot wipe other files.
-    """
-    names = list_names(rows.sparkSession, path)
-    foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]}")
-    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
 
+@contextmanager
+def replacing(spark: SparkSession, path: str, kind: str) -> Iterator[None]:
+    """Let the block overwrite a folder, but only one that is empty or holds this kind of output.
 
-def replace_table(rows: DataFrame, path: str, *folders_by: str) -> None:
-    replacing_writer(rows, path).save(format="parquet", partitionBy=list(folders_by) or None)
+    The kind names the job and its output, and is recorded in the folder. A mistyped argument
+    thus cannot wipe other files or another job's table.
+    """
+    mark = f"{path}/{_OUTPUT_MARK}"
+    names = [name for name in list_names(spark, path) if name != "_temporary"]
+    if names and (_OUTPUT_MARK not in names or read_note(spark, mark) != kind):
+        raise FileExistsError(f"{path} holds {names[-1]} and is not an earlier output of {kind}")
+    try:
+        yield
+    finally:
+        write_note(spark, mark, kind)
+
+
+def replace_table(rows: DataFrame, path: str, kind: str, **options: object) -> None:
+    """Put rows in place of the last run's, as Parquet unless the writer's options differ."""
+    spark = rows.sparkSession
+    names = [name for name in list_names(spark, path) if not is_hidden(name)]
+    if added := [name for name in names if not name.startswith("part-") and "=" not in name]:
+        raise FileExistsError(f"{path} holds more than earlier output, such as {added[0]}")
+    if names:
+        folder = f"{_full_name(spark, path)}/"
+        inputs = (unquote(name).replace(":///", ":/") for name in rows.inputFiles())
+        if any(name.startswith(folder) for name in inputs):
+            raise ValueError(f"{path} is an input of the rows that were to replace it")
+    settings = {"format": "parquet", "partitionOverwriteMode": "static", **options}
+    with replacing(spark, path, kind):
+        rows.write.save(path, mode="overwrite", **settings)
 
 
 def watch(spark: SparkSession, path: str, max_files: int | None = None) -> DataStreamReader:
@@ -86,3 +138,8 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not exists(spark, path):
         return local_table(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def _full_name(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")

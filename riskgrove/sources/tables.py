@@ -26,10 +26,11 @@ SCHEMAS = {
     "record_csv_lines": "file_name string, line_no bigint, line_text string",
     "record_messages": MESSAGE_SCHEMA,
     "prediction_messages": MESSAGE_SCHEMA,
+    "drifting_messages": MESSAGE_SCHEMA,
     "reader_commits": COMMIT_SCHEMA,
     "saved_models": (
         "model_id bigint, saved_at timestamp, num_trees int, max_depth int, "
-        "feature_names array<string>, feature_spec string"
+        "feature_names array<string>, feature_spec string, replaces_earlier boolean"
     ),
     "forest_nodes": (
         "model_id bigint, tree_no bigint, node_no bigint, feature_index int, threshold double, "

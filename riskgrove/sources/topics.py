@@ -10,13 +10,16 @@ import uuid
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrove.operators.joins import join_small
+from riskgrove.operators.messages import INPUT_POSITION, POSITION
 from riskgrove.operators.offsets import unread_messages
 from riskgrove.sources import files
-from riskgrove.sources.tables import MESSAGE_SCHEMA
+from riskgrove.sources.deliveries import Delivery, DeliveryFolder
+from riskgrove.sources.scratch import materialize, scratch_scope
+from riskgrove.sources.tables import MESSAGE_SCHEMA, local_table
 
 BATCH_MESSAGES_PER_CORE = 2_000_000
 
@@ -24,6 +27,7 @@ _KAFKA_ADDRESS = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<name>[\w.-]+)")
 
 # monotonically_increasing_id() keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
+_ALL_FILES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -45,11 +49,20 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The messages as they arrive, for the stream that saves its progress in ``checkpoint``."""
+    def read_stream(self, spark: SparkSession, checkpoint: str, ordered: bool = False) -> DataFrame:
+        """The messages as they arrive, for the stream that saves its progress in ``checkpoint``.
 
-    def append(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Publish ``msg_key`` and ``msg_value``. A retry should repeat the ``delivery`` name."""
+        If ``ordered``, no batch holds a message that was published before one of an earlier batch.
+        """
+
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        """Each ``partition_id`` that has messages, with the ``next_offset`` after its last."""
+
+    def append(self, messages: DataFrame, delivery: str | None = None) -> int:
+        """Publish ``msg_key`` and ``msg_value`` and return how many messages were sent.
+
+        A retry should repeat the ``delivery`` name.
+        """
 
 
 def open_topic(address: str, subscription: Subscription = Subscription()) -> Topic:
@@ -66,19 +79,30 @@ def open_topic(address: str, subscription: Subscription = Subscription()) -> Top
 class FolderTopic:
     """A Parquet file of messages, or a folder that gains a subfolder with every delivery.
 
-    A delivery that was completed before is not written again. Messages that carry a partition
-    and an offset keep them, which lets a prediction be traced to its input.
+    Readers see a delivery whole or not at all, and one that was published before is not published
+    again. As on a broker, a hash of the key picks a message's partition and the message takes
+    that partition's next offset. The first delivery fixes the number of ``partitions``. Only
+    messages that are copied from another topic, position and all, keep their position.
     """
 
     path: str
     subscription: Subscription = Subscription()
+    partitions: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
         return files.read_parts(spark, self.path, MESSAGE_SCHEMA)
 
-    def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def read_by_input(self, spark: SparkSession) -> DataFrame:
+        """The predictions in the topic, each under the position of the input that it answers."""
+        origin = ", ".join(f"{name} bigint" for name in INPUT_POSITION)
+        messages = files.read_parts(spark, self.path, f"{origin}, {MESSAGE_SCHEMA}").drop(*POSITION)
+        return messages.withColumnsRenamed(dict(zip(INPUT_POSITION, POSITION)))
+
+    def read_stream(self, spark: SparkSession, checkpoint: str, ordered: bool = False) -> DataFrame:
+        # Spark fills a bounded batch with the oldest files, which need not hold the first offsets.
+        max_files = _ALL_FILES if ordered else self.subscription.batch_limit
         messages = (
-            files.watch(spark, self.path, self.subscription.batch_limit)
+            files.watch(spark, self.path, max_files)
             .option("ignoreMissingFiles", self.subscription.tolerate_loss)
             .schema(MESSAGE_SCHEMA)
             .parquet(self.path)
@@ -87,35 +111,78 @@ class FolderTopic:
             return messages
         # The starting point is saved, so that a restart does not skip what came in meanwhile.
         start = f"{checkpoint}/first-offsets-{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
-        files.write_once(self._end_offsets(spark), start)
+        files.write_once(self.end_offsets(spark), start)
         return unread_messages(messages, spark.read.parquet(start))
 
-    def append(self, messages: DataFrame, delivery: str | None = None) -> None:
-        if "msg_offset" not in messages.columns:
-            messages = self._at_next_offsets(messages)
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        folder = DeliveryFolder(spark, self.path)
+        ends = _ends_in(folder, folder.newest())
+        return local_table(spark, "partition_id bigint, next_offset bigint", ends.items())
+
+    def append(self, messages: DataFrame, delivery: str | None = None) -> int:
+        spark, name = messages.sparkSession, delivery or uuid.uuid4().hex
+        folder = DeliveryFolder(spark, self.path)
         if "sent_at" not in messages.columns:
             messages = messages.withColumn("sent_at", F.current_timestamp())
-        files.write_once(
-            messages.select("partition_id", "msg_offset", "sent_at", "msg_key", "msg_value"),
-            f"{self.path}/{delivery or uuid.uuid4().hex}",
-        )
-
-    def _end_offsets(self, spark: SparkSession) -> DataFrame:
-        end = (F.max("msg_offset") + 1).alias("next_offset")
-        return self.read(spark).groupBy("partition_id").agg(end)
-
-    def _at_next_offsets(self, messages: DataFrame) -> DataFrame:
-        """Each task fills one partition from where it ends, so that nothing is shuffled."""
-        placed = messages.withColumns(
-            {
-                "partition_id": F.spark_partition_id().cast("bigint"),
-                "place": F.monotonically_increasing_id() % (1 << _PLACE_BITS),
-            }
-        )
-        ends = self._end_offsets(messages.sparkSession)
-        return join_small(placed, ends, ["partition_id"], "left").withColumn(
-            "msg_offset", F.coalesce("next_offset", F.lit(0)) + F.col("place")
-        )
+        origin = [column for column in INPUT_POSITION if column in messages.columns]
+        columns = [*POSITION, "sent_at", "msg_key", "msg_value", *origin]
+        # If another writer publishes first, its offsets are taken and these are given anew.
+        while not folder.holds(name):
+            last = folder.newest() or Delivery(-1, "", self.partitions, {})
+            ends = _ends_in(folder, last)
+            with scratch_scope(spark), folder.staging() as staged:
+                is_copy = "msg_offset" in messages.columns
+                placed = messages if is_copy else _at_next_offsets(messages, last.partitions, ends)
+                placed.select(columns).write.parquet(staged)
+                written = _partition_ends(files.read_parts(spark, staged, MESSAGE_SCHEMA)).collect()
+                ends = _furthest(ends, written)
+                if folder.publish(staged, Delivery(last.number + 1, name, last.partitions, ends)):
+                    return sum(row.messages for row in written)
+        return 0
+
+
+def _partition_ends(messages: DataFrame) -> DataFrame:
+    end = (F.max("msg_offset") + 1).alias("next_offset")
+    return messages.groupBy("partition_id").agg(end, F.count("*").alias("messages"))
+
+
+def _furthest(ends: dict[int, int], found: list[Row]) -> dict[int, int]:
+    return ends | {number: max(end, ends.get(number, end)) for number, end, _ in found}
+
+
+def _ends_in(folder: DeliveryFolder, last: Delivery | None) -> dict[int, int]:
+    """The ends saved with the last delivery. Only files that others put there have to be read."""
+    ends = last.ends if last else {}
+    if paths := folder.other_paths():
+        reader = folder.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        ends = _furthest(ends, _partition_ends(reader.parquet(*paths)).collect())
+    return ends
+
+
+def _at_next_offsets(messages: DataFrame, partitions: int, ends: dict[int, int]) -> DataFrame:
+    """Number the messages of each partition without shuffling them, however hot a key is.
+
+    Every task sorts its own messages into one run per partition, and only the lengths of those
+    runs are added up.
+    """
+    partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(partitions))
+    order = [name for name in INPUT_POSITION if name in messages.columns]
+    stored = materialize(
+        messages.withColumn("partition_id", partition)
+        .sortWithinPartitions("partition_id", *order)
+        .withColumn("place", F.monotonically_increasing_id())
+    ).withColumn("task", F.shiftright("place", _PLACE_BITS))
+
+    run = ["partition_id", "task"]
+    end = F.lit([ends.get(number, 0) for number in range(partitions)])[F.col("partition_id")]
+    reached = F.sum("length").over(Window.partitionBy("partition_id").orderBy("task"))
+    shifts = (
+        stored.groupBy(run)
+        .agg(F.count("*").alias("length"), F.min("place").alias("first"))
+        .select(*run, (end + reached - F.col("length") - F.col("first")).alias("shift"))
+    )
+    shifted = join_small(stored, shifts, run, "inner")
+    return shifted.withColumn("msg_offset", F.col("place") + F.col("shift"))
 
 
 @dataclass(frozen=True)
@@ -135,13 +202,19 @@ class KafkaTopic:
         reader = spark.read.format(self.connector).options(**self.read_options(spark))
         return self.as_messages(reader.load())
 
-    def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def read_stream(self, spark: SparkSession, checkpoint: str, ordered: bool = False) -> DataFrame:
         reader = spark.readStream.format(self.connector).options(**self.stream_options(spark))
         return self.as_messages(reader.load())
 
-    def append(self, messages: DataFrame, delivery: str | None = None) -> None:
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        return _partition_ends(self.read(spark)).drop("messages")
+
+    def append(self, messages: DataFrame, delivery: str | None = None) -> int:
+        sent = Observation()
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format(self.connector).options(**self.write_options()).save(mode="append")
+        writer = records.observe(sent, F.count("*").alias("count")).write.format(self.connector)
+        writer.options(**self.write_options()).save(mode="append")
+        return sent.get["count"]
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:
         return {

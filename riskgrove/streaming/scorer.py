@@ -122,10 +122,10 @@ def start_csv_scorer(
 ) -> StreamingQuery:
     """Score each CSV file that lands in a folder once; quarantine bad and incomplete lines."""
     forest = forest.pinned()
-    reason = F.coalesce("reject_reason", feature_problem(spec))
+    reason = F.col("reject_reason")
 
     def score_files(batch: Batch) -> None:
-        lines = data_lines(batch.rows, spec.fields)
+        lines = data_lines(batch.rows, spec.fields, feature_problem(spec))
         scored = forest.score(lines.where(reason.isNull())).select(
             "file_name", *spec.field_names, "probability", "predicted"
         )

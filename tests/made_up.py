@@ -23,6 +23,7 @@ START = datetime(2025, 3, 3, 23, 59, 50, tzinfo=timezone.utc)
 HEADER = ",".join(field.wire_name for field in CLINICAL.fields)
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -4,13 +4,18 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from riskgrove.jobs.prepare import load_exports, records_from_exports, split_exports
+from riskgrove.jobs.prepare import (
+    load_exports,
+    load_exports_by_name,
+    records_from_exports,
+    split_exports,
+)
 from riskgrove.operators.csv_lines import parse_lines
 from riskgrove.operators.splitting import holdout_quotas
 from riskgrove.sources.csv_files import infer_spec, read_exports, read_split_files
 from riskgrove.spec import CLINICAL, FeatureSpec, Field
 from tests import made_up
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -65,6 +70,7 @@ def test_every_pair_of_odd_cells_is_read_as_in_python(spark):
 @pytest.mark.parametrize("block_bytes", ["128m", "3000"])
 def test_only_first_and_empty_lines_are_skipped(spark, exports, block_bytes):
     folder, expected = exports
+    expected = [(name, why and text, why, *values) for name, text, why, *values in expected]
     spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     try:
         assert Counter(rows_of(read_exports(spark, folder, CLINICAL.fields))) == Counter(expected)
@@ -120,6 +126,46 @@ def test_lines_get_dense_ids_that_do_not_depend_on_their_order(spark, exports, t
     assert Counter(row[1:] for row in first) == Counter(row[3:] for row in accepted)
 
 
+def test_columns_can_be_matched_by_name_and_unusual_headers_are_reported(spark, tmp_path, caplog):
+    features = (Field("a", "int"), Field("b", "double"))
+    spec = FeatureSpec(features, Field("y", "int"), (Field("t", "int"),))
+    texts = {
+        "plain.csv": "a,b,t,y\n1,2,3,0",
+        "with_id.csv": f'\ufeff"record_id",a,b,t,y\r\n{2**62 + 1},1,2,3,1\r\nx,1,2,3,1\r\n',
+        "mixed.csv": 'y,note,b,a\n1,"p, q",2.5,7\n\n1,,2.5\n1,,2.5,7.5',
+        "short.csv": "record_id,A,b,t,y\n9,1,2,3,0",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    source, *outputs = (str(tmp_path / name) for name in ("in", "table", "quarantine", "report"))
+    load_exports_by_name(spark, source, *outputs, spec)
+
+    table, quarantine, report = (spark.read.parquet(path) for path in outputs)
+    accepted = [
+        ("plain.csv", None, "standard", 1, 2.0, 3, 0),
+        ("with_id.csv", 2**62 + 1, "standard", 1, 2.0, 3, 1),
+        ("mixed.csv", None, "differs", 7, 2.5, None, 1),
+    ]
+    refused = [
+        ("with_id.csv", "x,1,2,3,1", "bad_value", None, "standard"),
+        ("mixed.csv", "1,,2.5", "cell_count", None, "differs"),
+        ("mixed.csv", "1,,2.5,7.5", "bad_value", None, "differs"),
+        ("short.csv", "9,1,2,3,0", "missing_columns", 9, "refused"),
+    ]
+    unusual = [
+        ("mixed.csv", "differs", ["t"], ["note"], ["y", "a"]),
+        ("short.csv", "refused", ["a"], ["A"], []),
+    ]
+    assert_same_rows(table, accepted)
+    assert_same_rows(quarantine, refused)
+    assert_same_rows(report.drop("file_path"), unusual)
+
+    caplog.clear()
+    read_exports(spark, source, spec.fields)
+    assert {record.args[0] for record in caplog.records} == set(texts) - {"plain.csv"}
+
+
 def test_a_spec_can_be_inferred_from_a_clean_file(spark, tmp_path):
     (tmp_path / "visits.csv").write_text("weight,visits,days,ill\r\n70.5,2,9,1\r\n81,0,30,0\r\n")
     features = (Field("weight", "double"), Field("visits", "int"))
@@ -131,7 +177,11 @@ def test_a_spec_can_be_inferred_from_a_clean_file(spark, tmp_path):
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, exports, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+    notes = tmp_path / "mine" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        load_exports(spark, exports[0], str(tmp_path / "table"), str(tmp_path), CLINICAL)
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+        load_exports(spark, exports[0], str(tmp_path / "table"), str(notes.parent), CLINICAL)
+    with pytest.raises(ValueError, match="overlaps"):
+        load_exports(spark, str(notes), str(tmp_path / "table"), str(notes.parent), CLINICAL)
+    assert notes.read_text() == "keep me"

@@ -40,6 +40,23 @@ def test_scoring_sets_incomplete_records_aside(spark, awkward_folder, patients,
     assert sorted(rows_of(aside)) == expected
 
 
+def test_only_a_jobs_own_earlier_output_is_replaced(spark, awkward_folder, patients, tmp_path):
+    records = made_up.frame(spark, "clinical_records", patients)
+    forest = ModelStore(spark, awkward_folder).current().forest
+    table, splits, unlabelled, aside = (str(tmp_path / name) for name in ("a", "b c", "d", "e"))
+    records.write.parquet(table)
+    split_table(records, splits, unlabelled, CLINICAL)
+    for output in (table, splits, unlabelled):
+        with pytest.raises(FileExistsError):
+            score_table(records, forest, output, aside, CLINICAL)
+    with pytest.raises(ValueError, match="is an input"):
+        split_table(spark.read.parquet(f"{splits}/split=train"), splits, aside, CLINICAL)
+    with pytest.raises(ValueError, match="overlaps"):
+        split_table(records, splits, f"{splits}/rest", CLINICAL)
+    sizes = [spark.read.parquet(path).count() for path in (table, splits, unlabelled)]
+    assert sizes == [500, 499, 1]
+
+
 def test_a_new_split_leaves_nothing_of_the_old_one(spark, patients, tmp_path):
     output, quarantine = str(tmp_path / "splits"), str(tmp_path / "unlabelled")
     split_table(made_up.frame(spark, "clinical_records", patients), output, quarantine, CLINICAL)
@@ -73,7 +90,9 @@ def test_the_whole_flow_scores_the_holdout_once_however_often_it_is_run(spark, p
     assert {row.msg_key for row in scored} == {f"record_{number}" for number in complete}
     assert pairwise_auc((row.probability, row.label) for row in scored) > 0.8
 
+    written = set(tmp_path.rglob("*.parquet"))
     assert run(patients, "flow") == rows
+    assert set(tmp_path.rglob("*.parquet")) == written
     sizes = [
         spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/flow/{name}").count()
         for name in ("inputs", "predictions", "quarantine")
@@ -84,3 +103,15 @@ def test_the_whole_flow_scores_the_holdout_once_however_often_it_is_run(spark, p
     others = holdout - {scored[0].record_id}
     altered = [{**p, "ejection_fraction": 1} if p["record_id"] in others else p for p in patients]
     assert scored[0] in run(altered, "altered")
+
+
+def test_a_rerun_with_other_records_or_settings_equals_a_fresh_run(spark, patients, tmp_path):
+    def run(records, settings, folder):
+        table = made_up.frame(spark, "clinical_records", records)
+        return sorted(run_end_to_end(table, str(tmp_path / folder), CLINICAL, settings).collect())
+
+    stumps = ForestSettings(num_trees=2, max_depth=1)
+    first = run(patients, stumps, "flow")
+    damaged = [{**p, "sex": None} if p["record_id"] % 7 == 0 else p for p in patients]
+    assert run(damaged, SMALL, "flow") == run(damaged, SMALL, "fresh") != first
+    assert run(patients, stumps, "flow") == first

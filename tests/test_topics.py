@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pytest
 
+from riskgrove.sources.deliveries import DeliveryFolder
 from riskgrove.sources.tables import local_table
 from riskgrove.sources.topics import FolderTopic, KafkaTopic, Subscription, open_topic
 from tests import made_up
@@ -11,6 +14,13 @@ def payloads(spark, count, tasks):
     return rows.selectExpr("binary(string(id)) AS msg_key", "binary('{}') AS msg_value")
 
 
+def assert_gapless(messages, count):
+    positions = sorted(rows_of(messages.select("partition_id", "msg_offset")))
+    sizes = Counter(partition for partition, _ in positions)
+    assert positions == [(p, offset) for p, size in sizes.items() for offset in range(size)]
+    assert len(positions) == count
+
+
 def test_addresses():
     assert open_topic("s3a://bucket/inputs") == FolderTopic("s3a://bucket/inputs")
     assert open_topic("kafka://a:9092,b:9092/inputs") == KafkaTopic("a:9092,b:9092", "inputs")
@@ -21,11 +31,35 @@ def test_addresses():
 def test_a_folder_topic_continues_its_offsets_and_ignores_a_repeated_delivery(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     assert topic.read(spark).count() == 0
-    topic.append(payloads(spark, 4, tasks=2), "first")
-    topic.append(payloads(spark, 4, tasks=2), "first")
-    topic.append(payloads(spark, 3, tasks=3))
-    positions = sorted(rows_of(topic.read(spark).select("partition_id", "msg_offset")))
-    assert positions == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (2, 0)]
+    deliveries = [(40, 2, "first"), (40, 2, "first"), (30, 7, None), (0, 1, None), (30, 1, None)]
+    sent = [topic.append(payloads(spark, count, tasks), name) for count, tasks, name in deliveries]
+    assert sent == [40, 0, 30, 0, 30]
+    assert_gapless(topic.read(spark), 100)
+    homes = set(rows_of(topic.read(spark).select("msg_key", "partition_id")))
+    assert len(homes) == 40 and len({partition for _, partition in homes}) > 4
+
+
+def test_publishing_reads_no_old_message_and_keeps_the_first_partitioning(spark, tmp_path):
+    FolderTopic(str(tmp_path), partitions=1).append(payloads(spark, 5, tasks=1))
+    (old,) = tmp_path.rglob("*.parquet")
+    contents = old.read_bytes()
+    old.write_bytes(b"made unreadable for the test")
+    FolderTopic(str(tmp_path)).append(payloads(spark, 3, tasks=2))
+    old.write_bytes(contents)
+    assert_gapless(FolderTopic(str(tmp_path)).read(spark).where("partition_id = 0"), 8)
+
+
+def test_a_writer_that_is_overtaken_takes_the_next_offsets(spark, tmp_path, monkeypatch):
+    topic, publish = FolderTopic(str(tmp_path)), DeliveryFolder.publish
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        topic.append(payloads(spark, 10, tasks=1))
+        return publish(*arguments)
+
+    monkeypatch.setattr(DeliveryFolder, "publish", overtaken)
+    assert topic.append(payloads(spark, 20, tasks=2)) == 20
+    assert_gapless(topic.read(spark), 30)
 
 
 def test_by_default_kafka_is_read_from_the_start_and_loss_is_an_error(spark):
