@@ -35,15 +35,28 @@ def minute_throughput(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     )
 
 
+def offset_bits(messages: DataFrame) -> DataFrame:
+    """Add each offset as one bit, ``mask``, in the ``block`` of 64 offsets that holds it."""
+    return messages.withColumns(
+        {"block": F.expr("msg_offset & -64"), "mask": F.expr("1L << int(msg_offset & 63)")}
+    )
+
+
+def merge_masks(bits: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFrame:
+    return bits.groupBy(*by, "block").agg(F.bit_or("mask").alias("mask"))
+
+
 def offset_gaps(messages: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFrame:
-    """Every run of offsets that is missing between two messages.
+    """Every run of offsets that is missing between two messages."""
+    return gaps_in_masks(offset_bits(messages), by)
+
 
-    The offsets are packed into 64-bit masks before the shuffle. A full mask then stands for its
-    whole block, and only the others are unpacked again.
+def gaps_in_masks(bits: DataFrame, by: Sequence[str] = ("partition_id",)) -> DataFrame:
+    """The gaps between ``offset_bits``, which are packed into whole masks before the shuffle.
+
+    A full mask then stands for its whole block, and only the others are unpacked again.
     """
-    masks = messages.groupBy(*by, F.expr("msg_offset & -64").alias("block")).agg(
-        F.expr("bit_or(1L << int(msg_offset & 63))").alias("mask")
-    )
+    masks = merge_masks(bits, by)
     is_full = F.col("mask") == -1
     set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("mask", bit) == 1)
     first = F.col("block") + F.col("bit")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,14 @@ from riskgrove.operators.messages import (
     results,
     scored_results,
 )
-from riskgrove.operators.offsets import offset_gaps, reader_positions, unread_messages
+from riskgrove.operators.offsets import (
+    gaps_in_masks,
+    merge_masks,
+    offset_bits,
+    reader_positions,
+    unread_messages,
+)
 from riskgrove.sources import files
-from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import COMMIT_SCHEMA, MESSAGE_SCHEMA, local_table
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec
@@ -36,6 +42,7 @@ ALERT_SCHEMA = (
     "probability double, actual int"
 )
 
+_SEEN_SCHEMA = "partition_id bigint, block bigint, mask bigint"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,54 +125,78 @@ def start_deduplication(
 class ResumedFeed:
     """Delivers the results that a named reader has not seen, going by its committed offsets.
 
-    Under ``path`` it keeps what it delivered, the offsets that it found lost and its own commits.
-    Those commits count on the next run, even if that one starts from a new checkpoint.
+    Under ``path`` it keeps what it delivered, where it started and one bit for every offset that
+    it has seen. Losses and new positions are worked out from those bits, so they do not depend
+    on how the messages were cut into batches or on the order in which they came. The bits also
+    count on a later run from a new checkpoint, which delivers just the offsets not yet seen.
     """
 
     def __init__(self, spark: SparkSession, path: str, reader: str):
         self._spark = spark
         self._path = path
         self._reader = reader
-        self._positions = LiveTable(spark, f"{path}/commits", COMMIT_SCHEMA, reader_positions)
+        self._seen = LiveTable(spark, f"{path}/seen", _SEEN_SCHEMA, merge_masks, merge_every=8)
 
     def start(
         self, source: Topic, commits: DataFrame, run: Run, spec: FeatureSpec
     ) -> StreamingQuery:
-        own = commits.unionByName(self.commits()).where(F.col("reader_name") == self._reader)
-        start = materialize(reader_positions(own))
-        unread = unread_messages(source.read_stream(self._spark, run.checkpoint), start)
-        return run.each_batch(unread, lambda batch: self._deliver(batch, start, spec))
+        # What to skip is fixed once for a checkpoint; from there on the stream tracks its files.
+        positions, earlier = f"{run.checkpoint}/feed-positions", f"{run.checkpoint}/feed-seen"
+        own = reader_positions(commits.where(F.col("reader_name") == self._reader))
+        files.write_once(own, positions)
+        files.write_once(self._seen.read().orderBy("block"), earlier)
+        start = files.read_parts(self._spark, positions, COMMIT_SCHEMA)
+        seen = files.read_parts(self._spark, earlier, _SEEN_SCHEMA)
+        seen = None if seen.isEmpty() else seen
+        name = uuid.uuid5(uuid.NAMESPACE_URL, run.checkpoint).hex
+        files.write_once(start, f"{self._path}/starts/{name}")
+
+        messages = source.read_stream(self._spark, run.checkpoint)
+        unread = offset_bits(unread_messages(messages, start))
+        return run.each_batch(unread, lambda batch: self._deliver(batch, seen, spec))
 
     def delivered(self) -> DataFrame:
         columns = "msg_offset bigint, id string, predicted int, probability double, actual int"
         return self._read("delivered", f"partition_id bigint, {columns}")
 
     def lost_offsets(self) -> DataFrame:
-        columns = "first_lost bigint, last_lost bigint, lost_count bigint"
-        return self._read("lost_offsets", f"partition_id bigint, {columns}")
-
-    def commits(self) -> DataFrame:
-        return self._positions.read()
+        """The offsets missing so far between the first position and the newest message."""
+        last_read = (F.min("next_offset") - 1).alias("msg_offset")
+        before = self._read("starts", COMMIT_SCHEMA).groupBy("partition_id").agg(last_read)
+        return gaps_in_masks(self._seen.read().unionByName(offset_bits(before).drop("msg_offset")))
+
+    def commits(self, skip_lost: bool = True) -> DataFrame:
+        """The positions reached, for a reader that knows only one offset per partition.
+
+        They lie after the newest message, so nothing comes twice. Without ``skip_lost`` they stop
+        at the first missing offset instead, so nothing that is merely late is passed over.
+        """
+        highest_bit = F.col("block") + F.length(F.bin("mask"))
+        reached = self._seen.read().select("partition_id", highest_bit.alias("next_offset"))
+        known = self._read("starts", COMMIT_SCHEMA).unionByName(reached, allowMissingColumns=True)
+        position = F.max("next_offset")
+        if not skip_lost:
+            known = known.unionByName(self.lost_offsets(), allowMissingColumns=True)
+            position = F.coalesce(F.min("first_lost"), position)
+        # An earlier commit may come from a clock that runs ahead, and must not outrank this one.
+        stamp = F.greatest(F.current_timestamp(), F.max("committed_at"))
+        return known.groupBy(F.lit(self._reader).alias("reader_name"), "partition_id").agg(
+            position.alias("next_offset"), stamp.alias("committed_at")
+        )
 
-    def _deliver(self, batch: Batch, start: DataFrame, spec: FeatureSpec) -> None:
-        positions = reader_positions(start.unionByName(self.commits()))
-        last_read = positions.select("partition_id", (F.col("next_offset") - 1).alias("msg_offset"))
-        with cached(batch.rows) as messages:
+    def _deliver(self, batch: Batch, seen: DataFrame | None, spec: FeatureSpec) -> None:
+        with cached(batch.rows if seen is None else _unseen(batch.rows, seen)) as messages:
             shown = displayed_results(messages, spec).select(*POSITION, *DISPLAYED)
             files.write_once(shown, f"{self._path}/delivered/{batch.name}")
-            gaps = offset_gaps(messages.unionByName(last_read, allowMissingColumns=True))
-            files.write_once(gaps, f"{self._path}/lost_offsets/{batch.name}")
-            self._positions.apply(self._advance(positions, messages), batch.name)
-
-    def _advance(self, positions: DataFrame, messages: DataFrame) -> DataFrame:
-        ends = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
-        # An earlier commit may come from a clock that runs ahead, and must not outrank this one.
-        return ends.join(positions, "partition_id", "left").select(
-            F.lit(self._reader).alias("reader_name"),
-            "partition_id",
-            F.greatest("end_offset", "next_offset").alias("next_offset"),
-            F.greatest(F.current_timestamp(), "committed_at").alias("committed_at"),
-        )
+            self._seen.apply(messages.select("partition_id", "block", "mask"), batch.name)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return files.read_parts(self._spark, f"{self._path}/{name}", schema)
+
+
+def _unseen(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    first, last = messages.agg(F.min("block"), F.max("block")).first()
+    near = seen.where(F.col("block").between(F.lit(first), F.lit(last)))
+    near = near.withColumnRenamed("mask", "seen")
+    marked = messages.join(near, ["partition_id", "block"], "left")
+    return marked.where(F.zeroifnull("seen").bitwiseAND(F.col("mask")) == 0).drop("seen")
