@@ -42,7 +42,8 @@ class LiveTable:
     By default each batch is merged with all earlier ones, which suits small tables. For a large
     one set ``merge_every``, say to 8: most batches then write only their own rows, every 8th
     merges the last 8, every 64th the last 64, and so on. A row is thus rewritten only a few
-    times, however large the table grows.
+    times, however large the table grows. With an ``order`` the files are laid out by it, so that
+    a filter on its first column skips the others.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class LiveTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     merge_every: int = 1
+    order: Sequence[str] = ()
     _written: set[_Part] = field(default_factory=set, init=False)
     _retired: deque[list[_Part]] = field(default_factory=deque, init=False)
 
@@ -85,6 +87,8 @@ class LiveTable:
             return
         number = _next_number(parts)
         new = _Part(number, absorbed[0].first if absorbed else number, batch_name)
+        if self.order:
+            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
         files.write_once(rows, self._folder(new))
 
         # Only folders that this object wrote are removed; those of earlier runs are left alone.

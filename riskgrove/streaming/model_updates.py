@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskgrove.forest.model import Forest
+from riskgrove.forest.model import Forest, broadcast_turns, end_turn
 from riskgrove.forest.store import ModelStore, SavedModel
 from riskgrove.forest.training import ForestSettings, TrainingSet, fit_forest
 from riskgrove.functions.keys import as_text
 from riskgrove.operators.messages import POSITION, TIME_ORDER, valid_inputs
 from riskgrove.operators.ranking import auc_interval, auc_of
-from riskgrove.operators.records import is_usable
+from riskgrove.operators.records import is_usable, label_of
 from riskgrove.operators.splitting import HOLDOUT, TRAIN, latest_split
 from riskgrove.sources import files
 from riskgrove.sources.tables import local_table, use_all_cores
@@ -33,8 +33,9 @@ ROLLOVER_SCHEMA = (
     "probability double, predicted int"
 )
 DECISION_SCHEMA = (
-    "batch_no bigint, model_id bigint, labelled_count bigint, auc double, best_auc double, "
-    "action string, serving_holdout_auc double, new_holdout_auc double, new_model_id bigint"
+    "stream_id string, batch_no bigint, model_id bigint, first_batch_no bigint, "
+    "labelled_count bigint, positives bigint, auc double, best_auc double, action string, "
+    "serving_holdout_auc double, new_holdout_auc double, new_model_id bigint"
 )
 
 
@@ -43,32 +44,34 @@ def start_rollover_scorer(
 ) -> StreamingQuery:
     """Score every valid input with the model that was current when the input was sent.
 
-    The list of models is read again for each batch, so new ones take effect without a restart.
-    Only the models that a batch needs are loaded, and they stay loaded while batches need them.
-    An input from before the first model gets a row of nulls.
+    Each batch looks up the models of its span of time, so new ones take effect without a restart.
+    They stay loaded while batches need them, unless they are too large to be broadcast together
+    and have to take turns. An input from before the first model gets a row of nulls.
     """
     loaded: dict[int, Forest] = {}
+    columns = [*POSITION, as_text("msg_key"), "model_id", "probability", "predicted"]
 
     def score_by_time(batch: Batch) -> None:
-        history = store.history()
-        inputs = valid_inputs(use_all_cores(batch.rows), spec)
-        with cached(inputs.withColumn("model_id", _model_in_force(history))) as inputs:
+        with cached(valid_inputs(use_all_cores(batch.rows), spec)) as valid:
+            sent_at = F.unix_micros("sent_at")
+            first, last = valid.agg(F.min(sent_at), F.max(sent_at)).first()
+            history = [] if first is None else store.in_force_between(first, last)
+            inputs = valid.withColumn("model_id", _model_in_force(history))
             needed = {row.model_id for row in inputs.select("model_id").distinct().collect()}
-            forests = {
-                model_id: loaded.get(model_id, model.forest)
-                for model in history
-                if (model_id := model.forest.model_id) in needed
-            }
-            loaded.clear()
-            loaded.update(forests)
+            for model_id in loaded.keys() - needed:
+                loaded.pop(model_id).release()
+            for forest in (model.forest for model in history if model.forest.model_id in needed):
+                loaded.setdefault(forest.model_id, forest)
+
             unscored = inputs.where(F.col("model_id").isNull()).withColumns(
                 {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
             )
-            scored = [f.score(inputs.where(F.col("model_id") == i)) for i, f in forests.items()]
-            parts = (
-                part.select(*POSITION, as_text("msg_key"), "model_id", "probability", "predicted")
-                for part in (unscored, *scored)
-            )
+            parts = [unscored.select(columns)]
+            turns = broadcast_turns(list(loaded.values()))
+            for turn in turns:
+                scores = (f.score(inputs.where(F.col("model_id") == f.model_id)) for f in turn)
+                scored = reduce(DataFrame.unionByName, scores).select(columns)
+                parts.append(end_turn(scored, turn) if len(turns) > 1 else scored)
             files.write_once(reduce(DataFrame.unionByName, parts), f"{path}/{batch.name}")
 
     return run.each_batch(source.read_stream(store.spark, run.checkpoint), score_by_time)
@@ -100,12 +103,15 @@ class RetrainPolicy:
 
 @dataclass
 class _Decision:
-    """One row of ``DECISION_SCHEMA``."""
+    """One row of ``DECISION_SCHEMA``, about the labels that came in from ``first_batch_no`` on."""
 
+    stream_id: str
     batch_no: int
     model_id: int
+    first_batch_no: int
     labelled_count: int
-    auc: float | None
+    positives: int
+    auc: float | None = None
     best_auc: float | None = None
     action: str = "wait"
     serving_holdout_auc: float | None = None
@@ -119,7 +125,8 @@ class RetrainingScorer:
     A replacement is fitted on the older labelled messages and compared with the serving model on
     the newest 30%. It is saved to the store and takes over only if it does better there. The
     labelled messages and one decision per batch (``wait``, ``keep``, ``retrain_rejected`` or
-    ``swap``) are kept under ``path``, which is all the state that a restart needs.
+    ``swap``) are kept under ``path``, which is all the state that a restart needs. A batch reads
+    only the decision before it, and a message is scored only when it arrives or is retrained on.
     """
 
     def __init__(
@@ -152,8 +159,8 @@ class RetrainingScorer:
         spec = self._spec
         with cached(decode_for_scoring(batch.rows, spec)) as decoded:
             write_outcomes(decoded, batch.name, self._forest, self._outputs, spec)
-            labelled = decoded.where(is_usable(spec)).select(
-                *TIME_ORDER, *spec.feature_names, F.col(spec.label.name).alias("actual")
+            labelled = self._forest.with_probability(decoded.where(is_usable(spec))).select(
+                *TIME_ORDER, *spec.feature_names, label_of(spec, "actual"), "probability"
             )
             files.write_once(labelled, f"{self._labelled_path}/{batch.name}")
         decision = self._decide(batch)
@@ -162,18 +169,26 @@ class RetrainingScorer:
         files.write_once(report, decision_path)
 
     def _decide(self, batch: Batch) -> _Decision:
-        policy = self._policy
-        last = self.decisions().where(F.col("action") != "wait").orderBy(F.desc("batch_no")).first()
-        unchecked = batch.number - (last.batch_no if last else -1)
-        scored = self._forest.with_probability(self._labelled(batch, unchecked))
-        count, auc, _, _, upper_bound = auc_interval(scored).first()
-        decision = _Decision(batch.number, self._forest.model_id, count, auc)
-        if count < policy.min_labels or auc is None:
-            return decision
+        policy, model_id = self._policy, self._forest.model_id
+        positives = F.count_if(F.col("actual") == 1)
+        counts = self._labelled(batch, 1).agg(F.count("*"), positives).first()
+        decision = _Decision(batch.stream_id, batch.number, model_id, batch.number, *counts)
+        before = f"{self._decisions_path}/{batch.name_of(batch.number - 1)}"
+        last = files.read_parts(self._spark, before, DECISION_SCHEMA).first()
         # A retraining resets the mark, or a lasting change in the patients would repeat it forever.
-        continues = last and last.action == "keep" and last.model_id == self._forest.model_id
-        decision.best_auc = max(auc, last.best_auc) if continues else auc
-        decision.action = "keep"
+        if last and last.model_id == model_id and last.action in ("wait", "keep"):
+            decision.best_auc = last.best_auc
+            if last.action == "wait":
+                decision.first_batch_no = last.first_batch_no
+                decision.labelled_count += last.labelled_count
+                decision.positives += last.positives
+        has_both_classes = 0 < decision.positives < decision.labelled_count
+        if decision.labelled_count < policy.min_labels or not has_both_classes:
+            return decision
+
+        unchecked = batch.number - decision.first_batch_no + 1
+        _, decision.auc, _, _, upper_bound = auc_interval(self._labelled(batch, unchecked)).first()
+        decision.action, decision.best_auc = "keep", max(decision.auc, decision.best_auc or 0.0)
         if upper_bound < max(policy.min_auc, decision.best_auc - policy.max_drop):
             self._retrain(self._labelled(batch, max(unchecked, policy.history_batches)), decision)
         return decision

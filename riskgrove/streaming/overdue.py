@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,10 @@ from riskgrove.streaming.runner import Batch, Run, cached
 _SLOT = ("msg_key", "slot")
 _INPUT = (*_SLOT, *TIME_ORDER)
 
+# A period has 2^6 slots, or more if a batch would otherwise touch too many for one filter.
+_PERIOD_BITS = 6
+_MAX_PERIODS = 128
+
 
 class OverdueInputs:
     """The valid inputs whose key has no result in the ``deadline`` microseconds that follow.
@@ -34,8 +41,8 @@ class OverdueInputs:
     or the next, so two stamps per key and slot decide every input with one equi-join: the last
     result in the slot, and the first in the next.
 
-    Each batch scans the stored slots back to its oldest message. On a busy topic with very late
-    messages, run this with a long interval.
+    Both tables are laid out by slot, and a batch reads only the periods that its messages fall
+    in, so a few very late messages do not make it read everything in between.
     """
 
     def __init__(
@@ -53,6 +60,7 @@ class OverdueInputs:
             "msg_key binary, slot bigint, last_in_slot bigint, first_in_next bigint",
             _merge_answers,
             merge_every,
+            order=("slot", "last_in_slot"),
         )
         self._waiting = LiveTable(
             spark,
@@ -61,6 +69,7 @@ class OverdueInputs:
             "msg_offset bigint, change bigint",
             _merge_waiting,
             merge_every,
+            order=("slot", "msg_offset"),
         )
 
     def start(self, inputs: Topic, results: Topic, run: Run, spec: FeatureSpec) -> StreamingQuery:
@@ -102,9 +111,15 @@ class OverdueInputs:
 
 
 def _relevance_filter(events: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Narrows stored rows to a batch's span of time and, for a small batch, to its keys."""
-    size, first, last = events.agg(F.count("*"), F.min("slot") - 1, F.max("slot")).first()
-    in_span = F.col("slot").between(F.lit(first), F.lit(last))
+    """Narrows stored rows to a batch's periods of time and, for a small batch, to its keys."""
+    for bits in count(_PERIOD_BITS, 3):
+        by_period = events.groupBy(F.shiftright("slot", bits))
+        periods = by_period.agg(F.count("*"), F.min("slot"), F.max("slot")).take(_MAX_PERIODS + 1)
+        if len(periods) <= _MAX_PERIODS:
+            break
+    size = sum(rows for _, rows, _, _ in periods)
+    spans = (F.col("slot").between(first - 1, last) for _, _, first, last in periods)
+    in_span = reduce(operator.or_, spans, F.lit(False))
     if size > joins.MAX_BROADCAST_ROWS:
         return lambda stored: stored.where(in_span)
     keys = F.broadcast(events.select(F.xxhash64("msg_key").alias("key_hash")).distinct())

@@ -1,15 +1,19 @@
 import json
+from contextlib import nullcontext
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskgrove.forest.store import ModelStore
 from riskgrove.forest.training import ForestSettings
-from riskgrove.jobs.serve import publish_table
+from riskgrove.jobs.serve import backfill, publish_table
 from riskgrove.jobs.train import train_from_table
 from riskgrove.operators.messages import results
+from riskgrove.sources.deliveries import DeliveryFolder
 from riskgrove.sources.files import read_parts
 from riskgrove.sources.topics import FolderTopic, KafkaTopic, Subscription
 from riskgrove.spec import CLINICAL
+from riskgrove.streaming.feeds import ResumedFeed
 from riskgrove.streaming.model_updates import RetrainingScorer, RetrainPolicy
 from riskgrove.streaming.runner import Run, wait_for
 from riskgrove.streaming.scorer import (
@@ -64,7 +68,7 @@ def test_the_form_of_a_prediction(spark, forest, outputs, tmp_path):
         "actual_death_event": patient["death_event"],
     }
     partial = {k: v for k, v in full.items() if k not in ("id", "time", "actual_death_event")}
-    published = outputs.predictions.read(spark).orderBy("msg_offset").collect()
+    published = outputs.predictions.read_by_input(spark).orderBy("msg_offset").collect()
     assert [row.msg_key for row in published] == ["récord_1".encode(), None]
     for row, expected in zip(published, (full, partial)):
         body = json.loads(row.msg_value)
@@ -86,19 +90,74 @@ def test_restarts_and_crashes_neither_lose_nor_double_a_message(spark, forest, o
     for _ in range(2):
         wait_for(start_scorer(spark, forest, source, outputs, run, CLINICAL))
 
-    assert offsets(outputs.predictions.read(spark)) == [0, 1, 10, 11]
+    assert offsets(outputs.predictions.read_by_input(spark)) == [0, 1, 10, 11]
     assert offsets(outputs.read_quarantine(spark)) == [2, 12]
     reports = outputs.read_progress(spark).where("duration_ms > 0")
     assert_same_rows(reports.drop("started_at", "duration_ms"), [(0, 3, 2, 1), (1, 3, 2, 1)])
 
 
+def test_a_delivery_that_is_cut_off_and_retried_is_scored_once(
+    spark, forest, outputs, tmp_path, monkeypatch
+):
+    source, run = FolderTopic(str(tmp_path / "inputs")), Run(str(tmp_path / "checkpoint"))
+    records = made_up.frame(spark, "clinical_records", PATIENTS)
+
+    def score_and_crash(*_):
+        wait_for(start_scorer(spark, forest, source, outputs, run, CLINICAL))
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DeliveryFolder, "publish", score_and_crash)
+        publish_table(records, source, CLINICAL, "ward")
+    assert [publish_table(records, source, CLINICAL, "ward") for _ in range(2)] == [8, 0]
+    wait_for(start_scorer(spark, forest, source, outputs, run, CLINICAL))
+    assert outputs.predictions.read(spark).count() == 8
+
+
+def test_a_backfill_reaches_a_feed_that_has_moved_on(spark, forest, outputs, tmp_path):
+    inputs = tmp_path / "inputs"
+    source, run = FolderTopic(str(inputs)), Run(str(tmp_path / "checkpoint"))
+    corrupt = made_up.message(3, "k", "{")
+    made_up.deliver(inputs, [sent(2, PATIENTS[2]), corrupt, sent(4, PATIENTS[4])])
+    wait_for(start_scorer(spark, forest, source, outputs, run, CLINICAL))
+
+    feed = ResumedFeed(spark, str(tmp_path / "feed"), "monitor")
+    following = Run(str(tmp_path / "following"), interval=0.1)
+    query = feed.start(outputs.predictions, feed.commits(), following, CLINICAL)
+    try:
+        query.processAllAvailable()
+        made_up.deliver(inputs, [sent(0, PATIENTS[0]), sent(1, PATIENTS[1])])
+        backfill(spark, forest, source, outputs.predictions, outputs.predictions, CLINICAL)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert offsets(feed.delivered()) == [0, 1, 2, 3] and feed.lost_offsets().isEmpty()
+    assert offsets(outputs.predictions.read_by_input(spark)) == [0, 1, 2, 4]
+
+
+@pytest.mark.parametrize("tolerate_loss", [False, True])
+def test_a_file_that_vanishes_unread_stops_only_a_strict_stream(spark, tmp_path, tolerate_loss):
+    for name, offset in (("kept", 0), ("lost", 1)):
+        made_up.deliver(tmp_path / "inputs" / name, [sent(offset, PATIENTS[0])])
+    source = FolderTopic(str(tmp_path / "inputs"), Subscription(tolerate_loss=tolerate_loss))
+    run, read = Run(str(tmp_path / "checkpoint")), []
+
+    def lose_then_read(batch):
+        next((tmp_path / "inputs" / "lost").iterdir()).unlink()
+        read.extend(offsets(batch.rows))
+
+    with nullcontext() if tolerate_loss else pytest.raises(StreamingQueryException):
+        wait_for(run.each_batch(source.read_stream(spark, run.checkpoint), lose_then_read))
+    assert read == [0] * tolerate_loss
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, forest, outputs, tmp_path, monkeypatch):
     monkeypatch.setattr("riskgrove.sources.files.BATCH_BYTES_PER_CORE", 1)
     for offset in range(3):
         made_up.deliver(tmp_path / "inputs", [sent(offset, PATIENTS[offset])])
     source, run = FolderTopic(str(tmp_path / "inputs")), Run(str(tmp_path / "checkpoint"))
     wait_for(start_scorer(spark, forest, source, outputs, run, CLINICAL))
-    assert offsets(outputs.predictions.read(spark)) == [0, 1, 2]
+    assert offsets(outputs.predictions.read_by_input(spark)) == [0, 1, 2]
     assert [row.messages_read for row in outputs.read_progress(spark).collect()] == [1, 1, 1]
 
 
@@ -113,7 +172,7 @@ def test_a_live_scorer_skips_the_backlog_only_on_its_first_start(spark, forest,
             query.processAllAvailable()
         finally:
             query.stop()
-    assert offsets(outputs.predictions.read(spark)) == [1, 2, 50]
+    assert offsets(outputs.predictions.read_by_input(spark)) == [1, 2, 50]
 
 
 def test_publishing_and_scoring_through_a_connector(spark, forest, tmp_path, monkeypatch):
@@ -184,3 +243,27 @@ def test_the_model_is_replaced_when_outcomes_stop_following_it(spark, outputs, t
     ]
     assert decisions[2].auc < 0.3 < 0.7 < decisions[3].auc
     assert outputs.predictions.read(spark).count() == 940
+
+
+def test_waiting_for_labels_reads_no_history_and_a_new_stream_starts_afresh(
+    spark, awkward_folder, outputs, tmp_path
+):
+    store, watch = ModelStore(spark, awkward_folder), tmp_path / "watch"
+    scorer = RetrainingScorer(store, outputs, str(watch), CLINICAL)
+    source = FolderTopic(str(tmp_path / "inputs"))
+
+    def deliver_and_score(offset, checkpoint):
+        made_up.deliver(tmp_path / "inputs", [sent(offset, PATIENTS[offset])])
+        wait_for(scorer.start(source, Run(str(tmp_path / checkpoint))))
+
+    deliver_and_score(0, "first")
+    oldest = {path: path.read_bytes() for path in watch.rglob("*.parquet")}
+    deliver_and_score(1, "first")
+    for path in oldest:
+        path.write_bytes(b"made unreadable for the test")
+    deliver_and_score(2, "first")
+    deliver_and_score(3, "second")
+    for path, contents in oldest.items():
+        path.write_bytes(contents)
+    counts = scorer.decisions().select("batch_no", "labelled_count")
+    assert_same_rows(counts, [(0, 1), (1, 2), (2, 3), (0, 4)])
