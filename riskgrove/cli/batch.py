@@ -19,30 +19,40 @@ from riskgrove.cli.arguments import (
     current_model,
     forest_settings,
 )
+from riskgrove.forest.export import export_pipeline
 from riskgrove.forest.store import ModelStore
 from riskgrove.jobs import prepare, serve, train
 from riskgrove.jobs.end_to_end import run_end_to_end
 from riskgrove.operators.records import conform
 from riskgrove.operators.splitting import HOLDOUT_SHARE
 from riskgrove.plans import named_queries
-from riskgrove.sources import csv_files
+from riskgrove.sources import csv_files, files
 from riskgrove.sources.topics import open_topic
 
 commands = Commands()
 
 _EXPORTS = argument("source", "a headed CSV file or a folder of them")
+_BY_NAME = argument("--by-name", "match CSV columns by header name", action="store_true")
 _RECORDS = (
     argument("source", "Parquet table of records with unique ids"),
     argument("--csv", "the source is CSV without ids; number its lines", action="store_true"),
+    argument("--bad-lines", "folder for malformed CSV lines, if not beside the other outputs"),
+    _BY_NAME,
 )
 _SHARE = argument("--holdout-share", "share to hold out", type=float, default=HOLDOUT_SHARE)
 _NOTHING_LEARNED = "there were no usable rows, so no model was saved"
 
 
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.csv:
-        return prepare.records_from_exports(spark, options.source, options.spec)
-    return conform(spark.read.parquet(options.source), options.spec)
+    places = [vars(options).get(name) for name in ("quarantine", "output", "model")]
+    files.keep_apart(spark, options.source, *places)
+    if not options.csv:
+        return conform(spark.read.parquet(options.source), options.spec)
+    beside = next(filter(None, [*places, vars(options).get("folder")]), None)
+    bad_lines = options.bad_lines or (beside and f"{beside.rstrip('/')}-bad-lines")
+    return prepare.records_from_exports(
+        spark, options.source, options.spec, bad_lines, options.by_name
+    )
 
 
 @commands.add(
@@ -84,11 +94,19 @@ def load_csv(spark: SparkSession, options: Namespace) -> None:
     prepare.load_exports(spark, options.source, options.output, options.quarantine, options.spec)
 
 
-@commands.add(_EXPORTS, OUTPUT, QUARANTINE, _SHARE, SEED)
+@commands.add(_EXPORTS, OUTPUT, QUARANTINE, argument("report", "folder for the unusual headers"))
+def load_csv_by_name(spark: SparkSession, options: Namespace) -> None:
+    """Load CSV exports whose columns differ in order or number, going by their headers."""
+    places = (options.source, options.output, options.quarantine, options.report)
+    prepare.load_exports_by_name(spark, *places, options.spec)
+
+
+@commands.add(_EXPORTS, OUTPUT, QUARANTINE, _BY_NAME, _SHARE, SEED)
 def split_csv(spark: SparkSession, options: Namespace) -> None:
     """Split CSV exports into train and holdout CSV folders with equal class proportions."""
     places = (options.source, options.output, options.quarantine)
-    prepare.split_exports(spark, *places, options.spec, options.holdout_share, options.seed)
+    settings = (options.holdout_share, options.seed, options.by_name)
+    prepare.split_exports(spark, *places, options.spec, *settings)
 
 
 @commands.add(*_RECORDS, OUTPUT, QUARANTINE, _SHARE, SEED)
@@ -104,11 +122,12 @@ def check_table(spark: SparkSession, options: Namespace) -> None:
     prepare.quarantine_unusable(_records(spark, options), options.quarantine, options.spec)
 
 
-@commands.add(_EXPORTS, MODEL, *FOREST)
+@commands.add(_EXPORTS, MODEL, _BY_NAME, *FOREST)
 def train_csv(spark: SparkSession, options: Namespace) -> None:
     """Train on CSV exports, report the training AUC and replace the saved model."""
     store, settings = ModelStore(spark, options.model), forest_settings(options)
-    if not train.train_from_exports(spark, options.source, store, options.spec, settings).model_id:
+    job = (options.source, store, options.spec, settings, options.by_name)
+    if not train.train_from_exports(spark, *job).model_id:
         raise SystemExit(_NOTHING_LEARNED)
 
 
@@ -149,12 +168,20 @@ def import_model(spark: SparkSession, options: Namespace) -> None:
     train.import_pipeline(options.source, ModelStore(spark, options.model), options.spec)
 
 
+@commands.add(MODEL, OUTPUT, argument("--id", "a model other than the current one", type=int))
+def export_model(spark: SparkSession, options: Namespace) -> None:
+    """Write a saved model as an MLlib PipelineModel, which plain Spark can load."""
+    store = ModelStore(spark, options.model)
+    saved = store.current() if options.id is None else store.with_id(options.id)
+    export_pipeline(saved.forest, options.output)
+
+
 @commands.add(MODEL, *_RECORDS, OUTPUT, QUARANTINE)
 def score_table(spark: SparkSession, options: Namespace) -> None:
     """Score all complete records with the current model."""
     forest, options.spec = current_model(spark, options)
-    records = _records(spark, options)
-    serve.score_table(records, forest, options.output, options.quarantine, options.spec)
+    records, places = _records(spark, options), (options.output, options.quarantine)
+    serve.score_table(records, forest, *places, options.spec, keep_features=options.csv)
 
 
 @commands.add(*_RECORDS, INPUTS)

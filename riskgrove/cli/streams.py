@@ -16,6 +16,7 @@ from riskgrove.cli.arguments import (
     OUTPUT,
     PREDICTIONS,
     QUARANTINE,
+    SEED,
     Commands,
     argument,
     current_model,
@@ -29,6 +30,7 @@ from riskgrove.operators.history import RECENT_RESULTS
 from riskgrove.sources.tables import COMMIT_SCHEMA, local_table
 from riskgrove.sources.topics import Subscription, Topic, open_topic
 from riskgrove.streaming import feeds, scorer
+from riskgrove.streaming.model_trial import ModelTrial
 from riskgrove.streaming.model_updates import RetrainingScorer, RetrainPolicy, start_rollover_scorer
 from riskgrove.streaming.monitor import (
     HourlyQuality,
@@ -38,6 +40,7 @@ from riskgrove.streaming.monitor import (
     RecentResults,
 )
 from riskgrove.streaming.overdue import OverdueInputs
+from riskgrove.streaming.prediction_log import PredictionLog
 from riskgrove.streaming.runner import Run, wait_for
 
 commands = Commands()
@@ -53,6 +56,7 @@ _STREAM = (
     argument("--tolerate-loss", "carry on past messages that expired unread", action="store_true"),
 )
 _KEEP = argument("--keep", "number of results to keep", type=int, default=RECENT_RESULTS)
+_QUIET = argument("--quiet", "only write the lines, without printing them", action="store_true")
 _VIEWS = {
     "monitor": RecentResults,
     "monitor-partitions": RecentPerPartition,
@@ -135,6 +139,16 @@ def score_and_retrain(spark: SparkSession, options: Namespace) -> None:
     _until_stopped(job.start(_source(options.inputs, options), _run(options)))
 
 
+@commands.add(MODEL, INPUTS, OUTPUT, QUARANTINE, SEED, *_STREAM)
+def compare_live(spark: SparkSession, options: Namespace) -> None:
+    """Score each patient with one of the two newest models, and report the AUC of both arms."""
+    _, spec = current_model(spark, options)
+    trial = ModelTrial(ModelStore(spark, options.model), options.output, options.seed)
+    source = _source(options.inputs, options)
+    _until_stopped(trial.start(source, options.quarantine, _run(options), spec))
+    trial.report().show()
+
+
 @commands.add(INPUTS, QUARANTINE, *_STREAM)
 def check_stream(spark: SparkSession, options: Namespace) -> None:
     """Quarantine the inputs that cannot be scored, without scoring the others."""
@@ -202,6 +216,13 @@ def show(spark: SparkSession, options: Namespace) -> None:
         view.totals().show()
 
 
+@commands.add(PREDICTIONS, OUTPUT, _QUIET, *_STREAM)
+def log(spark: SparkSession, options: Namespace) -> None:
+    """Write and print a numbered line for each prediction as it arrives."""
+    job = PredictionLog(spark, options.output, None if options.quiet else print)
+    _until_stopped(job.start(_source(options.predictions, options), _run(options), options.spec))
+
+
 @commands.add(PREDICTIONS, OUTPUT, *_STREAM)
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Keep all predictions as typed rows, in one folder per day."""
@@ -242,3 +263,4 @@ def feed(spark: SparkSession, options: Namespace) -> None:
     job = feeds.ResumedFeed(spark, options.output, options.reader)
     source = _source(options.predictions, options)
     _until_stopped(job.start(source, earlier, _run(options), options.spec))
+    job.lost_offsets().orderBy("partition_id", "first_lost").show()

@@ -16,20 +16,25 @@ from riskgrove.sources.scratch import materialize
 
 # The number of results that the monitor shows, and the layout of its log line.
 RECENT_RESULTS = 50
-LOG_LINE = "[%d] Record %s: Predicted=%s, Probability=%s, Actual=%s"
+LOG_LINE = "[%d] %s"
+LOG_TEXT = "Record %s: Predicted=%s, Probability=%s, Actual=%s"
 
 
-def log_lines(results: DataFrame) -> DataFrame:
-    """Number all results in time order and render each as the monitor's log line."""
-    stored = materialize(results.select(*TIME_ORDER, "id", "predicted", "probability", "actual"))
-    line = F.format_string(
-        LOG_LINE,
-        "log_no",
+def log_text() -> Column:
+    """What the monitor's log says of a result, after the number of the line."""
+    return F.format_string(
+        LOG_TEXT,
         F.coalesce("id", F.lit("N/A")),
         F.coalesce(F.col("predicted").cast("string"), F.lit("None")),
         three_decimals(F.coalesce("probability", F.lit(0.0))),
         F.coalesce(F.col("actual").cast("string"), F.lit("N/A")),
     )
+
+
+def log_lines(results: DataFrame) -> DataFrame:
+    """Number all results in time order and render each as the monitor's log line."""
+    stored = materialize(results.select(*TIME_ORDER, "id", "predicted", "probability", "actual"))
+    line = F.format_string(LOG_LINE, "log_no", log_text())
     numbered = with_row_number(stored, "log_no", TIME_ORDER)
     return numbered.select("log_no", *POSITION, line.alias("log_line"))
 

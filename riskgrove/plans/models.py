@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgrove.forest import inspection
+from riskgrove.forest.export import export_pipeline
 from riskgrove.forest.store import ModelStore
+from riskgrove.forest.training import pipeline_probability
+from riskgrove.functions.risk import risk_class, settle_tie
 from riskgrove.jobs.serve import preview_scores, score_table
+from riskgrove.operators.survival import survival_curves
 from riskgrove.plans import data_folder as data
-from riskgrove.sources.scratch import scratch_path
+from riskgrove.sources.scratch import materialize, scratch_path
 from riskgrove.sources.tables import use_all_cores
 from riskgrove.spec import CLINICAL
 
@@ -73,3 +81,30 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The AUC that the current model loses when each feature is shuffled among the records."""
     forest, usable = data.current_forest(spark, folder), data.usable_records(spark, folder)
     return inspection.shuffle_importance(forest, usable, _LABEL, ["record_id"])
+
+
+def export_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete record's score from each saved model, as plain Spark loads its export."""
+    complete, scores = use_all_cores(data.complete_records(spark, folder)), []
+    probability = settle_tie(F.col("loaded"))
+    for forest in (model.forest for model in ModelStore(spark, folder).history()):
+        path = scratch_path(spark, "export")
+        export_pipeline(forest, path)
+        loaded = PipelineModel.load(path)
+        scored = pipeline_probability(loaded, complete, "loaded").select(
+            F.lit(forest.model_id).cast("bigint").alias("model_id"),
+            "record_id",
+            probability.alias("probability"),
+            risk_class(probability).alias("predicted"),
+            F.lit(len(loaded.stages[-1].treeWeights)).alias("loaded_trees"),
+        )
+        # Stored model by model, so that no task has to carry all of them.
+        scores.append(materialize(scored))
+    return reduce(DataFrame.unionByName, scores)
+
+
+def survival_by_risk_class(spark: SparkSession, folder: str) -> DataFrame:
+    """How those whom the current model classes as high and as low risk survive the follow-up."""
+    followed = use_all_cores(data.usable_records(spark, folder).where(F.col("follow_up_days") >= 0))
+    classed = data.current_forest(spark, folder).score(followed)
+    return survival_curves(classed, "follow_up_days", _LABEL, by=["predicted"])

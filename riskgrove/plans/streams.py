@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.forest.store import ModelStore
 from riskgrove.functions.keys import as_text
+from riskgrove.operators.joins import join_small
 from riskgrove.operators.messages import POSITION, results
 from riskgrove.plans import data_folder as data
 from riskgrove.sources.files import read_parts
@@ -14,6 +15,7 @@ from riskgrove.sources.tables import read_table
 from riskgrove.sources.topics import FolderTopic
 from riskgrove.spec import CLINICAL
 from riskgrove.streaming import feeds, monitor, scorer
+from riskgrove.streaming.model_trial import ModelTrial
 from riskgrove.streaming.model_updates import ROLLOVER_SCHEMA, start_rollover_scorer
 from riskgrove.streaming.overdue import OverdueInputs
 from riskgrove.streaming.runner import wait_for
@@ -27,7 +29,7 @@ def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     wait_for(scorer.start_scorer(spark, forest, source, outputs, data.fresh_run(spark), CLINICAL))
     names = CLINICAL.published_names
     return (
-        results(topic.read(spark), CLINICAL, names)
+        results(topic.read_by_input(spark), CLINICAL, names)
         .select(*POSITION, as_text("msg_key"), as_text("msg_value"), *names)
         .withColumnsRenamed(names)
     )
@@ -41,6 +43,15 @@ def stream_model_rollover(spark: SparkSession, folder: str) -> DataFrame:
     return read_parts(spark, path, ROLLOVER_SCHEMA)
 
 
+def stream_ab_test_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid input scored by one of the two newest models, with the AUC of its arm."""
+    trial = ModelTrial(ModelStore(spark, folder), scratch_path(spark, "trial"))
+    source, quarantine = data.input_topic(folder), scratch_path(spark, "quarantine")
+    wait_for(trial.start(source, quarantine, data.fresh_run(spark), CLINICAL))
+    aucs = trial.report().select("arm", "arm_auc")
+    return join_small(trial.predictions().drop("predicted"), aucs, ["arm"], "left")
+
+
 def stream_quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every input that cannot be scored, with its original bytes and the reason."""
     source, path = data.input_topic(folder), scratch_path(spark, "quarantine")
@@ -66,7 +77,7 @@ def stream_drop_redelivered(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction topic without the copies that retries, replays and restarts leave."""
     source, path = data.prediction_topic(folder), scratch_path(spark, "unique")
     wait_for(feeds.start_deduplication(spark, source, path, data.fresh_run(spark), CLINICAL))
-    return FolderTopic(path).read(spark).select(as_text("msg_key"), as_text("msg_value"), *POSITION)
+    return FolderTopic(path).read(spark).select("msg_key", "msg_value", *POSITION)
 
 
 def resume_prediction_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,15 +51,27 @@ def test_from_a_csv_file_to_the_monitor(run, count, visits):
 
     run("--spec @spec.json monitor @predictions @view --keep 4 --checkpoint @monitoring")
     assert run("show monitor @view").count("record_") == 4
+    printed = run("--spec @spec.json log @predictions @log --checkpoint @logging")
+    assert "[20] Record record_" in printed
+    assert "arm_auc" in run("compare-live @model @inputs @trial @unscored --checkpoint @trying")
+    run("export-model @model @mllib")
+    run("--spec @spec.json import-model @mllib @imported")
+    assert count("imported/forest_nodes.parquet") == count("model/forest_nodes.parquet")
 
 
-def test_the_whole_flow_in_one_command(run, count, visits):
+def test_the_whole_flow_in_one_command(spark, tmp_path, run, count, visits):
     printed = run("--spec @spec.json run-all --csv @visits.csv @flow --trees 3 --depth 2")
     assert "holdout" in printed
     assert count("flow/predictions") == 30
     run("score-table @flow/model @flow/splits @scores @incomplete")
     assert count("scores") == 100
 
+    with (tmp_path / "visits.csv").open("a") as export:
+        export.write("\nnot a visit")
+    run("score-table @flow/model --csv @visits.csv @scores @incomplete --by-name")
+    assert "weight__kg__" in spark.read.parquet(str(tmp_path / "scores")).columns
+    assert (count("scores"), count("incomplete-bad-lines")) == (100, 1)
+
 
 def test_a_named_query(run, count, awkward_folder):
     run(f"query split_summary {awkward_folder} --output @summary")

@@ -8,7 +8,7 @@ import pytest
 
 from riskgrove.plans import named_queries, sql
 from riskgrove.spec import CLINICAL
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, pairwise_auc, rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -51,7 +51,7 @@ def test_the_stream_scorer_publishes_the_current_models_scores(query, select):
 
 
 def test_one_real_message_is_kept_of_each_group_of_copies(query, select):
-    results = select("SELECT key_text, value_text, partition_id, msg_offset FROM $results")
+    results = select("SELECT msg_key, msg_value, partition_id, msg_offset FROM $results")
     kept = rows_of(query("stream_drop_redelivered"))
     assert set(kept) <= set(results)
     assert Counter(row[:2] for row in kept) == Counter({row[:2] for row in results})
@@ -78,3 +78,49 @@ def test_the_estimates_agree_with_the_exact_auc(query, select):
     correction = query("calibrate_probabilities").first()
     assert correction.result_count == positives + negatives
     assert correction.log_loss_after < correction.log_loss_before
+
+
+def test_the_trial_gives_each_key_one_of_the_two_newest_models(query, select):
+    newest = select("SELECT model_id FROM saved_models ORDER BY saved_at DESC, model_id DESC")
+    scores = select(
+        """
+        WITH subjects AS (
+            SELECT *, unnest((SELECT list(model_id) FROM saved_models)) AS model_id
+            FROM $valid_inputs
+        )
+        SELECT partition_id, msg_offset, model_id, msg_key, probability FROM $scored_subjects
+        """
+    )
+    scores = {score[:3]: score[3:] for score in scores}
+    rows, arms = query("stream_ab_test_models").collect(), {None: "A"}
+    assert sorted(row[:2] for row in rows) == sorted({position[:2] for position in scores})
+    for row in rows:
+        key, probability = scores[row.partition_id, row.msg_offset, row.model_id]
+        assert row.probability == pytest.approx(probability)
+        assert arms.setdefault(key, row.arm) == row.arm
+    assert abs(Counter(arms.values())["B"] - len(arms) / 2) <= 2 * math.sqrt(len(arms))
+    for arm, (model_id,) in zip("AB", newest):
+        own = [row for row in rows if row.arm == arm]
+        auc = pairwise_auc((row.probability, row.actual) for row in own)
+        assert_same_rows({(row.model_id, row.arm_auc) for row in own}, [(model_id, auc)])
+
+
+def test_shuffling_each_feature_is_measured_against_the_current_models_auc(query, select):
+    compared = select(sql.statement("compare_saved_models"))
+    ((count, auc),) = [row[2:4] for row in compared if row[1]]
+    rows = query("permutation_importance").collect()
+    assert_same_rows([row[:3] for row in rows], [(n, count, auc) for n in CLINICAL.feature_names])
+    assert [row.auc_drop for row in rows] == pytest.approx([auc - row.shuffled_auc for row in rows])
+
+
+def test_every_node_of_the_readable_tree_counts_the_records_that_reach_it(query, select):
+    reaching = {1: select("SELECT features, death_event FROM $usable_records")}
+    for node in sorted(query("readable_risk_tree").collect()):
+        records = reaching.pop(node.node_no)
+        labels = Counter(label for _, label in records)
+        assert (labels[0], labels[1]) == (node.negatives, node.positives)
+        assert node.node_depth == node.node_no.bit_length() - 1 <= 4
+        for record in records if node.feature_name else []:
+            goes_right = record[0][CLINICAL.feature_names.index(node.feature_name)] > node.threshold
+            reaching.setdefault(2 * node.node_no + goes_right, []).append(record)
+    assert not reaching

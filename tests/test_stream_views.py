@@ -5,16 +5,20 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskgrove.forest import model
 from riskgrove.forest.store import ModelStore
 from riskgrove.operators import joins
-from riskgrove.plans import sql
+from riskgrove.plans import named_queries, sql
 from riskgrove.sources.files import read_parts
-from riskgrove.sources.topics import FolderTopic
+from riskgrove.sources.tables import read_table
+from riskgrove.sources.topics import FolderTopic, Subscription
 from riskgrove.spec import CLINICAL
-from riskgrove.streaming import feeds, live_table, monitor
+from riskgrove.streaming import feeds, live_table, monitor, overdue
 from riskgrove.streaming.live_table import LiveTable
+from riskgrove.streaming.model_trial import ModelTrial
 from riskgrove.streaming.model_updates import ROLLOVER_SCHEMA, start_rollover_scorer
 from riskgrove.streaming.overdue import OverdueInputs
+from riskgrove.streaming.prediction_log import PredictionLog
 from riskgrove.streaming.runner import Run, wait_for
 from riskgrove.streaming.scorer import start_quarantine
 from tests import made_up
@@ -83,6 +87,54 @@ def test_overdue_inputs(spark, stage, expected, monkeypatch, merge_every, broadc
     assert_same_table(view.read(), expected("stream_overdue_inputs"))
 
 
+def test_a_late_message_does_not_make_a_batch_read_the_history_in_between(spark, tmp_path):
+    def rows_scanned(slots):
+        path, rows = str(tmp_path / str(slots)), spark.range(slots).toDF("slot")
+        table = LiveTable(spark, path, "slot bigint", order=["slot"])
+        table.apply(rows.orderBy(F.hash("slot")), "history")
+        events = spark.range(0, slots, slots - 1).toDF("slot")
+        relevant = overdue._relevance_filter(events)(table.read())
+        assert len(relevant.collect()) == 3
+        scan = relevant._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        assert rows_scanned(1_000_000) <= rows_scanned(100_000) < 50_000
+
+
+def test_a_trial_keeps_its_arms_across_restarts(spark, stage, awkward_folder):
+    trial = ModelTrial(ModelStore(spark, awkward_folder), stage.output)
+    quarantine = str(stage.folder / "quarantine")
+    stage.play(lambda: trial.start(stage.inputs, quarantine, stage.run, CLINICAL))
+    in_one_batch = named_queries()["stream_ab_test_models"](spark, awkward_folder)
+    assert_same_rows(trial.predictions().drop("predicted"), in_one_batch.drop("arm_auc"))
+    scored = sum(row.message_count for row in trial.report().collect())
+    rejected = read_parts(spark, quarantine, "reason string").count()
+    assert scored + rejected == stage.inputs.read(spark).count()
+
+
+def test_the_log_numbers_on_across_crashes_and_follows_the_offsets(spark, stage, expected):
+    messages = made_up.awkward_tables()["prediction_messages"]
+    messages.sort(key=lambda message: message["msg_offset"])
+    source, shown = FolderTopic(stage.predictions.path, Subscription(batch_limit=1)), []
+    log = PredictionLog(spark, stage.output, shown.append)
+    for delivery in (messages[:70], messages[70:]):
+        for part in (delivery[30:], delivery[:30]):
+            made_up.deliver(stage.folder / "prediction_messages", part)
+        wait_for(log.start(source, stage.run, CLINICAL))
+        lose_last_commit(stage.folder / "checkpoint")
+
+    lines = log.read().orderBy("log_no").collect()
+    in_one_batch = rows_of(expected("prediction_log_lines"))
+    texts = sorted((*position, line.split("] ", 1)[1]) for _, *position, line in in_one_batch)
+    by_partition = sorted(lines, key=lambda line: line.partition_id)
+    assert [(*line[:2], line.log_text) for line in by_partition] == texts
+    numbered = [f"[{number}] {line.log_text}" for number, line in enumerate(lines, 1)]
+    assert list(dict.fromkeys(shown)) == numbered
+    assert rows_of(log.totals()) == [(len(lines), len(messages) - len(lines))]
+
+
 def test_quarantine(spark, stage, expected):
     stage.play(lambda: start_quarantine(spark, stage.inputs, stage.output, stage.run, CLINICAL))
     assert_same_table(spark.read.parquet(stage.output), expected("stream_quarantine_messages"))
@@ -94,7 +146,9 @@ def test_alerts(spark, stage, expected):
     assert_same_table(spark.read.parquet(stage.output), expected("stream_high_risk_alerts"))
 
 
-def test_rollover(spark, stage, expected, awkward_folder):
+@pytest.mark.parametrize("node_limit", [model.MAX_BROADCAST_NODES, 120])
+def test_rollover(spark, stage, expected, awkward_folder, monkeypatch, node_limit):
+    monkeypatch.setattr(model, "MAX_BROADCAST_NODES", node_limit)
     job = (ModelStore(spark, awkward_folder), stage.inputs, stage.output, stage.run, CLINICAL)
     stage.play(lambda: start_rollover_scorer(*job))
     scores = read_parts(spark, stage.output, ROLLOVER_SCHEMA)
@@ -154,6 +208,41 @@ def test_a_feed_starts_at_its_position_reports_losses_and_repeats_nothing(spark,
     assert [row.next_offset for row in feed.commits().collect()] == [201]
 
 
+@pytest.mark.parametrize("batch_limit", [None, 1])
+def test_a_feed_does_not_depend_on_its_batches(spark, stage, expected, awkward_folder, batch_limit):
+    commits = read_table(spark, awkward_folder, "reader_commits")
+    source = FolderTopic(stage.predictions.path, Subscription(batch_limit=batch_limit))
+    feed = feeds.ResumedFeed(spark, stage.output, "monitor")
+    messages = made_up.awkward_tables()["prediction_messages"]
+    if batch_limit:
+        for part in range(3):
+            made_up.deliver(stage.folder / "prediction_messages", messages[part::3])
+        wait_for(feed.start(source, commits, stage.run, CLINICAL))
+    else:
+        stage.play(lambda: feed.start(source, commits, stage.run, CLINICAL))
+    assert_same_table(feed.delivered(), expected("resume_prediction_feed"))
+
+    own = "SELECT partition_id, next_offset FROM $positions WHERE reader_name = 'monitor'"
+    starts, lost = dict(rows_of(run_sql(awkward_folder, sql.with_views(own)))), []
+    for partition in range(4):
+        held = sorted(m["msg_offset"] for m in messages if m["partition_id"] == partition)
+        start = starts.get(partition, held[0])
+        read = [start - 1, *(offset for offset in held if offset >= start)]
+        lost += [(partition, a + 1, b - 1, b - a - 1) for a, b in zip(read, read[1:]) if b > a + 1]
+    assert_same_rows(feed.lost_offsets(), lost)
+
+
+def test_a_feed_with_a_new_checkpoint_delivers_just_what_it_missed(spark, stage):
+    feed = feeds.ResumedFeed(spark, stage.output, "monitor")
+    no_commits = made_up.frame(spark, "reader_commits", [])
+    for run, offsets in enumerate([(3, 4, 63), (0, 1)]):
+        messages = [made_up.message(offset, "k", "{}") for offset in offsets]
+        made_up.deliver(stage.folder / "prediction_messages", messages)
+        wait_for(feed.start(stage.predictions, no_commits, Run(f"{stage.output}-{run}"), CLINICAL))
+    assert sorted(row.msg_offset for row in feed.delivered().collect()) == [0, 1, 3, 4, 63]
+    assert [feed.commits(skip_lost).first().next_offset for skip_lost in (True, False)] == [64, 2]
+
+
 def test_a_live_table_skips_unfinished_folders_and_removes_only_its_own(
     spark, tmp_path, monkeypatch
 ):

@@ -3,19 +3,21 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskgrove.forest import experiments, training
+from riskgrove.forest.export import export_pipeline
 from riskgrove.forest.store import ModelStore
 from riskgrove.forest.training import ForestSettings, fit_forest, pipeline_probability
 from riskgrove.jobs import train
-from riskgrove.operators.splitting import stratified_split
+from riskgrove.operators.splitting import random_sample, stratified_split
 from riskgrove.plans.training import train_holdout_auc
 from riskgrove.spec import CLINICAL
 from tests import made_up
@@ -65,6 +67,20 @@ def test_the_fit_depends_on_the_seed_but_not_on_the_layout(data, monkeypatch):
     assert scores(fit_forest(data, replace(SMALL, seed=1)), data.rows) != expected
 
 
+def test_the_tasks_of_a_fit_grow_with_its_rows():
+    sizes = [600, 40_000, 400_000, 4_000_000, 400_000_000]
+    assert [training._partition_count(size) for size in sizes] == [1, 8, 8, 80, 8000]
+
+
+def test_a_fit_can_be_bounded_to_a_sample(data):
+    assert random_sample(data.rows, data.identity, 250, seed=1).count() == 250
+    # A root counts its tree's bootstrap sample, which is on average as large as the rows used.
+    for max_rows, used in ((None, 600), (250, 250)):
+        forest = fit_forest(data, ForestSettings(30, 1, max_rows=max_rows))
+        (drawn,) = forest.nodes.where("node_no = 0").selectExpr("avg(count_0 + count_1)").first()
+        assert drawn == pytest.approx(used, rel=0.04)
+
+
 @pytest.mark.parametrize("label, probability", [(0, 0.0), (1, 1.0), (5, 0.5)])
 def test_fitting_one_class_or_none(data, label, probability):
     forest = fit_forest(replace(data, rows=data.rows.where(F.col("death_event") == label)), SMALL)
@@ -79,6 +95,8 @@ def test_a_replaced_model_is_gone_and_the_new_one_scores_like_mllib(records, sto
     (saved,) = ModelStore(store.spark, store.path).history()
     assert (saved.spec, saved.forest.num_trees, saved.forest.max_depth) == (CLINICAL, 12, 4)
     assert store.nodes().count() == fitted.stages[-1].totalNumNodes
+    folders = {path.name for path in Path(store.path).glob("*/*")}
+    assert folders == {f"model-{saved.forest.model_id}"}
     compared = train.compare_with_saved(fitted, store, records).collect()
     assert len(compared) == len(PATIENTS) + 2
     assert max(abs(row.fitted_probability - row.loaded_probability) for row in compared) < 1e-12
@@ -92,6 +110,32 @@ def test_a_running_scorer_keeps_its_model_when_the_saved_one_is_replaced(data, s
     assert scores(serving, data.rows) == scores(first, data.rows)
 
 
+def test_a_failed_save_leaves_the_serving_model_and_a_good_one_retires_it(spark, data, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    for name, rows in made_up.saved_forests().items():
+        made_up.frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    serving = store.current().forest
+    expected = scores(serving, data.rows)
+    failing = serving.nodes.withColumn("threshold", F.raise_error("disk full").cast("double"))
+    with pytest.raises(Exception, match="disk full"):
+        store.replace(replace(serving, nodes=failing), CLINICAL)
+    assert scores(store.current().forest, data.rows) == expected
+
+    model_id = store.replace(serving.reduced(1, 0), CLINICAL)
+    assert [saved.forest.model_id for saved in store.history()] == [model_id]
+    assert store.nodes().count() == 1
+
+
+def test_an_export_replaces_only_an_earlier_export(data, tmp_path):
+    forest, path = fit_forest(data, SMALL), str(tmp_path / "export")
+    export_pipeline(forest.reduced(2, 1), path)
+    export_pipeline(forest, path)
+    loaded = pipeline_probability(PipelineModel.load(path), data.rows, "p")
+    assert_same_rows(loaded.select("record_id", "p"), scores(forest, data.rows))
+    with pytest.raises(FileExistsError):
+        export_pipeline(forest, str(tmp_path))
+
+
 def test_a_model_saved_by_mllib_can_be_imported(data, store, tmp_path):
     assembler = VectorAssembler(inputCols=["serum_creatinine", "age"], outputCol="features")
     classifier = RandomForestClassifier(labelCol="death_event", numTrees=5, seed=1)
@@ -161,6 +205,12 @@ def test_tuning_saves_the_forest_that_it_marks_as_best(records, data, store):
     assert pairwise_auc(cases) == pytest.approx(best.holdout_auc)
 
 
+def test_each_row_of_the_tuning_is_that_of_a_direct_fit(data):
+    for trial in experiments.tune(data, (3, 12), (2, 4))[0].collect():
+        direct = experiments.holdout_quality(data, ForestSettings(*trial[:2]))[["split", "auc"]]
+        assert_same_rows(direct, [("train", trial.train_auc), ("holdout", trial.holdout_auc)])
+
+
 def test_more_rows_give_a_better_forest(data):
     few, many = sorted(experiments.learning_steps(data, (3, 100), SMALL).collect())
     assert (few[:3], many[:3]) == ((3, 13, 180), (100, 420, 180))
