@@ -105,8 +105,9 @@ def _buckets(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     rows, masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
         steps = json.dumps({mask: _finer_masks(mask, simhash.radius) for mask in masks})
-        finer = F.from_json(F.lit(steps), "map<string, array<bigint>>")[F.col("mask").cast("string")]
-        rows = rows.select("fingerprint", F.explode(finer).alias("mask")).withColumn("bucket", bucket)
+        steps = F.from_json(F.lit(steps), "map<string, array<bigint>>")
+        finer = F.explode(steps[F.col("mask").cast("string")])
+        rows = rows.select("fingerprint", finer.alias("mask")).withColumn("bucket", bucket)
         sizes = rows.groupBy("mask", "bucket").count()
         crowded = materialize(sizes.where(F.col("count") > simhash.max_bucket).drop("count"))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]

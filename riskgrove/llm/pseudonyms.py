@@ -143,15 +143,17 @@ def _card(written: Column, cipher: Feistel) -> Column:
     return let(_digits(written), move)
 
 
-def _within_ranges(numbers: Column, lows: Column, highs: Column, cipher: Feistel, tweak: Column):
+def _within_ranges(
+    numbers: Column, lows: Column, highs: Column, cipher: Feistel, tweak: Column
+) -> Column:
     """Permute numbers that each lie from their low to their high; null if one does not."""
 
     def move(limits: Column) -> Column:
         values = F.zip_with(numbers, limits["low"], lambda number, low: number - low)
         radices = F.zip_with(limits["high"], limits["low"], lambda high, low: high - low + 1)
         fits = F.zip_with(values, radices, lambda value, radix: value.between(0, radix - 1))
-        moved = F.zip_with(cipher.symbols(values, radices, tweak), limits["low"], lambda a, b: a + b)
-        return F.when(F.array_min(fits), moved)
+        moved = cipher.symbols(values, radices, tweak)
+        return F.when(F.array_min(fits), F.zip_with(moved, limits["low"], lambda a, low: a + low))
 
     return let(F.struct(lows.alias("low"), highs.alias("high")), move)
 
@@ -197,7 +199,8 @@ def _ip_address(written: Column, cipher: Feistel) -> Column:
 def _social_security_number(written: Column, cipher: Feistel) -> Column:
     """No part is ever zero, and the first is never 666 or 900 and above."""
     area, group, serial = (F.split(written, "-")[place].cast("int") for place in range(3))
-    numbers = F.array(F.when(area == 666, 0).otherwise(area - (area > 666).cast("int")), group, serial)
+    area_no = F.when(area == 666, 0).otherwise(area - (area > 666).cast("int"))
+    numbers = F.array(area_no, group, serial)
     moved = _within_ranges(numbers, F.lit([1, 1, 1]), F.lit([898, 99, 9999]), cipher, F.lit("ssn"))
 
     def spell(new: Column) -> Column:

@@ -123,7 +123,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's closest language, learned from the three quarters not held out."""
     held_out = _in_fold(2, of=4)
-    dictionaries = learn_dictionaries(read_corpus_table(spark, folder, "documents").where(~held_out))
+    labelled = read_corpus_table(spark, folder, "documents").where(~held_out)
+    dictionaries = learn_dictionaries(labelled)
     return with_language(_texts(spark, folder), dictionaries).select(
         "doc_id",
         held_out.alias("held_out"),

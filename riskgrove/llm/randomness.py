@@ -45,7 +45,8 @@ def randomness_scores(token: Column) -> Column:
     fitting = F.filter(known, lambda encoding: F.btrim(token, encoding["symbols"]) == "")
 
     def test(encoding: Column) -> Column:
-        values = F.transform(F.split(token, ""), lambda one: F.position(one, encoding["symbols"]) - 1)
+        symbols = encoding["symbols"]
+        values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, symbols) - 1)
         return F.when(encoding.isNotNull(), let(values, lambda known: _scores(known, encoding)))
 
     return let(F.get(fitting, 0), test)

@@ -11,6 +11,7 @@ are then broadcast. Scoring shuffles nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -70,7 +71,9 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """The probability that a non-null text is toxic, from all of its words."""
         features, weights = self.features, self.weights
-        total = map_texts(text, lambda: partial(Vectorizer(features).dot, weights=weights), "double")
+        total = map_texts(
+            text, lambda: partial(Vectorizer(features).dot, weights=weights), "double"
+        )
         return 1 / (1 + F.exp(-(total + self.bias)))
 
 
@@ -128,11 +131,10 @@ def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]
     """The words of each ``sentence`` that names a group, and ``swapped`` with other groups."""
     others = {term: [t for t in line if t != term] for line in identity_terms for term in line}
     others = {term: rest for term, rest in others.items() if rest}
-    choices = F.create_map(*(F.lit(part) for t, rest in others.items() for part in (t, " ".join(rest))))
-    choices = choices.cast("map<string, string>")
+    choices = F.from_json(F.lit(json.dumps(others)), "map<string, array<string>>")
 
     def swap(word: Column, place: Column) -> Column:
-        rest = F.split(choices[word], " ")
+        rest = choices[word]
         return F.coalesce(F.get(rest, F.pmod(F.hash("lot", place), F.array_size(rest))), word)
 
     sentences = F.explode(F.split(F.lower(whole_text()), r"[.!?\n]")).alias("sentence")

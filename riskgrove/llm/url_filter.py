@@ -51,7 +51,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Segments below ``max_depth`` are ``**``. Smoothing adds ``prior_labels``, half of them bad."""
+    """Segments below ``max_depth`` are ``**``. Smoothing adds ``prior_labels``, half bad."""
 
     min_pages: int = 5
     min_labels: int = 10
@@ -104,7 +104,7 @@ def judge_urls(
 
 
 def host_and_path() -> tuple[Column, Column]:
-    """What follows the first ``://`` of ``url``, up to a query or fragment; the host lower-cased."""
+    """The lower-cased host and the path that follow the first ``://`` of ``url``."""
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return lowered.alias("host"), path.alias("path")
