@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from riskgrove.functions.arrays import let, running_sums
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complaint"}
-_UNLIMITED = _OPTIONS | dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), "2147483647")
+_LIMITS = ("maxNestingDepth", "maxNumLen", "maxStringLen")
+_UNLIMITED = _OPTIONS | dict.fromkeys(_LIMITS, str(2**31 - 1))
 
 # A value is parsed inside a wrapper made of this name, which no sender can know and so imitate.
 _MARK = f"items-{secrets.token_hex(8)}"
