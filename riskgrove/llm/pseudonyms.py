@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from riskgrove.functions.arrays import array_sum, let
 from riskgrove.llm.feistel import Feistel
 
-# Sixteen digits that begin like a major card are one even if a typo has broken the check digit.
-_MAJOR_CARD = r"^(?:4\d|5[1-5]|2[2-7]|6[025]|35)\d{14}$"
+# A number of the usual length counts as a card even if its check digit is wrong, because one
+# mistyped digit does not make the other fifteen safe to publish.
+_USUAL_CARD_DIGITS = 16
 # The days from 1900 to 2099 number 17 x 4297, which makes a date two symbols.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _MONTHS = (
@@ -136,8 +137,7 @@ def _card(written: Column, cipher: Feistel) -> Column:
                 head, F.pmod(remainder - _luhn_remainder(F.array_append(head, 0)), 10)
             ),
         )
-        number = F.array_join(digits.cast("array<string>"), "")
-        is_card = ((remainder == 0) & (digits[0] >= 2)) | number.rlike(_MAJOR_CARD)
+        is_card = ((remainder == 0) & (digits[0] >= 2)) | (F.size(digits) == _USUAL_CARD_DIGITS)
         return F.when(is_card, _fill(written, r"\d", moved))
 
     return let(_digits(written), move)

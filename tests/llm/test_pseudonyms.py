@@ -39,6 +39,7 @@ VALUES = {
     "4111111111111111": lambda new: new[:2] == "41" and len(new) == 16 and not luhn_remainder(new),
     "3782 822463 10005": lambda new: re.match(r"37\d\d \d{6} ", new) and not luhn_remainder(new),
     "4111-1111-1111-1114": lambda new: len(new) == 19 and luhn_remainder(new) == 3,
+    "9999999999999999": lambda new: new[:2] == "99" and luhn_remainder(new) == 4,
     "DE89 3704 0044 0532 0130 00": lambda new: is_iban(new) and len(new) == 27,
     "GB82WEST12345698765432": lambda new: is_iban(new) and new[4:8].isalpha(),
     "+1 (212) 555-0142": looks_like(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
@@ -57,7 +58,7 @@ NOT_PERSONAL = [
     "version 2.0.1, 1.2.3.4.5, 300.1.1.1 and 010.1.1.1",
     "2023-02-29, 13/13/2020, 1850-01-01 and 31 April 2001",
     "666-12-3456, 900-12-3456 and 123-00-4567",
-    "order 9999999999999999 at 1700000000000, or DE00370400440532013000",
+    "order 999999999999999 at 1700000000000, or DE00370400440532013000",
     "a4111111111111111 and @handle, 50% of 1,000",
 ]
 
