@@ -15,10 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from riskgrove.functions.arrays import let
 from riskgrove.llm.expressions import whole_text
 from riskgrove.llm.kernels.blocks import map_texts
 from riskgrove.llm.kernels.pre_tokens import BLOCK_BYTES, ID_BYTES, token_encoder
@@ -67,14 +68,16 @@ def cut_documents(
     )
     longest = tiers.windows[-1]
     tokens = (F.length("ids") / ID_BYTES).cast("bigint")
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.length("ids"), F.lit(longest * ID_BYTES)),
-        lambda first_byte: F.substring("ids", first_byte, longest * ID_BYTES),
-    )
+    piece_bytes = F.lit(longest * ID_BYTES)
+
+    def cut(whole: Column) -> Column:
+        first_bytes = F.sequence(F.lit(1), F.length(whole), piece_bytes)
+        return F.transform(first_bytes, lambda first: F.substring(whole, first, piece_bytes))
+
     return (
         docs.select("doc_id", ids.alias("ids"))
         .withColumn("doc_tokens", tokens)
-        .select("doc_id", "doc_tokens", F.posexplode(pieces).alias("piece_no", "ids"))
+        .select("doc_id", "doc_tokens", F.posexplode(let(F.col("ids"), cut)).alias("piece_no", "ids"))
         .select(
             "doc_id",
             (F.col("piece_no").cast("bigint") * longest).alias("start"),
