@@ -8,8 +8,8 @@ template. Each host's paths form a tree, which is generalised from the root down
 * siblings whose labels do not differ significantly are merged into ``{clean}`` or ``{suspect}``.
 
 Merged branches pool their subtrees. A template is rejected if its smoothed share of bad labels
-is high. Pages are counted by path before the tree is grown, and every join back is salted or a
-checked broadcast, so a host with a third of all pages never meets in one task.
+is high. Pages are counted by path before the tree is grown, and every join back salts its common
+keys, so a host with a third of all pages never meets in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.llm.expressions import whole_text
-from riskgrove.operators.joins import join_skewed, join_small
+from riskgrove.operators.joins import join_skewed
 from riskgrove.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -141,7 +141,7 @@ def _purities(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     shapes = shapes.withColumn("node", F.xxhash64("host", "template"))
     purity = (F.col("bad") + tree.prior_labels / 2) / (F.col("labelled") + tree.prior_labels)
     purities = _totals(shapes, "node").select("node", purity.alias("purity"))
-    return join_small(shapes, purities, ["node"], "inner").select("shape", "template", "purity")
+    return join_skewed(shapes, purities, ["node"], "inner").select("shape", "template", "purity")
 
 
 def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
@@ -153,7 +153,7 @@ def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
     merges = _merges(materialize(branches.where(F.col("pages") >= tree.min_pages)), tree)
     step = F.when(F.col("is_common"), F.coalesce("merged_into", segment)).otherwise("*")
     return (
-        join_small(shapes, merges, ["branch"], "left")
+        join_skewed(shapes, merges, ["branch"], "left")
         .withColumn("template", F.concat_ws("/", "template", F.when(segment.isNotNull(), step)))
         .drop("node", "branch", "is_common", "merged_into")
     )
@@ -177,7 +177,7 @@ def _merges(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     difference = bad / labelled - (F.col("all_bad") - bad) / others
     error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / others))
     is_similar = F.when(others > 0, F.abs(difference) <= tree.max_z * error)
-    return join_small(branches, cohorts, ["node", "cohort"], "left").select(
+    return join_skewed(branches, cohorts, ["node", "cohort"], "left").select(
         "branch",
         F.lit(True).alias("is_common"),
         F.when(is_similar, F.col("cohort")).alias("merged_into"),
