@@ -19,7 +19,7 @@ from riskgrove.functions.csv_cells import (
 )
 from riskgrove.functions.numbers import fit_to_type
 from riskgrove.operators.reshaping import at_place
-from riskgrove.spec import FeatureSpec, Field
+from riskgrove.spec import RESERVED_NAMES, FeatureSpec, Field
 
 STANDARD, DIFFERS, REFUSED = "standard", "differs", "refused"
 
@@ -51,8 +51,17 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def header_names(header: Column) -> Column:
-    return F.transform(split_cells(header), cell_text)
+def header_names(header: Column, fields: Sequence[Field]) -> Column:
+    """A header's names. An inferred spec knows a reserved one such as ``label`` by a stand-in."""
+
+    def name(cell: Column) -> Column:
+        heading = cell_text(cell)
+        stand_in = F.concat(F.lit("field_"), F.lower(heading))
+        is_renamed = F.lower(heading).isin(*RESERVED_NAMES) & stand_in.isin(wanted)
+        return F.when(is_renamed, stand_in).otherwise(heading)
+
+    wanted = [field.wire_name for field in fields]
+    return F.transform(split_cells(header), name)
 
 
 def describe_headers(headers: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -72,7 +81,7 @@ def describe_headers(headers: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
     orders = F.array_intersect(names, known), F.array_intersect(known, names)
     moved = F.zip_with(*orders, lambda found, usual: F.when(found != usual, found))
-    return headers.withColumn("names", header_names(F.col("line_text"))).withColumns(
+    return headers.withColumn("names", header_names(F.col("line_text"), spec.fields)).withColumns(
         {
             "header_status": status,
             "missing": F.array_except(F.lit(wanted), names),

@@ -77,7 +77,8 @@ def data_lines(raw: DataFrame, fields: Sequence[Field], problem: Column | None =
     does not name the fields in their order is logged.
     """
     lines = _stored(parse_lines(_numbered(raw), fields), problem)
-    is_usual = header_names(F.col("line_text")).eqNullSafe(F.lit([f.wire_name for f in fields]))
+    names = header_names(F.col("line_text"), fields)
+    is_usual = names.eqNullSafe(F.lit([field.wire_name for field in fields]))
     for header in _first_lines(lines).where(~is_usual).select("file_name").take(MAX_LOGGED_HEADERS):
         log.warning("%s has an unusual header, but its columns are taken by position", *header)
     return _without_headers(lines)
