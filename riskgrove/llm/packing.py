@@ -74,10 +74,11 @@ def cut_documents(
         first_bytes = F.sequence(F.lit(1), F.length(whole), piece_bytes)
         return F.transform(first_bytes, lambda first: F.substring(whole, first, piece_bytes))
 
+    pieces = let(F.col("ids"), cut)
     return (
         docs.select("doc_id", ids.alias("ids"))
         .withColumn("doc_tokens", tokens)
-        .select("doc_id", "doc_tokens", F.posexplode(let(F.col("ids"), cut)).alias("piece_no", "ids"))
+        .select("doc_id", "doc_tokens", F.posexplode(pieces).alias("piece_no", "ids"))
         .select(
             "doc_id",
             (F.col("piece_no").cast("bigint") * longest).alias("start"),
