@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.llm.expressions import let, whole_text
+from riskgrove.functions.arrays import let
+from riskgrove.llm.expressions import whole_text
 from riskgrove.operators.joins import join_skewed
 from riskgrove.sources.scratch import materialize
 
@@ -67,15 +68,15 @@ def fingerprint_documents(
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("row"),
         _distinct_terms().alias("terms"),
     )
-    terms = terms.withColumn("all_terms", F.xxhash64(F.sort_array("terms"))).select(
-        "doc_id", "text_hash", "all_terms", "row", F.posexplode_outer("terms").alias("place", "term")
-    )
+    same_text = ("text_hash", "doc_id", "all_terms")
+    terms = terms.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
+    terms = terms.select(*same_text, "row", F.posexplode_outer("terms").alias("place", "term"))
     # The first term of a row carries the row, whether or not it is in the lexicon.
     is_first = F.zeroifnull("place") == 0
     gathered = (
         _with_codes(terms, lexicon)
         .where(is_first | F.col("code").isNotNull())
-        .groupBy("text_hash", "doc_id", "all_terms")
+        .groupBy(*same_text)
         .agg(
             F.collect_list(F.when(is_first, F.col("row"))).alias("rows"),
             F.sort_array(F.collect_set("code")).alias("codes"),
@@ -111,14 +112,17 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _distinct_terms() -> Column:
-    """Hashes of the text's distinct lower-cased runs of letters, marks and digits."""
+    """32-bit hashes of the text's distinct lower-cased runs of letters, marks and digits.
+
+    So few bits halve the shuffles, and are plenty to tell a lexicon's terms from all others.
+    """
     terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+    return F.array_distinct(F.transform(terms, lambda term: F.hash(term)))
 
 
 def _with_codes(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Give lexicon terms a 32-bit ``code``, which halves what a document has to shuffle."""
-    coded = lexicon.select("term", F.hash("term").alias("code"))
+    """Repeat a ``term`` as ``code`` if it is in the lexicon."""
+    coded = lexicon.select("term", F.col("term").alias("code"))
     if lexicon.count() > MAX_BROADCAST_TERMS:
         return join_skewed(terms, coded, ["term"], "left")
     return terms.join(F.broadcast(coded), "term", "left")
