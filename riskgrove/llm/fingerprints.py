@@ -26,7 +26,7 @@ from riskgrove.sources.scratch import materialize
 MAX_BROADCAST_TERMS = 2_000_000
 
 _SUBSETS_PER_HALVING = 6
-_HALVINGS = 9
+_HALVINGS = 12
 
 
 @dataclass(frozen=True)
