@@ -67,11 +67,6 @@ class LiveTable:
         rows = self.merge(self._read(absorbed).unionByName(changes))
         self._add(rows, batch_name, parts, absorbed)
 
-    def replace(self, rows: DataFrame, batch_name: str) -> None:
-        """Make a batch's rows the whole table."""
-        parts = self._current_parts()
-        self._add(rows, batch_name, parts, absorbed=parts)
-
     def _merge_from(self, number: int) -> int:
         if self.merge_every == 1:
             return 0

@@ -6,7 +6,7 @@ is bounded by other means: by the partitions, the hours, the results kept or the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +151,8 @@ class HourlyQuality:
             "hour_start timestamp, result_count bigint, mean_probability double, "
             "tp bigint, fp bigint, fn bigint, tn bigint, unlabelled bigint"
         )
-        self._table = LiveTable(spark, path, schema)
+        merge = _latest_by("result_count", ["hour_start"])
+        self._table = LiveTable(spark, path, schema, merge, merge_every=8)
 
     def start(self, source: Topic, run: Run, spec: FeatureSpec) -> StreamingQuery:
         messages = source.read_stream(self._table.spark, run.checkpoint)
@@ -170,7 +171,8 @@ class MessageCounts:
             "topic_name string, partition_id bigint, message_count bigint, corrupt_count bigint, "
             "first_offset bigint, last_offset bigint, last_sent_at timestamp"
         )
-        self._table = LiveTable(spark, path, schema)
+        merge = _latest_by("message_count", ["topic_name", "partition_id"])
+        self._table = LiveTable(spark, path, schema, merge)
 
     def start(self, topics: Mapping[str, Topic], run: Run) -> StreamingQuery:
         spark = self._table.spark
@@ -192,13 +194,23 @@ class MessageCounts:
         return self._table.read()
 
 
+def _latest_by(count: str, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Of several versions of a running aggregate, the latest is the one that has counted most."""
+
+    def merge(versions: DataFrame) -> DataFrame:
+        values = F.struct(*versions.drop(*keys).columns)
+        return versions.groupBy(keys).agg(F.max_by(values, count).alias("v")).select(*keys, "v.*")
+
+    return merge
+
+
 def _publish_aggregate(aggregate: DataFrame, table: LiveTable, run: Run) -> StreamingQuery:
-    """Keep a small streaming aggregate in Spark's state and write all of it after each batch."""
+    """Keep a streaming aggregate in Spark's state and write the groups that each batch changed."""
 
     def publish(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             # Spark saves its state only if the batch is computed, even when the table has it.
             rows.count()
-            table.replace(rows.coalesce(1), batch.name)
+            table.apply(rows, batch.name)
 
-    return run.each_batch(aggregate, publish, mode="complete")
+    return run.each_batch(aggregate, publish, mode="update")
