@@ -35,6 +35,9 @@ def map_texts(
         work = None
         for texts in batches:
             work = work or prepare()
-            yield pa.concat_arrays([work(texts[rows]) for rows in text_blocks(texts, block_bytes)])
+            yield from (work(texts[rows]) for rows in text_blocks(texts, block_bytes))
+        # The worker process lives on, and its next task may be another operator's.
+        work = texts = None
+        pa.default_memory_pool().release_unused()
 
     return by_blocks(text)

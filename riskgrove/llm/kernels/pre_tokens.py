@@ -15,13 +15,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 BLOCK_BYTES = 1 << 21
 ID_BYTES = 4
 
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_LENGTH = 48
+_MAX_REMEMBERED_BYTES = 24 << 20
 
 # Tokenizer steps under which the cuts below are pre-token borders.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -88,7 +88,7 @@ class Chunker:
         doubtful = [*_WIDE_SPACE_LEADS, *(special[0] for special in self._specials)]
         self._takes_space = (byte > 32) & ~np.isin(byte, doubtful)
 
-    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct chunks, all chunks as places among those, and each text's first chunk."""
         encoded = texts.cast(pa.large_binary()).to_pylist()
         joined, borders = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
@@ -97,8 +97,7 @@ class Chunker:
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(joined)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        return distinct, chunks.indices.to_numpy(), np.searchsorted(cuts, borders)
+        return chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, borders)
 
     def pre_tokens(self, chunk: str) -> list[str] | None:
         """A chunk's pre-tokens as the vocabulary spells them; None if it has a special token."""
@@ -141,20 +140,30 @@ class Chunker:
         return is_cut
 
 
-class _Remembered(dict):
-    """The results of a function of short chunks, forgotten when they become too many."""
+class _Remembered:
+    """A function's results for the chunks seen so far, forgotten when they take too much room.
 
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
+    They are held as two Arrow arrays, which take a sixth of the memory of a ``dict``.
+    """
+
+    def __init__(self, compute: Callable[[str], object], result_type: pa.DataType):
         self._compute = compute
+        self._nothing = pa.array([], pa.large_string()), pa.array([], result_type)
+        self._known = self._nothing
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        chunks, results = self._known
+        found = pc.index_in(chunks, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
 
-    def __missing__(self, chunk: str) -> object:
-        result = self._compute(chunk)
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        if len(chunk) <= _MAX_REMEMBERED_LENGTH:
-            self[chunk] = result
-        return result
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(chunks) + np.arange(len(new))
+        computed = pa.array([*map(self._compute, new.to_numpy(zero_copy_only=False))], results.type)
+        chunks, results = pa.concat_arrays([chunks, new]), pa.concat_arrays([results, computed])
+        has_room = chunks.nbytes + results.nbytes <= _MAX_REMEMBERED_BYTES
+        self._known = (chunks, results) if has_room else self._nothing
+        return results.take(places)
 
 
 def token_counter(definition: str, whole_tokens: frozenset[str]) -> Callable[[pa.Array], pa.Array]:
@@ -167,11 +176,11 @@ def token_counter(definition: str, whole_tokens: frozenset[str]) -> Callable[[pa
             return len(tokenizer.encode(chunk, add_special_tokens=False))
         return sum([1 if part in whole_tokens else len(merge(part)) for part in pre_tokens])
 
-    counts = _Remembered(count_chunk)
+    counts = _Remembered(count_chunk, pa.int64())
 
     def count(texts: pa.Array) -> pa.Array:
         distinct, chunks, first_chunk = chunker.cut(texts)
-        per_chunk = np.fromiter(map(counts.__getitem__, distinct), np.int64)[chunks]
+        per_chunk = counts(distinct).to_numpy()[chunks]
         return pa.array(np.diff(np.concatenate([[0], np.cumsum(per_chunk)])[first_chunk]))
 
     return count
@@ -187,11 +196,12 @@ def token_encoder(definition: str, end_id: int) -> Callable[[pa.Array], pa.Array
             return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         return array("I", [token.id for part in pre_tokens for token in merge(part)]).tobytes()
 
-    ids, ending = _Remembered(encode_chunk), end_id.to_bytes(ID_BYTES, "little")
+    ids = _Remembered(encode_chunk, pa.binary())
+    ending = pa.array([end_id.to_bytes(ID_BYTES, "little")])
 
     def encode(texts: pa.Array) -> pa.Array:
         distinct, chunks, first_chunk = chunker.cut(texts)
-        known = pa.array([*map(ids.__getitem__, distinct), ending], pa.binary())
+        known = pa.concat_arrays([ids(distinct), ending])
         _, offsets, data = known.take(np.insert(chunks, first_chunk[1:], len(distinct))).buffers()
         borders = np.frombuffer(offsets, np.int32)[first_chunk + np.arange(len(first_chunk))]
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(borders), data])

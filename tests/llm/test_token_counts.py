@@ -52,14 +52,15 @@ def test_chunks_give_the_ids_and_counts_of_the_library(name, texts):
 
 
 def test_an_entry_that_its_own_merges_miss_is_no_whole_token(monkeypatch):
-    monkeypatch.setattr(pre_tokens, "_MAX_REMEMBERED", 1)
+    monkeypatch.setattr(pre_tokens, "_MAX_REMEMBERED_BYTES", 1)
     entries = {entry: number for number, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(entries, [("a", "b"), ("b", "c"), ("a", "bc")]))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     definition = tokenizer.to_str()
     assert whole_tokens(definition) == {"a", "b", "c", "ab", "bc"}
     count = pre_tokens.token_counter(definition, whole_tokens(definition))
-    assert count(pa.array(["abc", "ab bc", "abc"])).to_pylist() == [2, 2, 2]
+    for _ in range(2):
+        assert count(pa.array(["abc", "ab bc", "abc"])).to_pylist() == [2, 2, 2]
 
 
 def test_an_unfamiliar_tokenizer_is_given_whole_texts():
