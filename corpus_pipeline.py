@@ -26,19 +26,30 @@ from riskgrove.session import build_session
 from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import use_all_cores
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Spark's default suits short rows. Of whole documents, each task would hold several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score 0.5 or more under a model of the folder's labelled documents."""
+    _send_small_batches(spark)
     return drop_toxic(use_all_cores(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group; repeated rows are a group too."""
+    _send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item, even a lightly edited one."""
+    _send_small_batches(spark)
     return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,6 +66,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a row's text, with its token ids and its place in a sequence."""
+    _send_small_batches(spark)
     pieces = pack_documents(docs, vocabulary_path(queries.PACKING_VOCABULARY), queries.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
