@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,33 +33,20 @@ _LONG_NAME_OR_STRING = rf'(?s)("){_STRING_CHARACTER}{{10000,}}+(")(?=\s*+:)|({_S
 
 def with_json_columns(
     rows: DataFrame,
-    value: Column,
+    value: str,
     types: Mapping[str, str],
     columns: Callable[[Column], Mapping[str, Column]],
 ) -> DataFrame:
-    """Parse ``value`` and add ``is_object`` and the ``columns`` derived from its fields.
+    """Parse the column ``value``; add ``is_object`` and the ``columns`` derived from its fields.
 
     ``columns`` is given a struct of the top-level fields in ``types``, which is null unless the
     value is exactly one JSON object. A ``double`` field is null unless it holds a JSON number; a
     ``string`` field holds any value but null, as text; a ``variant`` field holds it as it is.
     """
-    text = value.cast("string")
-    # The closing item is only reached if nothing follows the object.
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
-    attempt = F.from_json(
-        F.concat(F.lit(f'{{"{_MARK}":'), listed, F.lit("}")),
-        f"`{_MARK}` array<{_struct_type(types)}>, complaint string",
-        _OPTIONS,
-    )
     found = F.col("_json")
-    items = F.when(found["complaint"].isNull(), found[_MARK]).otherwise(
-        _read_checking_types(listed, types)
-    )
-    is_alone = (F.size(found) == 2) & F.get(found, 1)[_MARK]
-    only_item = F.when(is_alone & ~_has_foreign_infinity(text), F.get(found, 0))
     added = {"is_object": found.isNotNull(), **columns(found)}
     packed = F.array(F.struct(*(column.alias(name) for name, column in added.items())))
-    for step in (attempt, items, only_item, packed):
+    for step in (*_parsing_steps(value, tuple(types.items())), packed):
         rows = rows.withColumn("_json", step)
     # Spark copies a column's expression, parser and all, into every later filter on that column,
     # unless the column comes out of a generator.
@@ -71,6 +59,26 @@ def number_in(variant: Column, kind: Column) -> Column:
     return F.when(is_number, variant.try_cast("double"))
 
 
+@lru_cache(maxsize=64)
+def _parsing_steps(value: str, fields: tuple[tuple[str, str], ...]) -> tuple[Column, ...]:
+    """Successive values of ``_json``. A stream would otherwise build them anew for every batch."""
+    types, found = dict(fields), F.col("_json")
+    text = F.col(value).cast("string")
+    # The closing item is only reached if nothing follows the object.
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":true}}]'))
+    attempt = F.from_json(
+        F.concat(F.lit(f'{{"{_MARK}":'), listed, F.lit("}")),
+        f"`{_MARK}` array<{_struct_type(types)}>, complaint string",
+        _OPTIONS,
+    )
+    items = F.when(found["complaint"].isNull(), found[_MARK]).otherwise(
+        _read_checking_types(listed, types)
+    )
+    is_alone = (F.size(found) == 2) & F.get(found, 1)[_MARK]
+    only_item = F.when(is_alone & ~_has_foreign_infinity(text), F.get(found, 0))
+    return attempt, items, only_item
+
+
 def _struct_type(types: Mapping[str, str]) -> str:
     fields = {**types, _MARK: "boolean"}
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"

@@ -41,7 +41,7 @@ def decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     def typed(found: Column) -> dict[str, Column]:
         return {field.name: fit_to_type(found[field.wire_name], field.type) for field in fields}
 
-    parsed = with_json_columns(messages, F.col("msg_value"), types, typed)
+    parsed = with_json_columns(messages, "msg_value", types, typed)
     return parsed.withColumn("is_corrupt", ~F.col("is_object")).drop("is_object")
 
 

@@ -135,7 +135,7 @@ def audit_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     names = [field.wire_name for field in fields]
     parsed = with_json_columns(
         messages,
-        F.col("msg_value"),
+        "msg_value",
         dict.fromkeys(names, "variant"),
         lambda found: {"values": F.array(*(found[name] for name in names))},
     )

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrove.operators.joins import join_small
 from riskgrove.operators.messages import INPUT_POSITION, POSITION
 from riskgrove.operators.offsets import unread_messages
 from riskgrove.sources import files
@@ -25,10 +25,13 @@ BATCH_MESSAGES_PER_CORE = 2_000_000
 
 _KAFKA_ADDRESS = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<name>[\w.-]+)")
 
-# monotonically_increasing_id() keeps a row's place within its task in this many low bits.
-_PLACE_BITS = 33
+# A delivery is written by so few tasks that they times the partitions stay within this.
+_MAX_RUNS = 200_000
 _ALL_FILES = 2**31 - 1
 
+# Some messages of one partition: its number, the offset after the last of them, and their count.
+_Stretch = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -131,13 +134,11 @@ class FolderTopic:
             last = folder.newest() or Delivery(-1, "", self.partitions, {})
             ends = _ends_in(folder, last)
             with scratch_scope(spark), folder.staging() as staged:
-                is_copy = "msg_offset" in messages.columns
-                placed = messages if is_copy else _at_next_offsets(messages, last.partitions, ends)
-                placed.select(columns).write.parquet(staged)
-                written = _partition_ends(files.read_parts(spark, staged, MESSAGE_SCHEMA)).collect()
-                ends = _furthest(ends, written)
-                if folder.publish(staged, Delivery(last.number + 1, name, last.partitions, ends)):
-                    return sum(row.messages for row in written)
+                rows, added = _placed(messages, last.partitions, ends)
+                rows.select(columns).write.parquet(staged)
+                after = Delivery(last.number + 1, name, last.partitions, _furthest(ends, added))
+                if folder.publish(staged, after):
+                    return sum(count for _, _, count in added)
         return 0
 
 
@@ -146,8 +147,8 @@ def _partition_ends(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition_id").agg(end, F.count("*").alias("messages"))
 
 
-def _furthest(ends: dict[int, int], found: list[Row]) -> dict[int, int]:
-    return ends | {number: max(end, ends.get(number, end)) for number, end, _ in found}
+def _furthest(ends: dict[int, int], added: list[_Stretch]) -> dict[int, int]:
+    return ends | {number: max(end, ends.get(number, end)) for number, end, _ in sorted(added)}
 
 
 def _ends_in(folder: DeliveryFolder, last: Delivery | None) -> dict[int, int]:
@@ -159,30 +160,33 @@ def _ends_in(folder: DeliveryFolder, last: Delivery | None) -> dict[int, int]:
     return ends
 
 
-def _at_next_offsets(messages: DataFrame, partitions: int, ends: dict[int, int]) -> DataFrame:
-    """Number the messages of each partition without shuffling them, however hot a key is.
+def _placed(
+    messages: DataFrame, partitions: int, ends: dict[int, int]
+) -> tuple[DataFrame, list[_Stretch]]:
+    """The messages with their positions, and the stretches that they add to the partitions.
 
-    Every task sorts its own messages into one run per partition, and only the lengths of those
-    runs are added up.
+    Nothing is shuffled, however hot a key is: every task sorts its own messages into one run per
+    partition, and only the lengths of those runs are added up.
     """
+    if "msg_offset" in messages.columns:
+        return messages, _partition_ends(messages).collect()
     partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(partitions))
     order = [name for name in INPUT_POSITION if name in messages.columns]
-    stored = materialize(
+    in_runs = materialize(
         messages.withColumn("partition_id", partition)
+        .coalesce(max(1, _MAX_RUNS // partitions))
         .sortWithinPartitions("partition_id", *order)
-        .withColumn("place", F.monotonically_increasing_id())
-    ).withColumn("task", F.shiftright("place", _PLACE_BITS))
-
-    run = ["partition_id", "task"]
-    end = F.lit([ends.get(number, 0) for number in range(partitions)])[F.col("partition_id")]
-    reached = F.sum("length").over(Window.partitionBy("partition_id").orderBy("task"))
-    shifts = (
-        stored.groupBy(run)
-        .agg(F.count("*").alias("length"), F.min("place").alias("first"))
-        .select(*run, (end + reached - F.col("length") - F.col("first")).alias("shift"))
+        .withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    shifted = join_small(stored, shifts, run, "inner")
-    return shifted.withColumn("msg_offset", F.col("place") + F.col("shift"))
+    run, reached, shifts, added = ["partition_id", "task"], Counter(ends), [], []
+    runs = in_runs.groupBy(run).agg(F.min("place"), F.count("*")).collect()
+    for number, task, first_place, length in sorted(runs):
+        shifts.append((number, task, reached[number] - first_place))
+        reached[number] += length
+        added.append((number, reached[number], length))
+    schema = "partition_id bigint, task int, shift bigint"
+    shifted = in_runs.join(F.broadcast(local_table(in_runs.sparkSession, schema, shifts)), run)
+    return shifted.withColumn("msg_offset", F.col("place") + F.col("shift")), added
 
 
 @dataclass(frozen=True)
