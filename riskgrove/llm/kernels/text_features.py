@@ -16,7 +16,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _PRESENCE = 0.25
 _TYPICAL_GAP = 50
 
-VALUES_PER_FEATURE = 2
+VALUES_PER_FEATURE = 3
 VECTOR_TYPE = "array<struct<column: bigint, value: double>>"
 
 
@@ -47,7 +47,10 @@ def feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class Vectorizer:
-    """Gives each known feature of a text two values: that it occurs, and how densely."""
+    """Gives each known feature of a text three values: that it occurs, how densely and how often.
+
+    The last is 0 for a single occurrence, which may be chance, and does not fade in a long text.
+    """
 
     def __init__(self, features: np.ndarray):
         self._cutter, self._index, self._count = WordCutter(), HashIndex(features), len(features)
@@ -71,5 +74,5 @@ class Vectorizer:
         text_no, feature = np.divmod(cells, self._count)
         density = counts / (counts + np.diff(words.first_word)[text_no] / _TYPICAL_GAP)
         columns = VALUES_PER_FEATURE * feature[:, None] + np.arange(VALUES_PER_FEATURE)
-        values = np.column_stack([np.full(len(cells), _PRESENCE), density])
+        values = np.column_stack([np.full(len(cells), _PRESENCE), density, 1 - 1 / counts])
         return np.repeat(text_no, VALUES_PER_FEATURE), columns.ravel(), values.ravel()

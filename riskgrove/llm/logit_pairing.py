@@ -1,4 +1,4 @@
-"""Sparse logistic regression that is penalised for scoring paired examples differently."""
+"""Logistic regression that is penalised for scoring paired examples differently."""
 
 from __future__ import annotations
 
@@ -39,19 +39,19 @@ class SparseRows:
 
 
 def fit_paired_logistic(
-    examples: SparseRows, labels: np.ndarray, changes: SparseRows, pairing: float, sparsity: float
+    examples: SparseRows, labels: np.ndarray, changes: SparseRows, pairing: float, ridge: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the log loss plus two penalties (Garg et al., 2019).
 
     Each row of ``changes`` is an example minus its counterfactual and costs ``pairing`` times the
-    square of the change in the logit. Each weight costs ``sparsity`` times its size. Weights are
-    never negative, or two of them could cancel on the pairs and still tell groups apart elsewhere.
-    The solver is accelerated projected gradient descent, with steps that cannot overshoot.
+    square of the change in the logit. Each weight costs half its square times its own ``ridge``.
+    Weights are never negative, or two could cancel on the pairs and still tell groups apart
+    elsewhere. The solver is accelerated projected gradient descent that cannot overshoot.
     """
     ones = np.ones(examples.shape[1])
     sizes = SparseRows(changes.row, changes.column, np.abs(changes.value), changes.shape)
     row_sums = examples.times(ones) + 1
-    curvature = examples.transposed_times(row_sums) / 4
+    curvature = examples.transposed_times(row_sums) / 4 + ridge
     curvature = curvature + 2 * pairing * sizes.transposed_times(sizes.times(ones))
     step = 1 / np.maximum(np.append(curvature, row_sums.sum() / 4), 1e-9)
     lowest = np.append(0 * ones, -np.inf)
@@ -60,8 +60,8 @@ def fit_paired_logistic(
     for number in range(_STEPS):
         weights, bias = ahead[:-1], ahead[-1]
         errors = (1 + np.tanh((examples.times(weights) + bias) / 2)) / 2 - labels
-        slope = examples.transposed_times(errors)
+        slope = examples.transposed_times(errors) + ridge * weights
         slope = slope + 2 * pairing * changes.transposed_times(changes.times(weights))
-        moved = np.maximum(ahead - step * np.append(slope + sparsity, errors.sum()), lowest)
+        moved = np.maximum(ahead - step * np.append(slope, errors.sum()), lowest)
         current, ahead = moved, moved + number / (number + 3) * (moved - current)
     return current[:-1], float(current[-1])

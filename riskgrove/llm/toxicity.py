@@ -49,16 +49,23 @@ IDENTITY_TERMS = (
 
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# Smoothing can take a ratio down to 1 when one class has very few texts.
+_LEAST_LOG_RATIO = 0.1
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the labelled texts, and likewise the sentence pairs, that are used."""
+    """``max_rows`` bounds the labelled texts, and likewise the sentence pairs, that are used.
+
+    ``pairing`` weighs the counterfactual penalty. ``shrinkage`` weighs one on squared weights,
+    which shares the weight among insults that occur together, so that each also counts alone. It
+    is lighter for features that are more specific to toxic texts (Wang and Manning, 2012).
+    """
 
     max_rows: int = 20_000
     max_features: int = 1_000
     pairing: float = 1.0
-    sparsity: float = 0.05
+    shrinkage: float = 0.16
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -93,7 +100,7 @@ def train_toxicity(
         .groupBy(whole_text().alias("text"))
         .agg(F.max("toxic").alias("toxic"))
     )
-    features = _telling_features(examples, training.max_features)
+    features, log_ratios = _telling_features(examples, training.max_features)
 
     def vector(name: str) -> Column:
         return map_texts(F.col(name), lambda: Vectorizer(features).vectors, VECTOR_TYPE).alias(name)
@@ -107,7 +114,7 @@ def train_toxicity(
         rows["toxic"].to_numpy(),
         matrix(pairs["sentence"]) - matrix(pairs["swapped"]),
         training.pairing,
-        training.sparsity,
+        np.repeat(training.shrinkage / log_ratios**2, VALUES_PER_FEATURE),
     )
     return ToxicityModel(features, weights, bias if len(rows) else -np.inf)
 
@@ -155,8 +162,11 @@ def _draw(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
-def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The sorted hashes of the features that a G-test ties most firmly to toxic texts."""
+def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that a G-test ties most firmly to toxic texts.
+
+    With each comes the log of how much likelier a toxic text is to have it than a clean one.
+    """
     total, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     texts, toxic = F.col("texts"), F.col("toxic")
 
@@ -170,6 +180,9 @@ def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
         + cell(all_toxic - toxic, total - texts, all_toxic)
         + cell(total - all_toxic - texts + toxic, total - texts, total - all_toxic)
     )
+    in_toxic = (toxic + 0.5) / (all_toxic + 1)
+    in_clean = (texts - toxic + 0.5) / (total - all_toxic + 1)
+    log_ratio = F.greatest(F.log(in_toxic / in_clean), F.lit(_LEAST_LOG_RATIO))
     chosen = (
         examples.mapInArrow(feature_counts, "feature bigint, texts bigint, toxic bigint")
         .groupBy("feature")
@@ -177,5 +190,9 @@ def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
         .where((toxic * total > texts * all_toxic) & (statistic >= _SIGNIFICANT))
         .orderBy(statistic.desc(), "feature")
         .limit(count)
+        .select("feature", log_ratio.alias("log_ratio"))
+        .toArrow()
     )
-    return np.sort(chosen.toArrow()["feature"].to_numpy().view(np.uint64))
+    features = chosen["feature"].to_numpy().view(np.uint64)
+    order = np.argsort(features)
+    return features[order], chosen["log_ratio"].to_numpy()[order]

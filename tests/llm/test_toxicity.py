@@ -58,6 +58,13 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(spark, biased, model)
     assert min(paired[2:]) > 0.9
 
 
+def test_insults_are_not_diluted_by_a_long_text(spark, model):
+    padding = made_up.prose(20_000)
+    insults = " ".join(f"They are {word[::-1]}." for word in ("idiots", "morons", "vermin"))
+    clean, toxic = scores_of(spark, model, [padding, f"{padding} {insults}"])
+    assert clean < 0.5 < toxic
+
+
 def test_a_counterfactual_swaps_every_group_for_another_of_its_kind(spark):
     docs = made_up.numbered(spark, ["No group here. Two Muslim women sang! Womanhood.", None])
     ((sentence, swapped),) = counterfactual_pairs(docs, IDENTITY_TERMS).collect()
@@ -79,7 +86,7 @@ def test_held_out_sample_documents_are_ranked_and_classed_well(spark, data_root)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     assert pairwise_auc((row.score, row.toxic) for row in rows) > 0.93
-    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
+    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.01
 
 
