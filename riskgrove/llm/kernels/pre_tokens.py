@@ -166,15 +166,23 @@ class _Remembered:
         return results.take(places)
 
 
-def token_counter(definition: str, whole_tokens: frozenset[str]) -> Callable[[pa.Array], pa.Array]:
-    """Counts 1 for each pre-token among ``whole_tokens``, and merges only the others."""
+def whole_tokens(definition: str) -> frozenset[str]:
+    """The vocabulary strings that the tokenizer's own merges turn into exactly that one token."""
+    tokenizer = load_tokenizer(definition)
+    merge = tokenizer.model.tokenize
+    entries = tokenizer.get_vocab(with_added_tokens=False).items()
+    return frozenset(entry for entry, number in entries if [t.id for t in merge(entry)] == [number])
+
+
+def token_counter(definition: str, whole: frozenset[str]) -> Callable[[pa.Array], pa.Array]:
+    """Counts 1 for each pre-token among the ``whole`` tokens, and merges only the others."""
     tokenizer = load_tokenizer(definition)
     chunker, merge = Chunker(tokenizer), tokenizer.model.tokenize
 
     def count_chunk(chunk: str) -> int:
         if (pre_tokens := chunker.pre_tokens(chunk)) is None:
             return len(tokenizer.encode(chunk, add_special_tokens=False))
-        return sum([1 if part in whole_tokens else len(merge(part)) for part in pre_tokens])
+        return sum([1 if part in whole else len(merge(part)) for part in pre_tokens])
 
     counts = _Remembered(count_chunk, pa.int64())
 

@@ -22,9 +22,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from riskgrove.functions.arrays import let
 from riskgrove.llm.expressions import whole_text
 from riskgrove.llm.kernels.blocks import map_texts
-from riskgrove.llm.kernels.pre_tokens import BLOCK_BYTES, ID_BYTES, token_encoder
+from riskgrove.llm.kernels.pre_tokens import BLOCK_BYTES, ID_BYTES
 from riskgrove.llm.kernels.windows import PLACEMENT_COLUMNS, place_shard
-from riskgrove.llm.vocabularies import read_definition
+from riskgrove.llm.vocabularies import kernels_for, read_definition
 
 SHARD_TEXT_BYTES = 12 << 20
 
@@ -62,10 +62,10 @@ def cut_documents(
     holds little-endian unsigned 32-bit numbers. A long text becomes as many pieces as it needs.
     Every row is a document of its own, whatever its id, and other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
-    ids = map_texts(
-        whole_text(), lambda: token_encoder(definition.value, end_id), "binary", BLOCK_BYTES
-    )
+    definition = read_definition(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = kernels_for(definition).token_encoder
+    ids = map_texts(whole_text(), lambda: encoder(shared.value, end_id), "binary", BLOCK_BYTES)
     longest = tiers.windows[-1]
     tokens = (F.length("ids") / ID_BYTES).cast("bigint")
     piece_bytes = F.lit(longest * ID_BYTES)

@@ -14,29 +14,27 @@ from pyspark.sql import functions as F
 
 from riskgrove.llm.expressions import whole_text
 from riskgrove.llm.kernels.blocks import map_texts
-from riskgrove.llm.kernels.pre_tokens import BLOCK_BYTES, load_tokenizer, token_counter
-from riskgrove.llm.vocabularies import read_definition
+from riskgrove.llm.kernels.pre_tokens import BLOCK_BYTES
+from riskgrove.llm.vocabularies import kernels_for, read_definition
 
 
 @lru_cache(maxsize=4)
-def whole_tokens(definition: str) -> frozenset[str]:
+def whole_tokens(definition: str | bytes) -> frozenset[str]:
     """The vocabulary strings that the tokenizer's own merges turn into exactly that one token."""
-    tokenizer = load_tokenizer(definition)
-    merge = tokenizer.model.tokenize
-    entries = tokenizer.get_vocab(with_added_tokens=False).items()
-    return frozenset(entry for entry, number in entries if [t.id for t in merge(entry)] == [number])
+    return kernels_for(definition).whole_tokens(definition)
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``, replacing columns so named.
 
-    The counts are the library's without added, truncated or padded tokens; the string of a
-    special token inside a text is that one token. Null and empty texts count 0, long texts are
-    counted whole, and every row is counted by itself.
+    The counts are those of ``tokenizers`` for a .json file and of SentencePiece for a .model,
+    without added, truncated or padded tokens. The string of a special token inside a text is one
+    token for the first and ordinary text for the second. Null and empty texts count 0, long texts
+    are counted whole, and every row is counted by itself.
     """
     definition = read_definition(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(definition)))
-    text = whole_text()
+    text, token_counter = whole_text(), kernels_for(definition).token_counter
     tokens = map_texts(text, lambda: token_counter(*shared.value), "bigint", BLOCK_BYTES)
     counted = docs.withColumns({"n_bytes": F.octet_length(text).cast("bigint"), "n_tokens": tokens})
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from types import ModuleType
+
+from riskgrove.llm.kernels import pre_tokens, sentence_pieces
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -13,8 +16,17 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_definition(path: str) -> str:
-    """The text of a ``tokenizers`` JSON file, checked to be small enough to broadcast."""
-    if not path.endswith(".json") or os.path.getsize(path) > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{path} is not a .json tokenizer of at most {MAX_VOCABULARY_BYTES} bytes")
-    return Path(path).read_text(encoding="utf-8")
+def read_definition(path: str) -> str | bytes:
+    """The text of a ``tokenizers`` JSON file, or the bytes of a SentencePiece model.
+
+    Its size is checked, so it can be broadcast.
+    """
+    file = Path(path)
+    if file.suffix not in (".json", ".model") or file.stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is no .json or .model file of up to {MAX_VOCABULARY_BYTES} bytes")
+    return file.read_text(encoding="utf-8") if file.suffix == ".json" else file.read_bytes()
+
+
+def kernels_for(definition: str | bytes) -> ModuleType:
+    """The module whose ``whole_tokens``, ``token_counter`` and ``token_encoder`` can read it."""
+    return pre_tokens if isinstance(definition, str) else sentence_pieces

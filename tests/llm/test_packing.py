@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from riskgrove.llm import packing, queries
@@ -60,6 +61,16 @@ def test_a_step_holds_sequences_of_one_size_and_similar_cost():
     assert balanced_steps(windows, costs, step_tokens=16).tolist() == [1, 0, 2, 1, 0, 2, 3]
 
 
+def test_a_sentencepiece_model_gives_the_ids_of_its_library(spark):
+    path, texts = vocabulary_path("piece_bpe_32k.model"), [None, " <s> 世界", made_up.prose(400)]
+    pieces = packing.pack_documents(made_up.numbered(spark, texts), path, 2, SMALL).collect()
+    found = defaultdict(list)
+    for piece in sorted(pieces):
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    encode = SentencePieceProcessor(model_file=path).encode
+    assert found == {number: [*encode(text or ""), 2] for number, text in enumerate(texts)}
+
+
 def test_the_sample_documents_are_packed_whole_with_little_padding(spark, data_root, ids_of):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

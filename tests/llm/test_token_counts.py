@@ -6,16 +6,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from riskgrove.llm import queries
-from riskgrove.llm.kernels import pre_tokens
+from riskgrove.llm.kernels import pre_tokens, sentence_pieces
 from riskgrove.llm.token_counts import whole_tokens, with_token_counts
 from riskgrove.llm.vocabularies import read_definition, vocabulary_path
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import made_up_texts as made_up
 
 VOCABULARIES = (queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY)
+PIECE_MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [
     *" " * 6,
     *"\n\r\t\x0b\x1c\x85\xa0\u2003\u3000\u200b\x00",
@@ -33,6 +35,13 @@ def coders(name):
     return Tokenizer.from_str(definition), count, pre_tokens.token_encoder(definition, 2)
 
 
+@cache
+def piece_coders():
+    definition = read_definition(vocabulary_path(PIECE_MODEL))
+    count = sentence_pieces.token_counter(definition, whole_tokens(definition))
+    return SentencePieceProcessor(model_proto=definition), count
+
+
 def counts_by_the_library(rows):
     library = coders(queries.COUNTING_VOCABULARY)[0]
     texts = [text or "" for _, text in rows]
@@ -51,6 +60,23 @@ def test_chunks_give_the_ids_and_counts_of_the_library(name, texts):
     assert found == [[*ids, 2] for ids in expected]
 
 
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=6), glue=st.sampled_from(["\u2581", "<s>", " "]))
+def test_words_give_the_counts_of_a_sentencepiece_model(texts, glue):
+    library, count = piece_coders()
+    texts = [*texts, glue.join(texts)]
+    assert count(pa.array(texts)).to_pylist() == [len(library.encode(text)) for text in texts]
+
+
+def test_a_sentencepiece_model_on_odd_rows(spark):
+    path, (library, _) = vocabulary_path(PIECE_MODEL), piece_coders()
+    proven = whole_tokens(read_definition(path))
+    assert "\u2581the" in proven and not proven & {"<s>", "<0x41>"}
+    counted = with_token_counts(made_up.odd_documents(spark), path).collect()
+    expected = [len(library.encode(text or "")) for _, text in made_up.ODD_ROWS]
+    assert [row.n_tokens for row in counted] == expected
+
+
 def test_an_entry_that_its_own_merges_miss_is_no_whole_token(monkeypatch):
     monkeypatch.setattr(pre_tokens, "_MAX_REMEMBERED_BYTES", 1)
     entries = {entry: number for number, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
