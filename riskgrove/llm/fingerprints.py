@@ -65,10 +65,12 @@ def fingerprint_documents(
     terms = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
+        F.spark_partition_id().alias("task"),
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("row"),
         _distinct_terms().alias("terms"),
     )
-    same_text = ("text_hash", "doc_id", "all_terms")
+    # Repeats of a row are gathered task by task, so no group outgrows what one task has read.
+    same_text = ("text_hash", "doc_id", "task", "all_terms")
     terms = terms.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
     terms = terms.select(*same_text, "row", F.posexplode_outer("terms").alias("place", "term"))
     # The first term of a row carries the row, whether or not it is in the lexicon.

@@ -18,7 +18,7 @@ CLASHING_NAMES = """
     row rows terms term code codes place fingerprint text_hash id_hash root bucket mask count
     n_bytes n_tokens over_limit ids start length offset window sequence_id step_id matches
     contaminated n_replaced spans known candidates score predicted toxic margin language lot
-    passage host path rule verdict template segments is_bad _hash _salt
+    passage host path rule verdict template segments is_bad task _hash _salt
 """.split()
 
 

@@ -95,6 +95,13 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     assert by_id(docs.repartition(3), lexicon, BAND) == expected
 
 
+def test_a_row_repeated_in_many_tasks_keeps_its_repeats_and_one_fingerprint(spark, lexicon):
+    docs = made_up.documents(spark, [(None, CORPUS[0])] * 60).repartition(6)
+    signed = fingerprint_documents(docs, lexicon, BAND)
+    counts = Counter(signed.select(fingerprint_text(F.col("fingerprint"))).collect())
+    assert list(counts.values()) == [60]
+
+
 def test_odd_rows(spark, lexicon):
     signed = fingerprint_documents(made_up.odd_documents(spark), lexicon, BAND)
     assert not made_up.runs_python(signed)
