@@ -21,7 +21,7 @@ _OUTPUT_MARK = "_OUTPUT_OF"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it names it."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 

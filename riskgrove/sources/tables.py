@@ -54,13 +54,17 @@ def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ())
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects so few bytes that one task is quicker than several."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < MIN_BYTES_TO_SPREAD
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle, ahead of costly work on each row.
 
     Large inputs have enough partitions and tiny ones are not worth it; neither is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes < MIN_BYTES_TO_SPREAD or 2 * rows.rdd.getNumPartitions() > cores:
+    if is_small(rows) or 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)

@@ -5,13 +5,14 @@ Both kinds give the columns of ``MESSAGE_SCHEMA``, so every job runs on either.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections import Counter
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrove.operators.messages import INPUT_POSITION, POSITION
@@ -19,7 +20,7 @@ from riskgrove.operators.offsets import unread_messages
 from riskgrove.sources import files
 from riskgrove.sources.deliveries import Delivery, DeliveryFolder
 from riskgrove.sources.scratch import materialize, scratch_scope
-from riskgrove.sources.tables import MESSAGE_SCHEMA, local_table
+from riskgrove.sources.tables import MESSAGE_SCHEMA, is_small, local_table
 
 BATCH_MESSAGES_PER_CORE = 2_000_000
 
@@ -127,15 +128,12 @@ class FolderTopic:
         folder = DeliveryFolder(spark, self.path)
         if "sent_at" not in messages.columns:
             messages = messages.withColumn("sent_at", F.current_timestamp())
-        origin = [column for column in INPUT_POSITION if column in messages.columns]
-        columns = [*POSITION, "sent_at", "msg_key", "msg_value", *origin]
         # If another writer publishes first, its offsets are taken and these are given anew.
         while not folder.holds(name):
             last = folder.newest() or Delivery(-1, "", self.partitions, {})
             ends = _ends_in(folder, last)
             with scratch_scope(spark), folder.staging() as staged:
-                rows, added = _placed(messages, last.partitions, ends)
-                rows.select(columns).write.parquet(staged)
+                added = _write_delivery(messages, last.partitions, ends, staged)
                 after = Delivery(last.number + 1, name, last.partitions, _furthest(ends, added))
                 if folder.publish(staged, after):
                     return sum(count for _, _, count in added)
@@ -160,24 +158,44 @@ def _ends_in(folder: DeliveryFolder, last: Delivery | None) -> dict[int, int]:
     return ends
 
 
-def _placed(
-    messages: DataFrame, partitions: int, ends: dict[int, int]
-) -> tuple[DataFrame, list[_Stretch]]:
-    """The messages with their positions, and the stretches that they add to the partitions.
-
-    Nothing is shuffled, however hot a key is: every task sorts its own messages into one run per
-    partition, and only the lengths of those runs are added up.
-    """
+def _write_delivery(
+    messages: DataFrame, partitions: int, ends: dict[int, int], path: str
+) -> list[_Stretch]:
+    """Write the messages with positions; return the stretches that they add to the partitions."""
     if "msg_offset" in messages.columns:
-        return messages, _partition_ends(messages).collect()
+        _write(messages, path)
+        return _partition_ends(messages).collect()
     partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(partitions))
-    order = [name for name in INPUT_POSITION if name in messages.columns]
-    in_runs = materialize(
-        messages.withColumn("partition_id", partition)
-        .coalesce(max(1, _MAX_RUNS // partitions))
-        .sortWithinPartitions("partition_id", *order)
-        .withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    routed = messages.withColumn("partition_id", partition)
+    if is_small(routed):
+        return _write_in_one_task(routed, ends, path)
+    return _write_in_runs(routed.coalesce(max(1, _MAX_RUNS // partitions)), ends, path)
+
+
+def _write_in_one_task(routed: DataFrame, ends: dict[int, int], path: str) -> list[_Stretch]:
+    """Number, count and write a few messages in one job, which keeps a live stream's delay low."""
+    saved_ends = F.from_json(F.lit(json.dumps(ends)), "map<string, bigint>")
+    start = F.zeroifnull(F.try_element_at(saved_ends, F.col("partition_id").cast("string")))
+    in_order = Window.partitionBy("partition_id").orderBy("partition_id", *_origin(routed))
+    count, is_last = F.row_number().over(in_order), F.lead("partition_id").over(in_order).isNull()
+    numbered = routed.coalesce(1).withColumns(
+        {"msg_offset": start + count - 1, "count": count, "is_last": is_last}
     )
+    stretch = F.when(F.col("is_last"), F.array("partition_id", F.col("msg_offset") + 1, "count"))
+    written = Observation()
+    _write(numbered.observe(written, F.to_json(F.collect_list(stretch)).alias("added")), path)
+    return [tuple(added) for added in json.loads(written.get["added"])]
+
+
+def _write_in_runs(routed: DataFrame, ends: dict[int, int], path: str) -> list[_Stretch]:
+    """Number and write any amount of messages without a shuffle, however hot a key is.
+
+    Every task sorts its own messages into one run per partition, and only the lengths of those
+    runs are added up.
+    """
+    places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = routed.sortWithinPartitions("partition_id", *_origin(routed))
+    in_runs = materialize(ordered.withColumns(places))
     run, reached, shifts, added = ["partition_id", "task"], Counter(ends), [], []
     runs = in_runs.groupBy(run).agg(F.min("place"), F.count("*")).collect()
     for number, task, first_place, length in sorted(runs):
@@ -186,7 +204,18 @@ def _placed(
         added.append((number, reached[number], length))
     schema = "partition_id bigint, task int, shift bigint"
     shifted = in_runs.join(F.broadcast(local_table(in_runs.sparkSession, schema, shifts)), run)
-    return shifted.withColumn("msg_offset", F.col("place") + F.col("shift")), added
+    _write(shifted.withColumn("msg_offset", F.col("place") + F.col("shift")), path)
+    return added
+
+
+def _origin(messages: DataFrame) -> list[str]:
+    """The columns that tell which input a prediction answers; other messages have none."""
+    return [name for name in INPUT_POSITION if name in messages.columns]
+
+
+def _write(placed: DataFrame, path: str) -> None:
+    columns = [*POSITION, "sent_at", "msg_key", "msg_value", *_origin(placed)]
+    placed.select(columns).write.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from riskgrove.sources import topics
 from riskgrove.sources.deliveries import DeliveryFolder
 from riskgrove.sources.tables import local_table
 from riskgrove.sources.topics import FolderTopic, KafkaTopic, Subscription, open_topic
@@ -39,6 +40,23 @@ def test_a_folder_topic_continues_its_offsets_and_ignores_a_repeated_delivery(sp
     assert len(homes) == 40 and len({partition for _, partition in homes}) > 4
 
 
+def test_small_and_large_deliveries_are_numbered_alike(spark, tmp_path, monkeypatch):
+    def publish(name):
+        topic = FolderTopic(str(tmp_path / name))
+        for count in (40, 0, 25):
+            origin = "0L AS input_partition_id", "-bigint(string(msg_key)) AS input_offset"
+            assert topic.append(payloads(spark, count, 1).selectExpr("*", *origin)) == count
+        placed = topic.read(spark).select("partition_id", "msg_offset", "msg_key")
+        return sorted(rows_of(placed)), sorted(rows_of(topic.end_offsets(spark)))
+
+    small = publish("small")
+    monkeypatch.setattr(topics, "is_small", lambda rows: False)
+    assert publish("large") == small
+    mixed = FolderTopic(str(tmp_path / "small"))
+    mixed.append(payloads(spark, 35, tasks=7))
+    assert_gapless(mixed.read(spark), 100)
+
+
 def test_publishing_reads_no_old_message_and_keeps_the_first_partitioning(spark, tmp_path):
     FolderTopic(str(tmp_path), partitions=1).append(payloads(spark, 5, tasks=1))
     (old,) = tmp_path.rglob("*.parquet")
