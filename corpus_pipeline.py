@@ -22,47 +22,27 @@ from riskgrove.llm.packing import pack_documents
 from riskgrove.llm.pseudonyms import pseudonymize
 from riskgrove.llm.toxicity import drop_toxic
 from riskgrove.llm.vocabularies import vocabulary_path
+from riskgrove.llm.workers import keep_workers_small
 from riskgrove.session import build_session
 from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import use_all_cores
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-# With these, Arrow, NumPy and malloc hand large freed blocks back to the operating system.
-_WORKER_ENVIRONMENT = {
-    "ARROW_DEFAULT_MEMORY_POOL": "system",
-    "NUMPY_MADVISE_HUGEPAGE": "0",
-    "MALLOC_MMAP_THRESHOLD_": str(4 << 20),
-    "MALLOC_TRIM_THRESHOLD_": str(16 << 20),
-}
-
-
-def _keep_workers_small(spark: SparkSession) -> None:
-    """Bound the memory of Python workers, unless the session has settings of its own for that.
-
-    Spark's batch size suits short rows; of whole documents, each task would hold several copies.
-    And workers outlive their tasks, so what one stage leaves in them adds to the next one's peak.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    for name, value in _WORKER_ENVIRONMENT.items():
-        spark.sparkContext.environment.setdefault(name, value)
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score 0.5 or more under a model of the folder's labelled documents."""
-    _keep_workers_small(spark)
+    keep_workers_small(spark)
     return drop_toxic(use_all_cores(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group; repeated rows are a group too."""
-    _keep_workers_small(spark)
+    keep_workers_small(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item, even a lightly edited one."""
-    _keep_workers_small(spark)
+    keep_workers_small(spark)
     return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -79,7 +59,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a row's text, with its token ids and its place in a sequence."""
-    _keep_workers_small(spark)
+    keep_workers_small(spark)
     pieces = pack_documents(docs, vocabulary_path(queries.PACKING_VOCABULARY), queries.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -17,6 +17,7 @@ from riskgrove.llm.token_counts import with_token_counts
 from riskgrove.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from riskgrove.llm.url_filter import ALLOW, BLOCK, Rule, host_and_path, judge_urls
 from riskgrove.llm.vocabularies import vocabulary_path
+from riskgrove.llm.workers import keep_workers_small
 from riskgrove.operators.joins import join_skewed
 from riskgrove.sources.tables import table_path, use_all_cores
 
@@ -136,6 +137,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, ready for an operator that reads them in Python workers."""
+    keep_workers_small(spark)
     return use_all_cores(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
 
 
