@@ -7,7 +7,8 @@ attention cost are grouped into training steps.
 
 Pieces are dealt by hash to shards of bounded size, which are packed independently after one
 shuffle. The number of shards follows the amount of text, so the result does not depend on the
-cluster or the layout of the input, and a task that is run again gives the same sequences.
+cluster or the layout of the input, and a task that is run again gives the same sequences. Rows
+that share an id, or have none, are spread over the shards too, however many they are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from riskgrove.llm.kernels.blocks import map_texts
 from riskgrove.llm.kernels.pre_tokens import BLOCK_BYTES, ID_BYTES
 from riskgrove.llm.kernels.windows import PLACEMENT_COLUMNS, place_shard
 from riskgrove.llm.vocabularies import kernels_for, read_definition
+from riskgrove.operators.splitting import number_copies
 
 SHARD_TEXT_BYTES = 12 << 20
 
@@ -45,12 +47,20 @@ class Tiers:
             raise ValueError(f"need rising window sizes that all fit into a step: {self}")
 
 
+@dataclass(frozen=True)
+class Shards:
+    """How many shards to pack, and whether rows that share an id would crowd one of them."""
+
+    count: int
+    has_crowded_id: bool
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, tiers: Tiers = Tiers()
 ) -> DataFrame:
     """Tokenize, cut and place the documents; see ``cut_documents`` and ``place_pieces``."""
     pieces = cut_documents(docs, tokenizer_path, end_id, tiers)
-    return place_pieces(pieces, shard_count(docs), tiers)
+    return place_pieces(pieces, plan_shards(docs), tiers)
 
 
 def cut_documents(
@@ -89,12 +99,16 @@ def cut_documents(
     )
 
 
-def shard_count(docs: DataFrame, shard_text_bytes: int = SHARD_TEXT_BYTES) -> int:
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
-    return (total or 0) // shard_text_bytes + 1
+def plan_shards(docs: DataFrame, shard_text_bytes: int = SHARD_TEXT_BYTES) -> Shards:
+    """Enough shards for the texts. An id is crowded if its repeats fill a quarter of one."""
+    size = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    in_repeats = (F.sum(size) - F.max(size)).alias("in_repeats")
+    by_id = docs.groupBy("doc_id").agg(F.sum(size).alias("size"), in_repeats)
+    total, repeated = by_id.agg(F.sum("size"), F.max("in_repeats")).fillna(0).first()
+    return Shards(total // shard_text_bytes + 1, 4 * repeated > shard_text_bytes)
 
 
-def place_pieces(pieces: DataFrame, shards: int, tiers: Tiers = Tiers()) -> DataFrame:
+def place_pieces(pieces: DataFrame, shards: Shards, tiers: Tiers = Tiers()) -> DataFrame:
     """Add ``sequence_id``, ``offset``, ``window`` and ``step_id``, replacing columns so named.
 
     A sequence's pieces lie without gaps from offset 0. Sequences in any but the largest window
@@ -108,9 +122,12 @@ def place_pieces(pieces: DataFrame, shards: int, tiers: Tiers = Tiers()) -> Data
     def place(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return place_shard(key[0].as_py(), rows.drop_columns("sequence_id"), windows, step_tokens)
 
+    # Numbering equal pieces costs another shuffle, so it is left out where ids spread them anyway.
+    distinct = number_copies(pieces) if shards.has_crowded_id else pieces
+    identity = distinct.columns if shards.has_crowded_id else ["doc_id", "start", "doc_tokens"]
     # The shard's number is the leading part of a sequence's id.
-    shard = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(shards))
-    by_shard = pieces.withColumn("sequence_id", shard).groupBy("sequence_id")
+    shard = F.pmod(F.xxhash64(*identity), F.lit(shards.count)).alias("sequence_id")
+    by_shard = distinct.select(*pieces.columns, shard).groupBy("sequence_id")
     return by_shard.applyInArrow(place, StructType([*pieces.schema, *added]))
 
 

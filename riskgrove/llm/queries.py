@@ -74,7 +74,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.cut_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.place_pieces(digests, packing.shard_count(docs))
+    return packing.place_pieces(digests, packing.plan_shards(docs))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

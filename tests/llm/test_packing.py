@@ -92,7 +92,7 @@ def test_the_packing_does_not_depend_on_the_layout(spark, path):
 
     def placed(rows):
         pieces = packing.cut_documents(rows, path, 2, SMALL)
-        shards = packing.shard_count(rows, 30_000)
+        shards = packing.plan_shards(rows, 30_000)
         return sorted(packing.place_pieces(pieces, shards, SMALL).collect())
 
     pieces = placed(docs)
@@ -103,6 +103,24 @@ def test_the_packing_does_not_depend_on_the_layout(spark, path):
     assert max(count * window for (_, window), count in steps.items()) == SMALL.step_tokens
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_repeats_of_one_row_are_spread_over_all_shards(spark, path, doc_id):
+    rows = [(number, made_up.prose(20, number)) for number in range(800)]
+    docs = made_up.documents(spark, rows + [(doc_id, made_up.prose(20))] * 400)
+    pieces, shards = packing.cut_documents(docs, path, 2, SMALL), packing.plan_shards(docs, 20_000)
+    placed = packing.place_pieces(pieces, shards, SMALL).collect()
+    sequences_of(placed)
+    assert Counter(piece[:5] for piece in placed) == Counter(map(tuple, pieces.collect()))
+    sizes = Counter(piece.sequence_id >> 32 for piece in placed)
+    assert len(sizes) == shards.count > 5
+    assert max(sizes.values()) < 1.5 * len(placed) / shards.count
+
+
+def test_one_long_text_is_no_crowded_id(spark):
+    docs = made_up.numbered(spark, [made_up.prose(5000), "short"])
+    assert not packing.plan_shards(docs, 1000).has_crowded_id
+
+
 def test_odd_rows_can_be_read_back_from_the_assembled_sequences(spark, path, ids_of):
     placed = packing.pack_documents(made_up.odd_documents(spark), path, 2)
     pieces = placed.collect()
