@@ -67,13 +67,16 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     id and text any one stays. Null and empty texts form one group.
     """
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    first = _members(docs, simhash).groupBy("root").agg(F.min(place).alias("first"))
+    members = _members(docs, simhash)
+    first = members.groupBy("root").agg(F.min(place).alias("first"))
     kept = first.select(F.xxhash64("first.doc_id").alias("id_hash"), "first.text_hash")
     keyed = docs.select(
         F.xxhash64("doc_id").alias("id_hash"), _text_hash(), F.struct("*").alias("row")
     )
-    survivors = keyed.join(kept, kept.columns, "left_semi")
-    return survivors.dropDuplicates(kept.columns).select("row.*")
+    # Repeats of a row would all meet in one task of the join, so each task drops its own first.
+    if not members.groupBy("doc_id", "text_hash").count().where(F.col("count") > 1).isEmpty():
+        keyed = keyed.dropDuplicates(kept.columns)
+    return keyed.join(kept, kept.columns, "left_semi").select("row.*")
 
 
 def fingerprint_roots(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -94,7 +97,9 @@ def _text_hash() -> Column:
 def _members(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """Per row its id, text hash, fingerprint and the ``root`` fingerprint that names its group."""
     fingerprint = simhash.fingerprint(whole_text()).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", _text_hash(), fingerprint))
+    # Joins salt a row by its values, so a stored number lets them spread equal rows as well.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    prints = materialize(docs.select("doc_id", _text_hash(), fingerprint, row_no))
     rooted = join_skewed(prints, fingerprint_roots(prints, simhash), ["fingerprint"], "left")
     return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 

@@ -129,5 +129,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(rows_of(kept.select("doc_id", "text", "row"))) == Counter(expected)
 
 
+@pytest.mark.parametrize("repeats", [0, 300])
+def test_texts_are_only_aggregated_if_a_row_is_repeated(spark, repeats):
+    rows = [(number, made_up.prose(40, number % 20)) for number in range(60)]
+    kept = drop_near_duplicates(made_up.documents(spark, rows + [rows[3], rows[25]] * repeats))
+    assert ("first(row" in made_up.physical_plan(kept)) == bool(repeats)
+    assert sorted(rows_of(kept)) == rows[:20]
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(made_up.documents(spark, [])).collect() == []
