@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
+# The days of a common year that cannot be mistaken for a month, as day/month.
+_LATE_DAYS = [f"{day:%d/%m}" for n in range(365) if (day := _FIRST_DAY + timedelta(n)).day > 12]
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -239,6 +241,29 @@ def _date(written: Column, cipher: Feistel) -> Column:
     return let(let(F.map_from_arrays(order, fields), read), move)
 
 
+def _day_first_date(written: Column, cipher: Feistel) -> Column:
+    """A date like 31/12/1999 becomes another past the 12th, so that it is still read day first.
+
+    It is linked to its repeats, but not to other spellings of that day. Leap days stay leap days.
+    """
+    day, year = written.substr(1, 5), written.substr(7, 4).cast("int")
+    days, tweak = F.split(F.lit(" ".join(_LATE_DAYS)), " "), F.lit("day first")
+    is_leap_day = (day == "29/02") & (year % 4 == 0)
+    # The leap years from 1904 to 2096 number 7 x 7.
+    leap_no = ((year - 1904) / 4).cast("int")
+    numbers = F.when(is_leap_day, F.array((leap_no / 7).cast("int"), leap_no % 7)).otherwise(
+        F.array(F.array_position(days, day).cast("int") - 1, year - 1900)
+    )
+    highs = F.when(is_leap_day, F.lit([6, 6])).otherwise(F.lit([len(_LATE_DAYS) - 1, 199]))
+
+    def spell(new: Column) -> Column:
+        new_day = F.when(is_leap_day, day).otherwise(F.get(days, new[0]))
+        new_year = F.when(is_leap_day, 1904 + 4 * (7 * new[0] + new[1])).otherwise(1900 + new[1])
+        return F.concat(new_day, F.lit("/"), new_year.cast("string"))
+
+    return let(_within_ranges(numbers, F.lit([0, 0]), highs, cipher, tweak), spell)
+
+
 def _date_field(day: Column, name: Column) -> Column:
     """Like ``date_format``, which goes by way of a time zone and so cannot spell every day."""
     number = F.when(name == "yyyy", F.year(day)).when(name == "MM", F.month(day))
@@ -264,5 +289,6 @@ _FORMATS: Sequence[tuple[str, Callable[[Column, Feistel], Column]]] = (
         rf"|[1-9]\d? {_MONTH} \d{{4}}|{_MONTH} [1-9]\d?, \d{{4}})",
         _date,
     ),
+    (r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", _day_first_date),
 )
 _ANY_FORMAT = rf"(?<![A-Za-z0-9])(?:{'|'.join(shape for shape, _ in _FORMATS)})(?![A-Za-z0-9])"

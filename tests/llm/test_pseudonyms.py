@@ -50,6 +50,9 @@ VALUES = {
     "778-05-1120": looks_like(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
     "2024-02-29": is_date("%Y-%m-%d"),
     "12/31/1999": is_date("%m/%d/%Y"),
+    "31/12/1999": is_date("%d/%m/%Y"),
+    "13/01/1900": is_date("%d/%m/%Y"),
+    "29/02/2096": is_date("%d/%m/%Y"),
     "31.12.2099": is_date("%d.%m.%Y"),
     "1 January 1900": is_date("%d %B %Y"),
     "March 14, 1988": is_date("%B %d, %Y"),
@@ -57,6 +60,7 @@ VALUES = {
 NOT_PERSONAL = [
     "version 2.0.1, 1.2.3.4.5, 300.1.1.1 and 010.1.1.1",
     "2023-02-29, 13/13/2020, 1850-01-01 and 31 April 2001",
+    "31/04/2001, 29/02/1900, 29/02/2023, 29/02/2100 and 25/12/1850",
     "666-12-3456, 900-12-3456 and 123-00-4567",
     "order 999999999999999 at 1700000000000, or DE00370400440532013000",
     "a4111111111111111 and @handle, 50% of 1,000",
@@ -108,6 +112,14 @@ def test_different_days_get_different_pseudonyms_that_depend_on_the_key(spark):
     assert sum(a == b for a, b in zip(one, other)) <= 1
 
 
+def test_day_first_dates_stay_valid_distinct_and_past_the_twelfth(spark):
+    days = (date(1900, 1, 1) + timedelta(number) for number in range(73049))
+    days = [day for day in days if day.toordinal() % 97 == 0 or (day.day, day.month) == (29, 2)]
+    written = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    moved = {datetime.strptime(new, "%d/%m/%Y") for new in rewritten(spark, written)}
+    assert len(moved) == len(written) and min(day.day for day in moved) == 13
+
+
 def test_values_that_fail_validation_are_left_alone(spark):
     assert rewritten(spark, NOT_PERSONAL) == NOT_PERSONAL
 
