@@ -3,13 +3,18 @@
 Each test gives a score that is about standard normal for symbols drawn uniformly from the
 string's encoding. For words, names and counters the scores instead grow with the square root of
 the length, which is what lets a long string prove that it is none of those.
+
+A short string cannot prove it that way. The last test therefore weighs each pair of neighbouring
+symbols by how much likelier it is in a random string than in text of the same encoding.
 """
 
 from __future__ import annotations
 
 import json
 import string
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +37,22 @@ _ENCODING_TYPE = (
     "cells: array<int>, cell_shares: array<double>, same_2: double, same_3: double>>"
 )
 _VOWELS = "aeiouAEIOU"
+# Four independent standard normal scores lie farther from zero once in 10,000 times.
+_CHANCE_DEPARTURE = 4.85
+
+_CLASSES = (_DIGITS, _UPPER, _LOWER, "+/_-")
+_SYMBOLS = "".join(_CLASSES)
+# Roughly how often each class follows each class in words, names and paths, and begins them.
+_CLASS_STEPS = (
+    (0.60, 0.13, 0.12, 0.15),
+    (0.02, 0.32, 0.62, 0.04),
+    (0.02, 0.10, 0.82, 0.06),
+    (0.15, 0.20, 0.60, 0.05),
+    (0.10, 0.30, 0.50, 0.10),
+)
+# In Latin script, each of these letters is about 0.87 times as frequent as the one before.
+_LETTER_WEIGHTS = {letter: 0.87**rank for rank, letter in enumerate("eaitnorsludchmpgfbkvywzjxq")}
+_PRIOR_PAIRS = 50
 
 
 def randomness_scores(token: Column) -> Column:
@@ -52,16 +73,72 @@ def randomness_scores(token: Column) -> Column:
     return let(F.get(fitting, 0), test)
 
 
-def not_random_p_value(scores: Column, length: Column, min_departure: float) -> Column:
-    """The chance that text would score as close to randomness as a string did.
+def encoding_number(token: Column) -> Column:
+    """The place in ``ENCODINGS`` of a string's encoding; null if none fits it."""
+    fits = (F.btrim(token, F.lit("".join(classes))) == "" for _, classes in ENCODINGS)
+    return F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits)))
+
+
+def may_be_random(scores: Column, length: Column, min_departure: float) -> Column:
+    """False if the vector of scores is longer than chance explains, and as long as that of text.
 
-    Text is taken to depart from it by ``min_departure * sqrt(length)`` or more, measured as the
-    length of the vector of scores. A short string therefore never gets a small p-value.
+    Text is taken to depart from randomness by ``min_departure * sqrt(length)`` or more.
     """
     squares = sum(scores[name] ** 2 for name in ("uniformity", "balance", "runs", "serial"))
-    shortfall = F.sqrt(squares) - min_departure * F.sqrt(length)
-    # Bowling's logistic approximation of the normal distribution function.
-    return let(shortfall, lambda z: 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z**3)))
+    return F.sqrt(squares) <= F.greatest(min_departure * F.sqrt(length), F.lit(_CHANCE_DEPARTURE))
+
+
+def symbol_pairs(token: Column) -> Column:
+    """For each symbol, a number that tells it and the symbol before it, if any."""
+    size = len(_SYMBOLS)
+
+    def pair_up(values: Column) -> Column:
+        return F.transform(
+            values, lambda value, at: F.coalesce(F.get(values, at - 1), F.lit(size)) * size + value
+        )
+
+    values = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, F.lit(_SYMBOLS)) - 1)
+    return let(values, pair_up)
+
+
+def pair_weights(text_pairs: Iterable[tuple[int, int, int]] = ()) -> Column:
+    """By encoding and pair, log2 of its chance in a random string over its chance in text.
+
+    ``text_pairs`` are (encoding, pair, count) in a corpus's own words. They make up to half of
+    the model of text, so that a kind of word which the corpus seldom has still counts as text.
+    """
+    size = len(_SYMBOLS)
+    counts = np.zeros((len(ENCODINGS), size + 1, size))
+    for encoding, pair, count in text_pairs:
+        counts[encoding].flat[pair] = count
+    weights = np.zeros_like(counts)
+    for number, (_, classes) in enumerate(ENCODINGS):
+        alphabet = "".join(classes)
+        places = [_SYMBOLS.index(symbol) for symbol in alphabet]
+        usual, seen = _usual_chances(alphabet), counts[number][:, places]
+        learned = (seen + _PRIOR_PAIRS * usual) / (seen.sum(axis=1, keepdims=True) + _PRIOR_PAIRS)
+        weights[number][:, places] = -np.log2(len(alphabet) * (usual + learned) / 2)
+    listed = weights.reshape(len(ENCODINGS), -1).round(2).tolist()
+    return F.from_json(F.lit(json.dumps(listed)), "array<array<double>>")
+
+
+def evidence_bits(token: Column, encoding: Column, weights: Column) -> Column:
+    """The log2 likelihood ratio of randomness to text, from ``pair_weights``.
+
+    Text that follows the model reaches b bits with a chance of 2^-b at most: that is its p-value.
+    """
+    by_pair = F.transform(symbol_pairs(token), lambda pair: weights[encoding][pair])
+    return array_sum(by_pair, "double")
+
+
+def _usual_chances(alphabet: str) -> np.ndarray:
+    """The chance in text of each symbol of the alphabet after each symbol, and at the start."""
+    class_of = {symbol: number for number, members in enumerate(_CLASSES) for symbol in members}
+    classes = [class_of[symbol] for symbol in alphabet]
+    weights = np.array([_LETTER_WEIGHTS.get(symbol.lower(), 1.0) for symbol in alphabet])
+    steps = np.array(_CLASS_STEPS)[[*class_of.values(), -1]][:, classes]
+    chances = steps * weights / np.bincount(classes, weights)[classes]
+    return chances / chances.sum(axis=1, keepdims=True)
 
 
 def _describe(name: str, classes: tuple[str, ...]) -> dict:

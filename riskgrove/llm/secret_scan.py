@@ -3,8 +3,9 @@
 Besides the matches of ``PATTERNS``, every long run of encoding symbols is put through the tests
 of ``randomness``. A corpus holds very many such runs, so a fixed threshold would bury the keys
 among the words that pass by luck. The Benjamini-Hochberg procedure is therefore applied to all
-candidates of the corpus, separately for each band of lengths, since long strings give far
-stronger evidence than short ones. The texts are read once; only a histogram is shuffled.
+distinct candidates of the corpus, separately for each encoding and band of lengths, since long
+strings give far stronger evidence than short ones. The p-values are calibrated on the candidates
+that read as text. The texts are read once; only the candidates are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,15 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.arrays import let
 from riskgrove.llm.expressions import located_matches, whole_text
-from riskgrove.llm.randomness import not_random_p_value, randomness_scores
+from riskgrove.llm.randomness import (
+    ENCODINGS,
+    encoding_number,
+    evidence_bits,
+    may_be_random,
+    pair_weights,
+    randomness_scores,
+    symbol_pairs,
+)
 from riskgrove.sources.scratch import materialize
 
 _ASSIGNMENT = (
@@ -64,14 +73,17 @@ def scan_secrets(docs: DataFrame, battery: Battery = Battery()) -> DataFrame:
             _candidates(text, battery).alias("candidates"),
         )
     )
-    histogram = scanned.select(F.inline("candidates")).groupBy("band", "level").count().collect()
-    needed = F.lit(discovery_levels(histogram, battery.false_discovery_rate))
+    distinct = scanned.select(F.inline("candidates")).drop("start", "end").distinct()
+    distinct = materialize(distinct).select(F.struct("*").alias("found"))
+    weights = _calibrated_weights(distinct)
+    needed = F.array(*map(F.lit, _needed_levels(distinct, weights, battery.false_discovery_rate)))
 
     def is_new_discovery(found: Column) -> Column:
         def covers(span: Column) -> Column:
             return (span["start"] <= found["start"]) & (span["end"] >= found["end"])
 
-        return (found["level"] >= needed[found["band"]]) & ~F.exists("known", covers)
+        is_discovery = _level(found, weights) >= needed[found["encoding"]][found["band"]]
+        return ~F.exists("known", covers) & is_discovery
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["kind_no"]]
@@ -108,6 +120,31 @@ def discovery_levels(histogram: Iterable[tuple[int, int, int]], rate: float) ->
     return [lowest_level(by_level) for by_level in counts]
 
 
+def _calibrated_weights(candidates: DataFrame) -> Column:
+    """``pair_weights`` learned from the candidates that are likelier to be text than random."""
+    value, encoding = F.col("found.value"), F.col("found.encoding")
+    words = candidates.where(evidence_bits(value, encoding, pair_weights()) <= 0)
+    pairs = words.select(encoding, F.explode(symbol_pairs(value)).alias("pair"))
+    return pair_weights(pairs.groupBy("encoding", "pair").count().collect())
+
+
+def _needed_levels(candidates: DataFrame, weights: Column, rate: float) -> list[list[int]]:
+    """The ``discovery_levels`` of each encoding."""
+    level = _level(F.col("found"), weights).alias("level")
+    levels = candidates.select("found.encoding", "found.band", level)
+    histogram = levels.groupBy(*levels.columns).count().collect()
+    return [
+        discovery_levels((row[1:] for row in histogram if row.encoding == number), rate)
+        for number in range(len(ENCODINGS))
+    ]
+
+
+def _level(found: Column, weights: Column) -> Column:
+    """The level of a candidate's p-value, which is 1 if its scores show it not to be random."""
+    bits = F.when(found["may_be_random"], evidence_bits(found["value"], found["encoding"], weights))
+    return F.least(F.greatest(_LEVELS_PER_HALVING * bits, F.lit(0)), F.lit(_LEVELS - 1)).cast("int")
+
+
 def _spans(matches: Column, kind: str) -> Column:
     kind_no = F.lit(KINDS.index(kind)).alias("kind_no")
     return F.transform(
@@ -125,19 +162,21 @@ def _pattern_spans(text: Column, kind: str) -> Column:
 
 
 def _candidates(text: Column, battery: Battery) -> Column:
-    """(start, end, band, level) of every long run of symbols that some encoding can spell."""
+    """Every long run of symbols that some encoding can spell, with the verdict of its scores."""
 
     def assess(match: Column) -> Column:
         length = match["end"] - match["start"]
-        p_value = let(
+        passes = let(
             randomness_scores(match["value"]),
-            lambda scores: not_random_p_value(scores, length, battery.min_departure),
+            lambda scores: may_be_random(scores, length, battery.min_departure),
         )
         band = F.least((2 * F.log2(length / battery.min_length)).cast("int"), F.lit(_BANDS - 1))
-        floor = 0.5 ** ((_LEVELS - 1) / _LEVELS_PER_HALVING)
-        level = (-_LEVELS_PER_HALVING * F.log2(p_value + floor)).cast("int")
-        place = match["start"].alias("start"), match["end"].alias("end")
-        return F.struct(*place, band.alias("band"), level.alias("level"))
+        return F.struct(
+            *(match[name].alias(name) for name in ("value", "start", "end")),
+            encoding_number(match["value"]).alias("encoding"),
+            band.alias("band"),
+            passes.alias("may_be_random"),
+        )
 
     runs = located_matches(text, f"[A-Za-z0-9+/_-]{{{battery.min_length},}}")
-    return F.filter(F.transform(runs, assess), lambda candidate: candidate["level"].isNotNull())
+    return F.filter(F.transform(runs, assess), lambda candidate: candidate["encoding"].isNotNull())

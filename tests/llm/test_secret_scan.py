@@ -28,6 +28,10 @@ NOT_RANDOM = [
     "Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7",
     "-" * 80,
 ]
+NAME_PARTS = """
+    get set max buffer index query json file path value key cache node list update factory job
+    window row block size check type map view http client sync byte lock write stream utf8 v2
+""".split()
 
 
 def pattern_spans(text):
@@ -77,6 +81,25 @@ def test_random_keys_are_found_and_long_words_are_not(spark):
     assert [word for word, row in zip(words, rows[len(keys) :]) if row.spans] == []
 
 
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_short_keys_are_found_among_a_hundred_times_as_many_names(spark, copies):
+    rng, lengths = random.Random(0), (20, 24, 28, 32, 40)
+
+    def name(length):
+        parts = rng.choices(NAME_PARTS, k=20)
+        joined = [joint.join(parts) for joint in ("", "/", "_")] + ["".join(map(str.title, parts))]
+        return rng.choice(joined)[:length]
+
+    keys = ["".join(rng.choices(BASE62, k=length)) for length in lengths for _ in range(30)]
+    names = [name(length) for length in lengths for _ in range(3000)]
+    tokens = keys + names + ["getElementsByClassName"] * copies
+    rows = scan_secrets(made_up.numbered(spark, tokens)).where("size(spans) > 0").collect()
+    found = {tokens[row.doc_id] for row in rows}
+    for length in lengths:
+        assert sum(len(key) == length for key in found & set(keys)) >= 27
+    assert len(found - set(keys)) <= 0.05 * len(found)
+
+
 def test_each_band_of_lengths_gets_its_own_benjamini_hochberg_threshold():
     # Levels 8, 40 and 80 stand for p-values of 1/2, 1/32 and 1/1024.
     histogram = [(0, 8, 900), (0, 40, 50), (0, 80, 50), (1, 8, 10), (1, 40, 90), (2, 8, 5)]
