@@ -8,6 +8,9 @@ some of which miss the terms that an edit touched (Kolcz et al., 2004).
 The subsets shrink geometrically. The large ones give 64-bit ``signatures``: documents that agree
 in any of them are near copies. The small ones survive heavy edits and give 16-bit ``probes``,
 which only serve to tell how alike two given documents are.
+
+Copies of a text, exact or near, do not make its terms common. If they did, the most copied texts
+would lose the very terms by which their copies are recognised.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from pyspark.sql import functions as F
 
 from riskgrove.functions.arrays import let
 from riskgrove.llm.expressions import whole_text
-from riskgrove.operators.joins import join_skewed
+from riskgrove.operators.joins import join_skewed, join_small
 from riskgrove.sources.scratch import materialize
 
 MAX_BROADCAST_TERMS = 2_000_000
 
 _SUBSETS_PER_HALVING = 6
 _HALVINGS = 12
+_PHRASES = 32
 
 
 @dataclass(frozen=True)
@@ -40,15 +44,29 @@ class IMatch:
 
 
 def build_lexicon(docs: DataFrame, imatch: IMatch = IMatch()) -> DataFrame:
-    """The hashes, as ``term``, of the terms whose idf over all rows of ``docs`` is in the band.
+    """The hashes, as ``term``, of the terms whose idf over ``docs`` is in the band.
 
-    A document can only hold so many terms, so with a finite ``max_idf`` the lexicon stops growing
-    with the corpus.
+    A group of copies counts as one document, however large it is, and a term of one document is
+    never too common. A term is too rare only if it is so among the rows as well. A document can
+    only hold so many terms, so with a finite ``max_idf`` the lexicon stops growing with the corpus.
     """
-    frequencies = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    in_band = idf.between(imatch.min_idf - 1e-9, imatch.max_idf + 1e-9)
-    return materialize(frequencies.where(in_band).select("term"))
+    rows = docs.count()
+    groups = _copy_groups(docs, min_rows=max(2, rows * math.exp(-imatch.min_idf) / 10))
+    surplus = groups.agg(F.sum(F.col("rows") * (1 - 1 / F.col("group_rows")))).first()[0] or 0
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), _distinct_terms().alias("terms"))
+    weight = 1 / F.coalesce("group_rows", F.lit(1))
+    frequencies = (
+        join_small(texts, groups.drop("rows"), ["text_hash"], "left")
+        .select(weight.alias("weight"), F.explode_outer("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("term").alias("rows"), F.round(F.sum("weight") + 1e-6).alias("documents"))
+        .where(F.col("rows") > 0)
+    )
+    least, most = math.exp(-imatch.max_idf - 1e-9), math.exp(-imatch.min_idf + 1e-9)
+    documents, total = F.col("documents"), rows - surplus
+    is_rare = (documents < least * total) & (F.col("rows") < least * rows)
+    is_common = documents > max(1, most * total)
+    return materialize(frequencies.where(~is_rare & ~is_common).select("term"))
 
 
 def fingerprint_documents(
@@ -122,6 +140,37 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.hash(term)))
 
 
+def _copy_groups(docs: DataFrame, min_rows: float) -> DataFrame:
+    """Each copied text's ``text_hash``, its own ``rows`` and the ``group_rows`` of all its copies.
+
+    Exact copies are counted. Near copies are estimated, by the number of rows that an eighth of
+    the text's phrases each reach, if that is ``min_rows`` or more. Few phrases can be so common.
+    """
+    phrases = let(_distinct_terms(), _least_phrases).alias("phrases")
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), phrases)
+    texts = materialize(texts.groupBy("text_hash", "phrases").agg(F.count("*").alias("rows")))
+    needed = F.greatest(F.ceil(F.size("phrases") / 8), F.lit(2)).cast("int").alias("needed")
+    held = texts.select("text_hash", "rows", needed, F.explode_outer("phrases").alias("phrase"))
+    reaches = held.groupBy("phrase").agg(F.sum("rows").alias("reach"))
+    near = F.get(F.sort_array(F.collect_list("reach"), asc=False), F.col("needed") - 1)
+    return materialize(
+        join_small(held, reaches.where(F.col("reach") >= min_rows), ["phrase"], "left")
+        .where(F.col("reach").isNotNull() | (F.col("rows") > 1))
+        .groupBy("text_hash", "rows", "needed")
+        .agg(F.greatest("rows", near).alias("group_rows"))
+        .where(F.col("group_rows") > 1)
+        .drop("needed")
+    )
+
+
+def _least_phrases(terms: Column) -> Column:
+    """The least hashes of three terms in a row, most of which a text shares with a near copy."""
+    phrases = F.transform(
+        terms, lambda term, at: F.hash(term, F.get(terms, at + 1), F.get(terms, at + 2))
+    )
+    return F.slice(F.sort_array(phrases), 1, _PHRASES)
+
+
 def _with_codes(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Repeat a ``term`` as ``code`` if it is in the lexicon."""
     coded = lexicon.select("term", F.col("term").alias("code"))

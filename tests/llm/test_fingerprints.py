@@ -73,6 +73,31 @@ def test_random_subsets_survive_the_loss_of_a_term(spark, lexicon, lexicon_words
     assert not any(meet(a, b) for a, b in combinations(range(60), 2))
 
 
+@pytest.mark.parametrize("copies, edits", [(300, 0), (300, 1), (300, 15), (2400, 1)])
+def test_a_large_group_of_copies_keeps_its_terms_in_the_default_band(spark, copies, edits):
+    rng, words = random.Random(0), made_up.prose(200, seed=-1000).split()
+
+    def edited(number):
+        places = rng.sample(range(len(words)), edits)
+        return " ".join(f"new{number}x{at}" if at in places else w for at, w in enumerate(words))
+
+    others = [made_up.prose(200, seed) for seed in range(600)]
+    lexicon = build_lexicon(made_up.numbered(spark, [*others, *map(edited, range(copies))]))
+    longer = [" ".join([*words, max(text.split(), key=len)]) for text in others[:50]]
+    half = " ".join(words[:100] + others[0].split()[:100])
+    asked = made_up.numbered(spark, [" ".join(words), half, *longer, *others[:50]])
+    signed = fingerprint_documents(asked, lexicon)
+    paired = signed.crossJoin(signed.where("doc_id = 0").select(F.col("fingerprint").alias("own")))
+    rows = sorted(paired.withColumn("near", likeness(F.col("own"), F.col("fingerprint"))).collect())
+    meets = [
+        any(a == b != 0 for a, b in zip(row.own.signatures, row.fingerprint.signatures))
+        for row in rows
+    ]
+    assert sum(meets[2:52]) >= 40 and not any(meets[52:])
+    assert np.mean([row.near for row in rows[2:52]]) > 0.9 and rows[1].near > 0
+    assert np.mean([row.near for row in rows[52:]]) < 0.03
+
+
 def test_likeness_estimates_the_jaccard_similarity_at_any_length(spark):
     rng, rows = random.Random(0), []
     cases = [(size, share) for size in (40, 200) for share in (0.0, 0.3, 0.7, 1.0)]
