@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.llm import packing, secret_scan
 from riskgrove.llm.decontamination import with_contamination
+from riskgrove.llm.kernels.windows import PLACEMENT_COLUMNS
 from riskgrove.llm.language_id import learn_dictionaries, with_language
 from riskgrove.llm.near_duplicates import near_duplicate_groups
 from riskgrove.llm.pseudonyms import pseudonymize
@@ -71,10 +72,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document is packed, with a checksum in place of its ids."""
     docs = _texts(spark, folder)
-    pieces = packing.cut_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_ID)
+    pieces = packing.pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.place_pieces(digests, packing.plan_shards(docs))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *PLACEMENT_COLUMNS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,3 +144,19 @@ def test_no_rows_and_impossible_tiers(spark, path):
     for windows in ((), (64, 16), (0, 16), (1 << 20,)):
         with pytest.raises(ValueError):
             packing.Tiers(windows)
+
+
+def test_the_checksums_are_those_of_the_ids_that_were_packed(spark, tmp_path, monkeypatch):
+    placed, place_pieces = [], packing.place_pieces
+
+    def place_and_keep(*arguments):
+        placed.append(place_pieces(*arguments))
+        return placed[-1]
+
+    monkeypatch.setattr(packing, "place_pieces", place_and_keep)
+    texts = [made_up.prose(words, words) for words in (3, 40, 5000)]
+    made_up.numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.packed_pieces(spark, str(tmp_path)).select("sequence_id", "offset", "ids_crc32")
+    assert "ids" in placed[0].columns
+    packed = [(row.sequence_id, row.offset, zlib.crc32(row.ids)) for row in placed[0].collect()]
+    assert sorted(rows_of(found)) == sorted(packed)
