@@ -10,6 +10,9 @@ template. Each host's paths form a tree, which is generalised from the root down
 Merged branches pool their subtrees. A template is rejected if its smoothed share of bad labels
 is high. Pages are counted by path before the tree is grown, and every join back salts its common
 keys, so a host with a third of all pages never meets in one task.
+
+Paths are followed to their ends. A stretch without forks, or with too few pages to fork, is
+passed in one step, and a path that has ended takes no part in later steps.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +55,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Segments below ``max_depth`` are ``**``. Smoothing adds ``prior_labels``, half bad."""
+    """Branches of under ``min_pages`` pages are ``*``. Smoothing adds ``prior_labels``, half bad."""
 
     min_pages: int = 5
     min_labels: int = 10
     max_z: float = 1.96
-    max_depth: int = 8
     prior_labels: float = 4.0
     reject_from: float = 0.8
 
@@ -81,7 +84,7 @@ def judge_urls(
         {
             "rule": rule,
             "is_bad": F.coalesce("is_bad", rule["verdict"] == BLOCK),
-            "segments": _segments(tree.max_depth),
+            "segments": _segments(),
         }
     )
     shaped = materialize(shaped.withColumn("shape", F.xxhash64("host", "segments")))
@@ -122,11 +125,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _segments(max_depth: int) -> Column:
+def _segments() -> Column:
     plain = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    segments = F.regexp_extract_all(plain, F.lit("[^/]+"), 0)
-    top = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, top).otherwise(segments)
+    return F.regexp_extract_all(plain, F.lit("[^/]+"), 0)
 
 
 def _totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -136,25 +137,53 @@ def _totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def _purities(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``shape`` with its ``template`` and that template's smoothed share of bad labels."""
     shapes = materialize(shapes.withColumn("template", F.lit("")))
-    for depth in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
-        shapes = materialize(_descend(shapes, depth, tree))
+    goes_on, ended = F.size("segments") > 0, []
+    while not shapes.where(goes_on).isEmpty():
+        ended.append(shapes.where(~goes_on))
+        shapes = materialize(_descend(shapes.where(goes_on), tree))
+        if not shapes.where(F.size("segments") > 1).isEmpty():
+            ended.append(shapes.where(~goes_on))
+            shapes = materialize(_skip_to_forks(shapes.where(goes_on), tree))
+    shapes = reduce(DataFrame.unionByName, ended, shapes)
     shapes = shapes.withColumn("node", F.xxhash64("host", "template"))
     purity = (F.col("bad") + tree.prior_labels / 2) / (F.col("labelled") + tree.prior_labels)
     purities = _totals(shapes, "node").select("node", purity.alias("purity"))
     return join_skewed(shapes, purities, ["node"], "inner").select("shape", "template", "purity")
 
 
-def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
-    """Extend each template by its path's segment at this depth, or by what it is merged into."""
-    segment = F.get("segments", depth)
+def _skip_to_forks(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Move the segments that all paths below a node share to their templates.
+
+    Below a node with too few pages for any branch to be common, all segments become ``*``.
+    """
+    shapes = shapes.withColumn("node", F.xxhash64("host", "template"))
+    # What the first and the last path in order share, all paths between them share too.
+    same = F.zip_with(F.min("segments"), F.max("segments"), lambda a, b: a.eqNullSafe(b))
+    shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+    is_common = F.sum("pages") >= tree.min_pages
+    nodes = shapes.groupBy("node").agg(F.when(is_common, shared).alias("shared"))
+    left = F.size("segments")
+    steps = F.coalesce(F.slice("segments", 1, F.col("shared")), F.array_repeat(F.lit("*"), left))
+    return (
+        join_skewed(shapes, nodes, ["node"], "inner")
+        .withColumn("template", F.concat_ws("/", "template", steps))
+        .withColumn("segments", F.slice("segments", F.size(steps) + 1, left))
+        .drop("node", "shared")
+    )
+
+
+def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Move each path's next segment, or what it is merged into, to its template."""
+    segment = F.get("segments", 0)
     node = F.xxhash64("host", "template")
     shapes = shapes.withColumns({"node": node, "branch": F.xxhash64(node, segment)})
-    branches = _totals(shapes.where(segment.isNotNull()), "node", "branch")
+    branches = _totals(shapes, "node", "branch")
     merges = _merges(materialize(branches.where(F.col("pages") >= tree.min_pages)), tree)
     step = F.when(F.col("is_common"), F.coalesce("merged_into", segment)).otherwise("*")
     return (
         join_skewed(shapes, merges, ["branch"], "left")
-        .withColumn("template", F.concat_ws("/", "template", F.when(segment.isNotNull(), step)))
+        .withColumn("template", F.concat_ws("/", "template", step))
+        .withColumn("segments", F.slice("segments", 2, F.size("segments")))
         .drop("node", "branch", "is_common", "merged_into")
     )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgrove.llm.queries import URL_RULES, url_verdicts
-from riskgrove.llm.url_filter import TemplateTree, judge_urls
+from riskgrove.llm.url_filter import judge_urls
 from riskgrove.sources.tables import local_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import made_up_texts as made_up
@@ -37,7 +37,7 @@ def pages_of(spark, rows):
 def test_the_longest_fitting_rule_decides_odd_urls(spark):
     rows = [*enumerate(URLS), *enumerate(URLS), (None, "")]
     pages = made_up.with_clashes(pages_of(spark, rows))
-    judged = judge_urls(pages, URL_RULES, tree=TemplateTree(max_depth=2))
+    judged = judge_urls(pages, URL_RULES)
     assert not made_up.runs_python(judged)
     expected = [(page_id, *URLS[url], VERDICTS[URLS[url][2]]) for page_id, url in rows]
     assert_same_rows(judged.drop("template", "purity"), expected)
@@ -66,6 +66,21 @@ def test_labels_spread_along_the_templates_of_their_own_host(spark, tiny_slices)
     assert found == [pytest.approx(expected) for expected in asked.values()]
 
 
+@pytest.mark.parametrize("depth", [8, 3000])
+def test_branches_that_part_deep_in_a_path_are_judged_apart(spark, depth):
+    stem = "/x" * depth
+    rows = [(0, f"https://a.test{stem}/ads/{n}", True) for n in range(20)]
+    rows += [(1, f"https://a.test{stem}/news/{n}", False) for n in range(20)]
+    rows += [(2, f"https://a.test{stem}/a/rare/long/tail", None), (3, "https://a.test/x/x", None)]
+    judged = judge_urls(pages_of(spark, rows), is_bad=F.col("spam"))
+    assert sorted(set(rows_of(judged.select("page_id", "template", "verdict")))) == [
+        (0, stem + "/ads/{n}", "block"),
+        (1, stem + "/news/{n}", "allow"),
+        (2, stem + "/*/*/*/*", "allow"),
+        (3, "/x/x", "allow"),
+    ]
+
+
 def test_the_sample_pages_follow_the_rules(spark, data_root):
     folder, expected = f"{data_root}/sf0.01", []
     for page_id, url, _ in rows_of(spark.read.parquet(f"{folder}/pages.parquet")):
