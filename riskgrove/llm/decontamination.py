@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.llm.expressions import whole_text
 from riskgrove.llm.kernels.blocks import map_texts
-from riskgrove.llm.kernels.edit_matching import MATCH_TYPE, ItemMatcher
+from riskgrove.llm.kernels.edit_matching import GRADED_MATCH_TYPE, ItemMatcher
 from riskgrove.sources.scratch import materialize
 
 
@@ -45,22 +45,28 @@ def with_contamination(
     ``benchmark`` has ``item_id`` and ``text``. ``matches`` lists (item_id, distance, start, end)
     by item: the item's closest occurrence, the first one on a tie, in code points with the end
     excluded. Null and empty texts and items match nothing, a repeated item counts once, and every
-    row of ``docs`` is searched whole and by itself.
+    row of ``docs`` is searched whole and by itself. An item of fewer than ``min_words`` words is
+    listed where it occurs unedited, but does not make the row ``contaminated``.
     """
 
     def extend(rows: DataFrame, found: Column) -> DataFrame:
         return rows.withColumn("matches", F.sort_array(F.concat("matches", found)))
 
-    unmatched = docs.withColumn("matches", F.array().cast(MATCH_TYPE))
+    unmatched = docs.withColumn("matches", F.array().cast(GRADED_MATCH_TYPE))
     searched = _search(unmatched, benchmark, matching, extend)
-    return searched.withColumn("contaminated", F.size("matches") > 0)
+    listed = F.transform("matches", lambda match: match.dropFields("is_proof"))
+    return searched.withColumns({"matches": listed, "contaminated": _has_proof(F.col("matches"))})
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: EditMatching = EditMatching()
 ) -> DataFrame:
-    """The rows, unchanged, in which ``with_contamination`` finds no item."""
-    return _search(docs, benchmark, matching, lambda rows, found: rows.where(F.size(found) == 0))
+    """The rows, unchanged, that ``with_contamination`` does not call ``contaminated``."""
+    return _search(docs, benchmark, matching, lambda rows, found: rows.where(~_has_proof(found)))
+
+
+def _has_proof(matches: Column) -> Column:
+    return F.array_contains(matches["is_proof"], True)
 
 
 def _search(
@@ -85,5 +91,7 @@ def _search(
 
 def _matches(items: Broadcast, edit_share: float, min_words: int) -> Column:
     return map_texts(
-        whole_text(), lambda: ItemMatcher(items.value, edit_share, min_words), MATCH_TYPE
+        whole_text(),
+        lambda: ItemMatcher(items.value, edit_share, min_words).graded,
+        GRADED_MATCH_TYPE,
     )

@@ -11,8 +11,11 @@ import pyarrow as pa
 
 from riskgrove.llm.kernels.words import HashIndex, WordCutter, Words, mix
 
-MATCH_TYPE = "array<struct<item_id: bigint, distance: bigint, start: bigint, end: bigint>>"
-_MATCHES = pa.list_(pa.struct(dict.fromkeys(("item_id", "distance", "start", "end"), pa.int64())))
+_FIELDS = "item_id: bigint, distance: bigint, start: bigint, end: bigint"
+GRADED_MATCH_TYPE = f"array<struct<{_FIELDS}, is_proof: boolean>>"
+_MATCH = dict.fromkeys(("item_id", "distance", "start", "end"), pa.int64())
+_MATCHES = pa.list_(pa.struct(_MATCH))
+_GRADED_MATCHES = pa.list_(pa.struct(_MATCH | {"is_proof": pa.bool_()}))
 
 # A longer piece is looked up by its beginning, which can only add candidates.
 _MAX_KEY_WORDS = 8
@@ -55,6 +58,7 @@ class ItemMatcher:
     """Test items, each split into one piece more than the edits it may have suffered.
 
     The edits cannot touch every piece, so wherever an item occurs one of them occurs exactly.
+    An item of fewer than ``min_words`` words may have suffered none.
     """
 
     def __init__(self, items: pa.Table, edit_share: float, min_words: int):
@@ -63,9 +67,10 @@ class ItemMatcher:
         self._ids = items["item_id"].to_pylist()
         self._words, self._first_word = words.hashes, words.first_word
         sizes = np.diff(words.first_word)
-        self._budgets = (sizes * edit_share + 1e-9).astype(np.int64)
+        self._is_long = sizes >= min_words
+        self._budgets = np.where(self._is_long, sizes * edit_share + 1e-9, 0).astype(np.int64)
 
-        counts = np.where(sizes >= min_words, self._budgets + 1, 0)
+        counts = np.where(sizes > 0, self._budgets + 1, 0)
         item = np.repeat(np.arange(len(sizes)), counts)
         piece_no = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
         start, end = (number * sizes[item] // counts[item] for number in (piece_no, piece_no + 1))
@@ -86,6 +91,10 @@ class ItemMatcher:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """For each text, the closest occurrence of every item within its budget."""
+        return self.graded(texts).cast(_MATCHES)
+
+    def graded(self, texts: pa.Array) -> pa.Array:
+        """The matches, each with ``is_proof``: whether its item has ``min_words`` words."""
         words = self._cutter.cut(texts)
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text_no, hits in groupby(self._hits(words), lambda hit: words.text_no[hit[0]]):
@@ -95,8 +104,9 @@ class ItemMatcher:
                 if found := self._verify(item, words.hashes, windows):
                     distance, start, end = found
                     span = words.start[start] - text_start, words.end[end - 1] - text_start
-                    matches[text_no].append((self._ids[item], distance, *span))
-        return pa.array(matches, _MATCHES)
+                    is_proof = bool(self._is_long[item])
+                    matches[text_no].append((self._ids[item], distance, *span, is_proof))
+        return pa.array(matches, _GRADED_MATCHES)
 
     def _hits(self, words: Words) -> list[tuple[int, int]]:
         """The positions at which a piece occurs, in order, each with the number of its key."""

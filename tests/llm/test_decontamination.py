@@ -71,13 +71,28 @@ def test_items_are_found_through_case_punctuation_and_edits(spark, block_bytes):
     assert [list(map(tuple, row.matches)) for row in found] == [
         [(1, 2, len(prefix), len(prefix + edited))],
         [(2, 1, 2, 15)],
-        [],
+        [(3, 0, 0, 3)],
         [],
     ]
     kept = drop_contaminated(docs, benchmark_of(spark, ITEMS), matching)
     assert sorted(rows_of(kept)) == [(2, texts[2]), (3, texts[3])]
 
 
+def test_short_items_are_listed_if_unedited_and_drop_nothing(spark):
+    # Items made up for the test; a short and a long one share an id.
+    benchmark = benchmark_of(spark, [(1, "Name the red planet"), (1, QUESTION), (None, "Mars")])
+    texts = ["So: NAME the red planet! Mars, Mars.", "name the blue planet", QUESTION, "Marsh"]
+    docs = made_up.numbered(spark, texts)
+    found = sorted(with_contamination(docs, benchmark).collect())
+    assert [(list(map(tuple, row.matches)), row.contaminated) for row in found] == [
+        ([(None, 0, 25, 29), (1, 0, 4, 23)], False),
+        ([], False),
+        ([(1, 0, 0, len(QUESTION) - 1)], True),
+        ([], False),
+    ]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [0, 1, 3]
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, data_root):
     folder = f"{data_root}/sf0.01"
 
