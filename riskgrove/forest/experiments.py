@@ -7,18 +7,20 @@ from dataclasses import replace
 from functools import reduce
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.forest.model import Forest
+from riskgrove.forest.inspection import impurity_importance
+from riskgrove.forest.model import Forest, end_turn
 from riskgrove.forest.training import (
     ForestSettings,
     TrainingSet,
     fit_forest,
     fit_forests,
-    fit_pipeline,
-    pipeline_probability,
+    forest_fitter,
 )
+from riskgrove.forest.trees import Trees
 from riskgrove.operators.joins import join_small
 from riskgrove.operators.ranking import evaluate
 from riskgrove.operators.reshaping import at_place, stack, with_placeholders
@@ -31,6 +33,7 @@ from riskgrove.operators.splitting import (
     stratified_split,
 )
 from riskgrove.sources.scratch import materialize
+from riskgrove.sources.tables import local_table, use_all_cores
 
 _SIDE_COLUMNS = ("train_rows", "holdout_rows", "train_auc", "holdout_auc")
 
@@ -137,15 +140,14 @@ def eliminate_features(
     Importance is measured on the train side, so the holdout has no say in the order.
     """
     rows = materialize(_split(data, share, settings.seed))
+    train = replace(data, rows=_side(rows, TRAIN))
+    fit, has_no_rows = forest_fitter(train, settings), train.rows.isEmpty()
     features, steps, trials = list(data.features), [], []
     while features:
-        pipeline = fit_pipeline(replace(data, rows=_side(rows, TRAIN), features=features), settings)
-        if pipeline:
-            weakest = features[pipeline.stages[-1].featureImportances.toArray().argmin()]
-            trials.append(pipeline_probability(pipeline, rows, "probability"))
-        else:
-            weakest = features[-1]
-            trials.append(rows.withColumn("probability", F.lit(0.5)))
+        forest = fit(features)
+        weakest = features[-1] if has_no_rows else _weakest_feature(forest)
+        scored = _with_mean_vote(forest, use_all_cores(rows))
+        trials.append(end_turn(scored.select("split", "actual", "probability"), [forest]))
         steps.append((features, weakest))
         features = [name for name in features if name != weakest]
 
@@ -168,6 +170,26 @@ def eliminate_features(
     )
 
 
+def _weakest_feature(forest: Forest) -> str:
+    """The first of the features with the least importance."""
+    columns = "model_id int, feature_names array<string>"
+    header = local_table(forest.nodes.sparkSession, columns, [(0, forest.feature_names)])
+    ranked = impurity_importance(header, forest.nodes.withColumn("model_id", F.lit(0)))
+    importance = dict(ranked.select("feature_name", "importance").collect())
+    return min(forest.feature_names, key=importance.get)
+
+
+def _with_mean_vote(forest: Forest, rows: DataFrame) -> DataFrame:
+    """Add ``probability``, leaving out any tree that drew no row at all from a tiny table."""
+
+    def votes(trees: Trees) -> np.ndarray:
+        return np.column_stack([np.nan_to_num(trees.share), ~np.isnan(trees.share)])
+
+    sums = F.col("probability")
+    summed = forest.add_up_leaves(rows, "probability", votes, width=2)
+    return summed.withColumn("probability", F.try_divide(sums[0], sums[1]))
+
+
 def _split(data: TrainingSet, share: float, seed: int) -> DataFrame:
     rows = stratified_split(data.rows, data.label, data.identity, share, seed)
     return rows.withColumn("actual", F.col(data.label))

@@ -1,4 +1,8 @@
-"""Fitting random forests with MLlib, repeatably."""
+"""Fitting random forests, repeatably.
+
+``fit_forest`` and ``fit_pipeline`` give the same trees. The first grows them from packed blocks
+of rows, in a fraction of the time and memory; the second is for callers that need MLlib's model.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgrove.forest.growing import bootstrap_weights, grow_nodes
 from riskgrove.forest.model import Forest
 from riskgrove.functions.risk import class_probability
 from riskgrove.operators.splitting import SEED, random_sample
@@ -28,6 +33,8 @@ ROWS_PER_CORE = 400_000
 MAX_ROWS_PER_PARTITION = 50_000
 MIN_ROWS_PER_PARTITION = 1_000
 PARTITION_STEP = 8
+# The deepest tree that MLlib can hold, and so the deepest that can be exported.
+MAX_DEPTH = 30
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -57,23 +64,12 @@ class TrainingSet:
 
 
 def fit_pipeline(data: TrainingSet, settings: ForestSettings) -> PipelineModel | None:
-    """Fit an MLlib pipeline of assembler and forest; None if there are no rows.
-
-    MLlib draws its samples partition by partition, so a seed alone does not fix the model. The
-    rows are first given a layout that depends only on their contents and their number. It puts
-    similar rows side by side, which spares the fit many cache misses and a fifth of its time.
-    """
-    rows, row_count = data.rows, data.rows.count()
+    """Fit an MLlib pipeline of assembler and forest; None if there are no rows."""
+    data, row_count = _partitioned(data, settings)
     if not row_count:
         return None
-    if settings.max_rows and row_count > settings.max_rows:
-        row_count = settings.max_rows
-        rows = random_sample(rows, data.identity, row_count, settings.seed)
-    laid_out = (
-        rows.repartition(_partition_count(row_count), *data.identity)
-        .sortWithinPartitions(*dict.fromkeys([*data.features, *data.identity]))
-        .select(*data.features, F.col(data.label).alias("_label", metadata=_BINARY_LABEL))
-    )
+    label = F.col(data.label).alias("_label", metadata=_BINARY_LABEL)
+    laid_out = _sorted_rows(data).select(*data.features, label)
     assembler = VectorAssembler(inputCols=list(data.features), outputCol="_features")
     classifier = RandomForestClassifier(
         featuresCol="_features",
@@ -93,22 +89,31 @@ def fit_pipeline(data: TrainingSet, settings: ForestSettings) -> PipelineModel |
 
 def fit_forest(data: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a forest. Without any rows it knows nothing and gives every row a probability of 0.5."""
-    spark = data.rows.sparkSession
-    pipeline = fit_pipeline(data, settings)
-    if pipeline:
-        return forest_from_pipeline(spark, pipeline)
-    log.warning("there are no rows to learn from")
-    stumps = spark.range(0, settings.num_trees, 1, 1).selectExpr(
-        "id AS tree_no",
-        "0L AS node_no",
-        "-1 AS feature_index",
-        "0D AS threshold",
-        "-1L AS left_node",
-        "-1L AS right_node",
-        "1L AS count_0",
-        "1L AS count_1",
-    )
-    return Forest(data.features, settings.num_trees, settings.max_depth, stumps)
+    return forest_fitter(data, settings)(data.features)
+
+
+def forest_fitter(data: TrainingSet, settings: ForestSettings) -> Callable[[Sequence[str]], Forest]:
+    """``fit_forest`` as a function of the feature list. The bootstrap is drawn once for all."""
+    num_trees, max_depth, seed = settings.num_trees, settings.max_depth, settings.seed
+    if num_trees < 1 or not 0 <= max_depth <= MAX_DEPTH:
+        raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
+    data, row_count = _partitioned(data, settings)
+    if not row_count:
+        log.warning("there are no rows to learn from")
+        stumps = _stumps(data.rows.sparkSession, num_trees)
+        return lambda features: Forest(features, num_trees, max_depth, stumps)
+    weights = bootstrap_weights(data.rows, num_trees, seed)
+
+    def fit(features: Sequence[str]) -> Forest:
+        values = [
+            F.col(name).cast("double").alias(f"_{place}")
+            for place, name in enumerate([*features, data.label])
+        ]
+        rows = _sorted_rows(replace(data, features=features)).select(values)
+        nodes = grow_nodes(rows, row_count, weights, num_trees, max_depth, seed)
+        return Forest(list(features), num_trees, max_depth, nodes)
+
+    return fit
 
 
 def fit_forests(tasks: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Forest]:
@@ -161,6 +166,40 @@ def _whole_weight(weight: Column) -> Column:
     return F.when(weight == F.rint(weight), weight.cast("bigint")).otherwise(refusal)
 
 
+def _stumps(spark: SparkSession, num_trees: int) -> DataFrame:
+    return spark.range(0, num_trees, 1, 1).selectExpr(
+        "id AS tree_no",
+        "0L AS node_no",
+        "-1 AS feature_index",
+        "0D AS threshold",
+        "-1L AS left_node",
+        "-1L AS right_node",
+        "1L AS count_0",
+        "1L AS count_1",
+    )
+
+
+def _partitioned(data: TrainingSet, settings: ForestSettings) -> tuple[TrainingSet, int]:
+    """The rows to learn from and their number.
+
+    Samples are drawn partition by partition, so a seed alone does not fix the model. Together with
+    ``_sorted_rows`` this gives a layout that depends only on the rows' contents and their number.
+    """
+    rows, row_count = data.rows, data.rows.count()
+    if not row_count:
+        return data, 0
+    if settings.max_rows and row_count > settings.max_rows:
+        row_count = settings.max_rows
+        rows = random_sample(rows, data.identity, row_count, settings.seed)
+    rows = rows.repartition(_partition_count(row_count), *data.identity)
+    return replace(data, rows=rows), row_count
+
+
+def _sorted_rows(data: TrainingSet) -> DataFrame:
+    """Put similar rows side by side, which spares a fit many cache misses."""
+    return data.rows.sortWithinPartitions(*dict.fromkeys([*data.features, *data.identity]))
+
+
 def _partition_count(row_count: int) -> int:
     steps = math.ceil(row_count / (PARTITION_STEP * MAX_ROWS_PER_PARTITION))
     return min(PARTITION_STEP * steps, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
