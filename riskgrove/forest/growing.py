@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,13 @@ _NO_CUT = 255
 Batches = Iterator[pa.RecordBatch]
 
 
-def bootstrap_weights(rows: DataFrame, num_trees: int, seed: int) -> DataFrame:
-    """For each partition of the rows, how often every tree draws the row at each place in it."""
-    sizes = rows.groupBy(F.spark_partition_id().alias("part")).count()
+def bootstrap_weights(tables: Sequence[DataFrame], num_trees: int, seed: int) -> DataFrame:
+    """For each partition, how often every tree draws the row at each place in it.
+
+    That does not depend on the row itself, so one draw serves all the tables.
+    """
+    counts = (rows.groupBy(F.spark_partition_id().alias("part")).count() for rows in tables)
+    sizes = reduce(DataFrame.unionByName, counts)
     last_part, longest = sizes.agg(F.max("part"), F.max("count")).first()
 
     def tally(batches: Batches) -> Batches:
@@ -46,7 +51,7 @@ def bootstrap_weights(rows: DataFrame, num_trees: int, seed: int) -> DataFrame:
             weights = np.bincount(gaps.cumsum(dtype=np.intp), minlength=longest * num_trees)
             yield as_row(part=TaskContext.get().partitionId(), weights=weights.reshape(longest, -1))
 
-    drawn = draws.bootstrap_samples(rows.sparkSession, last_part + 1, longest * num_trees, seed)
+    drawn = draws.bootstrap_samples(sizes.sparkSession, last_part + 1, longest * num_trees, seed)
     return materialize(drawn.mapInArrow(tally, "part bigint, weights binary"))
 
 

@@ -27,8 +27,8 @@ from riskgrove.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-# MLlib caches about 1.3 KB for every row of a 100-tree fit, so a core has room for this many.
-ROWS_PER_CORE = 400_000
+# A fit of 100 trees caches about 110 bytes for every row, so a core has room for this many.
+ROWS_PER_CORE = 2_000_000
 # Every partition sends a histogram for every open node, which only pays with enough rows in it.
 MAX_ROWS_PER_PARTITION = 50_000
 MIN_ROWS_PER_PARTITION = 1_000
@@ -94,36 +94,28 @@ def fit_forest(data: TrainingSet, settings: ForestSettings = ForestSettings()) -
 
 def forest_fitter(data: TrainingSet, settings: ForestSettings) -> Callable[[Sequence[str]], Forest]:
     """``fit_forest`` as a function of the feature list. The bootstrap is drawn once for all."""
-    num_trees, max_depth, seed = settings.num_trees, settings.max_depth, settings.seed
-    if num_trees < 1 or not 0 <= max_depth <= MAX_DEPTH:
-        raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
-    data, row_count = _partitioned(data, settings)
-    if not row_count:
-        log.warning("there are no rows to learn from")
-        stumps = _stumps(data.rows.sparkSession, num_trees)
-        return lambda features: Forest(features, num_trees, max_depth, stumps)
-    weights = bootstrap_weights(data.rows, num_trees, seed)
-
-    def fit(features: Sequence[str]) -> Forest:
-        values = [
-            F.col(name).cast("double").alias(f"_{place}")
-            for place, name in enumerate([*features, data.label])
-        ]
-        rows = _sorted_rows(replace(data, features=features)).select(values)
-        nodes = grow_nodes(rows, row_count, weights, num_trees, max_depth, seed)
-        return Forest(list(features), num_trees, max_depth, nodes)
-
-    return fit
+    fit = _Fit(*_partitioned(data, settings), settings)
+    weights = _bootstraps([fit]).get(fit.bootstrap_key)
+    return lambda features: fit.grow(features, weights)
 
 
 def fit_forests(tasks: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Forest]:
-    """Fit one forest per task, side by side as far as the cluster has room for their rows."""
+    """Fit one forest per task, side by side as far as the cluster has room for their rows.
+
+    The bootstrap is drawn once for all tasks with the same seed and number of trees.
+    """
     spark = tasks[0][0].rows.sparkSession
+    fits = [_Fit(*_partitioned(data, settings), settings) for data, settings in tasks]
+    weights = _bootstraps(fits)
     room = spark.sparkContext.defaultParallelism * ROWS_PER_CORE
-    largest = max(rows.count() for rows in {data.rows for data, _ in tasks})
+    largest = max(fit.row_count for fit in fits)
+
+    def grow(fit: _Fit) -> Forest:
+        return fit.grow(fit.data.features, weights.get(fit.bootstrap_key))
+
     with ThreadPoolExecutor(max(1, min(len(tasks), room // max(largest, 1)))) as pool:
-        fits = [pool.submit(_in_own_thread(spark, fit_forest), *task) for task in tasks]
-        return [fit.result() for fit in fits]
+        forests = [pool.submit(_in_own_thread(spark, grow), fit) for fit in fits]
+        return [forest.result() for forest in forests]
 
 
 def pipeline_probability(pipeline: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -166,6 +158,47 @@ def _whole_weight(weight: Column) -> Column:
     return F.when(weight == F.rint(weight), weight.cast("bigint")).otherwise(refusal)
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """A forest that is still to be grown, on rows from ``_partitioned``."""
+
+    data: TrainingSet
+    row_count: int
+    settings: ForestSettings
+
+    def __post_init__(self) -> None:
+        if self.settings.num_trees < 1 or not 0 <= self.settings.max_depth <= MAX_DEPTH:
+            raise ValueError(f"a forest needs at least one tree and a depth from 0 to {MAX_DEPTH}")
+
+    @property
+    def bootstrap_key(self) -> tuple[int, int]:
+        return self.settings.num_trees, self.settings.seed
+
+    def grow(self, features: Sequence[str], weights: DataFrame | None) -> Forest:
+        data, num_trees, max_depth = self.data, self.settings.num_trees, self.settings.max_depth
+        if not self.row_count:
+            log.warning("there are no rows to learn from")
+            stumps = _stumps(data.rows.sparkSession, num_trees)
+            return Forest(features, num_trees, max_depth, stumps)
+        values = [
+            F.col(name).cast("double").alias(f"_{place}")
+            for place, name in enumerate([*features, data.label])
+        ]
+        rows = _sorted_rows(replace(data, features=features)).select(values)
+        own = weights.where(F.col("part") < _partition_count(self.row_count))
+        nodes = grow_nodes(rows, self.row_count, own, num_trees, max_depth, self.settings.seed)
+        return Forest(list(features), num_trees, max_depth, nodes)
+
+
+def _bootstraps(fits: Sequence[_Fit]) -> dict[tuple[int, int], DataFrame]:
+    """The weights for each ``bootstrap_key`` of the fits that have rows."""
+    tables: dict[tuple[int, int], list[DataFrame]] = {}
+    for fit in fits:
+        if fit.row_count:
+            tables.setdefault(fit.bootstrap_key, []).append(fit.data.rows)
+    return {key: bootstrap_weights(rows, *key) for key, rows in tables.items()}
+
+
 def _stumps(spark: SparkSession, num_trees: int) -> DataFrame:
     return spark.range(0, num_trees, 1, 1).selectExpr(
         "id AS tree_no",

@@ -99,3 +99,8 @@ def test_elimination_draws_one_bootstrap_and_agrees_with_mllib(data, bootstraps,
         scored = training.pipeline_probability(fitted, rows.where("split = 'holdout'"), "p")
         assert step.weakest_feature == step.feature_names[weakest]
         assert step.holdout_auc == pytest.approx(pairwise_auc(rows_of(scored[["p", data.label]])))
+
+
+def test_the_folds_share_one_bootstrap(data, bootstraps):
+    assert experiments.cross_validate(data, settings=SMALL).count() == len(PATIENTS)
+    assert len(bootstraps) == 1
