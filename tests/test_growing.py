@@ -104,3 +104,9 @@ def test_elimination_draws_one_bootstrap_and_agrees_with_mllib(data, bootstraps,
 def test_the_folds_share_one_bootstrap(data, bootstraps):
     assert experiments.cross_validate(data, settings=SMALL).count() == len(PATIENTS)
     assert len(bootstraps) == 1
+
+
+def test_feature_lists_share_one_bootstrap(data, bootstraps):
+    lists = {"flags": ["sex", "smoking"], "tests": ["ejection_fraction", "serum_creatinine"]}
+    assert experiments.compare_features(data, lists, SMALL).count() == 2
+    assert len(bootstraps) == 1
