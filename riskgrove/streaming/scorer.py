@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskgrove.forest.model import Forest
-from riskgrove.operators.messages import decode_inputs, encode_predictions, rejected_inputs
+from riskgrove.operators.messages import (
+    POSITION,
+    decode_inputs,
+    encode_predictions,
+    rejected_inputs,
+)
 from riskgrove.operators.records import feature_problem
 from riskgrove.sources import files
 from riskgrove.sources.csv_files import data_lines, watch_exports
-from riskgrove.sources.tables import local_table, use_all_cores
+from riskgrove.sources.tables import is_small, local_table
 from riskgrove.sources.topics import Topic
 from riskgrove.spec import FeatureSpec, schema_of
 from riskgrove.streaming.runner import Batch, Run, cached
@@ -77,7 +82,19 @@ def score_batch(batch: Batch, forest: Forest, outputs: ScorerOutputs, spec: Feat
 def decode_for_scoring(messages: DataFrame, spec: FeatureSpec) -> DataFrame:
     """``decode_inputs``, keeping raw values only where the quarantine needs them."""
     raw_if_rejected = F.when(F.col("status") != "valid", F.col("msg_value"))
-    return decode_inputs(use_all_cores(messages), spec).withColumn("msg_value", raw_if_rejected)
+    return decode_inputs(_evenly_spread(messages), spec).withColumn("msg_value", raw_if_rejected)
+
+
+def _evenly_spread(messages: DataFrame) -> DataFrame:
+    """Give every task an equal stretch of the messages, in the order of their positions.
+
+    A scan with enough tasks can still be lopsided, as one task reads the whole of a Parquet row
+    group or of a broker's partition.
+    """
+    if is_small(messages):
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartitionByRange(max(cores, messages.rdd.getNumPartitions()), *POSITION)
 
 
 def write_outcomes(

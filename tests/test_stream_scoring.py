@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from contextlib import nullcontext
 
 import pytest
@@ -18,6 +19,7 @@ from riskgrove.streaming.model_updates import RetrainingScorer, RetrainPolicy
 from riskgrove.streaming.runner import Run, wait_for
 from riskgrove.streaming.scorer import (
     ScorerOutputs,
+    decode_for_scoring,
     scored_lines_schema,
     start_csv_scorer,
     start_scorer,
@@ -267,3 +269,20 @@ def test_waiting_for_labels_reads_no_history_and_a_new_stream_starts_afresh(
         path.write_bytes(contents)
     counts = scorer.decisions().select("batch_no", "labelled_count")
     assert_same_rows(counts, [(0, 1), (1, 2), (2, 3), (0, 4)])
+
+
+def test_a_batch_that_one_task_reads_is_decoded_evenly_and_in_order(spark):
+    cores, size = spark.sparkContext.defaultParallelism, 60_000
+    lopsided = spark.range(0, cores * size, 1, cores).where(f"id < {size}")
+    messages = lopsided.selectExpr(
+        "0L AS partition_id",
+        "id AS msg_offset",
+        "timestamp_seconds(id) AS sent_at",
+        "binary('k') AS msg_key",
+        "binary('{}') AS msg_value",
+    )
+    decoded = decode_for_scoring(messages, CLINICAL)
+    placed = decoded.selectExpr("msg_offset", "spark_partition_id()").collect()
+    tasks = [task for _, task in sorted(placed)]
+    assert len(tasks) == size and tasks == sorted(tasks)
+    assert max(Counter(tasks).values()) < 1.5 * size / cores
