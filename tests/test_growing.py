@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.forest import draws, experiments, growing, training
 from riskgrove.forest.histograms import merge_equal
+from riskgrove.forest.store import ModelStore
 from riskgrove.forest.training import ForestSettings, TrainingSet, fit_forest, fit_pipeline
 from riskgrove.jobs import train
 from riskgrove.operators.splitting import stratified_split
@@ -110,3 +111,13 @@ def test_feature_lists_share_one_bootstrap(data, bootstraps):
     lists = {"flags": ["sex", "smoking"], "tests": ["ejection_fraction", "serum_creatinine"]}
     assert experiments.compare_features(data, lists, SMALL).count() == 2
     assert len(bootstraps) == 1
+
+
+def test_exports_are_learned_in_blocks_that_leave_no_cache(spark, bootstraps, tmp_path):
+    export, store = tmp_path / "export.csv", ModelStore(spark, str(tmp_path / "model"))
+    export.write_text("\n".join([made_up.HEADER, *map(made_up.csv_line, PATIENTS * 2)]))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    train.train_from_exports(spark, str(export), store, CLINICAL, SMALL)
+    ((_, parts, size, _),) = bootstraps
+    assert parts * size >= 2 * len(PATIENTS) * SMALL.num_trees
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
