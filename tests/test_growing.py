@@ -13,7 +13,7 @@ from riskgrove.forest.histograms import merge_equal
 from riskgrove.forest.store import ModelStore
 from riskgrove.forest.training import ForestSettings, TrainingSet, fit_forest, fit_pipeline
 from riskgrove.jobs import train
-from riskgrove.operators.splitting import stratified_split
+from riskgrove.operators.splitting import nested_samples, stratified_split
 from riskgrove.spec import CLINICAL
 from tests import made_up
 from tests.comparison import pairwise_auc, rows_of
@@ -121,3 +121,15 @@ def test_exports_are_learned_in_blocks_that_leave_no_cache(spark, bootstraps, tm
     ((_, parts, size, _),) = bootstraps
     assert parts * size >= 2 * len(PATIENTS) * SMALL.num_trees
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_nested_samples_share_a_bootstrap_and_keep_their_forests(data, bootstraps, monkeypatch):
+    monkeypatch.setattr(training, "MIN_ROWS_PER_PARTITION", 200)
+    samples = nested_samples(data.rows, data.identity, (30, 100))
+    tasks = [(replace(data, rows=sample), SMALL) for sample in samples.values()]
+    forests = training.fit_forests(tasks)
+    assert len(bootstraps) == 1
+
+    monkeypatch.undo()
+    monkeypatch.setattr(training, "MIN_ROWS_PER_PARTITION", 200)
+    assert [nodes(forest) for forest in forests] == [mllib_nodes(*task) for task in tasks]
