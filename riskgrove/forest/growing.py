@@ -17,10 +17,11 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.forest import draws, histograms
+from riskgrove.forest import descent, draws, histograms
 from riskgrove.forest.histograms import OpenNodes, as_row, each_row, merge_equal
 from riskgrove.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(descent)
 cloudpickle.register_pickle_by_value(histograms)
 
 BINS = 32
@@ -28,7 +29,7 @@ BINS = 32
 THRESHOLD_SAMPLE_ROWS = 10_000
 # A level whose histograms have more bins than this, 256 MB of counts, takes several jobs.
 MAX_BINS_PER_JOB = 1 << 24
-# A task holds its blocks, about 6 MB each for 100 trees, and sends one histogram for all of them.
+# A task holds its blocks, about 7 MB each for 100 trees, and sends one histogram for all of them.
 MAX_BLOCKS_PER_TASK = 16
 
 _NO_CUT = 255
@@ -148,9 +149,8 @@ def _best_splits(blocks: DataFrame, open_nodes: OpenNodes, tasks: int) -> dict[s
     shipped = blocks.sparkSession.sparkContext.broadcast(vars(open_nodes))
 
     def count(batches: Batches) -> Batches:
-        nodes, own_blocks = OpenNodes(**shipped.value), list(each_row(batches))
-        for tree in np.unique(nodes.trees).tolist():
-            yield as_row(tree_no=tree, counts=nodes.count(tree, own_blocks))
+        for tree, counts in OpenNodes(**shipped.value).count(each_row(batches)):
+            yield as_row(tree_no=tree, counts=counts)
 
     def choose(batches: Batches) -> Batches:
         nodes, sums = OpenNodes(**shipped.value), {}

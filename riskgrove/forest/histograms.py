@@ -1,7 +1,7 @@
 """What the tasks of a fit do with a block of rows and with the histograms of a tree.
 
 A value is held as one byte, its *code*: twice its bin plus the row's label. Like ``trees``, this
-module imports nothing else from the package and is shipped with the tasks.
+module imports only ``descent`` from the package and is shipped with the tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from riskgrove.forest import descent
+
 
 def as_row(**values: int | np.ndarray) -> pa.RecordBatch:
     """One row, in which each array of counts or codes is a binary cell of its narrowest type."""
@@ -29,9 +31,21 @@ def as_row(**values: int | np.ndarray) -> pa.RecordBatch:
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     """The values of the rows that ``as_row`` made."""
     for batch in batches:
-        for row in zip(*batch.columns):
-            cells = (cell.as_py() for cell in row)
-            yield [np.load(io.BytesIO(cell)) if isinstance(cell, bytes) else cell for cell in cells]
+        for row in range(batch.num_rows):
+            yield [_value_at(column, row) for column in batch.columns]
+
+
+def _value_at(column: pa.Array, row: int) -> int | np.ndarray:
+    """An array is a view of its cell, not a copy, as every block is read again for every level."""
+    if pa.types.is_integer(column.type):
+        return column[row].as_py()
+    cells = column.cast(pa.large_binary())
+    _, starts, data = cells.buffers()
+    file = pa.BufferReader(data)
+    file.seek(np.frombuffer(starts, np.int64)[cells.offset + row])
+    np.lib.format.read_magic(file)
+    shape, _, kind = np.lib.format.read_array_header_1_0(file)
+    return np.ndarray(shape, kind, data, file.tell())
 
 
 def merge_equal(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,31 +76,50 @@ class OpenNodes:
     subsets: np.ndarray
     bins: int
 
-    def count(self, tree: int, blocks: Sequence[Sequence[np.ndarray]]) -> np.ndarray:
-        """The weight of the blocks' rows by open node of the tree, feature, bin and label."""
+    def count(self, blocks: Iterable[Sequence[np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each tree, the weight of the blocks' rows by open node, feature, bin and label."""
+        questions, asked = descent.distinct_questions(self.feature, self.cut)
+        answered = [(codes, weights, descent.answer(questions, codes)) for codes, weights in blocks]
+        for tree in np.unique(self.trees).tolist():
+            yield tree, self._count_tree(tree, asked, answered)
+
+    def _count_tree(self, tree: int, asked: np.ndarray, blocks: Sequence[tuple]) -> np.ndarray:
         own = self.trees == tree
         size, height = own.sum(), self.depths[own].max()
+        levels, ends = descent.route(tree, height, self.left, asked)
         # Rows that end in any other node are counted in one spare place.
         places = np.full(len(self.left), size)
         places[self.nodes[own]] = np.arange(size)
         subsets = np.pad(self.subsets[own], ((0, 1), (0, 0))).T.copy()
         counts = np.zeros((len(subsets), (size + 1) * 2 * self.bins))
-        for codes, weights in blocks:
+        for codes, weights, answers in blocks:
             drawn = np.flatnonzero(weights[tree] > 0)
             weight = weights[tree].take(drawn, mode="wrap").astype(float)
-            node, row_start = np.full(len(drawn), tree), drawn * codes.shape[1]
-            for _ in range(height):
-                tested = codes.take(self.feature.take(node, mode="wrap") + row_start, mode="wrap")
-                goes_right = tested > self.cut.take(node, mode="wrap")
-                node = self.left.take(node, mode="wrap")
-                node += goes_right
-            place = places.take(node, mode="wrap")
+            path = descent.paths(levels, answers, len(codes)).take(drawn, mode="wrap")
+            row_start = drawn * codes.shape[1]
+            if height == len(levels):
+                place = places[ends].take(path, mode="wrap")
+            else:
+                place = places[self._walk(ends[path], height - len(levels), codes, row_start)]
             first_cell = place * (2 * self.bins)
             for features, cells in zip(subsets, counts):
-                code = codes.take(features.take(place, mode="wrap") + row_start, mode="wrap")
-                cells += np.bincount(first_cell + code, weight, len(cells))
+                index = features.take(place, mode="wrap")
+                index += row_start
+                np.add(first_cell, codes.take(index, mode="wrap"), out=index)
+                cells += np.bincount(index, weight, len(cells))
         return counts.reshape(len(subsets), size + 1, self.bins, 2)[:, :size].swapaxes(0, 1)
 
+    def _walk(
+        self, node: np.ndarray, steps: int, codes: np.ndarray, row_start: np.ndarray
+    ) -> np.ndarray:
+        """Move each row further down from its node."""
+        for _ in range(steps):
+            tested = codes.take(self.feature.take(node, mode="wrap") + row_start, mode="wrap")
+            goes_right = tested > self.cut.take(node, mode="wrap")
+            node = self.left.take(node, mode="wrap")
+            node += goes_right
+        return node
+
     def best_splits(self, tree: int, counts: np.ndarray) -> pa.RecordBatch:
         """For each open node of the tree, the first split with the highest Gini gain."""
         own = self.trees == tree
