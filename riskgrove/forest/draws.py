@@ -1,11 +1,12 @@
 """The random choices of a fit, drawn so that a seed stands for the same forest as in MLlib.
 
-Rows are drawn by the samplers of Spark's JVM API, whose generators MLlib shares and PySpark's own
-samplers do not. A draw depends on a row's partition and on its place there.
+Rows are drawn in the JVM by the samplers that MLlib uses, whose generators PySpark's own samplers
+do not share. A draw depends on a row's partition and on its place there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +14,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DRAWS_PER_RUN = 1 << 16
+
 _JAVA_MULTIPLIER = 0x5DEECE66D
+_BAGGED_POINT = "org.apache.spark.ml.tree.impl.BaggedPoint"
 
 
 def threshold_sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
@@ -27,23 +31,30 @@ def threshold_sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def bootstrap_samples(spark: SparkSession, parts: int, size: int, seed: int) -> DataFrame:
-    """One row in each of ``parts`` partitions: a sample of ``range(size)`` with replacement.
+    """In each of ``parts`` partitions, how often each of at least ``size`` places is drawn.
 
-    Its ``value`` lists the numbers drawn in rising order, each by its lowest byte. That tells them
-    apart, as a gap of 256 has a chance of less than 1e-110.
+    The ``counts`` come in order, in runs of up to ``DRAWS_PER_RUN`` to a row. A row for each draw
+    would cost several times as much as the draw itself.
     """
-    jvm = spark._jvm
-    encoders, tag = jvm.org.apache.spark.sql.Encoders, jvm.scala.reflect.ClassTag
+    jvm, run = spark._jvm, min(size, DRAWS_PER_RUN)
+    runs = spark.range(0, parts * math.ceil(size / run), 1, parts).select(F.lit(0))
+    zeros = getattr(runs._jdf, "as")(jvm.org.apache.spark.sql.Encoders.INT()).rdd()
+    unit_weight = jvm.PythonUtils.toScalaMap({0: 1.0})
+    drawn = getattr(jvm, _BAGGED_POINT).convertToBaggedRDD(zeros, 1.0, run, True, unit_weight, seed)
+    return DataFrame(spark._jsparkSession.createDataset(drawn, _as_counts(spark)).toDF(), spark)
 
-    def keyed(pairs: JavaObject) -> JavaObject:
-        return jvm.org.apache.spark.rdd.PairRDDFunctions(pairs, tag.Int(), tag.Byte(), None)
 
-    lowest_byte = F.shiftright(F.shiftleft(F.monotonically_increasing_id(), 56), 56).cast("byte")
-    numbers = spark.range(0, parts * size, 1, parts).select(F.lit(0), lowest_byte)
-    pairs = getattr(numbers._jdf, "as")(encoders.tuple(encoders.INT(), encoders.BYTE())).rdd()
-    drawn = keyed(pairs).sampleByKey(True, jvm.PythonUtils.toScalaMap({0: 1.0}), seed + 1)
-    samples = spark._jsparkSession.createDataset(keyed(drawn).values().glom(), encoders.BINARY())
-    return DataFrame(samples.toDF(), spark)
+def _as_counts(spark: SparkSession) -> JavaObject:
+    """An encoder that reads the draws of one of MLlib's bagged points as the column ``counts``."""
+    jvm = spark._jvm
+    sql, option = jvm.org.apache.spark.sql, jvm.scala.Option
+    kinds = sql.catalyst.encoders.AgnosticEncoders
+    numbers, getter = kinds.ArrayEncoder(sql.Encoders.scalaInt(), False), "subsampleCounts"
+    counts = kinds.EncoderField(
+        "counts", numbers, False, sql.types.Metadata.empty(), option.apply(getter), option.empty()
+    )
+    point = jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName(_BAGGED_POINT))
+    return kinds.JavaBeanEncoder(point, jvm.PythonUtils.toSeq([counts]))
 
 
 def tree_turns(spark: SparkSession, trees: Sequence[int]) -> list[int]:

@@ -46,14 +46,13 @@ def bootstrap_weights(tables: Sequence[DataFrame], num_trees: int, seed: int) ->
     sizes = reduce(DataFrame.unionByName, counts)
     last_part, longest = sizes.agg(F.max("part"), F.max("count")).first()
 
-    def tally(batches: Batches) -> Batches:
-        for batch in batches:
-            gaps = np.diff(np.frombuffer(batch["value"][0].as_py(), np.uint8), prepend=np.uint8(0))
-            weights = np.bincount(gaps.cumsum(dtype=np.intp), minlength=longest * num_trees)
-            yield as_row(part=TaskContext.get().partitionId(), weights=weights.reshape(longest, -1))
+    def pack(batches: Batches) -> Batches:
+        runs = [batch["counts"].flatten().cast(pa.uint8()).to_numpy() for batch in batches]
+        weights = np.concatenate(runs)[: longest * num_trees]
+        yield as_row(part=TaskContext.get().partitionId(), weights=weights.reshape(longest, -1))
 
     drawn = draws.bootstrap_samples(sizes.sparkSession, last_part + 1, longest * num_trees, seed)
-    return materialize(drawn.mapInArrow(tally, "part bigint, weights binary"))
+    return materialize(drawn.mapInArrow(pack, "part bigint, weights binary"))
 
 
 def grow_nodes(

@@ -133,3 +133,15 @@ def test_nested_samples_share_a_bootstrap_and_keep_their_forests(data, bootstrap
     monkeypatch.undo()
     monkeypatch.setattr(training, "MIN_ROWS_PER_PARTITION", 200)
     assert [nodes(forest) for forest in forests] == [mllib_nodes(*task) for task in tasks]
+
+
+def test_a_bootstrap_comes_as_runs_of_counts(spark):
+    drawn = draws.bootstrap_samples(spark, 2, draws.DRAWS_PER_RUN + 1, 42)
+    runs = rows_of(drawn.select(F.spark_partition_id(), F.size("counts")))
+    assert sorted(runs) == [(part, draws.DRAWS_PER_RUN) for part in (0, 0, 1, 1)]
+
+
+def test_runs_that_end_within_a_row_give_the_nodes_of_mllib(data, monkeypatch):
+    monkeypatch.setattr(draws, "DRAWS_PER_RUN", 101)
+    settings = ForestSettings(num_trees=8, max_depth=14)
+    assert nodes(fit_forest(data, settings)) == mllib_nodes(data, settings)
