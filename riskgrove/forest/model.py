@@ -12,14 +12,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgrove.forest import descent
 from riskgrove.forest import trees as trees_module
 from riskgrove.forest.trees import Trees
 from riskgrove.functions.risk import risk_class, settle_tie
 from riskgrove.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(descent)
 cloudpickle.register_pickle_by_value(trees_module)
 
-# The most nodes that are broadcast together; at about 60 bytes each, 130 MB.
+# The most nodes that are broadcast together; at about 75 bytes each, 160 MB.
 MAX_BROADCAST_NODES = 1 << 21
 # A node takes about as much room as this many of the doubles that may be kept for it.
 _DOUBLES_PER_NODE = 8

@@ -1,6 +1,6 @@
 """Trees as flat arrays, for sending a whole Arrow batch of rows through them at once.
 
-This is the only part of the model that runs in Python tasks. It imports nothing else from the
+This is the only part of the model that runs in Python tasks. It imports only ``descent`` from the
 package and is shipped with the tasks, so executors need no installed copy.
 """
 
@@ -12,8 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from riskgrove.forest import descent
+
 # About as many rows as stay in a core's cache while all trees are walked.
-_BLOCK_ROWS = 5000
+_BLOCK_ROWS = 10_000
+# Trees that ask more different questions than this gain nothing from answering them in advance.
+MAX_QUESTIONS = 4096
 
 
 @dataclass(frozen=True)
@@ -21,7 +25,8 @@ class Trees:
     """One entry per node, ordered by tree and then by depth, with siblings side by side.
 
     The right child follows the ``left`` one. A leaf is its own left child and has an infinite
-    threshold, so a row that reaches it stays there.
+    threshold, so a row that reaches it stays there. ``questions`` and ``routes``, one for each
+    tree, lead through the upper levels; see ``descent``.
     """
 
     tree_no: np.ndarray
@@ -31,6 +36,8 @@ class Trees:
     threshold: np.ndarray
     left: np.ndarray
     share: np.ndarray
+    questions: list[tuple]
+    routes: list[tuple[descent.Levels, np.ndarray]]
 
     @classmethod
     def from_nodes(cls, nodes: pa.Table) -> Trees:
@@ -53,14 +60,20 @@ class Trees:
         by_depth = np.concatenate(levels)
         by_tree = np.argsort(column["tree_no"][by_depth], kind="stable")
         order = by_depth[by_tree]
+        shape = {
+            "depth": np.arange(len(levels), dtype=np.int32).repeat([*map(len, levels)])[by_tree],
+            "feature": np.where(is_leaf, 0, column["feature_index"]).astype(np.intp)[order],
+            "threshold": np.where(is_leaf, np.inf, column["threshold"])[order],
+            "left": np.argsort(order)[children[order, 0]],
+        }
+        questions, routes = _upper_levels(**shape)
         return cls(
             tree_no=column["tree_no"][order],
             node_no=column["node_no"][order],
-            depth=np.repeat(np.arange(len(levels), dtype=np.int32), [*map(len, levels)])[by_tree],
-            feature=np.where(is_leaf, 0, column["feature_index"]).astype(np.intp)[order],
-            threshold=np.where(is_leaf, np.inf, column["threshold"])[order],
-            left=np.argsort(order)[children[order, 0]],
             share=(column["count_1"] / (column["count_0"] + column["count_1"]))[order],
+            questions=questions,
+            routes=routes,
+            **shape,
         )
 
     def leaves(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
@@ -70,17 +83,23 @@ class Trees:
         if np.isnan(values).any():
             raise ValueError("a row with a missing feature cannot be scored")
         row_start = np.arange(len(values)) * len(columns)
-        roots = np.flatnonzero(self.depth == 0)
-        for root, height in zip(roots, np.maximum.reduceat(self.depth, roots)):
-            node = self.left[root] + (values[:, self.feature[root]] > self.threshold[root])
-            for _ in range(height - 1):
-                # The indexes are always in range; "wrap" only avoids NumPy's slower checked path.
-                tested = values.take(self.feature.take(node, mode="wrap") + row_start, mode="wrap")
-                goes_right = tested > self.threshold.take(node, mode="wrap")
-                node = self.left.take(node, mode="wrap")
-                node += goes_right
+        answers = descent.answer(self.questions, values)
+        heights = np.maximum.reduceat(self.depth, np.flatnonzero(self.depth == 0))
+        for (levels, ends), height in zip(self.routes, heights):
+            node = ends.take(descent.paths(levels, answers, len(values)), mode="wrap")
+            for _ in range(height - len(levels)):
+                node = self._step(node, values, row_start)
             yield node
 
+    def _step(self, node: np.ndarray, values: np.ndarray, row_start: np.ndarray) -> np.ndarray:
+        """Move each row one level down from its node."""
+        # The indexes are always in range; "wrap" only avoids NumPy's slower checked path.
+        tested = values.take(self.feature.take(node, mode="wrap") + row_start, mode="wrap")
+        goes_right = tested > self.threshold.take(node, mode="wrap")
+        node = self.left.take(node, mode="wrap")
+        node += goes_right
+        return node
+
     def add_up(self, columns: Sequence[pa.Array], node_values: np.ndarray) -> pa.ListArray:
         """For each row, the sum of the vectors that ``node_values`` holds for its leaves."""
         sums = np.zeros((len(columns[0]), node_values.shape[1]))
@@ -98,3 +117,17 @@ class Trees:
             parents = np.flatnonzero(is_inner & (self.depth == depth))
             yield parents, self.left[parents]
             yield parents, self.left[parents] + 1
+
+
+def _upper_levels(
+    depth: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray
+) -> tuple[list[tuple], list[tuple[descent.Levels, np.ndarray]]]:
+    """The ``questions`` and ``routes`` of ``Trees``."""
+    questions, asked = descent.distinct_questions(feature, threshold)
+    roots = np.flatnonzero(depth == 0)
+    if len(questions) > MAX_QUESTIONS:
+        return [], [descent.route(root, 0, left, asked) for root in roots]
+    # A route has at most eight paths for each node, so that thin trees stay small to broadcast.
+    longest = np.log2(8 * np.diff(roots, append=len(depth))).astype(int)
+    heights = np.minimum(np.maximum.reduceat(depth, roots), longest)
+    return questions, [descent.route(*tree, left, asked) for tree in zip(roots, heights)]
