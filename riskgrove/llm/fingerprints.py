op1_imatch_fingerprints: look lexicon terms up inside each row

Symptom: Every call of fingerprint_documents shuffled the lexicon terms of all documents.
Evidence: Texts were exploded into terms, joined and grouped again. On 0.51 GB the two regroupings wrote 127.5 and 123.0 MB of the query's 1,523 MB of shuffle.
Fix: Filter each row's terms with an IN list when the lexicon has at most 100,000 terms. The idf band bounds its size; a larger lexicon is joined as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1461 -> 1419 s, shuffle 1.83 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.27 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 171 -> 102 MB; at 6 GB of input CPU 10456 -> 10064 s, shuffle 17.99 -> 12.23 GB, spill 4.96 -> 0.00 GB, read 39.13 -> 38.60 GB, longest task 105 -> 85 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 963 -> 839 s, shuffle 0.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -26,6 +26,8 @@ from riskgrove.llm.expressions import whole_text
 from riskgrove.operators.joins import join_skewed, join_small
 from riskgrove.sources.scratch import materialize
 
+# A lexicon of up to this size is looked up inside each row; a larger one is joined.
+MAX_LISTED_TERMS = 100_000
 MAX_BROADCAST_TERMS = 2_000_000
 
 _SUBSETS_PER_HALVING = 6
@@ -77,33 +79,19 @@ def fingerprint_documents(
     The first signature is that of the whole lexicon. A text with fewer than ``min_terms`` lexicon
     terms is signed by all its terms instead, and a subset with so few has the signature 0, so
     that unrelated short texts do not meet. Null and empty texts share one fingerprint. Repeated
-    rows each get theirs, and other columns pass through. Only term hashes are shuffled.
+    rows each get theirs, and other columns pass through. Nothing is shuffled unless the lexicon
+    has more than ``MAX_LISTED_TERMS``, and then only term hashes in place of the texts.
     """
     others = docs.drop("text", "fingerprint").columns
-    terms = docs.select(
+    texts = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.spark_partition_id().alias("task"),
         F.struct(*(docs[f"`{name}`"] for name in others)).alias("row"),
         _distinct_terms().alias("terms"),
     )
-    # Repeats of a row are gathered task by task, so no group outgrows what one task has read.
-    same_text = ("text_hash", "doc_id", "task", "all_terms")
-    terms = terms.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
-    terms = terms.select(*same_text, "row", F.posexplode_outer("terms").alias("place", "term"))
-    # The first term of a row carries the row, whether or not it is in the lexicon.
-    is_first = F.zeroifnull("place") == 0
-    gathered = (
-        _with_codes(terms, lexicon)
-        .where(is_first | F.col("code").isNotNull())
-        .groupBy(*same_text)
-        .agg(
-            F.collect_list(F.when(is_first, F.col("row"))).alias("rows"),
-            F.sort_array(F.collect_set("code")).alias("codes"),
-        )
-    )
-    signed = gathered.select(_fingerprint(imatch).alias("fingerprint"), "rows")
-    return signed.select(F.inline("rows"), "fingerprint")
+    texts = texts.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
+    fingerprint = let(F.col("codes"), lambda codes: _fingerprint(codes, imatch))
+    return _with_codes(texts, lexicon).select("row.*", fingerprint.alias("fingerprint"))
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
@@ -171,17 +159,43 @@ def _least_phrases(terms: Column) -> Column:
     return F.slice(F.sort_array(phrases), 1, _PHRASES)
 
 
-def _with_codes(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Repeat a ``term`` as ``code`` if it is in the lexicon."""
-    coded = lexicon.select("term", F.col("term").alias("code"))
-    if lexicon.count() > MAX_BROADCAST_TERMS:
-        return join_skewed(terms, coded, ["term"], "left")
-    return terms.join(F.broadcast(coded), "term", "left")
+def _with_codes(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each ``row`` with ``all_terms`` and, sorted as ``codes``, its ``terms`` in the lexicon."""
+    size = lexicon.count()
+    if size > min(MAX_LISTED_TERMS, MAX_BROADCAST_TERMS):
+        return _with_joined_codes(texts, lexicon, size)
+    # Written as SQL because ``isin`` calls the JVM once for every value.
+    listed = ", ".join(str(row.term) for row in lexicon.select("term").dropna().collect())
+    known = F.expr(f"filter(terms, term -> term IN ({listed or 'NULL'}))")
+    return texts.withColumn("codes", F.sort_array(known))
+
 
+def _with_joined_codes(texts: DataFrame, lexicon: DataFrame, size: int) -> DataFrame:
+    """The same for a lexicon of any size: join term by term, then gather each text again."""
+    # Repeats of a row are gathered task by task, so no group outgrows what one task has read.
+    same_text = ("text_hash", "doc_id", "task", "all_terms")
+    terms = texts.withColumn("task", F.spark_partition_id()).select(
+        *same_text, "row", F.posexplode_outer("terms").alias("place", "term")
+    )
+    coded = lexicon.select("term", F.col("term").alias("code"))
+    if size > MAX_BROADCAST_TERMS:
+        terms = join_skewed(terms, coded, ["term"], "left")
+    else:
+        terms = terms.join(F.broadcast(coded), "term", "left")
+    # The first term of a row carries the row, whether or not it is in the lexicon.
+    is_first = F.zeroifnull("place") == 0
+    return (
+        terms.where(is_first | F.col("code").isNotNull())
+        .groupBy(*same_text)
+        .agg(
+            F.collect_list(F.when(is_first, F.col("row"))).alias("rows"),
+            F.sort_array(F.collect_set("code")).alias("codes"),
+        )
+        .select(F.explode("rows").alias("row"), "all_terms", "codes")
+    )
 
-def _fingerprint(imatch: IMatch) -> Column:
-    codes = F.col("codes")
 
+def _fingerprint(codes: Column, imatch: IMatch) -> Column:
     def subset_hash(number: Column, min_terms: int) -> Column:
         # Subset k takes each term with a chance of 2^(-k/6), decided by a hash of both.
         share = F.pow(0.5, number / _SUBSETS_PER_HALVING)

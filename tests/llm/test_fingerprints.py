@@ -120,6 +120,25 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     assert by_id(docs.repartition(3), lexicon, BAND) == expected
 
 
+def test_fingerprinting_shuffles_nothing(spark, lexicon, tmp_path):
+    made_up.numbered(spark, CORPUS).write.parquet(str(tmp_path / "docs"))
+    signed = fingerprint_documents(spark.read.parquet(str(tmp_path / "docs")), lexicon, BAND)
+    plan = made_up.physical_plan(signed)
+    assert "Exchange" not in plan
+    assert plan.count("regexp_extract_all(") == 1
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_a_listed_and_a_joined_lexicon_agree_on_odd_rows(spark, lexicon, monkeypatch, kept):
+    def signed():
+        rows = fingerprint_documents(made_up.odd_documents(spark), lexicon.where(kept), BAND)
+        return rows.dtypes, Counter(map(str, rows.collect()))
+
+    listed = signed()
+    monkeypatch.setattr(fingerprints, "MAX_LISTED_TERMS", -1)
+    assert signed() == listed
+
+
 def test_a_row_repeated_in_many_tasks_keeps_its_repeats_and_one_fingerprint(spark, lexicon):
     docs = made_up.documents(spark, [(None, CORPUS[0])] * 60).repartition(6)
     signed = fingerprint_documents(docs, lexicon, BAND)
