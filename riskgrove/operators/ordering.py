op1_imatch_fingerprints: shuffle each text once in with_previous

Symptom: Pairing each row with the one before it sent the carried columns through the shuffle and the sort twice.
Evidence: The value was built ahead of the exchange, beside the columns it is made of. On 0.51 GB that exchange wrote and read 771 MB, and a task of its sort took 71 MB.
Fix: Partition and sort the rows first, and build the value just before the window.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1461 -> 1419 s, shuffle 1.83 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.27 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 171 -> 102 MB; at 6 GB of input CPU 10456 -> 10064 s, shuffle 17.99 -> 12.23 GB, spill 4.96 -> 0.00 GB, read 39.13 -> 38.60 GB, longest task 105 -> 85 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 963 -> 839 s, shuffle 0.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -125,25 +125,28 @@ def with_previous(
     # Keys often share a long prefix, so their hash is the cheaper thing to sort by first.
     group_hash = F.xxhash64(*by)
     key = _SortKey(rows, [group_hash, *by, *order])
-    sliced = _sliced(rows, key).withColumn(name, value)
+    sliced = _sliced(rows, key)
 
     # Groups are contiguous in the order, so only the last one can reach into the next slice.
-    ends = sliced.groupBy(_SLICE).agg(
-        F.max_by(F.struct(*by, name), F.when(F.col(name).isNotNull(), key.column)).alias("end")
-    )
+    end = F.max_by(F.struct(*by, value.alias("_carried")), F.when(value.isNotNull(), key.column))
+    ends = sliced.groupBy(_SLICE).agg(end.alias("end"))
     earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stand_ins = ends.withColumn("end", F.last("end", ignorenulls=True).over(earlier_slices))
 
+    part = ["_group_hash", _SLICE, *by]
     earlier_rows = (
-        Window.partitionBy(group_hash, _SLICE, *by)
-        .orderBy(_OWN, *order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*part).orderBy(_OWN, *order).rowsBetween(Window.unboundedPreceding, -1)
     )
+    own_or_carried = F.when(F.col(_OWN), value).otherwise(F.col("_carried"))
+    # Left to itself, the window would shuffle and sort each value beside the columns it is made of.
     return (
         _led_by(stand_ins.select(_SLICE, "end.*"), sliced)
-        .withColumn(name, F.last(name, ignorenulls=True).over(earlier_rows))
+        .withColumn("_group_hash", group_hash)
+        .repartition(*part)
+        .sortWithinPartitions(*part, _OWN, *order)
+        .withColumn(name, F.last(own_or_carried, ignorenulls=True).over(earlier_rows))
         .where(_OWN)
-        .drop(_SLICE, _OWN)
+        .drop("_group_hash", "_carried", _SLICE, _OWN)
     )
 
 

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskgrove.forest.store import ModelStore
 from riskgrove.operators.messages import encode_predictions, labelled_results, valid_inputs
+from riskgrove.operators.ordering import with_previous
 from riskgrove.operators.records import is_labelled
 from riskgrove.operators.splitting import stratified_split
 from riskgrove.plans import named_queries
@@ -44,6 +46,16 @@ def test_the_exact_split_is_a_plain_scan(spark, awkward_folder, plan_of):
     assert re.search(r"PushedFilters: .*In\(death_event", plan)
 
 
+def test_a_previous_value_is_not_shuffled_beside_its_columns(spark, tiny_slices, plan_of):
+    rows = spark.range(40).selectExpr("id", "nullif(id % 2, 0) AS key", "nullif(id % 5, 0) AS n")
+    paired = with_previous(rows, "before", F.hex("n"), ["id"], ["key"])
+    shuffled = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*_own#.*)", plan_of(paired))
+    assert len(shuffled) == 2 and not any("_w0#" in columns for columns in shuffled)
+    earlier = {n: [str(m % 5) for m in range(n % 2, n, 2) if m % 5] for n in range(40)}
+    expected = {n: values[-1] if values else None for n, values in earlier.items()}
+    assert dict(paired.select("id", "before").collect()) == expected
+
+
 @pytest.mark.parametrize(
     "name, pattern",
     {
