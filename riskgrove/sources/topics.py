@@ -164,7 +164,9 @@ def _write_delivery(
     """Write the messages with positions; return the stretches that they add to the partitions."""
     if "msg_offset" in messages.columns:
         _write(messages, path)
-        return _partition_ends(messages).collect()
+        # Two columns of the new files are cheaper to read than the source that they came from.
+        written = files.read_parts(messages.sparkSession, path, MESSAGE_SCHEMA)
+        return _partition_ends(written).collect()
     partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "msg_value")), F.lit(partitions))
     routed = messages.withColumn("partition_id", partition)
     if is_small(routed):

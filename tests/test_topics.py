@@ -1,13 +1,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskgrove.sources import topics
 from riskgrove.sources.deliveries import DeliveryFolder
 from riskgrove.sources.tables import local_table
 from riskgrove.sources.topics import FolderTopic, KafkaTopic, Subscription, open_topic
 from tests import made_up
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 
 def payloads(spark, count, tasks):
@@ -67,6 +68,24 @@ def test_publishing_reads_no_old_message_and_keeps_the_first_partitioning(spark,
     assert_gapless(FolderTopic(str(tmp_path)).read(spark).where("partition_id = 0"), 8)
 
 
+def test_copying_messages_reads_their_source_once(spark, tmp_path):
+    messages = [made_up.message(4, None, None)] * 2 + [made_up.message(9, "k", "", partition=11)]
+    made_up.deliver(tmp_path / "source", messages)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    source, copy = FolderTopic(str(tmp_path / "source")), FolderTopic(str(tmp_path / "copy"))
+    assert copy.append(source.read(spark).where(is_counted("msg_offset"))) == 3
+    assert reads.value == 3
+    assert copy.append(source.read(spark).limit(0)) == 0
+    assert sorted(rows_of(copy.end_offsets(spark))) == [(0, 5), (11, 10)]
+    assert_same_rows(copy.read(spark), source.read(spark))
+
+
 def test_a_writer_that_is_overtaken_takes_the_next_offsets(spark, tmp_path, monkeypatch):
     topic, publish = FolderTopic(str(tmp_path)), DeliveryFolder.publish
 
