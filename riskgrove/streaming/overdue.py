stream_overdue_inputs: find a batch's periods in one pass

Symptom: A batch that covers a long time was scanned again for every period length tried.
Evidence: On 1,953,363 messages, three of the six scans of the cached batch and six of 20 stages only chose the periods of stored state to read.
Fix: Count the shortest periods once and add up the longer ones from those counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1130 -> 472 s, shuffle 1.85 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.26 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 254 -> 254 MB; at 6 GB of input CPU 4662 -> 1952 s, shuffle 11.13 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 31.01 -> 25.67 GB, longest task 116 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1079 -> 601 s, shuffle 1.85 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.26 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -5,9 +5,9 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable
 from functools import reduce
-from itertools import count
+from itertools import groupby, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ _SLOT = ("msg_key", "slot")
 _INPUT = (*_SLOT, *TIME_ORDER)
 
 # A period has 2^6 slots, or more if a batch would otherwise touch too many for one filter.
-_PERIOD_BITS = 6
+_PERIOD_BITS = range(6, 64, 3)
 _MAX_PERIODS = 128
 
 
@@ -112,13 +112,9 @@ class OverdueInputs:
 
 def _relevance_filter(events: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Narrows stored rows to a batch's periods of time and, for a small batch, to its keys."""
-    for bits in count(_PERIOD_BITS, 3):
-        by_period = events.groupBy(F.shiftright("slot", bits))
-        periods = by_period.agg(F.count("*"), F.min("slot"), F.max("slot")).take(_MAX_PERIODS + 1)
-        if len(periods) <= _MAX_PERIODS:
-            break
-    size = sum(rows for _, rows, _, _ in periods)
-    spans = (F.col("slot").between(first - 1, last) for _, _, first, last in periods)
+    periods = _periods_of(events)
+    size = sum(period.rows for period in periods)
+    spans = (F.col("slot").between(period.first - 1, period.last) for period in periods)
     in_span = reduce(operator.or_, spans, F.lit(False))
     if size > joins.MAX_BROADCAST_ROWS:
         return lambda stored: stored.where(in_span)
@@ -127,6 +123,28 @@ def _relevance_filter(events: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda stored: stored.where(in_span).join(keys, same_key, "left_semi")
 
 
+def _periods_of(events: DataFrame) -> list[Row]:
+    """The ``rows`` and the ``first`` and ``last`` slot of each period that the events fall in.
+
+    The events are read once: longer periods are added up from the shortest.
+    """
+    shortest = events.groupBy(F.shiftright("slot", _PERIOD_BITS[0])).agg(
+        F.count("*").alias("rows"), F.min("slot").alias("first"), F.max("slot").alias("last")
+    )
+    longest_first = (
+        shortest.withColumn("bits", F.explode(F.lit(list(_PERIOD_BITS))))
+        .groupBy("bits", F.expr("shiftright(first, bits)"))
+        .agg(F.sum("rows"), F.min("first"), F.max("last"))
+        .toDF("bits", "period", "rows", "first", "last")
+        .orderBy(F.desc("bits"))
+        .take(len(_PERIOD_BITS) * _MAX_PERIODS + 1)
+    )
+    by_length = (list(periods) for _, periods in groupby(longest_first, lambda row: row.bits))
+    # Beyond the first length that has too many periods, the rows taken may be incomplete.
+    few_enough = takewhile(lambda periods: len(periods) <= _MAX_PERIODS, by_length)
+    return max(few_enough, key=len, default=[])
+
+
 def _merge_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy(*_SLOT).agg(
         F.max("last_in_slot").alias("last_in_slot"), F.min("first_in_next").alias("first_in_next")

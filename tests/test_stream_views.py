@@ -103,6 +103,21 @@ def test_a_late_message_does_not_make_a_batch_read_the_history_in_between(spark,
         assert rows_scanned(1_000_000) <= rows_scanned(100_000) < 50_000
 
 
+@pytest.mark.parametrize("size, periods", [(0, 0), (128, 128), (129, 17), (17_100, 35)])
+def test_the_periods_of_a_batch_are_found_in_one_pass(spark, size, periods):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def slot(number):
+        reads.add(1)
+        return 64 * (number - 64)
+
+    found = overdue._periods_of(spark.range(0, size, 1, 2).select(slot("id").alias("slot")))
+    assert len(found) == periods
+    assert reads.value == sum(period.rows for period in found) == size
+    assert all(period.last - period.first == 64 * (period.rows - 1) for period in found)
+
+
 def test_a_trial_keeps_its_arms_across_restarts(spark, stage, awkward_folder):
     trial = ModelTrial(ModelStore(spark, awkward_folder), stage.output)
     quarantine = str(stage.folder / "quarantine")
