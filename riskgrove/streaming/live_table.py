stream_overdue_inputs: match a batch's results without reading them back

Symptom: Each batch stored its results under two slots each and read them all back at once to match them with its inputs.
Evidence: On 1,953,363 messages, that scan was 1,780,587 of 3,827,523 rows read and the second most costly stage.
Fix: Match the inputs with the results in the batch and those of earlier batches. Store one row per key and slot, and derive the preceding slot's stamp when matching. State from older versions is still read; older versions cannot use the new state.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1130 -> 472 s, shuffle 1.85 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.26 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 254 -> 254 MB; at 6 GB of input CPU 4662 -> 1952 s, shuffle 11.13 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 31.01 -> 25.67 GB, longest task 116 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1079 -> 601 s, shuffle 1.85 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.26 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -59,6 +59,10 @@ class LiveTable:
         parts = self._current_parts()
         return self.merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of the current folders, for a caller that merges them with others anyway."""
+        return self._read(self._current_parts())
+
     def apply(self, changes: DataFrame, batch_name: str) -> None:
         """Merge a batch's rows into the table."""
         parts = self._current_parts()

@@ -39,7 +39,7 @@ class OverdueInputs:
 
     Time is cut into slots as long as the deadline. A timely result lies in the input's own slot
     or the next, so two stamps per key and slot decide every input with one equi-join: the last
-    result in the slot, and the first in the next.
+    result in the slot, and the first in the next. Only each slot's first and last are stored.
 
     Both tables are laid out by slot, and a batch reads only the periods that its messages fall
     in, so a few very late messages do not make it read everything in between.
@@ -57,7 +57,8 @@ class OverdueInputs:
         self._answers = LiveTable(
             spark,
             f"{path}/answers",
-            "msg_key binary, slot bigint, last_in_slot bigint, first_in_next bigint",
+            "msg_key binary, slot bigint, first_in_slot bigint, last_in_slot bigint, "
+            "first_in_next bigint",
             _merge_answers,
             merge_every,
             order=("slot", "last_in_slot"),
@@ -84,19 +85,22 @@ class OverdueInputs:
     def _update(self, batch: Batch) -> None:
         with cached(batch.rows) as events:
             relevant = _relevance_filter(events)
-            self._answers.apply(self._answers_of(events.where("is_result")), batch.name)
             new, listed = events.where(~F.col("is_result")), relevant(self._waiting.read())
             candidates = stack("is_listed", {False: new, True: listed}).select(*_INPUT, "is_listed")
-            changes = self._changes(candidates, relevant(self._answers.read()))
-            self._waiting.apply(changes, batch.name)
+            arrived = self._answers_of(events.where("is_result"))
+            earlier = relevant(self._answers.read_unmerged(), slots_after=1)
+            answers = _deciding_stamps(earlier.unionByName(arrived))
+            self._waiting.apply(self._changes(candidates, answers), batch.name)
+            self._answers.apply(arrived, batch.name)
 
     def _answers_of(self, results: DataFrame) -> DataFrame:
-        stamp, ahead = F.unix_micros("sent_at"), F.col("slots_ahead")
-        return results.withColumn("slots_ahead", F.explode(F.lit([0, 1]))).select(
-            "msg_key",
-            (F.col("slot") - ahead).alias("slot"),
-            F.when(ahead == 0, stamp).alias("last_in_slot"),
-            F.when(ahead == 1, stamp).alias("first_in_next"),
+        stamp = F.unix_micros("sent_at")
+        return results.select(
+            *_SLOT,
+            stamp.alias("first_in_slot"),
+            stamp.alias("last_in_slot"),
+            # Older versions stored a slot's first stamp here, in a row of the slot before it.
+            F.lit(None).cast("bigint").alias("first_in_next"),
         )
 
     def _changes(self, candidates: DataFrame, answers: DataFrame) -> DataFrame:
@@ -110,17 +114,21 @@ class OverdueInputs:
         )
 
 
-def _relevance_filter(events: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _relevance_filter(events: DataFrame) -> Callable[..., DataFrame]:
     """Narrows stored rows to a batch's periods of time and, for a small batch, to its keys."""
     periods = _periods_of(events)
     size = sum(period.rows for period in periods)
-    spans = (F.col("slot").between(period.first - 1, period.last) for period in periods)
-    in_span = reduce(operator.or_, spans, F.lit(False))
-    if size > joins.MAX_BROADCAST_ROWS:
-        return lambda stored: stored.where(in_span)
-    keys = F.broadcast(events.select(F.xxhash64("msg_key").alias("key_hash")).distinct())
-    same_key = F.xxhash64("msg_key") == F.col("key_hash")
-    return lambda stored: stored.where(in_span).join(keys, same_key, "left_semi")
+
+    def relevant(stored: DataFrame, slots_after: int = 0) -> DataFrame:
+        slot = F.col("slot")
+        spans = (slot.between(period.first - 1, period.last + slots_after) for period in periods)
+        in_span = stored.where(reduce(operator.or_, spans, F.lit(False)))
+        if size > joins.MAX_BROADCAST_ROWS:
+            return in_span
+        keys = F.broadcast(events.select(F.xxhash64("msg_key").alias("key_hash")).distinct())
+        return in_span.join(keys, F.xxhash64("msg_key") == F.col("key_hash"), "left_semi")
+
+    return relevant
 
 
 def _periods_of(events: DataFrame) -> list[Row]:
@@ -145,9 +153,26 @@ def _periods_of(events: DataFrame) -> list[Row]:
     return max(few_enough, key=len, default=[])
 
 
+def _deciding_stamps(answers: DataFrame) -> DataFrame:
+    """One row for each key and slot, with its ``last_in_slot`` and ``first_in_next``."""
+    ahead = F.col("slots_ahead")
+    seen_from_both = answers.withColumn("slots_ahead", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "slot": F.col("slot") - ahead,
+            "last_in_slot": F.when(ahead == 0, F.col("last_in_slot")),
+            "first_in_next": F.when(ahead == 1, F.col("first_in_slot")).otherwise(
+                F.col("first_in_next")
+            ),
+        }
+    )
+    return _merge_answers(seen_from_both).drop("first_in_slot")
+
+
 def _merge_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy(*_SLOT).agg(
-        F.max("last_in_slot").alias("last_in_slot"), F.min("first_in_next").alias("first_in_next")
+        F.min("first_in_slot").alias("first_in_slot"),
+        F.max("last_in_slot").alias("last_in_slot"),
+        F.min("first_in_next").alias("first_in_next"),
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from riskgrove.forest import model
 from riskgrove.forest.store import ModelStore
+from riskgrove.functions.clock import SECOND
 from riskgrove.operators import joins
 from riskgrove.plans import named_queries, sql
 from riskgrove.sources.files import read_parts
-from riskgrove.sources.tables import read_table
+from riskgrove.sources.tables import local_table, read_table
 from riskgrove.sources.topics import FolderTopic, Subscription
 from riskgrove.spec import CLINICAL
 from riskgrove.streaming import feeds, live_table, monitor, overdue
@@ -87,6 +88,46 @@ def test_overdue_inputs(spark, stage, expected, monkeypatch, merge_every, broadc
     assert_same_table(view.read(), expected("stream_overdue_inputs"))
 
 
+def watch_delivery(view, stage, inputs=(), results=()):
+    """Deliver made-up messages as (offset, key, seconds) and return the overdue offsets."""
+    body = made_up.input_body(made_up.patients(1)[0])
+    for name, sent in (("record_messages", inputs), ("prediction_messages", results)):
+        messages = [made_up.message(offset, key, body, seconds=at) for offset, key, at in sent]
+        made_up.deliver(stage.folder / name, messages)
+    wait_for(view.start(stage.inputs, stage.predictions, stage.run, CLINICAL))
+    return sorted(row.msg_offset for row in view.read().collect())
+
+
+def test_a_batch_stores_its_answers_once_and_does_not_read_them_back(spark, stage, monkeypatch):
+    apply, read = LiveTable.apply, []
+
+    def noting_files(table, changes, batch_name):
+        read.extend(name for name in changes.inputFiles() if "/answers/" in name)
+        apply(table, changes, batch_name)
+
+    monkeypatch.setattr(LiveTable, "apply", noting_files)
+    view = OverdueInputs(spark, stage.output)
+    inputs = [(0, "a", 4), (1, None, 4), (2, "b", 4), (2, "b", 4)]
+    results = [(0, "a", 6), (0, "a", 6), (1, "a", 9), (2, None, 6)]
+    assert watch_delivery(view, stage, inputs, results) == [2]
+    assert read == []
+    assert read_parts(spark, f"{stage.output}/answers", "slot bigint").count() == 1
+    # These come late, and the results that decide them are stored under the following slot.
+    assert watch_delivery(view, stage, [(3, "a", 1), (4, "a", 1.5)]) == [2, 3]
+    assert watch_delivery(view, stage) == [2, 3]
+
+
+def test_answers_stored_without_a_first_stamp_still_count(spark, stage):
+    start = int(made_up.START.timestamp()) * SECOND
+    slot, stamp = start // (5 * SECOND), start + 6 * SECOND
+    schema = "msg_key binary, slot bigint, last_in_slot bigint, first_in_next bigint"
+    stored = local_table(spark, schema, [(b"a", slot, None, stamp), (b"a", slot + 1, stamp, None)])
+    LiveTable(spark, f"{stage.output}/answers", schema).apply(stored, "earlier")
+    view = OverdueInputs(spark, stage.output, merge_every=2)
+    assert watch_delivery(view, stage, [(0, "a", 1), (1, "a", 2)]) == [0]
+    assert watch_delivery(view, stage, [(2, "a", 2), (3, "a", 6), (4, "a", 7)]) == [0, 4]
+
+
 def test_a_late_message_does_not_make_a_batch_read_the_history_in_between(spark, tmp_path):
     def rows_scanned(slots):
         path, rows = str(tmp_path / str(slots)), spark.range(slots).toDF("slot")
