@@ -50,7 +50,7 @@ def test_a_previous_value_is_not_shuffled_beside_its_columns(spark, tiny_slices,
     rows = spark.range(40).selectExpr("id", "nullif(id % 2, 0) AS key", "nullif(id % 5, 0) AS n")
     paired = with_previous(rows, "before", F.hex("n"), ["id"], ["key"])
     shuffled = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*_own#.*)", plan_of(paired))
-    assert len(shuffled) == 2 and not any("_w0#" in columns for columns in shuffled)
+    assert len(shuffled) == 2 and not re.search(r"(before|_w\d+)#", "".join(shuffled))
     earlier = {n: [str(m % 5) for m in range(n % 2, n, 2) if m % 5] for n in range(40)}
     expected = {n: values[-1] if values else None for n, values in earlier.items()}
     assert dict(paired.select("id", "before").collect()) == expected
