op1_imatch_fingerprints: keep the lexicon join for local tables

Symptom: With the IN list, fingerprinting a table held in the driver became very slow.
Evidence: A test run on such tables hit its 400 s limit. Spark evaluates a local table while planning, before it makes a set of the list.
Fix: Join the lexicon when the input is a local table. Stored tables keep the plan without a shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1461 -> 1419 s, shuffle 1.83 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.27 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 171 -> 102 MB; at 6 GB of input CPU 10456 -> 10064 s, shuffle 17.99 -> 12.23 GB, spill 4.96 -> 0.00 GB, read 39.13 -> 38.60 GB, longest task 105 -> 85 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 963 -> 839 s, shuffle 0.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -79,8 +79,8 @@ def fingerprint_documents(
     The first signature is that of the whole lexicon. A text with fewer than ``min_terms`` lexicon
     terms is signed by all its terms instead, and a subset with so few has the signature 0, so
     that unrelated short texts do not meet. Null and empty texts share one fingerprint. Repeated
-    rows each get theirs, and other columns pass through. Nothing is shuffled unless the lexicon
-    has more than ``MAX_LISTED_TERMS``, and then only term hashes in place of the texts.
+    rows each get theirs, and other columns pass through. Term hashes are shuffled only for a
+    lexicon of more than ``MAX_LISTED_TERMS`` or a local table; texts never are.
     """
     others = docs.drop("text", "fingerprint").columns
     texts = docs.select(
@@ -162,7 +162,9 @@ def _least_phrases(terms: Column) -> Column:
 def _with_codes(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each ``row`` with ``all_terms`` and, sorted as ``codes``, its ``terms`` in the lexicon."""
     size = lexicon.count()
-    if size > min(MAX_LISTED_TERMS, MAX_BROADCAST_TERMS):
+    # Spark evaluates a local table while planning, before it has made a set of the IN list.
+    is_local = texts._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+    if is_local or size > min(MAX_LISTED_TERMS, MAX_BROADCAST_TERMS):
         return _with_joined_codes(texts, lexicon, size)
     # Written as SQL because ``isin`` calls the JVM once for every value.
     listed = ", ".join(str(row.term) for row in lexicon.select("term").dropna().collect())

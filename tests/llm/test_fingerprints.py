@@ -131,7 +131,8 @@ def test_fingerprinting_shuffles_nothing(spark, lexicon, tmp_path):
 @pytest.mark.parametrize("kept", ["true", "false"])
 def test_a_listed_and_a_joined_lexicon_agree_on_odd_rows(spark, lexicon, monkeypatch, kept):
     def signed():
-        rows = fingerprint_documents(made_up.odd_documents(spark), lexicon.where(kept), BAND)
+        docs = made_up.odd_documents(spark).repartition(2)
+        rows = fingerprint_documents(docs, lexicon.where(kept), BAND)
         return rows.dtypes, Counter(map(str, rows.collect()))
 
     listed = signed()
